@@ -1,0 +1,256 @@
+"""Decoding landed chart responses.
+
+A response's body is a JSON object with three lists of ``[epoch milliseconds, value]`` pairs. It
+is *sound* if the request did not fail and the body has exactly that shape. A *sample* is a price,
+a market cap and a volume with the same time, and a response is *usable* if it has one. A time
+that the lists hold a, b and c times gives a*b*c samples, in the order of their positions.
+
+The lists are matched inside the response's own row. That takes no shuffle, and a bad response
+cannot affect any other.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from daymark.functions.columns import flat_map, let, named
+from daymark.functions.numbers import finite, finite_columns
+from daymark.functions.text import parse_json
+from daymark.functions.times import dates_within_half_day, midnight_ms, on_days
+from daymark.operators.dedupe import last_per_key
+from daymark.operators.distribution import with_computed
+from daymark.schemas import SAMPLE_MEASURES
+
+# The lists in a response, and the measure that each one holds.
+SERIES = {"prices": "price", "market_caps": "market_cap", "total_volumes": "total_volume"}
+LANDING_ORDER = ["fetched_at", "payload_id"]
+
+NO_RESPONSE = "no response has landed"
+BAD_BODY = "the response is not a chart"
+NO_SAMPLES = "the response has no samples"
+
+_CHART = "STRUCT<" + ", ".join(f"{name}: ARRAY<ARRAY<DOUBLE>>" for name in SERIES) + ">"
+# Times are parsed as doubles, which hold every integer below this exactly.
+_EXACT_INTEGERS = 2**53
+
+
+def of_job(payloads: DataFrame, job: str, day: dt.date | None = None) -> DataFrame:
+    """The responses that one job asked for, on any day or on a given UTC day."""
+    chosen = payloads.where(F.col("job") == job)
+    return chosen.where(on_days("fetched_at", day, day)) if day else chosen
+
+
+def latest(payloads: DataFrame, *key: str) -> DataFrame:
+    """The last response to land for each key, usable or not."""
+    return last_per_key(payloads.select(*key, *LANDING_ORDER, "body", "error"), key, LANDING_ORDER)
+
+
+def decode(payloads: DataFrame) -> DataFrame:
+    """Parse and judge each response, given its ``payload_id``, ``body`` and ``error``.
+
+    Adds ``sound``, ``verdict`` and ``failure``, which says why a response is not usable and is
+    null if it is. A null ``payload_id``, as left by an outer join, is a response that never came.
+    The other added columns serve the functions below.
+    """
+    parsed = with_computed(
+        payloads, chart=F.when(F.isnull("error"), parse_json(F.col("body"), _CHART))
+    )
+    timed = with_computed(parsed, **{f"{name}_times": _times(name) for name in SERIES})
+    sound = " AND ".join(f"forall({name}_times, t -> t IS NOT NULL)" for name in SERIES)
+    in_all = "array_intersect(array_intersect(prices_times, market_caps_times), total_volumes_times)"
+    matched = with_computed(timed, sample_times=F.expr(f"IF({sound}, {in_all}, NULL)"))
+    return matched.selectExpr(
+        "*",
+        "sample_times IS NOT NULL AS sound",
+        """CASE WHEN error IS NOT NULL THEN 'fetch_error'
+                WHEN sample_times IS NULL THEN 'bad_body'
+                WHEN size(sample_times) = 0 THEN 'no_samples'
+                ELSE 'ok' END AS verdict""",
+        f"""CASE WHEN payload_id IS NULL THEN '{NO_RESPONSE}'
+                 WHEN error IS NOT NULL THEN error
+                 WHEN sample_times IS NULL THEN '{BAD_BODY}'
+                 WHEN size(sample_times) = 0 THEN '{NO_SAMPLES}' END AS failure""",
+    )
+
+
+def _times(series: str) -> Column:
+    """The times of one list, with a null for each pair that is malformed."""
+    return F.expr(
+        f"""transform(chart.{series}, pair -> IF(
+                size(pair) = 2 AND pair[0] = rint(pair[0]) AND abs(pair[0]) < {_EXACT_INTEGERS},
+                CAST(pair[0] AS BIGINT), NULL))"""
+    )
+
+
+def nearest_sample(date: Column | str) -> Column:
+    """A decoded response's sample nearest to a date's 00:00 UTC; null if it is not usable.
+
+    The struct holds ``timestamp_ms``, ``distance_ms`` and the three measures. Of equally near
+    samples the earlier wins, and of those with the same time the first.
+    """
+
+    def closest(midnight: Column) -> Column:
+        candidates = F.transform(
+            "sample_times", lambda t: F.struct(*named(distance=F.abs(t - midnight), time=t))
+        )
+        return F.array_min(candidates)
+
+    def sample_at(best: Column) -> Column:
+        def first_value(series: str) -> Column:
+            position = F.array_position(f"{series}_times", best["time"]).cast("int")
+            return finite(F.element_at(f"chart.{series}", position)[1])
+
+        measures = {measure: first_value(series) for series, measure in SERIES.items()}
+        sample = named(timestamp_ms=best["time"], distance_ms=best["distance"], **measures)
+        return F.when(best.isNotNull(), F.struct(*sample))
+
+    return let(let(midnight_ms(date), closest), sample_at)
+
+
+def covered_dates() -> Column:
+    """The dates whose midnight is at most 12 hours from a sample of a decoded response."""
+    return F.array_distinct(flat_map("sample_times", dates_within_half_day))
+
+
+def ticks() -> Column:
+    """A decoded response's sample times in order, each with all its values from every list.
+
+    An array of ``timestamp_ms`` and one array per measure; null if the response is not sound.
+    """
+    in_step = F.expr(
+        """prices_times = market_caps_times AND prices_times = total_volumes_times
+           AND prices_times = sort_array(sample_times)"""
+    )
+    values = ", ".join(f"array(chart.{s}[i][1]) AS {measure}" for s, measure in SERIES.items())
+    zipped = F.expr(f"transform(prices_times, (t, i) -> struct(t AS timestamp_ms, {values}))")
+    return F.when(F.col("sound"), F.when(in_step, zipped).otherwise(_merged_ticks()))
+
+
+def _merged_ticks() -> Column:
+    """Ticks of lists that differ or repeat: sort all pairs together and cut where time moves on."""
+    tagged = [
+        F.expr(
+            f"""transform({series}_times, (t, i) -> struct(
+                    t AS time, {number} AS series, i AS position, chart.{series}[i][1] AS value))"""
+        )
+        for number, series in enumerate(SERIES)
+    ]
+
+    def runs_of(pairs: Column) -> Column:
+        edges = F.filter(
+            F.sequence(F.lit(0), F.size(pairs)),
+            lambda i: ~F.get(pairs, i - 1)["time"].eqNullSafe(F.get(pairs, i)["time"]),
+        )
+        return let(
+            edges,
+            lambda cuts: F.transform(
+                F.slice(cuts, 2, F.size(cuts)),
+                lambda stop, k: F.slice(pairs, cuts[k] + 1, stop - cuts[k]),
+            ),
+        )
+
+    def tick_of(run: Column) -> Column:
+        def values(number: int) -> Column:
+            return F.filter(run, lambda pair: pair["series"] == number)["value"]
+
+        measures = {measure: values(number) for number, measure in enumerate(SAMPLE_MEASURES)}
+        return F.struct(*named(timestamp_ms=run[0]["time"], **measures))
+
+    runs = let(F.sort_array(F.concat(*tagged)), runs_of)
+    return F.filter(F.transform(runs, tick_of), lambda tick: _combinations(tick) > 0)
+
+
+def _combinations(tick: Column) -> Column:
+    prices, caps, volumes = (F.size(tick[measure]) for measure in SAMPLE_MEASURES)
+    return prices.cast("long") * caps * volumes
+
+
+def sample_count() -> Column:
+    """How many samples a decoded response has, without building them; null if it is not sound."""
+    no_repeats = " AND ".join(f"array_distinct({s}_times) = {s}_times" for s in SERIES)
+    counted = F.aggregate(ticks(), F.lit(0).cast("long"), lambda n, tick: n + _combinations(tick))
+    return F.when(F.expr(no_repeats), F.array_size("sample_times").cast("long")).otherwise(counted)
+
+
+def first_samples() -> Column:
+    """A decoded response's first sample at each time, with the range of prices at that time."""
+
+    def first_of(tick: Column) -> Column:
+        prices = F.transform(tick["price"], lambda price: finite(price))
+        return F.struct(
+            tick["timestamp_ms"].alias("timestamp_ms"),
+            *(finite(tick[measure][0]).alias(measure) for measure in SAMPLE_MEASURES),
+            *named(low=F.array_min(prices), high=F.array_max(prices)),
+        )
+
+    return F.transform(ticks(), first_of)
+
+
+def explode_samples(charts: DataFrame, *keep: str) -> DataFrame:
+    """One row per sample in the column ``ticks``, numbered from 0 in sample order."""
+
+    def samples_of(tick: Column) -> Column:
+        def sample(*values: Column) -> Column:
+            measures = dict(zip(SAMPLE_MEASURES, values))
+            return F.struct(*named(timestamp_ms=tick["timestamp_ms"], **measures))
+
+        def with_price(price: Column) -> Column:
+            return flat_map(
+                tick["market_cap"],
+                lambda cap: F.transform(tick["total_volume"], lambda v: sample(price, cap, v)),
+            )
+
+        return flat_map(tick["price"], with_price)
+
+    numbered = F.posexplode(flat_map("ticks", samples_of)).alias("sample_no", "sample")
+    return (
+        charts.select(*keep, numbered)
+        .select(
+            *keep,
+            "sample_no",
+            "sample.timestamp_ms",
+            F.timestamp_millis("sample.timestamp_ms").alias("timestamp_utc"),
+            *(f"sample.{measure}" for measure in SAMPLE_MEASURES),
+        )
+        .withColumns(finite_columns(*SAMPLE_MEASURES))
+    )
+
+
+def aligned_samples(payloads: DataFrame) -> DataFrame:
+    """Every sample of every sound response. Pairs are matched by time, never by position."""
+    samples = explode_samples(decode(payloads).withColumn("ticks", ticks()), "payload_id", "id")
+    return samples.select(
+        "payload_id", "sample_no", "id", "timestamp_ms", "timestamp_utc", *SAMPLE_MEASURES
+    )
+
+
+def raw_pairs(payloads: DataFrame) -> DataFrame:
+    """Every pair of every sound response as it was sent, including those that match no other."""
+    lists = ", ".join(f"'{series}', chart.{series}" for series in SERIES)
+    return (
+        decode(payloads)
+        .where("sound")
+        .selectExpr("payload_id", "id", f"stack({len(SERIES)}, {lists}) AS (series, pairs)")
+        .selectExpr("payload_id", "id", "series", "posexplode(pairs) AS (pair_no, pair)")
+        .withColumns({"timestamp_ms": F.expr("bigint(pair[0])"), "value": finite(F.expr("pair[1]"))})
+        .drop("pair")
+    )
+
+
+def profile(decoded: DataFrame, *keep: Column | str) -> DataFrame:
+    """Each response's verdict and, if it is sound, its size and the span of time it covers."""
+    all_times = F.array_distinct(F.concat(*(f"{series}_times" for series in SERIES)))
+    figures = {
+        "price_pairs": F.size("prices_times"),
+        "cap_pairs": F.size("market_caps_times"),
+        "volume_pairs": F.size("total_volumes_times"),
+        "samples": sample_count(),
+        "unmatched_times": F.size(all_times) - F.size("sample_times"),
+        "first_ms": F.array_min("sample_times"),
+        "last_ms": F.array_max("sample_times"),
+    }
+    if_sound = (F.when(F.col("sound"), value).alias(name) for name, value in figures.items())
+    return decoded.select("payload_id", "id", "verdict", *if_sound, *keep)
