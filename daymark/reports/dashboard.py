@@ -33,6 +33,7 @@ def monthly(daily: DataFrame) -> DataFrame:
     """Each asset's price range, return and mean volume per calendar month."""
     months = (
         closes(daily, "total_volume")
+        .repartition("id")
         .groupBy("id", F.trunc("date", "month").alias("month_start"))
         .agg(
             *sql(

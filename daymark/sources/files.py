@@ -10,12 +10,16 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, *names: str):
         return self._hadoop_path("/".join([self.path, *names]))
 
+    def qualified(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._at()).toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._at())
 

@@ -35,7 +35,10 @@ class Table:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return self._is_plain() or self._folder.has(_LINK) or bool(Snapshots(self._folder).batches)
+        if self._is_plain():
+            return True
+        current = Snapshots(self._folder)
+        return bool(current.batches or self._source(current))
 
     def read(self, days: DayRange | None = None, missing_ok: bool = False) -> DataFrame:
         """The declared columns, on all dates or only from the first of ``days`` to the last."""
@@ -58,6 +61,8 @@ class Table:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The declared columns of a plain landing folder as a stream, oldest file first."""
+        if self._folder.has(_LINK):
+            return self._linked().read_stream(files_per_batch)
         reader = self.spark.readStream.schema(self.layout.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -72,12 +77,11 @@ class Table:
         self.layout.require(stored.names)
         return stored
 
-    def link(self, source: Table) -> Table:
+    def link(self, source: Table) -> None:
         """Start as a copy of ``source`` without moving data. Changes never reach the source."""
-        if self.exists():
-            raise FileExistsError(f"{self.path} already holds a table")
-        self._folder.write_text(_LINK, source.path)
-        return self
+        if self._folder.is_file() or self._folder.has("*"):
+            raise FileExistsError(f"{self.path} is in use")
+        self._folder.write_text(_LINK, source._folder.qualified())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, leaving the old ones untouched, and return the added rows as stored."""
@@ -90,10 +94,6 @@ class Table:
         self._require_writable()
         return self._write(rows, Snapshots(self._folder).next_snapshot(), 0)
 
-    def superseded(self) -> list[str]:
-        """Folders with replaced content. Nothing here ever deletes them."""
-        return Snapshots(self._folder).superseded()
-
     def _is_plain(self) -> bool:
         if self._folder.is_file():
             return True
@@ -107,10 +107,13 @@ class Table:
         if self._is_plain():
             raise PermissionError(f"{self.path} is plain Parquet; link a new table to it instead")
 
+    def _linked(self) -> Table:
+        return Table(self.spark, self._folder.read_text(_LINK), self.layout)
+
     def _source(self, current: Snapshots) -> Table | None:
-        """The linked table, which is part of this one until the first replacement."""
-        if current.number == 0 and self._folder.has(_LINK):
-            return Table(self.spark, self._folder.read_text(_LINK), self.layout)
+        """The linked table if it exists. It is part of this one until the first replacement."""
+        if current.number == 0 and self._folder.has(_LINK) and (source := self._linked()).exists():
+            return source
         return None
 
     def _stored_schema(self) -> T.StructType:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daymark import schemas
 from daymark.session import scratch_folder
 from daymark.sources.csv_export import CsvExport
+from daymark.sources.files import Folder
+from daymark.sources.snapshots import Snapshots
 from daymark.sources.tables import Table
 
 LANDED = (schemas.LISTING_PAGES, schemas.CHART_PAYLOADS, schemas.PRICE_SAMPLES, schemas.CSV_FILES)
@@ -29,28 +30,35 @@ class Warehouse:
     outputs: str
 
     @classmethod
-    def at(
-        cls, spark: SparkSession, folder: str, outputs: str | None = None, **paths: str
-    ) -> Warehouse:
+    def at(cls, spark: SparkSession, folder: str, **paths: str) -> Warehouse:
         """Tables at ``<folder>/<name>.parquet``, but for those whose path is given by name."""
-        usual = {layout.name: f"{folder}/{layout.name}.parquet" for layout in LANDED + KEPT}
+        usual = _paths(folder, LANDED + KEPT)
         if unknown := paths.keys() - usual.keys():
             raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
-        return cls(spark, {**usual, **paths}, outputs or f"{folder}/outputs")
+        return cls(spark, usual | paths, f"{folder}/outputs")
 
-    def branch(self, folder: str | None = None) -> Warehouse:
-        """A warehouse that starts from these tables and keeps all its changes in ``folder``.
+    def clone(self, folder: str) -> Warehouse:
+        """Set up a warehouse in ``folder`` that starts from these tables, without copying data.
 
-        No data is copied. Without a folder the changes last only as long as the application,
-        which makes any job a trial run.
+        It reads the same landed tables, and keeps all its changes to itself.
         """
-        folder = folder or scratch_folder(self.spark)
-        moved = {layout.name: f"{folder}/{layout.name}.parquet" for layout in KEPT}
-        branch = dataclasses.replace(self, paths=self.paths | moved, outputs=f"{folder}/outputs")
-        for layout in KEPT:
-            if (original := self.table(layout)).exists():
-                branch.table(layout).link(original)
-        return branch
+        return self._linked(folder, LANDED + KEPT)
+
+    def branch(self) -> Warehouse:
+        """A clone that lasts only as long as the application, which makes any job a trial run."""
+        return self._linked(scratch_folder(self.spark), KEPT)
+
+    def _linked(self, folder: str, layouts: tuple[schemas.Layout, ...]) -> Warehouse:
+        other = Warehouse(self.spark, self.paths | _paths(folder, layouts), f"{folder}/outputs")
+        for layout in layouts:
+            other.table(layout).link(self.table(layout))
+        return other
+
+    def superseded(self) -> list[str]:
+        """The folders of kept tables and outputs whose content has been replaced."""
+        outputs = Folder(self.spark, self.outputs).glob("*")
+        paths = [self.paths[layout.name] for layout in KEPT] + outputs
+        return [old for path in paths for old in Snapshots(Folder(self.spark, path)).superseded()]
 
     def table(self, layout: schemas.Layout) -> Table:
         """The table with a declared layout. One without a path of its own is an output."""
@@ -101,3 +109,7 @@ class Warehouse:
     @property
     def queue(self) -> Table:
         return self.table(schemas.RETRY_QUEUE)
+
+
+def _paths(folder: str, layouts: tuple[schemas.Layout, ...]) -> dict[str, str]:
+    return {layout.name: f"{folder}/{layout.name}.parquet" for layout in layouts}

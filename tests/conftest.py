@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from daymark import build_session
+from tests.awkward import AwkwardTables
+from tests.builders import LAYOUTS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,13 +27,24 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).all())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{table: [] for table in LAYOUTS})
+
+
+@pytest.fixture(scope="session", params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    """The realistic tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

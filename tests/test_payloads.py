@@ -1,0 +1,80 @@
+"""Matching a response's three lists by time."""
+
+from __future__ import annotations
+
+import itertools
+import json
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from daymark.jobs import intake
+from daymark.sources import payloads as charts
+from tests.builders import at, chart, day, frame, records, response, warehouse_with
+
+PAIRS = st.lists(st.tuples(st.integers(-3, 3), st.none() | st.integers(0, 99)), max_size=7)
+
+
+def responses_with(spark, all_lists):
+    bodies = (json.dumps(dict(zip(charts.SERIES, lists))) for lists in all_lists)
+    return frame(spark, "chart_payloads", (response("a", "daily", "1970-01-01", b) for b in bodies))
+
+
+def combinations(lists):
+    matched = [(p[0], p[1], c[1], v[1]) for p, c, v in itertools.product(*lists) if p[0] == c[0] == v[0]]
+    return sorted(matched, key=lambda sample: sample[0])
+
+
+@settings(max_examples=5, deadline=None, derandomize=True)
+@given(st.lists(st.tuples(PAIRS, PAIRS, PAIRS), min_size=30, max_size=40))
+def test_samples_are_every_combination_of_equal_times_in_order(spark, all_lists):
+    landed = responses_with(spark, all_lists)
+    expected = dict(enumerate(map(combinations, all_lists), start=1))
+    assert records(charts.aligned_samples(landed).drop("id", "timestamp_utc")) == [
+        (payload_id, number, *sample)
+        for payload_id, samples in expected.items()
+        for number, sample in enumerate(samples)
+    ]
+
+    nearest = charts.nearest_sample(F.lit(day("1970-01-01"))).dropFields("distance_ms")
+    found = charts.decode(landed).select("payload_id", charts.sample_count(), nearest)
+    assert sorted(found.collect()) == [
+        (payload_id, len(samples), min(samples, key=lambda sample: abs(sample[0]), default=None))
+        for payload_id, samples in expected.items()
+    ]
+
+
+def test_a_time_repeated_beyond_reason_is_counted_without_building_its_samples(spark):
+    decoded = charts.decode(responses_with(spark, [[[(0, n) for n in range(2000)]] * 3]))
+    assert records(charts.profile(decoded), "samples") == [(2000**3,)]
+    assert decoded.select(F.inline(charts.first_samples())).collect() == [(0, 0, 0, 0, 0, 1999)]
+
+
+def test_numbers_too_large_for_a_double_are_null(spark):
+    body = chart({"2026-01-01": 7}).replace(" 7]", " 1e999]")
+    landed = frame(spark, "chart_payloads", [response("a", "daily", "2026-01-01", body)])
+    assert records(charts.aligned_samples(landed), "price", "market_cap") == [(None, 1000)]
+
+
+def test_unsound_responses_and_pages_are_set_aside_as_they_came(spark, tmp_path):
+    # The bodies and errors are made up.
+    landed = [
+        response("a", "daily", "2026-01-01", chart({"2026-01-01": 1})),
+        response("a", "daily", "2026-01-01", chart({})),
+        response("a", "daily", "2026-01-01", "<html>"),
+        response("a", "daily", "2026-01-01", chart({}), error="timeout"),
+    ]
+    bodies = ['[{"id": "a"}, {}]', '{"id": "b"}', '[{"id": "c"}, 7]', '[{"id": "d"}, null]', "[]"]
+    pages = [{"fetched_at": at("2026-01-01"), "page_no": 1, "body": body} for body in bodies]
+    warehouse = warehouse_with(spark, tmp_path, chart_payloads=landed, listing_pages=pages)
+
+    verdicts = records(intake.screen_payloads(warehouse), "payload_id", "verdict")
+    assert verdicts == [(1, "ok"), (2, "no_samples"), (3, "bad_body"), (4, "fetch_error")]
+    assert records(warehouse.output("rejected_payloads").read_whole()) == [
+        (3, "a", "bad_body", None, "<html>"),
+        (4, "a", "fetch_error", "timeout", chart({})),
+    ]
+    assert records(intake.screen_listing(warehouse), "id") == [("a",)]
+    rejected = records(warehouse.output("rejected_pages").read_whole(), "page_id", "body")
+    assert rejected == list(enumerate(bodies, start=1))[1:4]
