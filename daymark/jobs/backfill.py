@@ -8,9 +8,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daymark.operators.distribution import BROADCAST_ROWS
+from daymark.operators.distribution import narrow
 from daymark.plans import backfill as plan
 from daymark.session import pin
 from daymark.sources import listing
@@ -77,11 +76,8 @@ def summarize_universe(warehouse: Warehouse) -> DataFrame:
 
 
 def _load_listed(warehouse: Warehouse, assets: DataFrame, at_most: int) -> DataFrame:
-    """Load a known number of assets. If they are few, other responses are dropped at the scan."""
-    assets, payloads = pin(assets), warehouse.payloads.read()
-    if at_most <= BROADCAST_ROWS:
-        payloads = payloads.join(F.broadcast(assets.select("id")), "id", "left_semi")
-    return pin(plan.load(assets, payloads))
+    assets = pin(assets)
+    return pin(plan.load(assets, narrow(warehouse.payloads.read(), assets, ["id"], at_most)))
 
 
 def _store(warehouse: Warehouse, loaded: DataFrame, history: DataFrame) -> BackfillRun:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from daymark.functions.times import days_from, stamp_literal, utc_instant
 from daymark.operators import queue
-from daymark.operators.calendar import base_days
+from daymark.operators.calendar import with_base_dates
 from daymark.plans import daily as plan
 from daymark.plans.rows import daily_rows
 from daymark.schemas import DAILY_COLUMNS, QUEUE_COLUMNS
@@ -59,7 +59,7 @@ def catch_up(
 
 def _run(warehouse: Warehouse, runs: plan.Runs) -> DailyRun:
     assets = warehouse.tracked_assets()
-    daily = warehouse.daily.read(base_days(min(runs), max(runs)), missing_ok=True)
+    daily = warehouse.daily.read(with_base_dates(runs), missing_ok=True)
     outcomes = pin(plan.outcomes(assets, warehouse.payloads.read(), daily, runs))
     health = sorted(plan.health(outcomes, runs).collect())
 
@@ -77,10 +77,9 @@ def _run(warehouse: Warehouse, runs: plan.Runs) -> DailyRun:
 
 
 def queue_failures(warehouse: Warehouse, failures: DataFrame, stamp: dt.datetime) -> DataFrame:
-    """Merge entries into the stored queue and return it. Without entries nothing is written."""
-    failures = pin(failures)
+    """Merge pinned entries into the stored queue and return it. Without any, nothing is written."""
     queued = warehouse.queue.read_whole(missing_ok=True)
-    merged = queue.upsert(queued, failures, stamp_literal(stamp))
+    merged = queue.fill_first_seen(queue.merge(queued, failures), stamp_literal(stamp))
     return merged if failures.isEmpty() else warehouse.queue.replace(merged).drop("row_id")
 
 
@@ -90,7 +89,7 @@ def enqueue_missed_days(
     """Queue every tracked asset's days in a range that nothing accounts for, and return them."""
     missed = plan.missed_days(
         warehouse.tracked_assets(),
-        warehouse.daily.read((first_day, last_day), missing_ok=True),
+        warehouse.daily.read(days_from(first_day, last_day), missing_ok=True),
         warehouse.queue.read(missing_ok=True),
         first_day,
         last_day,

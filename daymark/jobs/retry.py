@@ -8,12 +8,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daymark.operators import queue
-from daymark.operators.calendar import base_days
+from daymark.operators.calendar import base_keys, dates_in, with_base_dates
+from daymark.operators.distribution import narrow
 from daymark.plans import retry as plan
 from daymark.plans.rows import daily_rows
+from daymark.schemas import HORIZONS, KEY
 from daymark.session import pin
 from daymark.sources.warehouse import Warehouse
 
@@ -61,18 +62,20 @@ def drain(warehouse: Warehouse, decide: Callable[[DataFrame], DataFrame], *keep:
     writes the next run finds those keys stored and only removes them.
     """
     queued = warehouse.queue.read_whole(missing_ok=True)
-    oldest, newest = queued.agg(F.min("date"), F.max("date")).first()
-    if oldest is None:
+    days = dates_in(queued)
+    if not days:
         log.info("retry run: the queue is empty")
-        daily = warehouse.daily.read(missing_ok=True).where("false")
+        daily = warehouse.daily.read(days, missing_ok=True)
         outcomes = decide(queue.with_resolved(queued, daily))
         return RetryRun(outcomes, daily_rows(outcomes, daily, *keep), plan.remaining(outcomes))
 
     warehouse.daily.check()
-    daily = warehouse.daily.read(base_days(oldest, newest))
+    daily = warehouse.daily.read(with_base_dates(days))
     outcomes = pin(decide(queue.with_resolved(queued, daily)))
     totals = plan.totals(outcomes).first()
 
+    bases = base_keys(outcomes.where("sample IS NOT NULL"))
+    daily = narrow(daily, bases, KEY, at_most=totals.filled * len(HORIZONS))
     appended, remaining = daily_rows(outcomes, daily, *keep), plan.remaining(outcomes)
     if totals.filled:
         appended = warehouse.daily.append(appended).drop("row_id")

@@ -57,9 +57,25 @@ def with_returns(prices: DataFrame) -> DataFrame:
     )
 
 
-def base_days(first: dt.date, last: dt.date) -> tuple[dt.date, dt.date]:
-    """The range of dates that the returns of rows from ``first`` to ``last`` can rest on."""
-    return first - dt.timedelta(days=max(HORIZONS)), last
+def count_assets(daily: DataFrame) -> int:
+    """The number of distinct assets, which bounds the current rows of any one date."""
+    return daily.select("id").distinct().count()
+
+
+def dates_in(rows: DataFrame, date: Column | str = "date") -> list[dt.date]:
+    """The distinct dates of some rows, in order. The calendar bounds how many there are."""
+    return sorted(day for (day,) in rows.select(date).distinct().collect())
+
+
+def with_base_dates(days: Iterable[dt.date]) -> list[dt.date]:
+    """Some days together with exactly the dates that their returns rest on, in order."""
+    return sorted({day - dt.timedelta(days=back) for day in days for back in (0, *HORIZONS)})
+
+
+def base_keys(keys: DataFrame) -> DataFrame:
+    """The keys that the returns of some keys rest on, one per key and horizon."""
+    dates = F.array(*(F.date_sub("date", days) for days in HORIZONS))
+    return keys.select("id", F.explode(dates).alias("date"))
 
 
 def with_base_prices(new_rows: DataFrame, daily: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,12 @@ BROADCAST_ROWS = 500_000
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of rows that are costly to decode.
 
-    Text compresses so well that a few small files can hold minutes of parsing. A scan that
-    already has a split per core is left alone, so large tables are not shuffled. A micro-batch
-    is usually a few files and is always spread.
+    Text compresses so well that a few small files can hold minutes of parsing. A scan with
+    several splits per core evens itself out, so large tables are not shuffled. A micro-batch is
+    usually a few files and is always spread.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() < cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() < 2 * cores:
         return rows.repartition(cores, unique_key)
     return rows
 
@@ -33,7 +35,20 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", stacked([columns]))
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count a narrow join side and broadcast it if it is small. A larger one is shuffled."""
     rows = pin(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows.hint("merge")
+
+
+def narrow(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """Drop rows with unwanted keys at the scan, if the wanted ones are few enough to broadcast.
+
+    This only spares a later join its shuffle: with many wanted keys all rows are returned.
+    ``wanted`` is counted unless the caller knows that it has ``at_most`` so many rows.
+    """
+    if (wanted.count() if at_most is None else at_most) > BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")

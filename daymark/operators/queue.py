@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daymark.functions.columns import as_column, named
 from daymark.functions.statistics import clamp
 from daymark.operators.dedupe import flag_keys, last_per_key, without_keys
+from daymark.operators.distribution import narrow
 from daymark.operators.ranking import number_rows
 from daymark.schemas import IDENTITY, KEY
 
@@ -27,12 +28,12 @@ def latest_attempts(queue: DataFrame, copies: str | None = None) -> DataFrame:
 
 def with_resolved(queue: DataFrame, daily: DataFrame, copies: str | None = None) -> DataFrame:
     """Each key's latest attempt, ``resolved`` if the daily table has any row for it."""
-    return flag_keys(latest_attempts(queue, copies), daily, KEY, "resolved")
+    return flag_keys(latest_attempts(queue, copies), narrow(daily, queue, KEY), KEY, "resolved")
 
 
 def pending(queue: DataFrame, daily: DataFrame) -> DataFrame:
     """The latest attempt of each key that the daily table lacks, whatever its status."""
-    return without_keys(latest_attempts(queue), daily, KEY)
+    return without_keys(latest_attempts(queue), narrow(daily, queue, KEY), KEY)
 
 
 def waiting_order() -> list[Column]:
@@ -70,7 +71,7 @@ def fill_first_seen(queue: DataFrame, stamp: Column) -> DataFrame:
     return queue.withColumn("first_seen_utc", F.coalesce("first_seen_utc", stamp))
 
 
-def upsert(queue: DataFrame, incoming: DataFrame, stamp: Column) -> DataFrame:
+def merge(queue: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge new entries into the queue, keeping any extra columns.
 
     The row tried last wins whole, and a tie goes to the incoming one. Queuing a key again
@@ -78,7 +79,7 @@ def upsert(queue: DataFrame, incoming: DataFrame, stamp: Column) -> DataFrame:
     """
     both = queue.unionByName(incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
     merged = last_per_key(both, KEY, ["last_attempt_utc", "_incoming", "row_id"])
-    return fill_first_seen(merged.drop("_incoming", "row_id"), stamp)
+    return merged.drop("_incoming", "row_id")
 
 
 def mark_failed(

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from daymark.functions.columns import named
 from daymark.operators.distribution import broadcast_if_small
-from daymark.session import pin
+from daymark.session import pin_columnar
+
+# Groups known to have no more rows than this are cheaper to rank in one task each.
+WINDOW_ROWS = 100_000
+
+
+def _fits_window(largest_group: int | None) -> bool:
+    return largest_group is not None and largest_group <= WINDOW_ROWS
 
 
 def number_rows(
@@ -22,14 +29,30 @@ def number_rows(
     order: Sequence[Column | str],
     position: str,
     size: str | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``, which must leave no ties.
 
     The group columns must not be null; with none, all rows are one group. If ``size`` is given,
-    a column of that name holds the number of rows in the group. The sort runs at once, because
-    its range boundaries come from a sample and have to be fixed before they are counted.
+    a column of that name holds the number of rows in the group. A plain window is used only if
+    the caller has measured a small enough bound on the ``largest_group``.
     """
-    ordered = pin(
+    if not _fits_window(largest_group):
+        return _number_by_range(rows, group, order, position, size)
+    whole = Window.partitionBy(*group)
+    sizes = {size: F.count("*").over(whole)} if size else {}
+    return rows.withColumns(sizes | {position: F.row_number().over(whole.orderBy(*order)).cast("long")})
+
+
+def _number_by_range(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    position: str,
+    size: str | None,
+) -> DataFrame:
+    # The range boundaries come from a sample, so the slices are fixed before they are counted.
+    ordered = pin_columnar(
         rows.orderBy(*group, *order).select(
             "*", *named(_slice=F.spark_partition_id(), _serial=F.monotonically_increasing_id())
         )
@@ -51,13 +74,16 @@ def number_rows(
 
 
 def with_mid_rank(
-    rows: DataFrame, group: Sequence[str], value: str, rank: str, unique: str = "id"
+    rows: DataFrame, group: Sequence[str], value: str, rank: str, largest_group: int | None = None
 ) -> DataFrame:
     """Rank ``value`` within each group from 1, equal values sharing the mean of their ranks.
 
-    ``unique`` tells a group's rows apart, which lets a long run of ties span several tasks.
+    ``id`` must tell a group's rows apart, which lets a long run of ties span several tasks.
     """
-    numbered = number_rows(rows, group, [value, unique], "_position")
+    if _fits_window(largest_group):
+        ordered = Window.partitionBy(*group).orderBy(value)
+        return rows.withColumn(rank, (F.rank().over(ordered) + F.count("*").over(ordered)) / 2)
+    numbered = number_rows(rows, group, [value, "id"], "_position")
     ties = (
         numbered.groupBy(*group, value)
         .agg(*named(_shared=F.avg("_position"), _tied=F.count("*")))

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import named, stacked
+from daymark.functions.columns import named, sql, stacked
 from daymark.functions.times import on_days, stamp_literal, utc_date
 from daymark.operators import queue
 from daymark.operators.dedupe import flag_keys, without_keys
@@ -62,6 +62,30 @@ def _attempt(keys: DataFrame, response: str, needed: Column) -> DataFrame:
     )
 
 
+def first_answers(assets: DataFrame, payloads: DataFrame) -> DataFrame:
+    """What a batch of daily responses says about each tracked asset and day that it mentions.
+
+    A stream cannot wait for the latest response, so ``sample`` is from the first usable one of
+    either pass. ``second_error`` is from the last failed second pass. The fetch time of the one,
+    or else of the other, is the row's stamp.
+    """
+    tries = charts.decode(payloads.withColumn("date", utc_date("fetched_at"))).select(
+        *KEY,
+        *["pass_no", "fetched_at", "failure"],
+        *named(landing=F.struct(*charts.LANDING_ORDER), sample=charts.nearest_sample("date")),
+    )
+    usable = "FILTER (WHERE failure IS NULL)"
+    failed_again = "FILTER (WHERE failure IS NOT NULL AND pass_no = 2)"
+    answers = tries.groupBy(*KEY).agg(
+        *sql(
+            sample=f"min_by(sample, landing) {usable}",
+            second_error=f"max_by(failure, landing) {failed_again}",
+            last_run_utc=f"coalesce(min(fetched_at) {usable}, max(fetched_at) {failed_again})",
+        )
+    )
+    return answers.join(assets.select(*IDENTITY), "id")
+
+
 def attempt_log(outcomes: DataFrame) -> DataFrame:
     """One row per asset and pass that was tried, or one to say that the day was already stored."""
 

@@ -13,12 +13,14 @@ from daymark.functions.numbers import finite_columns
 from daymark.functions.times import iso_stamp, utc_date, utc_instant
 from daymark.jobs import daily as job
 from daymark.jobs.retry import run_retry
-from daymark.operators.calendar import base_days, current_measures, with_base_prices
+from daymark.operators.calendar import current_measures, dates_in, with_base_dates, with_base_prices
 from daymark.operators.dedupe import without_keys
+from daymark.operators.distribution import narrow
 from daymark.plans import daily as plan
 from daymark.plans.rows import daily_rows, filled_rows
 from daymark.queries.schedule import BACKLOG_DAYS, DAILY_RUN, FREEZE_DAY, RETRY_RUN, TODAY
 from daymark.schemas import HORIZONS, IDENTITY, KEY, MEASURES, QUEUE_COLUMNS
+from daymark.session import pin
 from daymark.sources.payloads import of_job
 from daymark.sources.warehouse import Warehouse
 
@@ -48,7 +50,7 @@ def daily_catch_up(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -
 def queue_upsert(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """The queue after today's final failures are merged into it."""
     warehouse = Warehouse.at(spark, data_dir).branch()
-    failures = plan.failures(_outcomes(warehouse, today))
+    failures = pin(plan.failures(_outcomes(warehouse, today)))
     merged = job.queue_failures(warehouse, failures, utc_instant(today, DAILY_RUN))
     return merged.select(*QUEUE_COLUMNS)
 
@@ -57,19 +59,19 @@ def daily_then_retry(spark: SparkSession, data_dir: str, today: dt.date = TODAY)
     """The fate and price of every wanted key after the daily job and then the retry job."""
     before = Warehouse.at(spark, data_dir)
     warehouse = before.branch()
+    tracked = before.universe.read().select("id", F.lit(today).alias("date"))
+    wanted = before.queue.read().select(*KEY).union(tracked)
     sources = {
-        "already_have": current_measures(before.daily.read(), "current_price"),
+        "already_have": current_measures(narrow(before.daily.read(), wanted, KEY), "current_price"),
         "daily": _run(warehouse, today).appended,
         "retry": run_retry(warehouse, today, utc_instant(today, RETRY_RUN)).appended,
     }
-    stored, *appended = (
+    labelled = (
         rows.select(*KEY, F.lit(outcome).alias("outcome"), "current_price")
         for outcome, rows in sources.items()
     )
-    tracked = before.universe.read().select("id", F.lit(today).alias("date"))
-    wanted = before.queue.read().select(*KEY).union(tracked).distinct()
-    found = reduce(DataFrame.union, appended, stored)
-    return wanted.join(found, KEY, "left").fillna({"outcome": "queued"})
+    found = reduce(DataFrame.union, labelled)
+    return wanted.distinct().join(found, KEY, "left").fillna({"outcome": "queued"})
 
 
 def attempt_log(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
@@ -81,8 +83,7 @@ def attempt_log(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> D
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and a health flag for every day on which daily responses were fetched."""
     warehouse = Warehouse.at(spark, data_dir)
-    fetched = of_job(warehouse.payloads.read(), "daily").select(utc_date("fetched_at"))
-    days = [day for (day,) in fetched.distinct().collect()]
+    days = dates_in(of_job(warehouse.payloads.read(), "daily"), utc_date("fetched_at"))
     return plan.health(_outcomes(warehouse, *days), days)
 
 
@@ -96,7 +97,7 @@ def pending_keys(spark: SparkSession, data_dir: str, today: dt.date = TODAY) ->
     """The tracked assets that still lack today's row, which is what the first pass must fetch."""
     warehouse = Warehouse.at(spark, data_dir)
     wanted = warehouse.universe.read().select(*IDENTITY, F.lit(today).alias("date"))
-    return without_keys(wanted, warehouse.daily.read((today, today)), KEY).select(*wanted.columns)
+    return without_keys(wanted, warehouse.daily.read([today]), KEY).select(*wanted.columns)
 
 
 def second_pass(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
@@ -115,14 +116,14 @@ def failures_to_queue(spark: SparkSession, data_dir: str, today: dt.date = TODAY
 def project_daily(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """A preview of the rows that today's run would append, without writing anything."""
     warehouse = Warehouse.at(spark, data_dir)
-    return daily_rows(_outcomes(warehouse, today), warehouse.daily.read(base_days(today, today)))
+    return daily_rows(_outcomes(warehouse, today), warehouse.daily.read(with_base_dates([today])))
 
 
 def prior_prices(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """The stored prices that the returns of today's new rows rest on."""
     warehouse = Warehouse.at(spark, data_dir)
     new_rows = filled_rows(_outcomes(warehouse, today))
-    based = with_base_prices(new_rows, warehouse.daily.read(base_days(today, today)))
+    based = with_base_prices(new_rows, warehouse.daily.read(with_base_dates([today])))
     return based.select(*KEY, "current_price", *(f"base_{days}" for days in HORIZONS))
 
 

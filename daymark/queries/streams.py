@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daymark.operators.dedupe import flag_keys
+from daymark.operators.queue import with_resolved
 from daymark.schemas import KEY, MEASURES
 from daymark.sources.warehouse import Warehouse
 from daymark.streaming import responses, samples
@@ -31,9 +31,9 @@ def stream_late_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the continuous retry job makes of each queued key, and from which response."""
     warehouse = _after(responses.late_fill, spark, data_dir)
     before = Warehouse.at(spark, data_dir)
-    keys = flag_keys(before.queue.read().select(*KEY).distinct(), before.daily.read(), KEY, "stored")
+    keys = with_resolved(before.queue.read(), before.daily.read()).select(*KEY, "resolved")
     outcome = (
-        F.when(F.col("stored"), "already_have")
+        F.when(F.col("resolved"), "already_have")
         .when(F.isnotnull("payload_id"), "filled")
         .otherwise("queued")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import named, sql
-from daymark.operators.calendar import current_measures, days_later, join_by_date
+from daymark.operators.calendar import count_assets, current_measures, days_later, join_by_date
 from daymark.operators.dedupe import flag_keys, last_per_key
 from daymark.operators.ranking import number_rows
 from daymark.schemas import FROZEN_RANK, IDENTITY, KEY
@@ -52,8 +52,8 @@ def universe_drift(universe: DataFrame, listed: DataFrame) -> DataFrame:
 def cap_ranks(daily: DataFrame) -> DataFrame:
     """Each asset's rank and share of the market as of each date, and its climb over a week."""
     caps = current_measures(daily, "market_cap").where("market_cap > 0")
-    ranked = number_rows(caps, ["date"], by_size(), "cap_rank")
-    totals = ranked.groupBy("date").agg(F.sum("market_cap").alias("total"))
+    ranked = number_rows(caps, ["date"], by_size(), "cap_rank", largest_group=count_assets(daily))
+    totals = caps.groupBy("date").agg(F.sum("market_cap").alias("total"))
     climbed = ranked.withColumn("rank_gain_7d", days_later("cap_rank", -7) - F.col("cap_rank"))
     return join_by_date(climbed, totals).selectExpr(
         *KEY, "market_cap", "cap_rank", "market_cap / total AS cap_share", "rank_gain_7d"

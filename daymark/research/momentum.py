@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.columns import named, sql, stacked
 from daymark.functions.statistics import pearson
-from daymark.operators.calendar import closes, days_later, with_neighbours
+from daymark.operators.calendar import closes, count_assets, days_later, with_neighbours
 from daymark.operators.ranking import number_rows, with_mid_rank
 from daymark.operators.regression import least_squares
 from daymark.research.market import compounded, with_regime
@@ -77,7 +77,8 @@ def _ranked_weeks(daily: DataFrame, order: Column) -> DataFrame:
     weeks = with_neighbours(closes(daily), before=[WEEK], after=[WEEK]).withColumnsRenamed(
         {f"before_{WEEK}": "earlier", f"after_{WEEK}": "later"}
     )
-    ranked = number_rows(weeks.where("earlier IS NOT NULL"), ["date"], [order, "id"], "rank", "n")
+    candidates = weeks.where("earlier IS NOT NULL")
+    ranked = number_rows(candidates, ["date"], [order, "id"], "rank", "n", count_assets(daily))
     return ranked.where(F.col("n") >= FIFTHS)
 
 
@@ -117,12 +118,12 @@ def transitions(daily: DataFrame) -> DataFrame:
 
 def rank_correlation(daily: DataFrame) -> DataFrame:
     """Per date and horizon, Spearman's correlation of trailing and forward returns over assets."""
-    group = ["date", "horizon_days"]
+    group, assets = ["date", "horizon_days"], count_assets(daily)
     returns = observations(around_each_close(daily)).select(
         "id", *group, *sql(past=_TRAILING, coming=_FORWARD)
     )
-    ranked = with_mid_rank(returns, group, "past", "past_rank").drop("past")
-    ranked = with_mid_rank(ranked, group, "coming", "coming_rank")
+    ranked = with_mid_rank(returns, group, "past", "past_rank", assets).drop("past")
+    ranked = with_mid_rank(ranked, group, "coming", "coming_rank", assets)
     return (
         ranked.groupBy(*group)
         .agg(*named(assets=F.count("*"), rank_correlation=pearson("past_rank", "coming_rank")))

@@ -12,6 +12,7 @@ from daymark.operators import kmeans
 from daymark.operators.calendar import (
     asset_days,
     closes,
+    count_assets,
     daily_returns,
     month_before,
     with_neighbours,
@@ -74,9 +75,10 @@ def rank_stability(daily: DataFrame) -> DataFrame:
     """Month by month, Spearman's correlation of the assets' volatilities with the month before."""
     month = ["month_start"]
     pairs = pin(monthly(daily).withColumn("previous", month_before("volatility")).dropna())
-    ranked = with_mid_rank(pairs, month, "previous", "previous_rank")
-    ranked = with_mid_rank(ranked, month, "volatility", "rank")
-    numbered = number_rows(ranked, month, ["volatility", "id"], "position", "n")
+    assets = count_assets(pairs)
+    ranked = with_mid_rank(pairs, month, "previous", "previous_rank", assets)
+    ranked = with_mid_rank(ranked, month, "volatility", "rank", assets)
+    numbered = number_rows(ranked, month, ["volatility", "id"], "position", "n", assets)
     return (
         numbered.groupBy(*month)
         .agg(

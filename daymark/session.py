@@ -58,3 +58,10 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def pin_columnar(rows: DataFrame) -> DataFrame:
+    """Like :func:`pin`, but as Parquet: slower to write, and far faster to scan repeatedly."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

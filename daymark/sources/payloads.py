@@ -33,8 +33,10 @@ BAD_BODY = "the response is not a chart"
 NO_SAMPLES = "the response has no samples"
 
 _CHART = "STRUCT<" + ", ".join(f"{name}: ARRAY<ARRAY<DOUBLE>>" for name in SERIES) + ">"
-# Times are parsed as doubles, which hold every integer below this exactly.
-_EXACT_INTEGERS = 2**53
+_SAME_TIMES = "prices_times = market_caps_times AND prices_times = total_volumes_times"
+# Times are parsed as doubles, which hold every integer below this exactly. The limit itself
+# stands for the time of a malformed pair.
+_MALFORMED = 2**53
 
 
 def of_job(payloads: DataFrame, job: str, day: dt.date | None = None) -> DataFrame:
@@ -59,8 +61,9 @@ def decode(payloads: DataFrame) -> DataFrame:
         payloads, chart=F.when(F.isnull("error"), parse_json(F.col("body"), _CHART))
     )
     timed = with_computed(parsed, **{f"{name}_times": _times(name) for name in SERIES})
-    sound = " AND ".join(f"forall({name}_times, t -> t IS NOT NULL)" for name in SERIES)
-    in_all = "array_intersect(array_intersect(prices_times, market_caps_times), total_volumes_times)"
+    sound = " AND ".join(f"NOT array_contains({name}_times, {_MALFORMED})" for name in SERIES)
+    in_all = f"""IF({_SAME_TIMES}, array_distinct(prices_times), array_intersect(
+        array_intersect(prices_times, market_caps_times), total_volumes_times))"""
     matched = with_computed(timed, sample_times=F.expr(f"IF({sound}, {in_all}, NULL)"))
     return matched.selectExpr(
         "*",
@@ -77,11 +80,11 @@ def decode(payloads: DataFrame) -> DataFrame:
 
 
 def _times(series: str) -> Column:
-    """The times of one list, with a null for each pair that is malformed."""
+    """The times of one list's pairs."""
     return F.expr(
         f"""transform(chart.{series}, pair -> IF(
-                size(pair) = 2 AND pair[0] = rint(pair[0]) AND abs(pair[0]) < {_EXACT_INTEGERS},
-                CAST(pair[0] AS BIGINT), NULL))"""
+                size(pair) = 2 AND pair[0] = rint(pair[0]) AND abs(pair[0]) < {_MALFORMED},
+                CAST(pair[0] AS BIGINT), {_MALFORMED}))"""
     )
 
 
@@ -120,10 +123,7 @@ def ticks() -> Column:
 
     An array of ``timestamp_ms`` and one array per measure; null if the response is not sound.
     """
-    in_step = F.expr(
-        """prices_times = market_caps_times AND prices_times = total_volumes_times
-           AND prices_times = sort_array(sample_times)"""
-    )
+    in_step = F.expr(f"{_SAME_TIMES} AND prices_times = sort_array(sample_times)")
     values = ", ".join(f"array(chart.{s}[i][1]) AS {measure}" for s, measure in SERIES.items())
     zipped = F.expr(f"transform(prices_times, (t, i) -> struct(t AS timestamp_ms, {values}))")
     return F.when(F.col("sound"), F.when(in_step, zipped).otherwise(_merged_ticks()))

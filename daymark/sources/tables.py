@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymark.functions.columns import quoted
-from daymark.functions.times import on_days, utc_date
+from daymark.functions.times import among, on_days, utc_date
 from daymark.schemas import COLUMN_TYPES, Layout
 from daymark.sources.files import Folder
 from daymark.sources.snapshots import Snapshots
 
-DayRange = tuple[dt.date, dt.date]
+Days = Collection[dt.date]
 
 _LINK = "_SOURCE"
 _MONTH = "month"
@@ -40,8 +41,8 @@ class Table:
         current = Snapshots(self._folder)
         return bool(current.batches or self._source(current))
 
-    def read(self, days: DayRange | None = None, missing_ok: bool = False) -> DataFrame:
-        """The declared columns, on all dates or only from the first of ``days`` to the last."""
+    def read(self, days: Days | None = None, missing_ok: bool = False) -> DataFrame:
+        """The declared columns, on all dates or only on the given ``days``."""
         return self._read(self.layout.schema, days, missing_ok)
 
     def read_whole(self, missing_ok: bool = False) -> DataFrame:
@@ -130,11 +131,11 @@ class Table:
         return T.StructType(list({c.name: c for c in columns or self.layout.schema}.values()))
 
     def _read(
-        self, schema: T.StructType, days: DayRange | None = None, missing_ok: bool = False
+        self, schema: T.StructType, days: Days | None = None, missing_ok: bool = False
     ) -> DataFrame:
         if self._is_plain():
             rows = self.spark.read.schema(schema).parquet(self.path).select(*_quoted(schema))
-            return rows.where(self._dated_on(days)) if days else rows
+            return rows if days is None else rows.where(self._dated_on(days))
         current = Snapshots(self._folder)
         source = self._source(current)
         parts = [source._read(schema, days)] if source else []
@@ -145,19 +146,21 @@ class Table:
         return reduce(DataFrame.union, parts) if parts else empty_frame(self.spark, schema)
 
     def _read_batches(
-        self, batches: list[str], schema: T.StructType, days: DayRange | None = None
+        self, batches: list[str], schema: T.StructType, days: Days | None = None
     ) -> DataFrame:
         snapshot = batches[0].rpartition("/")[0]
-        stored = T.StructType([*schema, T.StructField(_MONTH, T.DateType())]) if days else schema
-        rows = self.spark.read.schema(stored).option("basePath", snapshot).parquet(*batches)
-        if days:
-            in_months = F.col(_MONTH).between(days[0].replace(day=1), days[1])
-            rows = rows.where(in_months & self._dated_on(days))
-        return rows.select(*_quoted(schema))
-
-    def _dated_on(self, days: DayRange) -> Column:
+        reader = self.spark.read.option("basePath", snapshot)
+        if days is None:
+            return reader.schema(schema).parquet(*batches).select(*_quoted(schema))
+        rows = reader.schema(T.StructType(list(schema)).add(_MONTH, "date")).parquet(*batches)
+        in_months = among(_MONTH, {day.replace(day=1) for day in days})
+        return rows.where(in_months & self._dated_on(days)).select(*_quoted(schema))
+
+    def _dated_on(self, days: Days) -> Column:
         name = self.layout.dated_by
-        return F.col(name).between(*days) if _is_date(name) else on_days(name, *days)
+        if _is_date(name) or not days:
+            return among(name, days)
+        return on_days(name, min(days), max(days)) & among(utc_date(name), days)
 
     def _needs_row_ids(self, rows: DataFrame) -> bool:
         return "row_id" in self.layout.columns and "row_id" not in rows.columns

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daymark.functions.columns import named, sql
+from daymark.functions.columns import sql
 from daymark.functions.times import utc_date
 from daymark.jobs.retry import drain
 from daymark.operators import queue
-from daymark.operators.calendar import base_days
-from daymark.operators.dedupe import flag_keys, without_keys
+from daymark.operators.calendar import dates_in, with_base_dates
+from daymark.operators.dedupe import without_keys
 from daymark.operators.distribution import spread
-from daymark.plans import retry
+from daymark.plans import daily as daily_plan
+from daymark.plans import retry as retry_plan
 from daymark.plans.rows import daily_rows
-from daymark.schemas import DAILY_MARKETS, IDENTITY, KEY, Layout
+from daymark.schemas import DAILY_MARKETS, KEY, Layout
 from daymark.session import pin
 from daymark.sources import payloads as charts
 from daymark.sources.tables import Table
@@ -57,44 +58,16 @@ def daily_ingest(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
 
 def ingest(warehouse: Warehouse, payloads: DataFrame) -> None:
     """Apply one batch of daily responses to the daily table and then to the queue."""
-    answered = pin(_answers(payloads).join(warehouse.tracked_assets().select(*IDENTITY), "id"))
-    first, last, stamp = answered.selectExpr("min(date)", "max(date)", "max(failed_micros)").first()
-    if first is None:
-        return
-    daily = warehouse.daily.read(base_days(first, last), missing_ok=True)
-    keys = pin(flag_keys(answered, daily, KEY, "stored"))
-
-    fills = keys.where("NOT stored AND sample IS NOT NULL")
-    if not fills.isEmpty():
-        warehouse.daily.append(daily_rows(fills, daily))
+    answered = pin(daily_plan.first_answers(warehouse.tracked_assets(), payloads))
+    daily = warehouse.daily.read(with_base_dates(dates_in(answered)), missing_ok=True)
+    missing = pin(without_keys(answered, daily, KEY))
+    if not missing.where("sample IS NOT NULL").isEmpty():
+        warehouse.daily.append(daily_rows(missing, daily))
 
-    failed = keys.where("NOT stored AND sample IS NULL AND second_error IS NOT NULL")
-    loaded = keys.where("sample IS NOT NULL")
+    failures, loaded = daily_plan.failures(missing), answered.where("sample IS NOT NULL")
     queued = warehouse.queue.read_whole(missing_ok=True)
-    if not (failed.isEmpty() and loaded.join(queued, KEY, "left_semi").isEmpty()):
-        entries = queue.new_entries(failed, 1, "second_error", F.timestamp_micros("failed_micros"))
-        still_missing = without_keys(queued, loaded, KEY)
-        seen = F.timestamp_micros(F.lit(stamp).cast("long"))
-        warehouse.queue.replace(queue.upsert(still_missing, entries, seen))
-
-
-def _answers(payloads: DataFrame) -> DataFrame:
-    """Per asset and fetch day: the first usable response's sample, and the last failed second pass."""
-    tries = charts.decode(payloads.withColumn("date", utc_date("fetched_at"))).select(
-        *KEY,
-        *["pass_no", "fetched_at", "failure"],
-        *named(landing=F.struct(*charts.LANDING_ORDER), sample=charts.nearest_sample("date")),
-    )
-    usable = "FILTER (WHERE failure IS NULL)"
-    failed_again = "FILTER (WHERE failure IS NOT NULL AND pass_no = 2)"
-    return tries.groupBy(*KEY).agg(
-        *sql(
-            sample=f"min_by(sample, landing) {usable}",
-            last_run_utc=f"min(fetched_at) {usable}",
-            second_error=f"max_by(failure, landing) {failed_again}",
-            failed_micros=f"max(unix_micros(fetched_at)) {failed_again}",
-        )
-    )
+    if not (failures.isEmpty() and queued.join(loaded, KEY, "left_semi").isEmpty()):
+        warehouse.queue.replace(queue.merge(queued.join(loaded, KEY, "left_anti"), failures))
 
 
 def late_fill(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
@@ -104,7 +77,7 @@ def late_fill(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
     """
 
     def fill(payloads: DataFrame) -> None:
-        drain(warehouse, lambda keys: retry.first_covering(keys, payloads), "payload_id")
+        drain(warehouse, lambda keys: retry_plan.first_covering(keys, payloads), "payload_id")
 
     return start(warehouse, "late_fill", _landed(warehouse, pace, "retry"), fill, pace)
 

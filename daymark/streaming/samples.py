@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from daymark.functions.times import (
     stamp_literal,
 )
 from daymark.operators import midnight
-from daymark.operators.calendar import days_later, with_returns
+from daymark.operators.calendar import dates_in, days_later, with_base_dates, with_returns
 from daymark.operators.dedupe import first_per_key, last_per_key
 from daymark.schemas import HORIZONS, KEY, RETURNS, SAMPLE_MEASURES, Layout
 from daymark.session import pin
@@ -63,15 +63,23 @@ def store_new_samples(table: Table, feed: DataFrame) -> None:
     """Append the first delivery of each asset and time that the table lacks."""
     key = ["id", "timestamp_ms"]
     delivery = [F.min_by(name, "sample_id").alias(name) for name in feed.columns if name not in key]
-    new = feed.groupBy(*key).agg(*delivery)
+    first_deliveries = (
+        feed.groupBy(*key)
+        .agg(*delivery)
+        .withColumns(finite_columns(*SAMPLE_MEASURES))
+        .withColumn("timestamp_utc", F.timestamp_millis("timestamp_ms"))
+    )
+    _append_unseen(table, first_deliveries, key, date_of_ms("timestamp_ms"))
+
+
+def _append_unseen(table: Table, rows: DataFrame, key: list[str], date: Column | str) -> None:
+    """Append the rows whose key the table lacks, reading only the days that they fall on."""
     if table.exists():
-        day = date_of_ms("timestamp_ms")
-        first, last = feed.agg(F.min(day), F.max(day)).first()
-        if first is None:
+        rows = pin(rows)
+        if not (days := dates_in(rows, date)):
             return
-        new = new.join(table.read((first, last)), key, "left_anti")
-    cleaned = finite_columns(*SAMPLE_MEASURES) | {"timestamp_utc": F.timestamp_millis("timestamp_ms")}
-    table.append(new.withColumns(cleaned).select(*SAMPLES.columns))
+        rows = rows.join(table.read(days), key, "left_anti")
+    table.append(rows.select(*table.layout.columns))
 
 
 def midnight_snapshots(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
@@ -99,7 +107,11 @@ def midnight_snapshots(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuer
         .agg(nearest.alias("pick"))
         .select(*KEY, "pick.*")
     )
-    return start(warehouse, "midnight_snapshots", picks, warehouse.table(SNAPSHOTS).append, pace)
+
+    def store(improved: DataFrame) -> None:
+        _append_unseen(warehouse.table(SNAPSHOTS), improved, ["sample_id"], "date")
+
+    return start(warehouse, "midnight_snapshots", picks, store, pace)
 
 
 def read_snapshots(warehouse: Warehouse, closed_by: dt.datetime | None = None) -> DataFrame:
@@ -121,7 +133,7 @@ def live_prices(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
 def upsert_prices(table: Table, feed: DataFrame) -> None:
     """Write a newer row for each price that a batch improves and each return resting on one.
 
-    Only the days within 30 of the batch's are read, and nothing is rewritten. A repeated batch
+    Only the days that these returns involve are read, and nothing is rewritten. A repeated batch
     improves no price and so adds no row.
     """
     dated = feed.select(
@@ -130,11 +142,9 @@ def upsert_prices(table: Table, feed: DataFrame) -> None:
         finite("price").alias("current_price"),
     )
     offered = pin(midnight.nearest_per_date(dated, "sample_id").select(*dated.columns))
-    first, last = offered.agg(F.min("date"), F.max("date")).first()
-    if first is None:
-        return
-    reach = dt.timedelta(days=max(HORIZONS))
-    stored = table.read((first - reach, last + reach), missing_ok=True).select(*dated.columns)
+    days = dates_in(offered)
+    restated = {day + dt.timedelta(days=ahead) for day in days for ahead in (0, *HORIZONS)}
+    stored = table.read(with_base_dates(restated), missing_ok=True).select(*dated.columns)
 
     both = stored.withColumn("new", F.lit(False)).union(offered.withColumn("new", F.lit(True)))
     nearest = [midnight_distance("timestamp_ms", "date"), "timestamp_ms", "sample_id", "new"]

@@ -10,9 +10,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daymark import Warehouse
-from daymark.operators import calendar, ranking, row_offsets
+from daymark.operators import calendar, distribution, ranking, row_offsets
 from daymark.operators.components import connected_components
-from daymark.operators.distribution import broadcast_if_small
+from daymark.operators.distribution import broadcast_if_small, narrow
 from daymark.operators.regression import least_squares
 from daymark.reports import quality
 from daymark.schemas import RETURNS
@@ -62,9 +62,12 @@ def test_top_rows_are_the_same_for_small_and_large_counts(skewed, count):
     assert_same_rows(ranking.top_per_group(skewed, ["part"], ["value", "id"], count, "place"), expected)
 
 
-def test_a_side_is_broadcast_only_up_to_its_limit(spark, skewed):
-    assert "Broadcast" in plan_text(skewed.join(broadcast_if_small(spark.range(10), 10), "id"))
-    assert "Broadcast" not in plan_text(skewed.join(broadcast_if_small(spark.range(11), 10), "id"))
+def test_a_side_is_broadcast_only_up_to_the_limit(spark, skewed, monkeypatch):
+    monkeypatch.setattr(distribution, "BROADCAST_ROWS", 10)
+    assert "Broadcast" in plan_text(skewed.join(broadcast_if_small(spark.range(10)), "id"))
+    assert "Broadcast" not in plan_text(skewed.join(broadcast_if_small(spark.range(11)), "id"))
+    assert narrow(skewed, spark.range(10), ["id"]).count() == 10
+    assert narrow(skewed, spark.range(11), ["id"]) is skewed
 
 
 @pytest.mark.parametrize("compute", [row_offsets.history_returns, quality.offset_audit])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from daymark.operators import distribution, ranking
 from daymark.queries import catalog
 from tests.builders import files_under
 from tests.compare import assert_same_rows, run_sql
@@ -20,6 +21,28 @@ def test_query_matches_its_sql(spark, any_dir, name):
     assert files_under(any_dir) == before
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_targeted",
+        "daily_cap_rank",
+        "daily_then_retry",
+        "momentum_portfolio_returns",
+        "momentum_quintiles",
+        "momentum_rank_correlation",
+        "momentum_transitions",
+        "retry_drain",
+        "split_queue",
+        "volatility_rank_stability",
+    ],
+)
+def test_the_methods_for_large_data_give_the_same_result(spark, awkward_dir, many_partitions, monkeypatch, name):
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 0)
+    monkeypatch.setattr(distribution, "BROADCAST_ROWS", 0)
+    result = QUERIES[name](spark, awkward_dir)
+    assert_same_rows(result, run_sql(catalog.equivalent_sql(name), awkward_dir))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_accepts_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).collect()

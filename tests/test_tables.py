@@ -100,7 +100,7 @@ def test_files_of_a_write_that_never_finished_are_ignored(spark, warehouse, writ
 def test_reading_some_days_opens_only_their_months(spark, warehouse):
     dates = ["2025-10-31", "2025-11-01", "2025-11-20", "2025-12-01"]
     warehouse.daily.replace(new_rows(spark, *(stored("a", date, 1.0) for date in dates)))
-    rows = warehouse.daily.read((day("2025-11-02"), day("2025-11-30")))
+    rows = warehouse.daily.read([day("2025-11-02"), day("2025-11-20"), day("2025-11-21")])
     assert records(rows, "date") == [(day("2025-11-20"),)]
     assert "PartitionFilters: [isnotnull(month" in plan_text(rows)
 
