@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daymark.functions.columns import quoted
+from daymark.functions.columns import as_column, quoted
 from daymark.functions.times import among, on_days, utc_date
 from daymark.schemas import COLUMN_TYPES, Layout
 from daymark.sources.files import Folder
@@ -181,10 +181,11 @@ class Table:
         folders = []
         if name := self.layout.dated_by:
             folders = [_MONTH]
-            month = F.trunc(name if _is_date(name) else utc_date(name), "month")
-            # Rebalancing cuts a large month into files of even size and merges small ones.
-            # Sorting lets a reader of a few days skip the rest of each file.
-            rows = rows.withColumn(_MONTH, month).hint("rebalance", _MONTH)
+            day = name if _is_date(name) else utc_date(name)
+            # Rebalancing cuts a large day into files of even size and merges small ones. With
+            # the sort, it lets a reader of a few days skip the rest of their months.
+            rows = rows.withColumns({_MONTH: F.trunc(day, "month"), "_day": as_column(day)})
+            rows = rows.hint("rebalance", "_day").drop("_day")
             rows = rows.sortWithinPartitions(_MONTH, name)
         if self._needs_row_ids(rows):
             rows = rows.withColumn("row_id", F.monotonically_increasing_id() + first_row_id)
