@@ -126,6 +126,12 @@ def _compact(warehouse: Warehouse, args: Args) -> None:
     maintenance.compact_daily(warehouse)
 
 
+@command("compact-streams")
+def _compact_streams(warehouse: Warehouse, args: Args) -> None:
+    """Merge the many small batches of the feed streams' tables. Stop those streams first."""
+    samples.compact(warehouse)
+
+
 @command("restate")
 def _restate(warehouse: Warehouse, args: Args) -> None:
     """Repair returns whose base day was filled or revised later."""
@@ -155,7 +161,7 @@ def _screen(warehouse: Warehouse, args: Args) -> None:
 @command(
     "import-csv",
     {
-        "kind": {"choices": csv_files.KINDS},
+        "kind": {"choices": csv_files.LAYOUTS},
         "--files": {"help": "a file, folder or pattern; default: the landed files"},
         "--header": {**_PAIRS, "metavar": "COLUMN=NAME", "help": "a column's name in the files"},
         "--adopt": {"action": "store_true", "help": "replace the kept table with the records"},

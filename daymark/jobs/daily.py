@@ -59,6 +59,8 @@ def catch_up(
 
 def _run(warehouse: Warehouse, runs: plan.Runs) -> DailyRun:
     assets = warehouse.tracked_assets()
+    if warehouse.daily.exists():
+        warehouse.daily.check()
     daily = warehouse.daily.read(with_base_dates(runs), missing_ok=True)
     outcomes = pin(plan.outcomes(assets, warehouse.payloads.read(), daily, runs))
     health = sorted(plan.health(outcomes, runs).collect())

@@ -29,7 +29,7 @@ class CsvImport:
 
 
 def screen_payloads(warehouse: Warehouse) -> DataFrame:
-    """Judge and measure every chart response. Unsound ones go to ``rejected_payloads``."""
+    """Check and measure every chart response. Unsound ones go to ``rejected_payloads``."""
     decoded = charts.decode(spread(warehouse.payloads.read(), "payload_id"))
     screened = pin(charts.profile(decoded, F.expr(ORIGINAL_IF_UNSOUND)))
     set_aside_payloads(warehouse, screened)
@@ -47,7 +47,9 @@ def set_aside_payloads(warehouse: Warehouse, screened: DataFrame) -> None:
 def screen_listing(warehouse: Warehouse) -> DataFrame:
     """The entries of all sound listing pages. The other pages go to ``rejected_pages``."""
     decoded = listing.decode(warehouse.pages.read())
-    pages = pin(decoded.selectExpr("page_id", "fetched_at", "sound", "objects", ORIGINAL_IF_UNSOUND))
+    pages = pin(
+        decoded.selectExpr("page_id", "fetched_at", "sound", "objects", ORIGINAL_IF_UNSOUND)
+    )
     rejects = pages.where("NOT sound").select("page_id", "fetched_at", "original.*")
     warehouse.output("rejected_pages").replace(rejects)
     return listing.entries(pages)
@@ -65,7 +67,7 @@ def import_csv(
     """
     if files is None:
         files = warehouse.csv_files.read(missing_ok=True)
-    parsed = pin(csv_files.read_records(spread(files, "file_id"), kind, header_names))
+    parsed = pin(csv_files.read_records(files, kind, header_names))
     records = parsed.where("reason IS NULL").drop("reason", "detail")
     rejects = parsed.where("reason IS NOT NULL").select(
         "file_id", "file_name", "record_no", "reason", "detail"
@@ -77,12 +79,13 @@ def import_csv(
 
 
 def adopt_import(warehouse: Warehouse, kind: str, records: DataFrame) -> DataFrame:
-    """Make imported records the warehouse's universe, daily table or queue.
+    """Make imported records the warehouse's universe, history, daily table or queue.
 
     Later files and later records count as written later, so they win where a key repeats.
     """
-    table, columns = warehouse.table(csv_files.KINDS[kind]), csv_files.data_columns(kind)
+    table, columns = warehouse.table(csv_files.LAYOUTS[kind]), csv_files.data_columns(kind)
     file_order = ["landed_at", "file_name", "file_id", "record_no"]
     if "row_id" in table.layout.columns:
-        return table.replace(number_rows(records, [], file_order, "row_id").select("row_id", *columns))
+        numbered = number_rows(records, [], file_order, "row_id")
+        return table.replace(numbered.select("row_id", *columns))
     return table.replace(last_per_key(records, ["id"], file_order).select(*columns))

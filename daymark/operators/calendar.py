@@ -99,7 +99,7 @@ def with_returns_against(new_rows: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def closes(daily: DataFrame, *measures: str) -> DataFrame:
-    """Each key's ``close``: its current price if that is finite and positive. Others have no row."""
+    """The keys whose current price is finite and positive, with that price as ``close``."""
     return (
         current_measures(daily, "current_price", *measures)
         .select(*KEY, positive("current_price").alias("close"), *measures)

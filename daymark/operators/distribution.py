@@ -26,6 +26,12 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows
 
 
+def deal_out(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Even out the rows exploded from a scan, in which one input row can yield most of them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), *unique_key)
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row.
 

@@ -77,7 +77,8 @@ def merge(queue: DataFrame, incoming: DataFrame) -> DataFrame:
     The row tried last wins whole, and a tie goes to the incoming one. Queuing a key again
     therefore restarts its attempts, and merging twice equals merging once.
     """
-    both = queue.unionByName(incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
+    marked = incoming.withColumn("_incoming", F.lit(True))
+    both = queue.unionByName(marked, allowMissingColumns=True)
     merged = last_per_key(both, KEY, ["last_attempt_utc", "_incoming", "row_id"])
     return merged.drop("_incoming", "row_id")
 

@@ -41,7 +41,8 @@ def number_rows(
         return _number_by_range(rows, group, order, position, size)
     whole = Window.partitionBy(*group)
     sizes = {size: F.count("*").over(whole)} if size else {}
-    return rows.withColumns(sizes | {position: F.row_number().over(whole.orderBy(*order)).cast("long")})
+    number = F.row_number().over(whole.orderBy(*order)).cast("long")
+    return rows.withColumns(sizes | {position: number})
 
 
 def _number_by_range(

@@ -58,10 +58,11 @@ def over_series(
         raise ValueError("a block must be at least as long as the reach")
     sizes = rows.groupBy("id").count()
     long_ids = broadcast_if_small(sizes.where(F.col("count") > block_rows).select("id"))
+    whole_series = Window.partitionBy("id").orderBy(*order)
     if long_ids.isEmpty():
-        return compute(rows, Window.partitionBy("id").orderBy(*order))
+        return compute(rows, whole_series)
 
-    short = compute(rows.join(long_ids, "id", "left_anti"), Window.partitionBy("id").orderBy(*order))
+    short = compute(rows.join(long_ids, "id", "left_anti"), whole_series)
     numbered = number_rows(rows.join(long_ids, "id", "left_semi"), [], ["id", *order], "_position")
     blocks = _blocks(numbered, reach, carry, block_rows)
     long = compute(blocks, Window.partitionBy("id", "_block").orderBy("_position"))

@@ -8,7 +8,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-TOPICS = ("daily", "retry", "history", "landing", "upkeep", "feed", "dashboard", "research", "streams")
+TOPICS = (
+    "daily",
+    "retry",
+    "history",
+    "landing",
+    "upkeep",
+    "feed",
+    "dashboard",
+    "research",
+    "streams",
+)
 
 
 def queries(*topics: str) -> dict[str, Callable[..., DataFrame]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from daymark.schemas import RETURN_COLUMNS
+from daymark.schemas import MEASURES, RETURN_COLUMNS
 from daymark.sources.payloads import BAD_BODY, NO_SAMPLES
 
 
@@ -10,6 +10,9 @@ def finite(*columns: str) -> str:
     return ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in columns)
 
 
+FINITE_MEASURES = finite(*MEASURES)
+
+
 def calendar_returns(rows: str, prices: str) -> str:
     """All columns of ``rows`` with returns against the one-per-day ``prices``, by self-joins."""
     changes = ", ".join(
@@ -38,7 +41,7 @@ def row_returns(rows: str, order: str) -> str:
 
 CURRENT_ROWS = f"""
 current_rows AS (
-    SELECT * REPLACE ({finite("current_price", "market_cap", "total_volume")}) FROM daily_markets
+    SELECT * REPLACE ({FINITE_MEASURES}) FROM daily_markets
     QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY row_id DESC) = 1)"""
 
 CLOSES = f"""{CURRENT_ROWS},
@@ -123,7 +126,8 @@ prices AS (SELECT id, date, current_price FROM current_rows
 
 LISTINGS = f"""
 listing_objects AS (
-    SELECT page_id, fetched_at, unnest(objects) AS object, unnest(range(len(objects))) + 1 AS entry_no
+    SELECT page_id, fetched_at, unnest(objects) AS object,
+           unnest(range(len(objects))) + 1 AS entry_no
     FROM (SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]') AS objects
           FROM listing_pages WHERE error IS NULL)),
 entries AS (

@@ -44,7 +44,8 @@ def daily_update(spark: SparkSession, data_dir: str, today: dt.date = TODAY) ->
 def daily_catch_up(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """The rows appended when the last five daily runs are made up for at once."""
     first_day = today - dt.timedelta(days=BACKLOG_DAYS - 1)
-    return job.catch_up(Warehouse.at(spark, data_dir).branch(), first_day, today, DAILY_RUN).appended
+    warehouse = Warehouse.at(spark, data_dir).branch()
+    return job.catch_up(warehouse, first_day, today, DAILY_RUN).appended
 
 
 def queue_upsert(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:

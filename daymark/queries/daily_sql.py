@@ -3,9 +3,9 @@
 from daymark.queries.common_sql import (
     CHART_SAMPLES,
     CURRENT_ROWS,
+    FINITE_MEASURES,
     NEWEST,
     appended_rows,
-    finite,
     nearest_samples,
 )
 from daymark.sources.payloads import NO_RESPONSE
@@ -122,7 +122,7 @@ LEFT JOIN current_rows b ON b.id = n.id AND b.date = n.date - 7
 LEFT JOIN current_rows c ON c.id = n.id AND c.date = n.date - 30"""
 
 SINK_APPEND = f"""
-SELECT * EXCLUDE (row_id) REPLACE ({finite("current_price", "market_cap", "total_volume")})
+SELECT * EXCLUDE (row_id) REPLACE ({FINITE_MEASURES})
 FROM daily_markets UNION ALL BY NAME FROM ({DAILY_UPDATE})"""
 
 RUN_STAMP = """

@@ -2,10 +2,10 @@
 
 from daymark.queries.common_sql import (
     CHART_SAMPLES,
+    FINITE_MEASURES,
     LISTINGS,
     NEWEST,
     calendar_returns,
-    finite,
     row_returns,
 )
 from daymark.sources.payloads import NO_RESPONSE
@@ -17,7 +17,7 @@ backfills AS (
 
 _STORED = f"""
 history AS (
-    SELECT * REPLACE ({finite("current_price", "market_cap", "total_volume")}) FROM price_history)"""
+    SELECT * REPLACE ({FINITE_MEASURES}) FROM price_history)"""
 
 _SKIPPED = "symbol IN (SELECT symbol FROM universe ANTI JOIN price_history USING (id))"
 
@@ -68,7 +68,8 @@ picked AS (
     FROM (SELECT DISTINCT id, timestamp_utc::DATE AS date FROM history) JOIN history USING (id)
     QUALIFY row_number() OVER (
         PARTITION BY id, date
-        ORDER BY abs(epoch_us(timestamp_utc) - epoch_us(date::TIMESTAMP)), timestamp_utc, row_id) = 1)
+        ORDER BY abs(epoch_us(timestamp_utc) - epoch_us(date::TIMESTAMP)),
+                 timestamp_utc, row_id) = 1)
 {calendar_returns("picked", "picked")}"""
 
 SINK_REPLACE = f"WITH {_STORED} {row_returns('history', 'timestamp_utc, row_id')}"

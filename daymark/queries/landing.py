@@ -20,7 +20,7 @@ def _imported(spark: SparkSession, data_dir: str, kind: str, columns: list[str])
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Warehouse.at(spark, data_dir).csv_files.read(), "file_id")
+    return Warehouse.at(spark, data_dir).csv_files.read()
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:

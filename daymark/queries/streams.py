@@ -12,13 +12,14 @@ from daymark.operators.queue import with_resolved
 from daymark.schemas import KEY, MEASURES
 from daymark.sources.warehouse import Warehouse
 from daymark.streaming import responses, samples
+from daymark.streaming.runner import Pace
 
 
 def _after(
-    stream: Callable[[Warehouse], StreamingQuery], spark: SparkSession, data_dir: str
+    stream: Callable[[Warehouse, Pace], StreamingQuery], spark: SparkSession, data_dir: str
 ) -> Warehouse:
     warehouse = Warehouse.at(spark, data_dir).branch()
-    stream(warehouse).awaitTermination()
+    stream(warehouse, Pace(partitions=spark.sparkContext.defaultParallelism)).awaitTermination()
     return warehouse
 
 
@@ -38,7 +39,8 @@ def stream_late_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("queued")
     )
     fills = warehouse.table(responses.TRACED_DAILY).read_own()
-    return keys.join(fills, KEY, "left").select(*KEY, outcome.alias("outcome"), "payload_id", *MEASURES)
+    fates = keys.join(fills, KEY, "left")
+    return fates.select(*KEY, outcome.alias("outcome"), "payload_id", *MEASURES)
 
 
 def stream_queue_state(spark: SparkSession, data_dir: str) -> DataFrame:

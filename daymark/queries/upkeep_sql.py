@@ -1,6 +1,13 @@
 """The results of :mod:`daymark.queries.upkeep` in DuckDB SQL."""
 
-from daymark.queries.common_sql import CLOSES, CURRENT_ROWS, DISTANCE, calendar_returns, finite
+from daymark.queries.common_sql import (
+    CLOSES,
+    CURRENT_ROWS,
+    DISTANCE,
+    FINITE_MEASURES,
+    calendar_returns,
+    finite,
+)
 from daymark.queries.landing_sql import CONSOLIDATE_PAYLOADS
 
 REBUILD_DAILY_TABLE = f"""
@@ -30,7 +37,7 @@ LEFT JOIN (SELECT id, date, row_id, {finite("current_price")} FROM daily_markets
 QUALIFY row_number() OVER (PARTITION BY r.row_id, horizon_days ORDER BY old.row_id DESC) = 1"""
 
 UNION_EVOLVING = f"""
-SELECT * REPLACE ({finite("current_price", "market_cap", "total_volume")})
+SELECT * REPLACE ({FINITE_MEASURES})
 FROM (SELECT 'history' AS source, * FROM price_history
       UNION ALL BY NAME SELECT 'daily' AS source, * FROM daily_markets)"""
 

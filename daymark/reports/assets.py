@@ -32,7 +32,8 @@ def universe_drift(universe: DataFrame, listed: DataFrame) -> DataFrame:
     """The frozen universe against the same number of the largest assets in one day's listing."""
     label = F.struct("symbol", "name")
     frozen = universe.select("id", *named(frozen_rank=FROZEN_RANK, was=label))
-    live = number_rows(listed, [], by_size(), "live_rank").select("id", "live_rank", label.alias("now"))
+    ranked = number_rows(listed, [], by_size(), "live_rank")
+    live = ranked.select("id", "live_rank", label.alias("now"))
     in_top = F.col("live_rank") <= universe.count()
     movement = (
         F.when(F.isnull("was"), "entered")

@@ -51,7 +51,7 @@ def monthly(daily: DataFrame) -> DataFrame:
 
 
 def return_bands(daily: DataFrame) -> DataFrame:
-    """Approximate quantiles of the assets' returns per date and horizon, from mergeable sketches."""
+    """Quantiles of the assets' returns per date and horizon, from mergeable sketches."""
     quantiles = F.percentile_approx("return_pct", list(RETURN_BANDS.values()), BAND_ACCURACY)
     return (
         horizon_returns(closes(daily))

@@ -48,7 +48,8 @@ def coverage(
         .fillna(0)
         .withColumn("lost_days", expected_days - F.col("stored_days") - F.col("queued_days"))
         .select(
-            "id", "stored_days", "queued_days", "lost_days", "first_date", "last_date", "surplus_rows"
+            *["id", "stored_days", "queued_days", "lost_days"],
+            *["first_date", "last_date", "surplus_rows"],
         )
     )
 
@@ -122,7 +123,9 @@ def revisions(daily: DataFrame) -> DataFrame:
     """For each key that was written more than once, how far its last price is from its first."""
     price = finite("current_price")
     versions = named(
-        copies=F.count("*"), first_price=F.min_by(price, "row_id"), last_price=F.max_by(price, "row_id")
+        copies=F.count("*"),
+        first_price=F.min_by(price, "row_id"),
+        last_price=F.max_by(price, "row_id"),
     )
     repeated = daily.groupBy(*KEY).agg(*versions).where("copies > 1")
     return repeated.withColumn("revision_pct", pct_change("last_price", "first_price"))

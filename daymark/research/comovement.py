@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.operators.calendar import daily_returns
-from daymark.operators.vectors import as_lists, collect_series, day_axis, flat_lists, to_matrix, to_unit_rows
+from daymark.operators.vectors import (
+    as_lists,
+    collect_series,
+    day_axis,
+    flat_lists,
+    to_matrix,
+    to_unit_rows,
+)
 from daymark.schemas import FROZEN_RANK
 from daymark.session import pin
 

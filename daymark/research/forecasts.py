@@ -88,8 +88,8 @@ def volatility(daily: DataFrame, train_through: dt.date) -> Backtest:
     if not fit.observations:
         return _untrained(test, "forecast", "actual")
 
-    forecast = F.greatest(_linear(fit.intercept, {name: fit[name] for name in features}), F.lit(0.0))
-    scored = test.withColumn("forecast", forecast)
+    forecast = _linear(fit.intercept, {name: fit[name] for name in features})
+    scored = test.withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
     errors = scored.selectExpr(
         "sqrt(avg(pow(forecast - actual, 2)))", "sqrt(avg(pow(last_week - actual, 2)))"
     ).first()

@@ -13,8 +13,7 @@ BASE_LEVEL = 100
 REGIME_DAYS = 30
 MIN_BETA_RETURNS = 30
 
-_PHASES = """ARRAY<STRUCT<
-    phase: STRING, start_date: DATE, end_date: DATE, low_level: DOUBLE, high_level: DOUBLE>>"""
+_PHASES = "ARRAY<STRUCT<phase STRING, start_date DATE, end_date DATE, low DOUBLE, high DOUBLE>>"
 
 
 def index(daily: DataFrame) -> DataFrame:
@@ -43,34 +42,26 @@ def cycles(daily: DataFrame, reversal: float = 0.2) -> DataFrame:
     Where one phase ends depends on where it began, so the index is folded in date order. By then
     it is one row per calendar day.
     """
-
-    def phase(name: Column, start: Column, day: Column, low: Column, high: Column) -> Column:
-        return F.struct(
-            *named(phase=name, start_date=start, end_date=day["date"], low_level=low, high_level=high)
-        )
-
-    def opening(name: Column, day: Column) -> Column:
-        return phase(name, day["date"], day, day["index_level"], day["index_level"])
-
-    def advance(phases: Column, day: Column) -> Column:
-        last, level = F.element_at(phases, -1), day["index_level"]
-        low, high, bull = last["low_level"], last["high_level"], last["phase"] == "bull"
-        ended = F.when(bull, level <= (1 - reversal) * high).otherwise(level >= (1 + reversal) * low)
-        begun = opening(F.when(bull, "bear").otherwise("bull"), day)
-        longer = phase(
-            last["phase"], last["start_date"], day, F.least(low, level), F.greatest(high, level)
-        )
-        earlier = F.slice(phases, 1, F.size(phases) - 1)
-        return F.when(ended, F.array_append(phases, begun)).otherwise(F.array_append(earlier, longer))
-
-    days = F.sort_array(F.collect_list(F.struct("date", "index_level"))).alias("days")
-    first = F.array(opening(F.lit("bull"), F.col("days")[0])).cast(_PHASES)
+    turned = f"""IF(last.phase = 'bull', day.level <= {1 - reversal}D * last.high,
+                                         day.level >= {1 + reversal}D * last.low)"""
+    begun = "IF(last.phase = 'bull', 'bear', 'bull'), day.date, day.date, day.level, day.level"
+    extended = """last.phase, last.start_date, day.date,
+                  least(last.low, day.level), greatest(last.high, day.level)"""
+    phases = f"""aggregate(
+        days,
+        CAST(array(('bull', days[0].date, NULL, NULL, NULL)) AS {_PHASES}),
+        (phases, day) -> slice(phases, 1, size(phases) - 1) || flatten(transform(
+            slice(phases, -1, 1),
+            last -> IF({turned},
+                       array(last) || CAST(array(({begun})) AS {_PHASES}),
+                       CAST(array(({extended})) AS {_PHASES})))))"""
     return (
         index(daily)
-        .agg(days)
+        .agg(*sql(days="sort_array(collect_list(struct(date, index_level AS level)))"))
         .where("size(days) > 0")
-        .select(F.posexplode(F.aggregate("days", first, advance)))
+        .selectExpr(f"posexplode({phases})")
         .selectExpr("pos + 1 AS phase_no", "col.*")
+        .withColumnsRenamed({"low": "low_level", "high": "high_level"})
     )
 
 

@@ -56,7 +56,8 @@ def by_date(daily: DataFrame, regimes: int = 3) -> DataFrame:
         "probability": belief.max(axis=1),
         "stay_probability": transitions.diagonal()[regime],
     }
-    return daily.sparkSession.createDataFrame(pa.table(dict(zip(days.column_names, days)) | learned))
+    labelled = pa.table(dict(zip(days.column_names, days.columns)) | learned)
+    return daily.sparkSession.createDataFrame(labelled)
 
 
 def momentum_by_regime(daily: DataFrame, regimes: int = 3) -> DataFrame:

@@ -52,7 +52,7 @@ class Banding:
 def similar_pairs(
     daily: DataFrame,
     threshold: float = 0.85,
-    miss_rate: float = 0.01,
+    miss_rate: float = 0.001,
     chunk_assets: int = CHUNK_ASSETS,
 ) -> DataFrame:
     """Pairs whose log returns have a cosine of at least ``threshold``, with that exact cosine."""
@@ -88,7 +88,8 @@ def _hash(series: DataFrame, axis: np.ndarray, banding: Banding) -> DataFrame:
             )
 
     words = ", ".join(f"{word} BIGINT" for word in _WORDS)
-    return series.mapInArrow(hashes, f"id STRING, unit ARRAY<DOUBLE>, buckets ARRAY<BIGINT>, {words}")
+    schema = f"id STRING, unit ARRAY<DOUBLE>, buckets ARRAY<BIGINT>, {words}"
+    return series.mapInArrow(hashes, schema)
 
 
 def _candidates(hashed: DataFrame, banding: Banding, chunk_assets: int) -> DataFrame:
@@ -103,7 +104,8 @@ def _candidates(hashed: DataFrame, banding: Banding, chunk_assets: int) -> DataF
     chunked = (
         members.join(broadcast_if_small(sizes.where("chunks > 1")), bucket, "left")
         .fillna(1, ["chunks"])
-        .selectExpr("*", "pmod(xxhash64(id), chunks) AS own", "explode(sequence(0, chunks - 1)) AS any")
+        .selectExpr("*", "pmod(xxhash64(id), chunks) AS own")
+        .selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
     )
 
     def side(name: str, row: str, column: str) -> DataFrame:
@@ -112,8 +114,8 @@ def _candidates(hashed: DataFrame, banding: Banding, chunk_assets: int) -> DataF
 
     differences = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _WORDS)
     return (
-        side("a", "own", "any")
-        .join(side("b", "any", "own").hint("merge"), [*bucket, "row", "column"])
+        side("a", "own", "other")
+        .join(side("b", "other", "own").hint("merge"), [*bucket, "row", "column"])
         .where(f"{differences} <= {banding.max_differences} AND id_a < id_b")
         .select("id_a", "id_b")
         .distinct()

@@ -32,19 +32,15 @@ MIN_MONTHS = 3
 def rolling(daily: DataFrame) -> DataFrame:
     """The standard deviation of each asset's daily returns over the last 30 calendar days."""
     window = asset_days(1 - WINDOW_DAYS, 0)
+    count, deviation = F.count("*").over(window), F.stddev_samp("return_pct").over(window)
     moving = named(
-        window_returns=F.count("*").over(window).cast("int"),
-        volatility=F.stddev_samp("return_pct").over(window),
-    )
-    return (
-        daily_returns(daily)
-        .select(*KEY, "return_pct", *moving)
-        .withColumn("volatility", F.expr(f"IF(window_returns >= {MIN_WINDOW_RETURNS}, volatility, NULL)"))
+        window_returns=count.cast("int"), volatility=F.when(count >= MIN_WINDOW_RETURNS, deviation)
     )
+    return daily_returns(daily).select(*KEY, "return_pct", *moving)
 
 
 def consistency(daily: DataFrame) -> DataFrame:
-    """Assets ranked by the coefficient of variation of their rolling volatility, steadiest first."""
+    """Assets ranked by the coefficient of variation of their rolling volatility, lowest first."""
     assets = (
         rolling(daily)
         .groupBy("id")

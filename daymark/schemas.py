@@ -113,7 +113,7 @@ PRICE_HISTORY = Layout(
 DAILY_MARKETS = Layout(
     "daily_markets",
     ["row_id", *DAILY_COLUMNS],
-    required=("id", "date", "current_price"),
+    required=("row_id", "id", "date", "current_price"),
     dated_by="date",
 )
 RETRY_QUEUE = Layout(

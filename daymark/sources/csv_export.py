@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from daymark.sources.files import Folder
-from daymark.sources.snapshots import Snapshots
+from daymark.sources.snapshots import MARK_SUCCESS, Snapshots
 
 # RFC 4180: quotes are doubled, a backslash is ordinary text, and nothing is trimmed.
 _DIALECT = {
@@ -18,6 +18,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
 
@@ -31,7 +33,7 @@ class CsvExport:
     def replace(self, rows: DataFrame) -> str:
         """Publish ``rows`` in place of any earlier export and return the files' folder."""
         target = Snapshots(self._folder).next_snapshot()
-        rows.write.options(**_DIALECT).csv(target, mode="errorifexists")
+        rows.write.options(**_DIALECT, **MARK_SUCCESS).csv(target)
         return target
 
     def current(self) -> str | None:

@@ -2,7 +2,8 @@
 
 The files were written by hand and by several tools, so each has its own columns in its own
 order. Spark's CSV reader binds one schema by position to all files and would swap such columns
-without a word. Here each file is one row of text, split with JVM regular expressions.
+without a word. Here each file is one row of text, cut into records with a JVM regular expression.
+The records are then dealt out to all tasks, so one very long file holds nobody up.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from pyspark.sql import types as T
 from daymark import schemas
 from daymark.functions.columns import named, sql
 from daymark.functions.text import parse_as
-from daymark.operators.distribution import with_computed
+from daymark.operators.distribution import deal_out, with_computed
 
-# The kinds of file, and the table that each one feeds.
+# The kinds of file that land, and the table that each one feeds.
 KINDS = {
     "universe": schemas.UNIVERSE,
     "daily": schemas.DAILY_MARKETS,
     "queue": schemas.RETRY_QUEUE,
 }
+# A history is imported only once, from storage, when an installation is taken over.
+LAYOUTS = KINDS | {"history": schemas.PRICE_HISTORY}
 
 # RFC 4180 fields and records. The quantifiers are possessive, so that matching takes linear time
 # and no stack however long a field is.
@@ -34,71 +37,35 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """CSV files on storage as rows of the landed-files table."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            *named(
-                file_id=F.xxhash64("path"),
-                kind=F.lit(kind),
-                file_name="path",
-                landed_at="modificationTime",
-                body=F.col("content").cast("string"),
-            )
-        )
+    """CSV files on storage, each below Spark's limit of 2 GB a value, as landed files."""
+    columns = named(
+        file_id=F.xxhash64("path"),
+        kind=F.lit(kind),
+        file_name="path",
+        landed_at="modificationTime",
+        body=F.col("content").cast("string"),
     )
+    return spark.read.format("binaryFile").load(path).select(*columns)
 
 
-def _fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+def data_columns(kind: str) -> list[str]:
+    """The columns that a file of this kind can supply."""
+    return [name for name in LAYOUTS[kind].columns if name != "row_id"]
 
 
-def _unquoted(field: Column) -> Column:
-    """A field's text; null if it is empty, quoted or not."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
-
-
-def _split(files: DataFrame) -> DataFrame:
-    """Each file's ``header`` and ``records``, its ``status``, and the columns it is ``missing``."""
-    body = F.col("body")
-    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_RECORD), 0)
-    split = with_computed(files, lines=lines)
-    split = with_computed(split, header=F.transform(_fields(F.get("lines", 0)), _unquoted))
-
-    required = F.array().cast("array<string>")
-    for kind, layout in KINDS.items():
-        required = F.when(F.col("kind") == kind, F.lit(list(layout.required))).otherwise(required)
-    missing = F.nullif(F.array_join(F.array_except(required, "header"), ","), F.lit(""))
-    return split.withColumn("missing", missing).selectExpr(
-        "file_id",
-        "kind",
-        "file_name",
-        "landed_at",
-        """CASE WHEN header IS NULL THEN 'empty'
-                WHEN missing IS NOT NULL THEN 'missing_columns'
-                ELSE 'ok' END AS status""",
-        "missing",
-        "header",
-        "slice(lines, 2, size(lines)) AS records",
-    )
+def required_columns(kind: str) -> list[str]:
+    """The columns without which a file of this kind is rejected."""
+    return [name for name in LAYOUTS[kind].required if name != "row_id"]
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Whether each file has the columns its kind requires, and how many records fit its header."""
-    ragged = F.filter("records", lambda record: F.size(_fields(record)) != F.size("header"))
-    counts = named(
-        records=F.size("records").cast("long"), ragged_records=F.size(ragged).cast("long")
+    verdict = ["kind", "status", "missing"]
+    return (
+        _records(_split(files, *KINDS), *verdict)
+        .groupBy("file_id", *verdict)
+        .agg(*sql(records="count(record)", ragged_records="count_if(ragged)"))
     )
-    return _split(files).select("file_id", "kind", "status", "missing", *counts)
-
-
-def data_columns(kind: str) -> list[str]:
-    """The columns that a file of this kind can supply."""
-    return [name for name in KINDS[kind].columns if name != "row_id"]
 
 
 def read_records(
@@ -111,59 +78,50 @@ def read_records(
     parse is null; a column that the header lacks takes its default. ``header_names`` gives the
     name in the files of any optional column that is called something else there.
     """
-    layout, columns = KINDS[kind], data_columns(kind)
+    columns = data_columns(kind)
     positions = {
         name: F.array_position("header", (header_names or {}).get(name, name)).cast("int") - 1
         for name in columns
     }
-    origin = ["file_id", "file_name", "landed_at"]
-    records = (
-        _split(files.where(F.col("kind") == kind))
-        .withColumns({"width": F.size("header"), "at": F.struct(*named(**positions))})
-        .selectExpr(
-            *origin,
-            *["status AS file_status", "missing", "width", "at"],
-            "posexplode(IF(status = 'ok', records, array(NULL))) AS (position, record)",
-        )
+    split = _split(files.where(F.col("kind") == kind), kind).withColumns(
+        {
+            "at": F.struct(*named(**positions)),
+            "rejection": F.expr("nullif(status, 'ok')"),
+            "records": F.expr("IF(status = 'ok', records, NULL)"),
+        }
     )
-    records = with_computed(records, fields=_fields(F.col("record")))
+    records = _records(split, "file_name", "landed_at", "rejection", "missing", "at")
 
     def typed(name: str) -> Column:
         position = F.col("at")[name]
         value = parse_as(_unquoted(F.get("fields", position)), schemas.COLUMN_TYPES[name])
-        return F.when(position >= 0, value).otherwise(F.lit(layout.defaults.get(name)))
-
-    reason = (
-        F.when(F.col("file_status") != "ok", F.col("file_status"))
-        .when(F.size("fields") != F.col("width"), "ragged")
-        .when(F.isnull("id"), "no_id")
-    )
-    if "date" in columns:
-        reason = reason.when(F.isnull("date"), "bad_date")
-    return with_computed(records, **{name: typed(name) for name in columns}).select(
-        *origin,
-        F.when(F.col("file_status") == "ok", F.col("position") + 1).alias("record_no"),
-        *columns,
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.coalesce("record", "missing")).alias("detail"),
+        return F.when(position >= 0, value).otherwise(F.lit(LAYOUTS[kind].defaults.get(name)))
+
+    defect = F.when(F.col("ragged"), "ragged").when(F.isnull("id"), "no_id")
+    for name in {"date", "timestamp_utc"}.intersection(required_columns(kind)):
+        defect = defect.when(F.isnull(name), "bad_date")
+    reason = F.coalesce("rejection", defect)
+    present = records.where("record IS NOT NULL OR rejection IS NOT NULL")
+    return with_computed(present, **{name: typed(name) for name in columns}).select(
+        *["file_id", "file_name", "landed_at", "record_no", *columns],
+        *named(reason=reason, detail=F.when(reason.isNotNull(), F.coalesce("record", "missing"))),
     )
 
 
 def absent_columns(files: DataFrame, kind: str) -> DataFrame:
     """The columns that each loadable file of a kind lacks, with their ``default`` as text."""
-    defaults = (F.lit(str(part)) for pair in KINDS[kind].defaults.items() for part in pair)
+    defaults = (F.lit(str(part)) for pair in LAYOUTS[kind].defaults.items() for part in pair)
     absent = F.explode(F.array_except(F.lit(data_columns(kind)), "header")).alias("column")
     default = F.create_map(*defaults).cast("MAP<STRING, STRING>")[F.col("column")]
-    loadable = _split(files.where(F.col("kind") == kind)).where("status = 'ok'")
+    loadable = _split(files.where(F.col("kind") == kind), kind).where("status = 'ok'")
     return loadable.select("file_id", absent).withColumn("default", default)
 
 
 def named_fields(files: DataFrame) -> DataFrame:
     """The ``text`` of every field under its ``column``, from the records that fit their header."""
-    records = _split(files).where("status = 'ok'").selectExpr("kind", "header", "explode(records)")
     return (
-        with_computed(records, fields=_fields(F.col("col")))
-        .where("size(fields) = size(header)")
+        _records(_split(files, *KINDS).where("status = 'ok'"), "kind", "header")
+        .where("NOT ragged")
         .selectExpr("kind", "inline(arrays_zip(header, fields)) AS (column, text)")
         .withColumn("text", _unquoted(F.col("text")))
     )
@@ -172,7 +130,7 @@ def named_fields(files: DataFrame) -> DataFrame:
 def field_losses(files: DataFrame) -> DataFrame:
     """How many fields of each typed column would load as null, being empty or unparsable."""
     typed = defaultdict(list)
-    for name in {name for kind in KINDS for name in data_columns(kind)}:
+    for name in sorted({name for kind in KINDS for name in data_columns(kind)}):
         typed[schemas.COLUMN_TYPES[name]].append(name)
     del typed[T.StringType()]
     text, column = F.col("text"), F.col("column")
@@ -191,3 +149,47 @@ def field_losses(files: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _split(files: DataFrame, *kinds: str) -> DataFrame:
+    """Each file's ``header`` and ``records``, its ``status``, and the columns it is ``missing``.
+
+    Only files of the given kinds have required columns.
+    """
+    body = F.col("body")
+    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_RECORD), 0)
+    split = with_computed(files, lines=lines)
+    split = with_computed(split, header=F.transform(_fields(F.get("lines", 0)), _unquoted))
+
+    required = F.array().cast("ARRAY<STRING>")
+    for kind in kinds:
+        required = F.when(F.col("kind") == kind, F.lit(required_columns(kind))).otherwise(required)
+    missing = F.nullif(F.array_join(F.array_except(required, "header"), ","), F.lit(""))
+    return split.withColumn("missing", missing).selectExpr(
+        *["file_id", "kind", "file_name", "landed_at", "missing", "header"],
+        """CASE WHEN header IS NULL THEN 'empty'
+                WHEN missing IS NOT NULL THEN 'missing_columns'
+                ELSE 'ok' END AS status""",
+        "slice(lines, 2, size(lines)) AS records",
+    )
+
+
+def _records(split: DataFrame, *keep: str) -> DataFrame:
+    """Each ``record`` with its number and ``fields``. A file without any gets one null record."""
+    records = split.selectExpr(
+        "file_id", *keep, "size(header) AS width", "posexplode_outer(records) AS (index, record)"
+    )
+    cut = with_computed(deal_out(records, "file_id", "index"), fields=_fields(F.col("record")))
+    return cut.select("*", *sql(record_no="index + 1", ragged="array_size(fields) != width"))
+
+
+def _fields(record: Column) -> Column:
+    """A record's fields, still in their quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def _unquoted(field: Column) -> Column:
+    """A field's text; null if it is empty, quoted or not."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))

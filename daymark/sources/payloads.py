@@ -51,7 +51,7 @@ def latest(payloads: DataFrame, *key: str) -> DataFrame:
 
 
 def decode(payloads: DataFrame) -> DataFrame:
-    """Parse and judge each response, given its ``payload_id``, ``body`` and ``error``.
+    """Parse and check each response, given its ``payload_id``, ``body`` and ``error``.
 
     Adds ``sound``, ``verdict`` and ``failure``, which says why a response is not usable and is
     null if it is. A null ``payload_id``, as left by an outer join, is a response that never came.
@@ -235,7 +235,8 @@ def raw_pairs(payloads: DataFrame) -> DataFrame:
         .where("sound")
         .selectExpr("payload_id", "id", f"stack({len(SERIES)}, {lists}) AS (series, pairs)")
         .selectExpr("payload_id", "id", "series", "posexplode(pairs) AS (pair_no, pair)")
-        .withColumns({"timestamp_ms": F.expr("bigint(pair[0])"), "value": finite(F.expr("pair[1]"))})
+        .withColumn("timestamp_ms", F.expr("bigint(pair[0])"))
+        .withColumn("value", finite(F.expr("pair[1]")))
         .drop("pair")
     )
 

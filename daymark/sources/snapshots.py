@@ -12,6 +12,9 @@ import re
 
 from daymark.sources.files import Folder
 
+# The writer option that keeps the marker on clusters which switch it off by default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 _NUMBERS = re.compile(r"/snapshot=(\d+)/batch=(\d+)(?:/_SUCCESS)?$")
 
 

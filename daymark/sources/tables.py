@@ -14,7 +14,7 @@ from daymark.functions.columns import as_column, quoted
 from daymark.functions.times import among, on_days, utc_date
 from daymark.schemas import COLUMN_TYPES, Layout
 from daymark.sources.files import Folder
-from daymark.sources.snapshots import Snapshots
+from daymark.sources.snapshots import MARK_SUCCESS, Snapshots
 
 Days = Collection[dt.date]
 
@@ -189,7 +189,7 @@ class Table:
             rows = rows.sortWithinPartitions(_MONTH, name)
         if self._needs_row_ids(rows):
             rows = rows.withColumn("row_id", F.monotonically_increasing_id() + first_row_id)
-        rows.write.partitionBy(*folders).parquet(batch, mode="errorifexists")
+        rows.write.options(**MARK_SUCCESS).partitionBy(*folders).parquet(batch)
         return self._read_batches([batch], rows.drop(*folders).schema)
 
 

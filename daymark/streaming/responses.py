@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,10 +103,8 @@ def open_failures(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
             last_http_status="max_by(http_status, struct(fetched_at, payload_id))",
         )
     )
-    table = warehouse.table(OPEN_FAILURES)
-    return start(
-        warehouse, "open_failures", keys, lambda batch: _merge(table, batch, KEY, "NOT closed"), pace
-    )
+    store = partial(_merge, warehouse.table(OPEN_FAILURES), key=KEY, keep="NOT closed")
+    return start(warehouse, "open_failures", keys, store, pace)
 
 
 def fetch_health(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
@@ -127,8 +126,8 @@ def fetch_health(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
         )
         .withColumn("window_start", F.col("window.start"))
     )
-    table, key = warehouse.table(FETCH_HEALTH), ["window_start", "job"]
-    return start(warehouse, "fetch_health", counts, lambda batch: _merge(table, batch, key), pace)
+    store = partial(_merge, warehouse.table(FETCH_HEALTH), key=["window_start", "job"])
+    return start(warehouse, "fetch_health", counts, store, pace)
 
 
 def _merge(table: Table, changed: DataFrame, key: list[str], keep: str = "true") -> None:

@@ -157,3 +157,19 @@ def read_live_prices(warehouse: Warehouse) -> DataFrame:
     """The current price and returns of each asset and date."""
     rows = warehouse.table(LIVE_PRICES).read(missing_ok=True)
     return last_per_key(rows.drop("timestamp_ms", "sample_id"), KEY, ["row_id"]).drop("row_id")
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite the streams' tables as one batch each, without the rows that newer ones supersede.
+
+    Every micro-batch adds a folder, so this should be done from time to time, with the streams
+    stopped. They then resume from their checkpoints as if nothing had happened.
+    """
+    rewrites = (
+        (SAMPLES, lambda rows: rows),
+        (SNAPSHOTS, lambda rows: midnight.nearest_per_date(rows, "sample_id")),
+        (LIVE_PRICES, lambda rows: last_per_key(rows, KEY, ["row_id"])),
+    )
+    for layout, current in rewrites:
+        if (table := warehouse.table(layout)).exists():
+            table.replace(current(table.read()))

@@ -18,9 +18,11 @@ from tests.builders import at, day, ms
 
 IDS = ["0041", "41", "a", "A", "a ", "\u00e9", "e\u0301", "\uffee", "\U0001f600"]
 IDS += [f"coin-{n}" for n in range(9)]
-TEXTS = [None, "", "x", "X", "x ", " x", "nan", "null", 'a,"b"', "c\\", "two\nlines", "cr\r\nlf", "星"]
+TEXTS = [None, "", "x", "X", "x ", " x", "nan", "null"]
+TEXTS += ['a,"b"', "c\\", "two\nlines", "cr\r\nlf", "星"]
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 1.0, 1.0, 2.0, 2.0, 3.0, 4.0, 0.1, 1e-7]
 TIMES_OF_DAY = [0, 0, 1, HOUR_MS, 12 * HOUR_MS - 1, 12 * HOUR_MS, 23 * HOUR_MS, DAY_MS - 1]
+BAD_PAIRS = [[1], [1, 2, 3], [1.5, 2], [None, 2], [1, "2"], None, 7]
 FIELDS = [
     *["", "1", "2.0", "2.5", "-3", "1e3", ".5", "1,5", " 1", "1d", "nan", "inf", "1e999", "9" * 12],
     *["2026-01-05", "2026-02-30", "2026-1-5", "2026-01-05 ", "2026-01-05T23:30:00-05:00"],
@@ -63,7 +65,8 @@ class AwkwardTables:
         return {name: self.pick(NUMBERS) for name in names}
 
     def time_ms(self, days_back: int) -> int:
-        return ms("2026-01-16") - self.random.randint(0, days_back) * DAY_MS + self.pick(TIMES_OF_DAY)
+        midnight = ms("2026-01-16") - self.random.randint(0, days_back) * DAY_MS
+        return midnight + self.pick(TIMES_OF_DAY)
 
     def instant(self, epoch_ms: int) -> dt.datetime:
         return at("1970-01-01") + dt.timedelta(milliseconds=epoch_ms)
@@ -98,7 +101,7 @@ class AwkwardTables:
             own = sorted(set(times)) if in_step else self.random.choices(times, k=len(times))
             body[series] = [[time, self.pick([None, 0, -1, 1, 2, 2.5, 1e-7])] for time in own]
         if self.chance(0.1):
-            body["prices"].append(self.pick([[1], [1, 2, 3], [1.5, 2], [None, 2], [1, "2"], None, 7]))
+            body["prices"].append(self.pick(BAD_PAIRS))
         return {
             "id": self.asset()["id"],
             "job": self.pick(["daily", "daily", "daily", "retry", "backfill"]),

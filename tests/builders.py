@@ -16,6 +16,7 @@ from daymark import Warehouse, schemas
 from daymark.sources.warehouse import KEPT, LANDED
 
 LAYOUTS = {layout.name: layout for layout in LANDED + KEPT}
+HAND_ADDED = {"price_history": ["note"]}
 
 
 def day(text: str) -> dt.date:
@@ -66,7 +67,7 @@ def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     unless a row sets one.
     """
     rows, schema = list(rows), to_arrow_schema(LAYOUTS[table].schema)
-    given = {name for row in rows for name in row} | ({"note"} if table == "price_history" else set())
+    given = {name for row in rows for name in row}.union(HAND_ADDED.get(table, []))
     fields = [f for f in schema if f.name in given or f.name not in schemas.RETURNS]
     fields += [pa.field(name, pa.string()) for name in sorted(given - set(schema.names))]
     numbered = [{schema.names[0]: number, **row} for number, row in enumerate(rows, start=1)]

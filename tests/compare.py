@@ -30,8 +30,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.is_null().equals(wanted.is_null()), f"{name} has other nulls"
             np.testing.assert_allclose(got, wanted, rtol=1e-8, atol=1e-11, err_msg=name)
         else:
-            differing = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
-            assert not differing[:5], f"{name} differs in {len(differing)} rows"
+            differing = [(a, b) for a, b in zip(got.to_pylist(), wanted.to_pylist()) if a != b]
+            assert not differing, f"{name} differs in {len(differing)} rows: {differing[:3]}"
 
 
 def _normalized(rows: DataFrame | pa.Table) -> pa.Table:

@@ -7,14 +7,16 @@ import json
 import pytest
 
 from daymark.jobs import backfill as job
-from tests.builders import asset, at, chart, day, files_under, ms, records, response, warehouse_with
+from tests.builders import asset, at, chart, day, files_under, records, response, warehouse_with
 from tests.compare import assert_same_rows
 
 DAY = day("2026-01-15")
 YEAR = chart({"2025-12-01": 101, "2025-12-02": 202})
 LISTED = [
-    {"id": name, "symbol": symbol, "market_cap": cap}
-    for name, symbol, cap in [("one", "aaa", 9), ("two", "aaa", 8), ("big", "AAA", 7), ("bad", "b", 10)]
+    {"id": "bad", "symbol": "b", "market_cap": 10},
+    {"id": "one", "symbol": "aaa", "market_cap": 9},
+    {"id": "two", "symbol": "aaa", "market_cap": 8},
+    {"id": "big", "symbol": "AAA", "market_cap": 7},
 ]
 TABLES = {
     "universe": [asset("one"), asset("bad"), asset("new"), asset("silent")],
@@ -25,7 +27,7 @@ TABLES = {
         response("new", "backfill", "2026-01-15", chart({})),
     ],
     "price_history": [
-        asset("one", timestamp_utc=at("2025-12-01"), timestamp_ms=ms("2025-12-01"), current_price=100.0, note="kept")
+        asset("one", timestamp_utc=at("2025-12-01"), current_price=100.0, note="kept")
     ],
 }
 

@@ -16,9 +16,9 @@ from tests.builders import at, day, files_under
 @pytest.fixture
 def run(spark, data_dir, tmp_path):
     def command(line: str) -> int:
-        words = line.split()
+        words = [*line.split(), f"--data={tmp_path}", "--stamp=2026-01-15T12:00Z"]
         with mock.patch.object(cli, "build_session", return_value=spark):
-            return cli.main([words[0], f"--data={tmp_path}", "--stamp=2026-01-15T12:00Z", *words[1:]])
+            return cli.main(words)
 
     assert command(f"init {data_dir}") == 0
     return command

@@ -15,7 +15,8 @@ from tests.builders import asset, frame, records
 
 def all_similar_pairs(returns, threshold):
     units = unit_vectors(returns).rename_axis(columns=None)
-    return {(a, b): c for (a, b), c in (units.T @ units).stack().items() if a < b and c >= threshold}
+    cosines = (units.T @ units).stack()
+    return {(a, b): c for (a, b), c in cosines.items() if a < b and c >= threshold}
 
 
 def all_groups(returns, threshold):
@@ -63,12 +64,13 @@ def test_closest_leaders_match_pairwise_correlations(spark, any_dir):
         rows = [row for row in found if row.id == name]
         assert [(row.place, row.leader_id) for row in rows] == list(enumerate(best.index, start=1))
         assert [row.correlation for row in rows] == pytest.approx(list(best))
-        assert [row.shared_days for row in rows] == [len(returns[[name, b]].dropna()) for b in best.index]
+        shared_days = [len(returns[[name, leader]].dropna()) for leader in best.index]
+        assert [row.shared_days for row in rows] == shared_days
 
 
 def test_a_side_that_is_constant_on_the_shared_days_is_dropped(spark):
-    noise = np.random.default_rng(0).normal(0, 0.01, size=(40, 2))
-    daily = daily_table(spark, pd.DataFrame({"lead": noise[:, 0], "free": noise[:, 1], "flat": 0.0}))
+    lead, free = np.random.default_rng(0).normal(0, 0.01, size=(2, 40))
+    daily = daily_table(spark, pd.DataFrame({"lead": lead, "free": free, "flat": 0.0}))
     doubling = "IF(id = 'flat', pow(2, datediff(date, '2025-01-01')), current_price)"
     daily = daily.selectExpr("row_id", "id", "date", f"{doubling} AS current_price")
     universe = frame(spark, "universe", [asset("lead"), asset("flat")])
@@ -96,7 +98,8 @@ def test_twin_groups_match_all_pairs(spark, any_dir):
 def test_twin_groups_span_tiles_chains_and_crowds(spark, many_partitions, planted_returns):
     expected = all_groups(planted_returns, 0.9)
     assert {1, 2, 40, 80} <= {size for _, _, size in expected}
-    assert records(twins.twin_groups(daily_table(spark, planted_returns), tile_assets=16)) == expected
+    daily = daily_table(spark, planted_returns)
+    assert records(twins.twin_groups(daily, tile_assets=16)) == expected
 
 
 def assert_nearly_all(found, expected):

@@ -18,13 +18,18 @@ from daymark.schemas import COLUMN_TYPES
 from daymark.sources import csv_files
 from tests.builders import at, day, frame, records, warehouse_with
 
+REQUIRED = {
+    "universe": ["id", "symbol", "name", "rank_on_2025_12_01"],
+    "daily": ["id", "date", "current_price"],
+    "queue": ["id", "date"],
+}
+
 
 def landed_files(folder):
     for file in pq.read_table(f"{folder}/csv_files.parquet").to_pylist():
         text = (file["body"] or "").removeprefix("\ufeff")
         header, *rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
-        layout = csv_files.KINDS.get(file["kind"])
-        missing = [name for name in (layout.required if layout else ()) if name not in header]
+        missing = [name for name in REQUIRED.get(file["kind"], []) if name not in header]
         yield file["file_id"], file["kind"], header, rows, missing
 
 
@@ -54,11 +59,11 @@ def parsed(column, text):
     return None
 
 
-def file_of(kind, body, **others):
-    return {"kind": kind, "file_name": "a.csv", "landed_at": at("2026-01-01"), "body": body, **others}
+def file_of(kind, body):
+    return {"kind": kind, "file_name": "a.csv", "landed_at": at("2026-01-01"), "body": body}
 
 
-def test_each_file_is_judged_and_counted(spark, any_dir):
+def test_each_file_is_checked_and_counted(spark, any_dir):
     expected = [
         (
             file_id,
@@ -75,7 +80,11 @@ def test_each_file_is_judged_and_counted(spark, any_dir):
 
 @pytest.mark.parametrize(
     ("wanted", "query"),
-    [("universe", landing.scan_universe), ("daily", landing.scan_fact), ("queue", landing.scan_queue)],
+    [
+        ("universe", landing.scan_universe),
+        ("daily", landing.scan_fact),
+        ("queue", landing.scan_queue),
+    ],
 )
 def test_records_are_read_by_name_and_typed(spark, any_dir, wanted, query):
     result = query(spark, any_dir)
@@ -85,8 +94,9 @@ def test_records_are_read_by_name_and_typed(spark, any_dir, wanted, query):
         for number, row in enumerate(rows, start=1):
             if kind != wanted or missing or len(row) != len(header):
                 continue
+            fields = {name: row[header.index(name)] for name in header}
             values = {
-                name: parsed(name, row[header.index(name)]) if name in header else defaults.get(name)
+                name: parsed(name, fields[name]) if name in fields else defaults.get(name)
                 for name in result.columns[2:]
             }
             if values["id"] and values.get("date", True):
@@ -108,7 +118,8 @@ def test_lost_fields_are_counted_per_typed_column(spark, any_dir):
 
 
 def test_every_spelling_of_a_date_is_listed(spark, any_dir):
-    texts = Counter(text for _, column, text in loadable_fields(any_dir) if column == "date" and text)
+    fields = loadable_fields(any_dir)
+    texts = Counter(text for _, column, text in fields if column == "date" and text)
     expected = sorted((text, count, parsed("date", text)) for text, count in texts.items())
     assert records(landing.normalize_date(spark, any_dir)) == expected
 
@@ -167,7 +178,23 @@ def test_files_on_disk_become_the_daily_table_in_file_order(spark, tmp_path):
     files = csv_files.read_files(spark, str(tmp_path / "prices.csv"), "daily")
     imported = intake.import_csv(warehouse, "daily", files, {"last_run_utc": "written"})
     intake.adopt_import(warehouse, "daily", imported.records)
-    assert records(warehouse.daily.read(), "row_id", "id", "date", "current_price", "last_run_utc") == [
+    columns = ["row_id", "id", "date", "current_price", "last_run_utc"]
+    assert records(warehouse.daily.read(), *columns) == [
         (1, "0041", day("2026-01-01"), 1.0, at("2026-01-01 00:10")),
         (2, "0041", day("2026-01-01"), 2.0, at("2026-01-02 00:10")),
     ]
+
+
+def test_a_history_file_can_be_taken_over(spark, tmp_path):
+    (tmp_path / "history.csv").write_text(
+        "id,market_cap_rank,timestamp_utc,timestamp_ms\n"
+        "a,3.0,2025-01-01 00:00:00+00:00,1735689600000\n"
+        "a,3,never,0\n"
+    )
+    warehouse = warehouse_with(spark, tmp_path)
+    files = csv_files.read_files(spark, str(tmp_path / "history.csv"), "history")
+    imported = intake.import_csv(warehouse, "history", files)
+    intake.adopt_import(warehouse, "history", imported.records)
+    assert records(imported.rejects, "record_no", "reason") == [(2, "bad_date")]
+    kept = records(warehouse.history.read(), "market_cap_rank", "timestamp_utc", "timestamp_ms")
+    assert kept == [(3, at("2025-01-01"), 1735689600000)]

@@ -11,7 +11,18 @@ from daymark.functions.times import days_from, utc_instant
 from daymark.jobs import daily as job
 from daymark.jobs.retry import run_retry
 from daymark.schemas import KEY, RETURNS
-from tests.builders import asset, at, chart, day, files_under, queued, records, response, stored, warehouse_with
+from tests.builders import (
+    asset,
+    at,
+    chart,
+    day,
+    files_under,
+    queued,
+    records,
+    response,
+    stored,
+    warehouse_with,
+)
 from tests.compare import assert_same_rows
 from tests.stops import stopping
 
@@ -122,7 +133,8 @@ def test_missed_days_are_queued_once(spark, tmp_path):
     warehouse = warehouse_with(spark, tmp_path, **TABLES, retry_queue=waiting)
     for _ in range(2):
         job.enqueue_missed_days(warehouse, day("2025-11-30"), day("2025-11-30"), STAMP)
-    assert records(warehouse.queue.read(), "id", "attempts") == [("alpha", 0), ("delta", 0), ("gamma", 2)]
+    attempts = records(warehouse.queue.read(), "id", "attempts")
+    assert attempts == [("alpha", 0), ("delta", 0), ("gamma", 2)]
 
 
 def test_after_both_jobs_no_key_is_lost_or_in_both_tables(spark, awkward_dir):

@@ -67,6 +67,7 @@ def test_fields_parse_only_in_full(check):
 
 
 def test_json_must_be_one_whole_value_of_its_type(check):
-    broken = dict.fromkeys(['[{"a":1}]]', '[{"a":1}]}', '[{"a":1}', '{"a":1}', '[{"a":"x"}]', "[{'a':1}]"])
-    cases = {' [{"a":1,"b":2}]\n': [{"a": 1}], "[]": [], **broken}
+    # These bodies are made up and broken on purpose.
+    broken = ['[{"a":1}]]', '[{"a":1}]}', '[{"a":1}', '{"a":1}', '[{"a":"x"}]', "[{'a':1}]"]
+    cases = {' [{"a":1,"b":2}]\n': [{"a": 1}], "[]": [], **dict.fromkeys(broken)}
     check(lambda body: text.parse_json(body, "ARRAY<STRUCT<a: INT>>"), cases)

@@ -72,7 +72,8 @@ def test_a_frozen_universe_file_can_be_adopted(spark, data_dir):
     warehouse, freeze_day = Warehouse.at(spark, data_dir).branch(), day("2025-12-01")
     largest = publish.freeze_universe(warehouse, freeze_day, count=20)
     files = csv_files.read_files(spark, warehouse.export("universe").current(), "universe")
-    intake.adopt_import(warehouse, "universe", intake.import_csv(warehouse, "universe", files).records)
+    imported = intake.import_csv(warehouse, "universe", files)
+    intake.adopt_import(warehouse, "universe", imported.records)
     frozen = records(largest.where(largest.listing_date == freeze_day), *IDENTITY, "cap_rank")
     assert len(frozen) == 20
     assert records(warehouse.tracked_assets(), *IDENTITY, FROZEN_RANK) == frozen

@@ -52,7 +52,8 @@ def garch_likelihood(returns, alpha, beta):
 
 
 def test_daily_regressions_equal_least_squares(spark, any_dir):
-    dates = {date: rows for date, rows in momentum_examples(any_dir).groupby("date") if len(rows) >= 5}
+    by_date = momentum_examples(any_dir).groupby("date")
+    dates = {date: rows for date, rows in by_date if len(rows) >= 5}
     fits = research.momentum_regression(spark, any_dir).collect()
     assert {fit.date for fit in fits} == dates.keys()
     for fit in fits:
@@ -68,7 +69,8 @@ def test_direction_model_is_as_good_as_newtons_logistic_fit(spark, any_dir):
     x, weights = design(train[PAST]), np.zeros(4)
     for _ in range(25):
         chance = 1 / (1 + np.exp(-x @ weights))
-        weights += np.linalg.solve(x.T * (chance * (1 - chance)) @ x, x.T @ ((train.target > 0) - chance))
+        curvature = x.T * (chance * (1 - chance)) @ x
+        weights += np.linalg.solve(curvature, x.T @ ((train.target > 0) - chance))
 
     backtest = forecasts.direction(Warehouse.at(spark, any_dir).daily.read(), TRAIN_THROUGH)
     got = backtest.predictions.toPandas().set_index(["date", "id"]).sort_index()
@@ -127,7 +129,8 @@ def test_garch_fits_are_near_the_best_of_a_dense_grid(spark, any_dir):
     assert sorted(fit.id for fit in fits) == sorted(returns.columns)
     for fit in fits:
         series = returns[fit.id].dropna().to_numpy()
-        assert (fit.observations, fit.base_variance) == (len(series), pytest.approx(np.mean(series**2)))
+        assert fit.observations == len(series)
+        assert fit.base_variance == pytest.approx(np.mean(series**2))
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.999
         assert fit.log_likelihood == pytest.approx(garch_likelihood(series, fit.alpha, fit.beta))
         best = garch_likelihood(series, persistence * share, persistence * (1 - share)).max()

@@ -31,7 +31,7 @@ def skewed(spark):
 
 def history_of(spark, prices):
     rows = (
-        {"id": "a", "timestamp_utc": at("2025-01-01") + dt.timedelta(days=n), "current_price": price}
+        {"id": "a", "timestamp_utc": at("2025-01-01") + dt.timedelta(n), "current_price": price}
         for n, price in enumerate(prices)
     )
     return frame(spark, "price_history", rows)
@@ -41,7 +41,8 @@ def history_of(spark, prices):
 def test_numbering_by_range_equals_a_window(skewed, many_partitions, group):
     order, whole = [F.desc("value"), "id"], Window.partitionBy(*group)
     expected = {"at": F.row_number().over(whole.orderBy(*order)), "n": F.count("*").over(whole)}
-    assert_same_rows(ranking.number_rows(skewed, group, order, "at", "n"), skewed.withColumns(expected))
+    numbered = ranking.number_rows(skewed, group, order, "at", "n")
+    assert_same_rows(numbered, skewed.withColumns(expected))
 
 
 def test_numbering_splits_a_large_group_of_ties_over_tasks(skewed, many_partitions):
@@ -59,7 +60,8 @@ def test_ties_share_their_mean_rank_across_tasks(skewed, many_partitions):
 def test_top_rows_are_the_same_for_small_and_large_counts(skewed, count):
     place = F.row_number().over(Window.partitionBy("part").orderBy("value", "id"))
     expected = skewed.withColumn("place", place).where(F.col("place") <= count)
-    assert_same_rows(ranking.top_per_group(skewed, ["part"], ["value", "id"], count, "place"), expected)
+    top = ranking.top_per_group(skewed, ["part"], ["value", "id"], count, "place")
+    assert_same_rows(top, expected)
 
 
 def test_a_side_is_broadcast_only_up_to_the_limit(spark, skewed, monkeypatch):
@@ -72,7 +74,9 @@ def test_a_side_is_broadcast_only_up_to_the_limit(spark, skewed, monkeypatch):
 
 @pytest.mark.parametrize("compute", [row_offsets.history_returns, quality.offset_audit])
 @pytest.mark.parametrize("block_rows", [30, 70])
-def test_long_histories_in_blocks_equal_whole_ones(spark, awkward_dir, many_partitions, compute, block_rows):
+def test_long_histories_in_blocks_equal_whole_ones(
+    spark, awkward_dir, many_partitions, compute, block_rows
+):
     history = Warehouse.at(spark, awkward_dir).history.read()
     assert_same_rows(compute(history, block_rows), compute(history))
 
@@ -86,7 +90,8 @@ def test_the_last_known_price_is_carried_across_many_blocks(spark):
 def test_row_offsets_and_calendar_offsets_differ_where_days_are_missing(spark):
     prices = {"11-01": 50.0, "11-24": 80.0, "11-29": 0.0, "11-30": 125.0, "12-01": 100.0}
     by_rows = row_offsets.history_returns(history_of(spark, prices.values())).orderBy("row_id")
-    assert [row[RETURNS[0]] for row in by_rows.collect()] == pytest.approx([None, 60, -100, None, -20])
+    changes = [row[RETURNS[0]] for row in by_rows.collect()]
+    assert changes == pytest.approx([None, 60, -100, None, -20])
 
     daily = frame(spark, "daily_markets", (stored("a", f"2025-{d}", p) for d, p in prices.items()))
     *earlier, last = calendar.with_returns(daily).orderBy("date").select(*RETURNS).collect()
@@ -99,7 +104,7 @@ def test_components_follow_long_chains_in_any_order(spark):
     random.Random(0).shuffle(nodes)
     chain, star = nodes[:400], nodes[400:]
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), (chain[1], chain[0])]
-    expected = sorted((node, min(part)) for part in (chain, star) for node in part if node != min(part))
+    expected = sorted((node, min(part)) for part in (chain, star) for node in sorted(part)[1:])
     assert records(connected_components(spark.createDataFrame(links, "a INT, b INT"))) == expected
 
 

@@ -22,7 +22,7 @@ def responses_with(spark, all_lists):
 
 
 def combinations(lists):
-    matched = [(p[0], p[1], c[1], v[1]) for p, c, v in itertools.product(*lists) if p[0] == c[0] == v[0]]
+    matched = [(*p, c[1], v[1]) for p, c, v in itertools.product(*lists) if p[0] == c[0] == v[0]]
     return sorted(matched, key=lambda sample: sample[0])
 
 

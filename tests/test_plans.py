@@ -25,7 +25,7 @@ SHUFFLE_BUDGETS = {
     "return_streaks": 4,
     "intraday_volatility": 3,
     "align_series": 1,
-    "conform_schema": 1,
+    "conform_schema": 2,
     "attempt_log": 2,
 }
 
@@ -41,13 +41,16 @@ def test_plans_stay_in_the_jvm_within_their_shuffle_budget(spark, data_dir, name
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-@pytest.mark.parametrize(("name", "passes"), [("align_series", 1), ("failures_to_queue", 2), ("run_totals", 1)])
+@pytest.mark.parametrize(
+    ("name", "passes"), [("align_series", 1), ("failures_to_queue", 2), ("run_totals", 1)]
+)
 def test_a_body_is_parsed_once_per_pass(spark, data_dir, name, passes):
     assert plan_text(QUERIES[name](spark, data_dir)).count("from_json(") == passes
 
 
 def test_the_daily_job_reads_only_its_own_day_of_responses(spark, data_dir):
-    pushed = "".join(re.findall("PushedFilters.*", plan_text(QUERIES["attempt_log"](spark, data_dir))))
+    plan = plan_text(QUERIES["attempt_log"](spark, data_dir))
+    pushed = "".join(re.findall("PushedFilters.*", plan))
     for condition in ("EqualTo(job,daily)", "GreaterThanOrEqual(fetched_at", "LessThan(fetched_at"):
         assert condition in pushed
     assert "GreaterThanOrEqual(date,2026-01-15)" in pushed

@@ -36,7 +36,9 @@ def test_query_matches_its_sql(spark, any_dir, name):
         "volatility_rank_stability",
     ],
 )
-def test_the_methods_for_large_data_give_the_same_result(spark, awkward_dir, many_partitions, monkeypatch, name):
+def test_the_methods_for_large_data_give_the_same_result(
+    spark, awkward_dir, many_partitions, monkeypatch, name
+):
     monkeypatch.setattr(ranking, "WINDOW_ROWS", 0)
     monkeypatch.setattr(distribution, "BROADCAST_ROWS", 0)
     result = QUERIES[name](spark, awkward_dir)

@@ -10,11 +10,23 @@ import pytest
 
 from daymark.jobs import retry as job
 from daymark.schemas import QUEUE_COLUMNS, RETURNS, MissingColumnsError
-from tests.builders import at, chart, day, files_under, queued, records, response, stored, warehouse_with, write_tables
+from tests.builders import (
+    at,
+    chart,
+    day,
+    files_under,
+    queued,
+    records,
+    response,
+    stored,
+    warehouse_with,
+    write_tables,
+)
 from tests.compare import assert_same_rows
 from tests.stops import stopping
 
 DAY, STAMP = day("2025-12-05"), at("2025-12-05 19:00")
+TWO_DAYS = chart({"2025-12-02": 125, "2025-12-03": 250})
 TABLES = {
     "daily_markets": [stored("alpha", "2025-12-01", 100.0)],
     "retry_queue": [
@@ -28,7 +40,7 @@ TABLES = {
     "chart_payloads": [
         response("gamma", "retry", "2025-12-05 06:00", chart({"2025-09-06": 7})),
         response("alpha", "retry", "2025-12-05 06:00", error="made-up timeout"),
-        response("alpha", "retry", "2025-12-05 18:00", chart({"2025-12-02": 125, "2025-12-03": 250})),
+        response("alpha", "retry", "2025-12-05 18:00", TWO_DAYS),
         response("beta", "retry", "2025-12-05 06:00", error="made-up refusal"),
     ],
 }
@@ -97,7 +109,7 @@ def test_the_daily_table_and_its_dates_must_exist(spark, tmp_path):
     warehouse = warehouse_with(spark, tmp_path, retry_queue=TABLES["retry_queue"])
     with pytest.raises(FileNotFoundError, match="daily_markets"):
         job.run_retry(warehouse, DAY, STAMP)
-    undated = pa.table({"id": ["alpha"], "current_price": [1.0]})
+    undated = pa.table({"row_id": [1], "id": ["alpha"], "current_price": [1.0]})
     pq.write_table(undated, tmp_path / "given" / "daily_markets.parquet")
     with pytest.raises(MissingColumnsError, match="date"):
         job.run_retry(warehouse, DAY, STAMP)

@@ -40,7 +40,7 @@ class Landing:
         stream(self.warehouse, Pace(files_per_batch=1)).awaitTermination()
 
     def replay(self, stream, order: list[str] | None, write: tuple[str, str]):
-        """Land the table in four files, and stop once between a write and its batch's commit."""
+        """Land four files. Stop once between a write and its batch's commit, and compact then."""
         rows = pq.read_table(self.source)
         shuffled = rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
         rows = shuffled.sort_by([(name, "ascending") for name in order]) if order else shuffled
@@ -51,6 +51,7 @@ class Landing:
             self.land(part)
         with stopping(*write, after=True):
             self.run(stream)
+        samples.compact(self.warehouse)
         self.run(stream)
         return self.warehouse
 

@@ -23,12 +23,13 @@ def new_rows(spark, *rows):
 
 
 def failing(rows):
-    return rows.withColumn("name", F.when(F.col("id") == "bad", F.raise_error("made-up failure")).otherwise("x"))
+    return rows.withColumn("name", F.expr("IF(id = 'bad', raise_error('made-up failure'), name)"))
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return warehouse_with(spark, tmp_path, daily_markets=[stored("a", "2025-11-30", 1.0, row_id=70)])
+    rows = [stored("a", "2025-11-30", 1.0, row_id=70)]
+    return warehouse_with(spark, tmp_path, daily_markets=rows)
 
 
 def test_an_absent_table_is_an_error_unless_allowed(warehouse):
@@ -56,7 +57,8 @@ def test_later_appends_get_higher_row_ids_even_after_an_empty_one(spark, warehou
     warehouse.daily.append(new_rows(spark, stored("a", "2025-11-30", 2.0)))
     assert warehouse.daily.append(new_rows(spark)).isEmpty()
     warehouse.daily.append(new_rows(spark, stored("a", "2025-12-01", 3.0)))
-    assert [row[1] for row in records(warehouse.daily.read(), "row_id", "current_price")] == [1, 2, 3]
+    by_row_id = records(warehouse.daily.read(), "row_id", "current_price")
+    assert [price for _, price in by_row_id] == [1, 2, 3]
     assert records(warehouse.daily.read_own(), "current_price") == [(2,), (3,)]
 
 
@@ -71,7 +73,8 @@ def test_a_table_can_replace_itself_and_its_source_stays(warehouse, tmp_path):
 
 
 def test_replacing_with_no_rows_keeps_the_columns(spark, tmp_path):
-    queue = warehouse_with(spark, tmp_path, retry_queue=[queued("a", "2026-01-01", owner="x")]).queue
+    waiting = [queued("a", "2026-01-01", owner="x")]
+    queue = warehouse_with(spark, tmp_path, retry_queue=waiting).queue
     queue.replace(queue.read_whole().where("false"))
     assert queue.read_whole().isEmpty() and "owner" in queue.read_whole().columns
 
@@ -113,12 +116,13 @@ def test_plain_parquet_is_never_written_to(spark, warehouse, tmp_path):
         plain.link(warehouse.daily)
 
 
+HARD_TEXTS = ["\r", "a\r\nb", '"', '""', "\\", '\\"', " a ", "#", "\0", '"\0']
 SPECIAL_TEXT = st.text(st.sampled_from(list(',"\\\r\n \t#\'\0\ufeffaé😀'))) | st.text() | st.none()
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 @given(st.lists(st.tuples(SPECIAL_TEXT, st.floats(allow_nan=False), SPECIAL_TEXT), min_size=40))
-@example([(text, 5e-324, text) for text in ["\r", "a\r\nb", '"', '""', "\\", '\\"', " a ", "#", "\0"]])
+@example([(text, 5e-324, text) for text in HARD_TEXTS])
 def test_csv_exports_read_back_exactly(spark, tmp_path_factory, rows):
     export = CsvExport(spark, str(tmp_path_factory.mktemp("export")))
     numbered = [(*row, n) for n, row in enumerate(rows)]
