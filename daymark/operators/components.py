@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.operators.distribution import join_skewed
 from daymark.session import pin
 
 
@@ -31,7 +32,8 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the least neighbour of its root."""
     above = _least_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    joined = join_skewed(edges, above, ["root"], salt_by="node", how="left")
+    return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

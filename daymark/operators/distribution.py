@@ -11,6 +11,7 @@ from daymark.functions.columns import stacked
 from daymark.session import pin
 
 BROADCAST_ROWS = 500_000
+SALTS = 32
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
@@ -47,6 +48,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows.hint("merge")
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which one key may hold a large share of ``rows``.
+
+    ``lookup`` is counted and, if small, broadcast. Otherwise every key is split by the values of
+    the column ``salt_by``, and each part gets its own copy of the key's lookup rows.
+    """
+    lookup = pin(lookup)
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
 def narrow(
     rows: DataFrame, wanted: DataFrame, key: Sequence[str], at_most: int | None = None
 ) -> DataFrame:

@@ -30,7 +30,7 @@ def load(assets: DataFrame, payloads: DataFrame) -> DataFrame:
     A sound response without samples is 'ok' with no rows, since a new asset has no past.
     """
     responses = charts.latest(charts.of_job(payloads, "backfill"), "id")
-    return charts.decode(assets.select(*ASSET).join(responses, "id", "left")).select(
+    return charts.decode(charts.attach(assets.select(*ASSET), responses, ["id"])).select(
         *ASSET,
         F.expr("IF(sound, 'ok', 'error') AS status"),
         F.nvl(charts.sample_count(), F.lit(0)).alias("rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daymark.functions.columns import named, sql, stacked
 from daymark.functions.times import on_days, stamp_literal, utc_date
 from daymark.operators import queue
-from daymark.operators.dedupe import flag_keys, without_keys
+from daymark.operators.dedupe import without_keys
 from daymark.schemas import IDENTITY, KEY
 from daymark.sources import payloads as charts
 
@@ -37,10 +37,20 @@ def outcomes(assets: DataFrame, payloads: DataFrame, daily: DataFrame, runs: Run
     if runs:
         fetched = fetched.where(on_days("fetched_at", min(runs), max(runs)))
         daily = daily.where(F.col("date").between(min(runs), max(runs)))
-    responses = fetched.groupBy("id", utc_date("fetched_at").alias("date")).agg(
-        *named(first=_latest_of_pass(1), second=_latest_of_pass(2))
+    # Wanted keys, stored keys and responses meet in one aggregation, which takes one shuffle.
+    target = F.struct("symbol", "name", "last_run_utc").alias("target")
+    keys = (
+        fetched.withColumn("date", utc_date("fetched_at"))
+        .unionByName(targets(assets, runs).select(*KEY, target), allowMissingColumns=True)
+        .unionByName(daily.selectExpr(*KEY, "true AS stored"), allowMissingColumns=True)
+        .groupBy(*KEY)
+        .agg(
+            *sql(target="max(target)", stored="count(stored) > 0"),
+            *named(first=_latest_of_pass(1), second=_latest_of_pass(2)),
+        )
+        .where("target IS NOT NULL")
+        .select(*KEY, "target.*", "stored", "first", "second")
     )
-    keys = flag_keys(targets(assets, runs), daily, KEY, "stored").join(responses, KEY, "left")
     keys = _attempt(keys, "first", needed=~F.col("stored"))
     keys = _attempt(keys, "second", needed=F.isnotnull("first_error"))
     return keys.withColumn("sample", F.coalesce("first", "second")).drop("first", "second")

@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import named, stacked
+from daymark.functions.columns import named, sql, stacked
 from daymark.functions.numbers import finite, finite_columns, pct_change
 from daymark.functions.times import stamp_literal
 from daymark.operators import midnight
 from daymark.operators.calendar import days_later, with_returns
 from daymark.operators.dedupe import last_per_key
+from daymark.operators.distribution import broadcast_if_small, join_skewed
 from daymark.schemas import (
     DAILY_COLUMNS,
     HORIZONS,
@@ -22,6 +23,7 @@ from daymark.schemas import (
     RETURN_COLUMNS,
     SAMPLE_MEASURES,
 )
+from daymark.session import pin
 from daymark.sources import payloads as charts
 
 
@@ -37,31 +39,36 @@ def stale_returns(daily: DataFrame) -> DataFrame:
     """
     prices = daily.select(*KEY, "row_id", finite("current_price").alias("price"))
     current = prices.groupBy(*KEY).agg(
-        *named(price=F.max_by("price", "row_id"), row_id=F.max("row_id"))
+        *sql(price="max_by(price, row_id)", row_id="max(row_id)", first_row_id="min(row_id)")
     )
-    base_rows = current.withColumns({f"base_{n}": days_later("row_id", -n) for n in HORIZONS})
-    per_horizon = stacked({"horizon_days": F.lit(n), "base_row": f"base_{n}"} for n in HORIZONS)
-    stale = (
-        base_rows.select(*KEY, "row_id", "price", per_horizon)
-        .where("base_row > row_id")
-        .withColumn("base_date", F.date_sub("date", "horizon_days"))
+    version = F.struct("row_id", "first_row_id", "price")
+    based = current.withColumns({f"base_{n}": days_later(version, -n) for n in HORIZONS})
+    per_horizon = stacked({"horizon_days": F.lit(n), "base": f"base_{n}"} for n in HORIZONS)
+    stale = pin(based.select(*KEY, "row_id", "price", per_horizon).where("base.row_id > row_id"))
+
+    # Only a base that was revised, not first filled, had an older version to look up.
+    correction = ["row_id", "horizon_days"]
+    revised = stale.where("base.first_row_id < row_id").selectExpr(
+        "id", "date_sub(date, horizon_days) AS date", *correction
     )
-    versions = prices.selectExpr("id", "date AS base_date", "row_id AS version", "price AS base")
-    known_then = F.max_by("base", F.expr("IF(version < row_id, version, NULL)"))
-    return (
-        stale.join(versions, ["id", "base_date"])
-        .groupBy(*KEY, "horizon_days", "row_id")
-        .agg(
-            pct_change(F.max("price"), known_then).alias("old_return"),
-            pct_change(F.max("price"), F.max_by("base", "version")).alias("new_return"),
-        )
+    known_then = (
+        join_skewed(prices.withColumnRenamed("row_id", "written"), revised, KEY, salt_by="written")
+        .where("written < row_id")
+        .groupBy(*correction)
+        .agg(*sql(old_base="max_by(price, written)"))
+    )
+    return stale.join(known_then, correction, "left").select(
+        *KEY,
+        *correction,
+        pct_change("price", "old_base").alias("old_return"),
+        pct_change("price", "base.price").alias("new_return"),
     )
 
 
 def apply_returns(daily: DataFrame, corrections: DataFrame) -> DataFrame:
     """The table with the corrections' new returns in place and every other value as it was."""
     by_horizon = F.map_from_entries(F.collect_list(F.struct("horizon_days", "new_return")))
-    per_row = corrections.groupBy("row_id").agg(by_horizon.alias("_new"))
+    per_row = broadcast_if_small(corrections.groupBy("row_id").agg(by_horizon.alias("_new")))
     restated = {
         name: F.when(F.map_contains_key("_new", days), F.col("_new")[days]).otherwise(F.col(name))
         for days, name in RETURN_COLUMNS.items()

@@ -137,7 +137,7 @@ def _try_keys(keys: DataFrame, responses: DataFrame, *keep: str) -> DataFrame:
     assets = keys.groupBy("id").agg(
         *named(entries=F.collect_list(entry), settled=F.bool_and("resolved"))
     )
-    answered = assets.join(responses, "id", "left")
+    answered = charts.attach(assets, responses, ["id"])
     decoded = charts.decode(answered.withColumn("body", F.when(~F.col("settled"), F.col("body"))))
 
     def with_sample(entry: Column) -> Column:

@@ -37,6 +37,16 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.arrival_profile(Warehouse.at(spark, data_dir).feed.read())
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each asset's feed was silent for more than a day."""
+    return feed.outages(Warehouse.at(spark, data_dir).feed.read())
+
+
+def feed_misquotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples whose price contradicts their own market cap."""
+    return feed.misquotes(Warehouse.at(spark, data_dir).feed.read())
+
+
 def reconcile_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored midnight prices against the feed's."""
     warehouse = Warehouse.at(spark, data_dir)

@@ -25,6 +25,21 @@ SELECT id, date, count(*) AS samples, arg_min(price, timestamp_ms) AS open_price
        arg_max(price, timestamp_ms) AS close_price, sqrt(sum(step * step)) AS realized_volatility
 FROM steps GROUP BY ALL"""
 
+FEED_OUTAGES = """
+SELECT id, epoch_ms(previous) AS stopped_utc, epoch_ms(timestamp_ms) AS resumed_utc,
+       (timestamp_ms - previous) / 3600000 AS silent_hours
+FROM (SELECT *, lag(timestamp_ms) OVER (PARTITION BY id ORDER BY timestamp_ms) AS previous
+      FROM price_samples)
+WHERE silent_hours > 24"""
+
+FEED_MISQUOTES = f"""
+WITH {FIRST_DELIVERIES}
+SELECT id, timestamp_ms, price,
+       market_cap / quantile_disc(market_cap / price, 0.5) OVER same_day AS implied_price
+FROM first_deliveries WHERE price > 0 AND market_cap > 0
+WINDOW same_day AS (PARTITION BY id, epoch_ms(timestamp_ms)::DATE)
+QUALIFY count(*) OVER same_day >= 3 AND (price > 3 * implied_price OR implied_price > 3 * price)"""
+
 RECONCILE_DAILY_PRICES = f"""
 WITH {FIRST_DELIVERIES}, {CURRENT_ROWS}
 SELECT id, date, current_price AS stored_price, price AS feed_price, {DISTANCE} AS distance_ms,

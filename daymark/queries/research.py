@@ -63,6 +63,11 @@ def momentum_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return momentum.by_cycle(_daily(spark, data_dir))
 
 
+def momentum_without_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Momentum in rising and falling markets, with each group of twins counted only once."""
+    return momentum.by_cycle(twins.without_copies(_daily(spark, data_dir)))
+
+
 def momentum_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each fifth of the assets, by last week's return, does in the next week."""
     return momentum.quintiles(_daily(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daymark.functions.columns import named, sql
 from daymark.functions.numbers import finite_columns, positive
-from daymark.functions.times import HOUR_MS, date_of_ms, utc_date
+from daymark.functions.times import DAY_MS, HOUR_MS, date_of_ms, utc_date
 from daymark.operators import midnight
 from daymark.operators.dedupe import last_per_key
 from daymark.schemas import KEY, SAMPLE_MEASURES
@@ -79,6 +79,52 @@ def _merge_bars(bars: DataFrame, period: str, order: str) -> DataFrame:
     )
 
 
+def outages(feed: DataFrame) -> DataFrame:
+    """Every stretch of more than a day between two successive samples of an asset.
+
+    It runs from one day's last sample to a later day's first, so only those need sorting.
+    """
+    by_day = Window.partitionBy("id").orderBy("day")
+    return (
+        feed.groupBy("id", date_of_ms("timestamp_ms").alias("day"))
+        .agg(*sql(resumed="min(timestamp_ms)", last="max(timestamp_ms)"))
+        .withColumn("stopped", F.lag("last").over(by_day))
+        .where(f"resumed - stopped > {DAY_MS}")
+        .select(
+            "id",
+            *sql(
+                stopped_utc="timestamp_millis(stopped)",
+                resumed_utc="timestamp_millis(resumed)",
+                silent_hours=f"(resumed - stopped) / {HOUR_MS}",
+            ),
+        )
+    )
+
+
+def misquotes(feed: DataFrame, factor: float = 3.0, min_samples: int = 3) -> DataFrame:
+    """Samples whose price is off by more than ``factor`` from what their own market cap implies.
+
+    Market cap over price is the supply, which hardly changes within a day even when the price
+    does. So this tells a slipped decimal point from a real crash, which the price alone cannot.
+    Each sample is held against the median supply of its asset's day, taken from a sketch.
+    """
+    first = (F.min_by(positive(name), "sample_id").alias(name) for name in ("price", "market_cap"))
+    samples = (
+        feed.groupBy("id", "timestamp_ms")
+        .agg(*first)
+        .dropna()
+        .withColumn("date", date_of_ms("timestamp_ms"))
+    )
+    days = samples.groupBy(*KEY).agg(
+        *sql(samples="count(*)", supply="percentile_approx(market_cap / price, 0.5)")
+    )
+    return (
+        samples.join(days.where(F.col("samples") >= min_samples), KEY)
+        .selectExpr("id", "timestamp_ms", "price", "market_cap / supply AS implied_price")
+        .where(f"price > {factor}D * implied_price OR implied_price > {factor}D * price")
+    )
+
+
 def delay_ms() -> Column:
     """How long after its own time a sample was received. Clocks differ, so it can be negative."""
     return F.unix_millis("received_at") - F.col("timestamp_ms")

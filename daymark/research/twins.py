@@ -20,17 +20,19 @@ from pyspark.sql import functions as F
 
 from daymark.functions.columns import sql
 from daymark.operators.components import connected_components
+from daymark.operators.distribution import join_skewed
 from daymark.operators.ranking import number_rows
 from daymark.operators.vectors import day_axis, to_unit_rows
 from daymark.research.comovement import return_vectors
 
+TWIN_COSINE = 0.9
 TILE_ASSETS = 4096
 
 _ROWS_AT_ONCE = 512
 
 
 def twin_groups(
-    daily: DataFrame, threshold: float = 0.9, tile_assets: int = TILE_ASSETS
+    daily: DataFrame, threshold: float = TWIN_COSINE, tile_assets: int = TILE_ASSETS
 ) -> DataFrame:
     """Each asset's group: all assets it reaches by links with a cosine of at least ``threshold``.
 
@@ -42,7 +44,16 @@ def twin_groups(
         "id", "coalesce(root, id) AS group_id"
     )
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg(*sql(group_size="count(*) + 1"))
-    return members.join(sizes, "group_id", "left").fillna(1).select("id", "group_id", "group_size")
+    sized = join_skewed(members, sizes, ["group_id"], salt_by="id", how="left")
+    return sized.fillna(1).select("id", "group_id", "group_size")
+
+
+def without_copies(daily: DataFrame) -> DataFrame:
+    """The daily table with one asset of each group of twins, the one that names the group."""
+    roots = connected_components(_spanning_links(return_vectors(daily), TWIN_COSINE, TILE_ASSETS))
+    copies = roots.selectExpr("node AS id", "root")
+    marked = join_skewed(daily, copies, ["id"], salt_by="row_id", how="left")
+    return marked.where("root IS NULL").drop("root")
 
 
 def _spanning_links(series: DataFrame, threshold: float, tile_assets: int) -> DataFrame:

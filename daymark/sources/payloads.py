@@ -50,6 +50,15 @@ def latest(payloads: DataFrame, *key: str) -> DataFrame:
     return last_per_key(payloads.select(*key, *LANDING_ORDER, "body", "error"), key, LANDING_ORDER)
 
 
+def attach(wanted: DataFrame, responses: DataFrame, key: list[str]) -> DataFrame:
+    """Left-join responses that were just chosen per key, and so are already sorted by it.
+
+    Bodies look small to the optimizer, being compressed. Broadcasting them would leave all the
+    parsing to the few tasks that scan ``wanted``, so a merge join is asked for.
+    """
+    return wanted.join(responses.hint("merge"), key, "left")
+
+
 def decode(payloads: DataFrame) -> DataFrame:
     """Parse and check each response, given its ``payload_id``, ``body`` and ``error``.
 

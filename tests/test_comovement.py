@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from daymark import Warehouse
 from daymark.queries import research
-from daymark.research import comovement, similarity, twins
+from daymark.research import comovement, momentum, similarity, twins
 from daymark.schemas import FROZEN_RANK
 from tests.brute_force import close_matrix, daily_table, log_returns, percent_returns, unit_vectors
 from tests.builders import asset, frame, records
+from tests.compare import assert_same_rows
 
 
 def all_similar_pairs(returns, threshold):
@@ -102,6 +104,15 @@ def test_twin_groups_span_tiles_chains_and_crowds(spark, many_partitions, plante
     assert records(twins.twin_groups(daily, tile_assets=16)) == expected
 
 
+def test_momentum_without_twins_counts_each_group_once(spark, data_dir):
+    groups = all_groups(log_returns(close_matrix(data_dir)), 0.9)
+    copies = [name for name, group, _ in groups if name != group]
+    daily = Warehouse.at(spark, data_dir).daily.read()
+    expected = momentum.by_cycle(daily.where(~daily.id.isin(copies)))
+    assert copies
+    assert_same_rows(research.momentum_without_twins(spark, data_dir), expected)
+
+
 def assert_nearly_all(found, expected):
     pairs = {(a, b): cosine for a, b, cosine in found}
     assert len(pairs) == len(found) >= 0.97 * len(expected)

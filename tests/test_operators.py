@@ -72,6 +72,17 @@ def test_a_side_is_broadcast_only_up_to_the_limit(spark, skewed, monkeypatch):
     assert narrow(skewed, spark.range(11), ["id"]) is skewed
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_splits_the_large_key_and_equals_a_plain_one(
+    spark, skewed, many_partitions, monkeypatch, how
+):
+    monkeypatch.setattr(distribution, "BROADCAST_ROWS", 0)
+    lookup = spark.range(5).selectExpr("id AS part", "id * 10 AS found")
+    joined = distribution.join_skewed(skewed, lookup, ["part"], "id", how)
+    assert_same_rows(joined, skewed.join(lookup, "part", how))
+    assert joined.where("part = 0").select(F.spark_partition_id()).distinct().count() > 4
+
+
 @pytest.mark.parametrize("compute", [row_offsets.history_returns, quality.offset_audit])
 @pytest.mark.parametrize("block_rows", [30, 70])
 def test_long_histories_in_blocks_equal_whole_ones(

@@ -26,7 +26,7 @@ SHUFFLE_BUDGETS = {
     "intraday_volatility": 3,
     "align_series": 1,
     "conform_schema": 2,
-    "attempt_log": 2,
+    "attempt_log": 1,
 }
 
 

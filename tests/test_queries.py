@@ -31,6 +31,7 @@ def test_query_matches_its_sql(spark, any_dir, name):
         "momentum_quintiles",
         "momentum_rank_correlation",
         "momentum_transitions",
+        "restate_returns",
         "retry_drain",
         "split_queue",
         "volatility_rank_stability",
