@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import operator
 from collections.abc import Collection
-from functools import reduce
-from itertools import batched, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,16 +67,10 @@ def on_days(instant: Column | str, first: dt.date, last: dt.date) -> Column:
     return (instant >= utc_instant(first)) & (instant < utc_instant(last + dt.timedelta(days=1)))
 
 
-def among(date: Column | str, days: Collection[dt.date]) -> Column:
-    """Whether a date is one of ``days``, as a pushable range for each run of consecutive ones."""
-    date = as_column(date)
-    numbered = enumerate(sorted(set(days)))
-    runs = [list(run) for _, run in groupby(numbered, lambda item: item[1].toordinal() - item[0])]
-    tests = [date.between(str(run[0][1]), str(run[-1][1])) for run in runs] or [F.lit(False)]
-    # Joining pairwise keeps the expression shallow however many runs there are.
-    while len(tests) > 1:
-        tests = [reduce(operator.or_, pair) for pair in batched(tests, 2)]
-    return tests[0]
+def among(column: str, days: Collection[dt.date]) -> Column:
+    """Whether a date column holds one of ``days``. Unlike ``isin``, it is built in one JVM call."""
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({dates})" if days else "false")
 
 
 def iso_stamp(instant: Column | str) -> Column:

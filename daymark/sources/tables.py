@@ -135,7 +135,7 @@ class Table:
     ) -> DataFrame:
         if self._is_plain():
             rows = self.spark.read.schema(schema).parquet(self.path).select(*_quoted(schema))
-            return rows if days is None else rows.where(self._dated_on(days))
+            return rows if days is None else self._only_on(rows, days)
         current = Snapshots(self._folder)
         source = self._source(current)
         parts = [source._read(schema, days)] if source else []
@@ -153,14 +153,15 @@ class Table:
         if days is None:
             return reader.schema(schema).parquet(*batches).select(*_quoted(schema))
         rows = reader.schema(T.StructType(list(schema)).add(_MONTH, "date")).parquet(*batches)
-        in_months = among(_MONTH, {day.replace(day=1) for day in days})
-        return rows.where(in_months & self._dated_on(days)).select(*_quoted(schema))
+        rows = rows.where(among(_MONTH, {day.replace(day=1) for day in days}))
+        return self._only_on(rows.select(*_quoted(schema)), days)
 
-    def _dated_on(self, days: Days) -> Column:
+    def _only_on(self, rows: DataFrame, days: Days) -> DataFrame:
         name = self.layout.dated_by
         if _is_date(name) or not days:
-            return among(name, days)
-        return on_days(name, min(days), max(days)) & among(utc_date(name), days)
+            return rows.where(among(name, days))
+        in_range = rows.where(on_days(name, min(days), max(days)))
+        return in_range.withColumn("_day", utc_date(name)).where(among("_day", days)).drop("_day")
 
     def _needs_row_ids(self, rows: DataFrame) -> bool:
         return "row_id" in self.layout.columns and "row_id" not in rows.columns
