@@ -24,6 +24,7 @@ COMMANDS: dict[str, tuple[Command, dict[str, dict]]] = {}
 STREAMS = {
     "daily-ingest": responses.daily_ingest,
     "late-fill": responses.late_fill,
+    "ingest-and-fill": responses.ingest_and_fill,
     "open-failures": responses.open_failures,
     "fetch-health": responses.fetch_health,
     "samples": samples.deduplicate,

@@ -17,6 +17,7 @@ from daymark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# How many of the largest listed assets a first load takes, and how many are searched for a symbol.
 LARGEST_ASSETS = 50
 SYMBOL_SEARCH_DEPTH = 100
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from daymark.session import pin
 from daymark.sources import listing
 from daymark.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def export_dashboard(warehouse: Warehouse) -> DataFrame:
     """Export the current daily rows with freshly computed returns, and read the files back."""
@@ -34,5 +37,8 @@ def freeze_universe(warehouse: Warehouse, freeze_day: dt.date, count: int) -> Da
     largest = pin(listing.largest(listing.listings(warehouse.pages.read()), count))
     frozen = largest.where(F.col("listing_date") == freeze_day)
     universe = frozen.select(*IDENTITY, F.col("cap_rank").alias(FROZEN_RANK))
-    warehouse.export("universe").replace(universe.sortWithinPartitions(FROZEN_RANK))
+    if universe.isEmpty():
+        log.error("no listing landed on %s, so no universe was exported", freeze_day)
+    else:
+        warehouse.export("universe").replace(universe.sortWithinPartitions(FROZEN_RANK))
     return largest

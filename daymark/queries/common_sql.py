@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from daymark.schemas import MEASURES, RETURN_COLUMNS
+from daymark.schemas import DAILY_COLUMNS, HISTORY_COLUMNS, MEASURES, RETURN_COLUMNS
 from daymark.sources.payloads import BAD_BODY, NO_SAMPLES
 
 
@@ -11,6 +11,8 @@ def finite(*columns: str) -> str:
 
 
 FINITE_MEASURES = finite(*MEASURES)
+DAILY_ROW = ", ".join(DAILY_COLUMNS)
+HISTORY_ROW = ", ".join(HISTORY_COLUMNS)
 
 
 def calendar_returns(rows: str, prices: str) -> str:
@@ -118,10 +120,10 @@ def nearest_samples(keys: str) -> str:
 def appended_rows(keys: str) -> str:
     """The end of a statement that turns keys and their responses into rows with returns."""
     return f"""{CURRENT_ROWS},
-fills AS (SELECT * EXCLUDE (payload_id) FROM ({nearest_samples(keys)})),
+fills AS ({nearest_samples(keys)}),
 prices AS (SELECT id, date, current_price FROM current_rows
            UNION ALL SELECT id, date, current_price FROM fills)
-{calendar_returns("fills", "prices")}"""
+SELECT {DAILY_ROW} FROM ({calendar_returns("fills", "prices")})"""
 
 
 LISTINGS = f"""

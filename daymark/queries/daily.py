@@ -32,7 +32,7 @@ def _run(warehouse: Warehouse, today: dt.date) -> job.DailyRun:
 def _outcomes(warehouse: Warehouse, *days: dt.date) -> DataFrame:
     runs = {day: utc_instant(day, DAILY_RUN) for day in days}
     return plan.outcomes(
-        warehouse.universe.read(), warehouse.payloads.read(), warehouse.daily.read(), runs
+        warehouse.universe.read(), warehouse.payloads.read(), warehouse.daily.read(days), runs
     )
 
 

@@ -18,7 +18,7 @@ run_days AS (
     SELECT fetched_on AS date FROM latest_daily
     UNION SELECT DATE '2026-01-11' + n::INT FROM range(5) t(n)),
 passes AS (
-    SELECT u.id, symbol, name, date, date + INTERVAL 12 HOUR AS last_run_utc, held,
+    SELECT u.id, symbol, name, date, date::TIMESTAMPTZ + INTERVAL 12 HOUR AS last_run_utc, held,
            CASE WHEN NOT held AND a.usable IS NOT TRUE
                 THEN coalesce(a.failure, '{NO_RESPONSE}') END AS first_error,
            CASE WHEN NOT held AND a.usable IS NOT TRUE AND b.usable IS NOT TRUE
@@ -31,15 +31,13 @@ passes AS (
     LEFT JOIN latest_daily b ON b.id = u.id AND b.fetched_on = date AND b.pass_no = 2),
 today AS (SELECT * FROM passes WHERE date = DATE '2026-01-15')"""
 
-_KEYS = "id, symbol, name, date, last_run_utc, payload_id"
-
-DAILY_UPDATE = f"WITH {DAILY_PASSES}, {appended_rows(f'(SELECT {_KEYS} FROM today)')}"
+DAILY_UPDATE = f"WITH {DAILY_PASSES}, {appended_rows('today')}"
 
 PROJECT_DAILY = DAILY_UPDATE
 
 DAILY_CATCH_UP = f"""
 WITH {DAILY_PASSES},
-backlog AS (SELECT {_KEYS} FROM passes WHERE date BETWEEN '2026-01-11' AND '2026-01-15'),
+backlog AS (SELECT * FROM passes WHERE date BETWEEN '2026-01-11' AND '2026-01-15'),
 {appended_rows("backlog")}"""
 
 FAILURES_TO_QUEUE = f"""
@@ -50,7 +48,7 @@ FROM today WHERE second_error IS NOT NULL"""
 
 QUEUE_UPSERT = f"""
 SELECT * EXCLUDE (row_id)
-         REPLACE (coalesce(first_seen_utc, TIMESTAMP '2026-01-15 12:00:00') AS first_seen_utc)
+         REPLACE (coalesce(first_seen_utc, TIMESTAMPTZ '2026-01-15 12:00:00Z') AS first_seen_utc)
 FROM (FROM retry_queue UNION ALL BY NAME FROM ({FAILURES_TO_QUEUE}))
 QUALIFY row_number() OVER (
     PARTITION BY id, date ORDER BY last_attempt_utc DESC NULLS LAST, row_id DESC NULLS FIRST) = 1"""
@@ -98,7 +96,7 @@ GROUP BY date"""
 
 ENQUEUE_MISSED_DAYS = """
 SELECT id, symbol, name, date, 'queued' AS status, 0 AS attempts, '' AS last_error,
-       TIMESTAMP '2026-01-15 12:00:00' AS first_seen_utc, first_seen_utc AS last_attempt_utc
+       TIMESTAMPTZ '2026-01-15 12:00:00Z' AS first_seen_utc, first_seen_utc AS last_attempt_utc
 FROM (SELECT *, DATE '2025-12-01' + n::INT AS date FROM universe, range(45) t(n))
 ANTI JOIN (SELECT id, date FROM daily_markets UNION SELECT id, date FROM retry_queue)
 USING (id, date)"""
@@ -122,8 +120,8 @@ LEFT JOIN current_rows b ON b.id = n.id AND b.date = n.date - 7
 LEFT JOIN current_rows c ON c.id = n.id AND c.date = n.date - 30"""
 
 SINK_APPEND = f"""
-SELECT * EXCLUDE (row_id) REPLACE ({FINITE_MEASURES})
-FROM daily_markets UNION ALL BY NAME FROM ({DAILY_UPDATE})"""
+SELECT * FROM ({DAILY_UPDATE})
+UNION ALL BY NAME SELECT * EXCLUDE (row_id) REPLACE ({FINITE_MEASURES}) FROM daily_markets"""
 
 RUN_STAMP = """
 SELECT strftime(last_run_utc, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS stamp,

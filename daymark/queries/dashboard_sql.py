@@ -1,13 +1,13 @@
 """The results of :mod:`daymark.queries.dashboard` in DuckDB SQL."""
 
-from daymark.queries.common_sql import CLOSES, CURRENT_ROWS, LISTINGS, calendar_returns
+from daymark.queries.common_sql import CLOSES, CURRENT_ROWS, DAILY_ROW, LISTINGS, calendar_returns
 
 EXPORT_DASHBOARD_CSV = f"""
 WITH {CURRENT_ROWS}
-SELECT * EXCLUDE (row_id) REPLACE (
+SELECT * REPLACE (
     nullif(id, '') AS id, nullif(symbol, '') AS symbol, nullif(name, '') AS name,
     date::VARCHAR AS date, strftime(last_run_utc, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS last_run_utc)
-FROM ({calendar_returns("current_rows", "current_rows")})"""
+FROM (SELECT {DAILY_ROW} FROM ({calendar_returns("current_rows", "current_rows")}))"""
 
 DASHBOARD_TOP_MOVERS = f"""
 WITH {CLOSES}
@@ -25,11 +25,15 @@ months AS (
            min(close) AS low_price, max(close) AS high_price,
            avg(total_volume) FILTER (total_volume >= 0) AS mean_volume
     FROM closes GROUP BY ALL)
-SELECT m.*, (m.last_price / p.last_price - 1) * 100 AS return_pct
+SELECT m.* EXCLUDE (mean_volume), (m.last_price / p.last_price - 1) * 100 AS return_pct,
+       m.mean_volume
 FROM months m
 LEFT JOIN months p ON p.id = m.id AND p.month_start = m.month_start - INTERVAL 1 MONTH"""
 
-TOP_N_BY_MARKET_CAP = f"WITH {LISTINGS} SELECT * FROM listings WHERE cap_rank <= 50"
+TOP_N_BY_MARKET_CAP = f"""
+WITH {LISTINGS}
+SELECT listing_date, cap_rank, id, symbol, name, market_cap, market_cap_rank
+FROM listings WHERE cap_rank <= 50"""
 
 RESOLVE_SYMBOLS = f"""
 WITH {LISTINGS}
@@ -41,10 +45,11 @@ LEFT JOIN listed USING (symbol) GROUP BY ALL"""
 
 UNIVERSE_DRIFT = f"""
 WITH {LISTINGS}
-SELECT id, rank_on_2025_12_01 AS frozen_rank, cap_rank AS live_rank,
+SELECT id,
        CASE WHEN u.id IS NULL THEN 'entered' WHEN l.id IS NULL THEN 'unlisted'
             WHEN cap_rank <= (SELECT count(*) FROM universe) THEN 'stayed'
             ELSE 'fell_out' END AS movement,
+       rank_on_2025_12_01 AS frozen_rank, cap_rank AS live_rank,
        CASE WHEN u.id = l.id
             THEN u.symbol IS DISTINCT FROM l.symbol OR u.name IS DISTINCT FROM l.name END AS renamed
 FROM universe u FULL JOIN listed l USING (id)
@@ -68,5 +73,6 @@ runs AS (
                     - row_number() OVER (PARTITION BY id, symbol, name ORDER BY date) AS run
           FROM current_rows WHERE symbol IS NOT NULL AND name IS NOT NULL)
     GROUP BY id, symbol, name, run)
-SELECT *, row_number() OVER in_order AS version, lead(valid_from) OVER in_order AS valid_to
+SELECT id, row_number() OVER in_order AS version, symbol, name, valid_from,
+       lead(valid_from) OVER in_order AS valid_to, stored_days
 FROM runs WINDOW in_order AS (PARTITION BY id ORDER BY valid_from)"""

@@ -26,7 +26,8 @@ SELECT id, date, count(*) AS samples, arg_min(price, timestamp_ms) AS open_price
 FROM steps GROUP BY ALL"""
 
 FEED_OUTAGES = """
-SELECT id, epoch_ms(previous) AS stopped_utc, epoch_ms(timestamp_ms) AS resumed_utc,
+SELECT id, epoch_ms(previous)::TIMESTAMPTZ AS stopped_utc,
+       epoch_ms(timestamp_ms)::TIMESTAMPTZ AS resumed_utc,
        (timestamp_ms - previous) / 3600000 AS silent_hours
 FROM (SELECT *, lag(timestamp_ms) OVER (PARTITION BY id ORDER BY timestamp_ms) AS previous
       FROM price_samples)
@@ -58,6 +59,6 @@ FROM (SELECT *, epoch_ms(timestamp_ms)::DATE + unnest([0, 1]) AS date FROM price
 WHERE distance_ms <= 43200000 QUALIFY {_NEAREST}"""
 
 EPOCH_TO_UTC = """
-SELECT sample_id, id, epoch_ms(timestamp_ms) AS timestamp_utc, timestamp_utc::DATE AS date,
-       epoch_us(received_at) // 1000 - timestamp_ms AS delay_ms
+SELECT sample_id, id, epoch_ms(timestamp_ms)::TIMESTAMPTZ AS timestamp_utc,
+       timestamp_utc::DATE AS date, epoch_us(received_at) // 1000 - timestamp_ms AS delay_ms
 FROM price_samples"""

@@ -2,12 +2,15 @@
 
 from daymark.queries.common_sql import (
     CHART_SAMPLES,
+    DAILY_ROW,
     FINITE_MEASURES,
+    HISTORY_ROW,
     LISTINGS,
     NEWEST,
     calendar_returns,
     row_returns,
 )
+from daymark.queries.landing_sql import ALIGN_SERIES
 from daymark.sources.payloads import NO_RESPONSE
 
 _BACKFILLS = f"""{CHART_SAMPLES},
@@ -25,24 +28,24 @@ _SKIPPED = "symbol IN (SELECT symbol FROM universe ANTI JOIN price_history USING
 def _loaded(assets: str) -> str:
     return f"""{_BACKFILLS}, {LISTINGS},
 labelled AS (
-    SELECT id, symbol, name, market_cap_rank, epoch_ms(timestamp_ms) AS timestamp_utc,
+    SELECT id, symbol, name, market_cap_rank, epoch_ms(timestamp_ms)::TIMESTAMPTZ AS timestamp_utc,
            price AS current_price, s.market_cap, total_volume, timestamp_ms, sample_no
     FROM ({assets}) JOIN backfills USING (id) JOIN samples s USING (payload_id)),
 loaded AS ({row_returns("labelled", "sample_no")})"""
 
 
 BACKFILL_FULL = f"""
-WITH {_loaded("FROM listed WHERE cap_rank <= 50")} SELECT * EXCLUDE (sample_no) FROM loaded"""
+WITH {_loaded("FROM listed WHERE cap_rank <= 50")} SELECT {HISTORY_ROW} FROM loaded"""
 
-PROJECT_HISTORY = f"WITH {_loaded('FROM listed')} SELECT * EXCLUDE (sample_no) FROM loaded"
+PROJECT_HISTORY = f"WITH {_loaded('FROM listed')} SELECT {HISTORY_ROW} FROM loaded"
 
 BACKFILL_UNIVERSE = f"""
 WITH {_loaded("SELECT *, rank_on_2025_12_01 AS market_cap_rank FROM universe")}
-SELECT * EXCLUDE (sample_no) FROM loaded"""
+SELECT {HISTORY_ROW} FROM loaded"""
 
 BACKFILL_TARGETED = f"""
 WITH {_loaded(f"FROM listed WHERE cap_rank <= 100 AND {_SKIPPED}")}, {_STORED}
-SELECT * EXCLUDE (row_id, sample_no) FROM (FROM history UNION ALL BY NAME FROM loaded)
+SELECT {HISTORY_ROW}, note FROM (FROM history UNION ALL BY NAME FROM loaded)
 QUALIFY row_number() OVER (
     PARTITION BY id, timestamp_utc ORDER BY row_id NULLS LAST, sample_no) = 1"""
 
@@ -55,8 +58,7 @@ FROM universe LEFT JOIN backfills b USING (id)"""
 
 UNION_HISTORIES = f"""
 WITH {_BACKFILLS}
-SELECT id, s.*, epoch_ms(timestamp_ms) AS timestamp_utc
-FROM backfills JOIN samples s USING (payload_id)"""
+SELECT * FROM ({ALIGN_SERIES}) SEMI JOIN backfills USING (payload_id)"""
 
 FILTER_SYMBOLS = f"WITH {LISTINGS} SELECT * EXCLUDE (cap_rank) FROM listed WHERE {_SKIPPED}"
 
@@ -64,15 +66,17 @@ HISTORY_TO_DAILY = f"""
 WITH {_STORED},
 picked AS (
     SELECT id, symbol, name, date, current_price, market_cap, total_volume,
-           TIMESTAMP '2026-01-15 12:00:00' AS last_run_utc
+           TIMESTAMPTZ '2026-01-15 12:00:00Z' AS last_run_utc
     FROM (SELECT DISTINCT id, timestamp_utc::DATE AS date FROM history) JOIN history USING (id)
     QUALIFY row_number() OVER (
         PARTITION BY id, date
         ORDER BY abs(epoch_us(timestamp_utc) - epoch_us(date::TIMESTAMP)),
                  timestamp_utc, row_id) = 1)
-{calendar_returns("picked", "picked")}"""
+SELECT {DAILY_ROW} FROM ({calendar_returns("picked", "picked")})"""
 
-SINK_REPLACE = f"WITH {_STORED} {row_returns('history', 'timestamp_utc, row_id')}"
+SINK_REPLACE = f"""
+WITH {_STORED}
+SELECT row_id, {HISTORY_ROW}, note FROM ({row_returns("history", "timestamp_utc, row_id")})"""
 
 RETURNS_BY_ROWS = f"""
 SELECT row_id, id, timestamp_utc, current_price, COLUMNS('^price_change') FROM ({SINK_REPLACE})"""

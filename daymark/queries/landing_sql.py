@@ -29,11 +29,14 @@ SELECT payload_id, id,
 FROM responses LEFT JOIN sizes USING (payload_id)"""
 
 EXPLODE_PAIRS = f"""
-WITH {CHART_SAMPLES} SELECT id, pairs.* FROM pairs JOIN responses USING (payload_id)"""
+WITH {CHART_SAMPLES}
+SELECT payload_id, id, series, pair_no, timestamp_ms, value
+FROM pairs JOIN responses USING (payload_id)"""
 
 ALIGN_SERIES = f"""
 WITH {CHART_SAMPLES}
-SELECT id, samples.*, epoch_ms(timestamp_ms) AS timestamp_utc
+SELECT payload_id, sample_no, id, timestamp_ms,
+       epoch_ms(timestamp_ms)::TIMESTAMPTZ AS timestamp_utc, price, market_cap, total_volume
 FROM samples JOIN responses USING (payload_id)"""
 
 CONSOLIDATE_PAYLOADS = f"""

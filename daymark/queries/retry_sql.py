@@ -17,14 +17,13 @@ latest_retry AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST}) = 1),
 tries AS (
     SELECT p.*, payload_id, usable IS TRUE AS filled, coalesce(failure, '{NO_RESPONSE}') AS failure,
-           TIMESTAMP '2026-01-15 19:00:00' AS last_run_utc
+           TIMESTAMPTZ '2026-01-15 19:00:00Z' AS last_run_utc
     FROM pending p LEFT JOIN latest_retry USING (id))"""
 
 _WAITING = "first_seen_utc NULLS LAST, date, id"
 
 RETRY_DRAIN = f"""
-WITH {RETRY_TRIES},
-{appended_rows("(SELECT id, symbol, name, date, last_run_utc, payload_id FROM tries)")}"""
+WITH {RETRY_TRIES}, {appended_rows("tries")}"""
 
 RETURNS_CHAINED_FILL = f"""
 SELECT * EXCLUDE (symbol, name, market_cap, total_volume, last_run_utc) FROM ({RETRY_DRAIN})"""
@@ -50,8 +49,9 @@ UNION ALL SELECT id, date, 'filled' FROM tries WHERE filled"""
 
 RUN_TOTALS = f"""
 WITH {RETRY_TRIES}
-SELECT count(*) FILTER (t.filled) AS filled, count(*) FILTER (NOT t.filled) AS remaining,
-       (SELECT count(*) FROM queue_keys) - remaining AS removed, remaining AS failed
+SELECT count(*) FILTER (t.filled) AS filled,
+       count(*) FILTER (t.filled) + (SELECT count(*) FROM queue_keys WHERE resolved) AS removed,
+       count(*) FILTER (NOT t.filled) AS remaining, remaining AS failed
 FROM tries t"""
 
 RETRY_UNTIL_SETTLED = f"""
@@ -102,7 +102,7 @@ SELECT id, date, first_seen_utc, row_number() OVER (ORDER BY {_WAITING}) AS queu
 FROM pending"""
 
 FILL_FIRST_SEEN = """
-SELECT * REPLACE (coalesce(first_seen_utc, TIMESTAMP '2026-01-15 12:00:00') AS first_seen_utc)
+SELECT * REPLACE (coalesce(first_seen_utc, TIMESTAMPTZ '2026-01-15 12:00:00Z') AS first_seen_utc)
 FROM retry_queue"""
 
 LOOKBACK_DAYS = f"""

@@ -30,9 +30,10 @@ fills AS (
     WHERE job = 'retry' AND {DISTANCE} <= 43200000
     QUALIFY row_number() OVER (
         PARTITION BY id, date ORDER BY fetched_at, payload_id, {DISTANCE}, sample_no) = 1)
-SELECT id, date, payload_id, current_price, market_cap, total_volume,
+SELECT id, date,
        CASE WHEN resolved THEN 'already_have' WHEN payload_id IS NULL THEN 'queued'
-            ELSE 'filled' END AS outcome
+            ELSE 'filled' END AS outcome,
+       payload_id, current_price, market_cap, total_volume
 FROM queue_keys LEFT JOIN fills USING (id, date)"""
 
 STREAM_QUEUE_STATE = f"""
@@ -55,7 +56,10 @@ SELECT time_bucket(INTERVAL 5 MINUTE, fetched_at) AS window_start, job, count(*)
 FROM responses GROUP BY window_start, job"""
 
 STREAM_SAMPLE_DEDUP = f"""
-WITH {FIRST_DELIVERIES} SELECT *, epoch_ms(timestamp_ms) AS timestamp_utc FROM first_deliveries"""
+WITH {FIRST_DELIVERIES}
+SELECT id, timestamp_ms, epoch_ms(timestamp_ms)::TIMESTAMPTZ AS timestamp_utc, sample_id,
+       price, market_cap, total_volume, received_at
+FROM first_deliveries"""
 
 STREAM_MIDNIGHT_SNAPSHOT = f"""
 WITH {FIRST_DELIVERIES}

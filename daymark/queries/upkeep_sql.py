@@ -3,6 +3,7 @@
 from daymark.queries.common_sql import (
     CLOSES,
     CURRENT_ROWS,
+    DAILY_ROW,
     DISTANCE,
     FINITE_MEASURES,
     calendar_returns,
@@ -14,16 +15,18 @@ REBUILD_DAILY_TABLE = f"""
 WITH kept AS ({CONSOLIDATE_PAYLOADS}),
 picked AS (
     SELECT id, symbol, name, date, price AS current_price, market_cap, total_volume,
-           TIMESTAMP '2026-01-15 20:00:00' AS last_run_utc
+           TIMESTAMPTZ '2026-01-15 20:00:00Z' AS last_run_utc
     FROM (SELECT DISTINCT id, epoch_ms(timestamp_ms)::DATE AS date FROM kept)
     JOIN kept USING (id) JOIN universe USING (id)
     QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY {DISTANCE}, timestamp_ms) = 1)
-{calendar_returns("picked", "picked")}"""
+SELECT {DAILY_ROW} FROM ({calendar_returns("picked", "picked")})"""
 
 DISTINCT_KEYS = "SELECT id, date, count(*) AS copies FROM daily_markets GROUP BY ALL"
 
 COMPACT_DAILY_TABLE = f"""
-WITH {CURRENT_ROWS} SELECT * FROM current_rows JOIN ({DISTINCT_KEYS}) USING (id, date)"""
+WITH {CURRENT_ROWS}
+SELECT * EXCLUDE (row_id, copies), row_id, copies
+FROM current_rows JOIN ({DISTINCT_KEYS}) USING (id, date)"""
 
 RESTATE_RETURNS = f"""
 WITH {CURRENT_ROWS}
@@ -37,7 +40,8 @@ LEFT JOIN (SELECT id, date, row_id, {finite("current_price")} FROM daily_markets
 QUALIFY row_number() OVER (PARTITION BY r.row_id, horizon_days ORDER BY old.row_id DESC) = 1"""
 
 UNION_EVOLVING = f"""
-SELECT * REPLACE ({FINITE_MEASURES})
+SELECT source, row_id, id, symbol, name, market_cap_rank, timestamp_utc, timestamp_ms, date,
+       {FINITE_MEASURES}, note, last_run_utc
 FROM (SELECT 'history' AS source, * FROM price_history
       UNION ALL BY NAME SELECT 'daily' AS source, * FROM daily_markets)"""
 
@@ -91,12 +95,13 @@ GROUP BY date"""
 
 SUSPECT_PRICES = f"""
 WITH {CLOSES}
-SELECT r.id, r.date, current_price,
+SELECT r.id, r.date,
        CASE WHEN current_price IS NULL THEN 'missing'
             WHEN current_price <= 0 THEN 'not_positive'
             WHEN current_price >= 2 * a.close AND current_price >= 2 * z.close
               OR current_price <= a.close / 2 AND current_price <= z.close / 2 THEN 'spike'
-            WHEN current_price = a.close AND a.close = b.close THEN 'frozen' END AS reason
+            WHEN current_price = a.close AND a.close = b.close THEN 'frozen' END AS reason,
+       current_price
 FROM current_rows r
 LEFT JOIN closes a ON a.id = r.id AND a.date = r.date - 1
 LEFT JOIN closes b ON b.id = r.id AND b.date = r.date - 2

@@ -14,39 +14,55 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.operators.distribution import broadcast_if_small, with_computed
+from daymark.operators.distribution import broadcast_if_small
 from daymark.operators.vectors import as_lists, day_axis, to_unit_rows
 from daymark.research.comovement import return_vectors
 from daymark.session import pin
 
-SKETCH_WORDS = 8
-CHUNK_ASSETS = 2000
+SKETCH_BITS = 512
+CHUNK_ASSETS = 500
 
 # Bands get longer as the assets get more, to keep a typical bucket at about this size.
 _BUCKET_ASSETS = 32
+_PAIRS_AT_ONCE = 2048
 _SEED = 20251201
-_WORDS = [f"word_{i}" for i in range(SKETCH_WORDS)]
+_WORDS = [f"word_{i}" for i in range(SKETCH_BITS // 64)]
 
 
 @dataclass(frozen=True)
 class Banding:
-    """How many ``bands`` of how many ``bits``, and in how many sketch bits a pair may differ."""
+    """The ``bits`` in a band, and the bands that a pair needs by how much its sketches differ.
+
+    A pair whose sketches differ in d bits is looked for in the first ``bands_needed[d]`` bands,
+    so near copies are not reported by every band. A pair beyond the list is not similar.
+    """
 
-    bands: int
     bits: int
-    max_differences: int
+    bands_needed: list[int]
+
+    @property
+    def bands(self) -> int:
+        return self.bands_needed[-1]
 
     @classmethod
     def choose(cls, assets: int, threshold: float, miss_rate: float) -> Banding:
-        """Enough bands that a pair exactly at the threshold is missed at most at ``miss_rate``."""
-        flip = math.acos(threshold) / math.pi
+        """Enough bands that a similar pair shares no bucket at most at ``miss_rate``."""
         bits = max(4, math.ceil(math.log2(max(assets, 1) / _BUCKET_ASSETS)))
-        bands = math.ceil(math.log(miss_rate) / math.log1p(-((1 - flip) ** bits)))
-        expected = 64 * SKETCH_WORDS * flip
-        return cls(bands, bits, math.ceil(expected + 4 * math.sqrt(expected * (1 - flip))))
+        at_threshold = SKETCH_BITS * math.acos(threshold) / math.pi
+
+        def with_margin(differences: float) -> float:
+            """A count of rare events plus four of its standard deviations."""
+            return (math.sqrt(differences) + 2) ** 2
+
+        def bands(differences: int) -> int:
+            agree = 1 - min(with_margin(differences + 1), at_threshold) / SKETCH_BITS
+            return math.ceil(math.log(miss_rate) / math.log1p(-(agree**bits)))
+
+        return cls(bits, [bands(d) for d in range(math.ceil(with_margin(at_threshold)))])
 
 
 def similar_pairs(
@@ -59,37 +75,29 @@ def similar_pairs(
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie strictly between 0 and 1")
     series = return_vectors(daily)
-    axis = day_axis(series)
-    banding = Banding.choose(series.count(), threshold, miss_rate)
-    hashed = pin(_hash(series, axis, banding))
-    candidates = _candidates(hashed, banding, chunk_assets)
-    for side in "ab":
-        units = hashed.selectExpr(f"id AS id_{side}", f"unit AS {side}")
-        candidates = candidates.join(units, f"id_{side}")
-    cosine = "least(1D, aggregate(zip_with(a, b, (x, y) -> x * y), 0D, (sum, term) -> sum + term))"
-    scored = with_computed(candidates, similarity=F.expr(cosine))
-    return scored.where(F.col("similarity") >= threshold).select("id_a", "id_b", "similarity")
+    axis, assets = day_axis(series), series.count()
+    banding = Banding.choose(assets, threshold, miss_rate)
+    candidates = pin(_candidates(pin(_hash(series, axis, banding)), banding, chunk_assets))
+    scored = _cosines(candidates, series, axis, blocks=assets // chunk_assets + 1)
+    return scored.where(F.col("similarity") >= threshold)
 
 
 def _hash(series: DataFrame, axis: np.ndarray, banding: Banding) -> DataFrame:
-    """Each asset's unit vector, its bucket in every band, and the words of its sketch."""
-    sketch_bits, bands, bits = 64 * SKETCH_WORDS, banding.bands, banding.bits
+    """Each asset's bucket in every band, and the words of its sketch."""
+    bands, bits = banding.bands, banding.bits
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(_SEED).normal(size=(len(axis), sketch_bits + bands * bits))
+        planes = np.random.default_rng(_SEED).normal(size=(len(axis), SKETCH_BITS + bands * bits))
         for batch in batches:
-            units = to_unit_rows(batch, axis)
-            sides = units @ planes > 0
-            words = np.packbits(sides[:, :sketch_bits], axis=1).view(np.int64)
-            buckets = sides[:, sketch_bits:].reshape(-1, bands, bits) @ (1 << np.arange(bits))
+            sides = to_unit_rows(batch, axis) @ planes > 0
+            words = np.packbits(sides[:, :SKETCH_BITS], axis=1).view(np.int64)
+            buckets = sides[:, SKETCH_BITS:].reshape(-1, bands, bits) @ (1 << np.arange(bits))
             yield pa.record_batch(
-                [batch["id"], as_lists(units), as_lists(buckets), *words.T.copy()],
-                names=["id", "unit", "buckets", *_WORDS],
+                [batch["id"], as_lists(buckets), *words.T.copy()], names=["id", "buckets", *_WORDS]
             )
 
     words = ", ".join(f"{word} BIGINT" for word in _WORDS)
-    schema = f"id STRING, unit ARRAY<DOUBLE>, buckets ARRAY<BIGINT>, {words}"
-    return series.mapInArrow(hashes, schema)
+    return series.mapInArrow(hashes, f"id STRING, buckets ARRAY<BIGINT>, {words}")
 
 
 def _candidates(hashed: DataFrame, banding: Banding, chunk_assets: int) -> DataFrame:
@@ -113,10 +121,35 @@ def _candidates(hashed: DataFrame, banding: Banding, chunk_assets: int) -> DataF
         return chunked.selectExpr(*bucket, f"{row} AS row", f"{column} AS column", *renamed)
 
     differences = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _WORDS)
+    bands_needed = ", ".join(map(str, banding.bands_needed))
     return (
         side("a", "own", "other")
         .join(side("b", "other", "own").hint("merge"), [*bucket, "row", "column"])
-        .where(f"{differences} <= {banding.max_differences} AND id_a < id_b")
+        .where(f"band < get(array({bands_needed}), {differences}) AND id_a < id_b")
         .select("id_a", "id_b")
         .distinct()
     )
+
+
+def _cosines(pairs: DataFrame, series: DataFrame, axis: np.ndarray, blocks: int) -> DataFrame:
+    """The exact cosine of each pair.
+
+    Assets are hashed into blocks, and the pairs between two blocks are scored together. A vector
+    is then shuffled once per block that it has partners in, rather than once per partner.
+    """
+    block_pair = f"pmod(xxhash64(id_a), {blocks}) * {blocks} + pmod(xxhash64(id_b), {blocks})"
+    needed = pairs.selectExpr(f"{block_pair} AS wanted_in", "explode(array(id_a, id_b)) AS id")
+
+    def score(group: pa.Table, assets: pa.Table) -> pa.Table:
+        units = to_unit_rows(assets, axis)
+        ends = np.array([pc.index_in(group[side], assets["id"]) for side in ("id_a", "id_b")])
+        parts = np.array_split(ends, len(group) // _PAIRS_AT_ONCE + 1, axis=1)
+        cosines = np.concatenate([np.einsum("ij,ij->i", units[a], units[b]) for a, b in parts])
+        return group.select(["id_a", "id_b"]).append_column("similarity", [np.minimum(cosines, 1)])
+
+    return (
+        pairs.selectExpr("*", f"{block_pair} AS block_pair")
+        .groupBy("block_pair")
+        .cogroup(needed.distinct().join(series, "id").groupBy("wanted_in"))
+        .applyInArrow(score, "id_a STRING, id_b STRING, similarity DOUBLE")
+    )

@@ -7,6 +7,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
+TEXT, INT, LONG, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
+DATE, INSTANT = T.DateType(), T.TimestampType()
+
 KEY = ["id", "date"]
 IDENTITY = ["id", "symbol", "name"]
 MEASURES = ["current_price", "market_cap", "total_volume"]
@@ -22,48 +25,6 @@ RETURN_COLUMNS = {
 HORIZONS = tuple(RETURN_COLUMNS)
 RETURNS = list(RETURN_COLUMNS.values())
 
-DAILY_COLUMNS = [*IDENTITY, "date", *MEASURES, *RETURNS, "last_run_utc"]
-HISTORY_COLUMNS = [
-    *IDENTITY,
-    "market_cap_rank",
-    "timestamp_utc",
-    *MEASURES,
-    *RETURNS,
-    "timestamp_ms",
-]
-QUEUE_COLUMNS = [
-    *IDENTITY,
-    "date",
-    "status",
-    "attempts",
-    "last_error",
-    "first_seen_utc",
-    "last_attempt_utc",
-]
-
-# A column has the same type in every table that holds it.
-_COLUMNS_BY_TYPE = {
-    T.StringType(): [
-        *IDENTITY,
-        *["body", "error", "file_name", "job", "kind", "last_error", "status"],
-    ],
-    T.IntegerType(): [
-        FROZEN_RANK,
-        *["attempts", "http_status", "last_http_status", "market_cap_rank", "page_no", "pass_no"],
-    ],
-    T.LongType(): [
-        *["file_id", "page_id", "payload_id", "row_id", "sample_id", "timestamp_ms", "distance_ms"],
-        *["failures", "fetch_errors", "rate_limited", "requests", "unusable_bodies"],
-    ],
-    T.DoubleType(): [*MEASURES, *RETURNS, "price", "failure_rate"],
-    T.DateType(): ["date"],
-    T.TimestampType(): [
-        *["fetched_at", "landed_at", "received_at", "timestamp_utc", "window_start"],
-        *["first_seen_utc", "last_attempt_utc", "last_run_utc"],
-    ],
-}
-COLUMN_TYPES = {name: kind for kind, names in _COLUMNS_BY_TYPE.items() for name in names}
-
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that its job cannot do without."""
@@ -71,7 +32,7 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a table and the rules that go with them.
+    """The columns of a table, with their ``types``, and the rules that go with them.
 
     ``required`` columns must be in the stored files. Any other that is absent reads as its
     entry in ``defaults``, or as null. A table that is ``dated_by`` a date or timestamp column is
@@ -79,14 +40,18 @@ class Layout:
     """
 
     name: str
-    columns: list[str]
+    types: Mapping[str, T.DataType] = field(default_factory=dict)
     required: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     dated_by: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return list(self.types)
+
     @property
     def schema(self) -> T.StructType:
-        return T.StructType([T.StructField(name, COLUMN_TYPES[name]) for name in self.columns])
+        return T.StructType([T.StructField(*column) for column in self.types.items()])
 
     def require(self, present: Iterable[str]) -> None:
         """Raise unless every required column is among ``present``."""
@@ -96,29 +61,85 @@ class Layout:
             raise MissingColumnsError(f"{self.name} lacks the columns {', '.join(missing)}")
 
 
-UNIVERSE = Layout("universe", [*IDENTITY, FROZEN_RANK], required=(*IDENTITY, FROZEN_RANK))
-LISTING_PAGES = Layout("listing_pages", ["page_id", "fetched_at", "page_no", "body", "error"])
+def all_of(data_type: T.DataType, names: Iterable[str]) -> dict[str, T.DataType]:
+    """Several columns of one type."""
+    return dict.fromkeys(names, data_type)
+
+
+LISTING_PAGES = Layout(
+    "listing_pages", dict(page_id=LONG, fetched_at=INSTANT, page_no=INT, body=TEXT, error=TEXT)
+)
 CHART_PAYLOADS = Layout(
     "chart_payloads",
-    ["payload_id", "id", "job", "pass_no", "fetched_at", "http_status", "body", "error"],
+    dict(
+        payload_id=LONG,
+        id=TEXT,
+        job=TEXT,
+        pass_no=INT,
+        fetched_at=INSTANT,
+        http_status=INT,
+        body=TEXT,
+        error=TEXT,
+    ),
 )
 PRICE_SAMPLES = Layout(
-    "price_samples", ["sample_id", "id", "timestamp_ms", *SAMPLE_MEASURES, "received_at"]
+    "price_samples",
+    dict(
+        sample_id=LONG,
+        id=TEXT,
+        timestamp_ms=LONG,
+        **all_of(DOUBLE, SAMPLE_MEASURES),
+        received_at=INSTANT,
+    ),
+)
+CSV_FILES = Layout(
+    "csv_files", dict(file_id=LONG, kind=TEXT, file_name=TEXT, landed_at=INSTANT, body=TEXT)
 )
-CSV_FILES = Layout("csv_files", ["file_id", "kind", "file_name", "landed_at", "body"])
 
+UNIVERSE = Layout(
+    "universe", all_of(TEXT, IDENTITY) | {FROZEN_RANK: INT}, required=(*IDENTITY, FROZEN_RANK)
+)
 PRICE_HISTORY = Layout(
-    "price_history", ["row_id", *HISTORY_COLUMNS], required=("id", "timestamp_utc")
+    "price_history",
+    dict(
+        row_id=LONG,
+        **all_of(TEXT, IDENTITY),
+        market_cap_rank=INT,
+        timestamp_utc=INSTANT,
+        **all_of(DOUBLE, MEASURES + RETURNS),
+        timestamp_ms=LONG,
+    ),
+    required=("id", "timestamp_utc"),
 )
 DAILY_MARKETS = Layout(
     "daily_markets",
-    ["row_id", *DAILY_COLUMNS],
+    dict(
+        row_id=LONG,
+        **all_of(TEXT, IDENTITY),
+        date=DATE,
+        **all_of(DOUBLE, MEASURES + RETURNS),
+        last_run_utc=INSTANT,
+    ),
     required=("row_id", "id", "date", "current_price"),
     dated_by="date",
 )
 RETRY_QUEUE = Layout(
     "retry_queue",
-    ["row_id", *QUEUE_COLUMNS],
+    dict(
+        row_id=LONG,
+        **all_of(TEXT, IDENTITY),
+        date=DATE,
+        status=TEXT,
+        attempts=INT,
+        last_error=TEXT,
+        first_seen_utc=INSTANT,
+        last_attempt_utc=INSTANT,
+    ),
     required=("id", "date"),
     defaults={"status": "queued", "attempts": 0, "last_error": ""},
 )
+
+# What a job writes to each table. The table itself adds the row_id, a row's place in write order.
+HISTORY_COLUMNS = PRICE_HISTORY.columns[1:]
+DAILY_COLUMNS = DAILY_MARKETS.columns[1:]
+QUEUE_COLUMNS = RETRY_QUEUE.columns[1:]

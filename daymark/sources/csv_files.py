@@ -13,7 +13,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from daymark import schemas
 from daymark.functions.columns import named, sql
@@ -94,7 +93,7 @@ def read_records(
 
     def typed(name: str) -> Column:
         position = F.col("at")[name]
-        value = parse_as(_unquoted(F.get("fields", position)), schemas.COLUMN_TYPES[name])
+        value = parse_as(_unquoted(F.get("fields", position)), LAYOUTS[kind].types[name])
         return F.when(position >= 0, value).otherwise(F.lit(LAYOUTS[kind].defaults.get(name)))
 
     defect = F.when(F.col("ragged"), "ragged").when(F.isnull("id"), "no_id")
@@ -130,9 +129,10 @@ def named_fields(files: DataFrame) -> DataFrame:
 def field_losses(files: DataFrame) -> DataFrame:
     """How many fields of each typed column would load as null, being empty or unparsable."""
     typed = defaultdict(list)
-    for name in sorted({name for kind in KINDS for name in data_columns(kind)}):
-        typed[schemas.COLUMN_TYPES[name]].append(name)
-    del typed[T.StringType()]
+    for kind, layout in KINDS.items():
+        for name in data_columns(kind):
+            typed[layout.types[name]].append(name)
+    del typed[schemas.TEXT]
     text, column = F.col("text"), F.col("column")
     lost = F.coalesce(
         *(F.when(column.isin(names), parse_as(text, to).isNull()) for to, names in typed.items())

@@ -6,13 +6,13 @@ import datetime as dt
 from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymark.functions.columns import as_column, quoted
 from daymark.functions.times import among, on_days, utc_date
-from daymark.schemas import COLUMN_TYPES, Layout
+from daymark.schemas import DATE, Layout
 from daymark.sources.files import Folder
 from daymark.sources.snapshots import MARK_SUCCESS, Snapshots
 
@@ -31,7 +31,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
-        self.layout = layout or Layout("table", [])
+        self.layout = layout or Layout("table")
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -158,7 +158,7 @@ class Table:
 
     def _only_on(self, rows: DataFrame, days: Days) -> DataFrame:
         name = self.layout.dated_by
-        if _is_date(name) or not days:
+        if self.layout.types[name] == DATE or not days:
             return rows.where(among(name, days))
         in_range = rows.where(on_days(name, min(days), max(days)))
         return in_range.withColumn("_day", utc_date(name)).where(among("_day", days)).drop("_day")
@@ -182,7 +182,7 @@ class Table:
         folders = []
         if name := self.layout.dated_by:
             folders = [_MONTH]
-            day = name if _is_date(name) else utc_date(name)
+            day = name if self.layout.types[name] == DATE else utc_date(name)
             # Rebalancing cuts a large day into files of even size and merges small ones. With
             # the sort, it lets a reader of a few days skip the rest of their months.
             rows = rows.withColumns({_MONTH: F.trunc(day, "month"), "_day": as_column(day)})
@@ -199,9 +199,5 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
 
 
-def _is_date(name: str) -> bool:
-    return COLUMN_TYPES[name] == T.DateType()
-
-
 def _quoted(schema: T.StructType) -> list[str]:
     return [quoted(name) for name in schema.names]

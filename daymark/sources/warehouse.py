@@ -67,7 +67,7 @@ class Warehouse:
 
     def output(self, name: str) -> Table:
         """A Parquet table under ``outputs`` that takes its columns from what is written."""
-        return self.table(schemas.Layout(name, []))
+        return self.table(schemas.Layout(name))
 
     def export(self, name: str) -> CsvExport:
         """A set of CSV files under ``outputs``."""

@@ -19,7 +19,7 @@ from daymark.operators.distribution import spread
 from daymark.plans import daily as daily_plan
 from daymark.plans import retry as retry_plan
 from daymark.plans.rows import daily_rows
-from daymark.schemas import DAILY_MARKETS, KEY, Layout
+from daymark.schemas import DAILY_MARKETS, DATE, DOUBLE, INSTANT, INT, KEY, LONG, TEXT, Layout
 from daymark.session import pin
 from daymark.sources import payloads as charts
 from daymark.sources.tables import Table
@@ -27,16 +27,29 @@ from daymark.sources.warehouse import Warehouse
 from daymark.streaming.runner import ONCE, Pace, start
 
 # The daily table with one more column, in which late fills name the response they came from.
-TRACED_DAILY = dataclasses.replace(DAILY_MARKETS, columns=[*DAILY_MARKETS.columns, "payload_id"])
+TRACED_DAILY = dataclasses.replace(DAILY_MARKETS, types=dict(DAILY_MARKETS.types, payload_id=LONG))
 OPEN_FAILURES = Layout(
-    "open_failures", [*KEY, "failures", "first_seen_utc", "last_attempt_utc", "last_http_status"]
+    "open_failures",
+    dict(
+        id=TEXT,
+        date=DATE,
+        failures=LONG,
+        first_seen_utc=INSTANT,
+        last_attempt_utc=INSTANT,
+        last_http_status=INT,
+    ),
 )
 FETCH_HEALTH = Layout(
     "fetch_health",
-    [
-        *["window_start", "job", "requests"],
-        *["fetch_errors", "rate_limited", "unusable_bodies", "failure_rate"],
-    ],
+    dict(
+        window_start=INSTANT,
+        job=TEXT,
+        requests=LONG,
+        fetch_errors=LONG,
+        rate_limited=LONG,
+        unusable_bodies=LONG,
+        failure_rate=DOUBLE,
+    ),
 )
 HEALTH_WINDOW = "5 minutes"
 
@@ -54,7 +67,7 @@ def daily_ingest(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
     stamped with their response's fetch time, so a repeated batch changes nothing.
     """
     stream = _landed(warehouse, pace, "daily")
-    return start(warehouse, "daily_ingest", stream, lambda batch: ingest(warehouse, batch), pace)
+    return start(warehouse, "daily_ingest", stream, partial(ingest, warehouse), pace)
 
 
 def ingest(warehouse: Warehouse, payloads: DataFrame) -> None:
@@ -76,11 +89,24 @@ def late_fill(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
 
     There is no watermark: the queue says what is still wanted, however old it is.
     """
+    stream = _landed(warehouse, pace, "retry")
+    return start(warehouse, "late_fill", stream, partial(fill, warehouse), pace)
 
-    def fill(payloads: DataFrame) -> None:
-        drain(warehouse, lambda keys: retry_plan.first_covering(keys, payloads), "payload_id")
 
-    return start(warehouse, "late_fill", _landed(warehouse, pace, "retry"), fill, pace)
+def fill(warehouse: Warehouse, payloads: DataFrame) -> None:
+    """Apply one batch of retry responses to the daily table and then to the queue."""
+    drain(warehouse, lambda keys: retry_plan.first_covering(keys, payloads), "payload_id")
+
+
+def ingest_and_fill(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
+    """Both streams above in turn. They write the same tables, so they cannot run side by side."""
+
+    def apply_both(payloads: DataFrame) -> None:
+        ingest(warehouse, charts.of_job(payloads, "daily"))
+        fill(warehouse, payloads)
+
+    stream = _landed(warehouse, pace, "daily", "retry")
+    return start(warehouse, "ingest_and_fill", stream, apply_both, pace)
 
 
 def open_failures(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:

@@ -21,7 +21,19 @@ from daymark.functions.times import (
 from daymark.operators import midnight
 from daymark.operators.calendar import dates_in, days_later, with_base_dates, with_returns
 from daymark.operators.dedupe import first_per_key, last_per_key
-from daymark.schemas import HORIZONS, KEY, RETURNS, SAMPLE_MEASURES, Layout
+from daymark.schemas import (
+    DATE,
+    DOUBLE,
+    HORIZONS,
+    INSTANT,
+    KEY,
+    LONG,
+    RETURNS,
+    SAMPLE_MEASURES,
+    TEXT,
+    Layout,
+    all_of,
+)
 from daymark.session import pin
 from daymark.sources.tables import Table
 from daymark.sources.warehouse import Warehouse
@@ -29,17 +41,39 @@ from daymark.streaming.runner import ONCE, Pace, start
 
 SAMPLES = Layout(
     "samples",
-    ["id", "timestamp_ms", "timestamp_utc", "sample_id", *SAMPLE_MEASURES, "received_at"],
+    dict(
+        id=TEXT,
+        timestamp_ms=LONG,
+        timestamp_utc=INSTANT,
+        sample_id=LONG,
+        **all_of(DOUBLE, SAMPLE_MEASURES),
+        received_at=INSTANT,
+    ),
     dated_by="timestamp_utc",
 )
 SNAPSHOTS = Layout(
     "midnight_snapshots",
-    [*KEY, "timestamp_ms", "distance_ms", *SAMPLE_MEASURES, "sample_id"],
+    dict(
+        id=TEXT,
+        date=DATE,
+        timestamp_ms=LONG,
+        distance_ms=LONG,
+        **all_of(DOUBLE, SAMPLE_MEASURES),
+        sample_id=LONG,
+    ),
     dated_by="date",
 )
 LIVE_PRICES = Layout(
     "live_prices",
-    ["row_id", *KEY, "current_price", *RETURNS, "timestamp_ms", "sample_id"],
+    dict(
+        row_id=LONG,
+        id=TEXT,
+        date=DATE,
+        current_price=DOUBLE,
+        **all_of(DOUBLE, RETURNS),
+        timestamp_ms=LONG,
+        sample_id=LONG,
+    ),
     dated_by="date",
 )
 

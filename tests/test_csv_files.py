@@ -14,10 +14,14 @@ import pytest
 
 from daymark.jobs import intake
 from daymark.queries import landing
-from daymark.schemas import COLUMN_TYPES
 from daymark.sources import csv_files
 from tests.builders import at, day, frame, records, warehouse_with
 
+TYPES = {
+    name: layout.types[name].typeName()
+    for kind, layout in csv_files.KINDS.items()
+    for name in csv_files.data_columns(kind)
+}
 REQUIRED = {
     "universe": ["id", "symbol", "name", "rank_on_2025_12_01"],
     "daily": ["id", "date", "current_price"],
@@ -41,7 +45,7 @@ def loadable_fields(folder):
 
 
 def parsed(column, text):
-    kind = COLUMN_TYPES[column].typeName()
+    kind = TYPES[column]
     if kind == "string":
         return text or None
     with contextlib.suppress(ValueError):
@@ -106,10 +110,9 @@ def test_records_are_read_by_name_and_typed(spark, any_dir, wanted, query):
 
 
 def test_lost_fields_are_counted_per_typed_column(spark, any_dir):
-    typed = {name for kind in csv_files.KINDS for name in csv_files.data_columns(kind)}
     fields, empty, unparsable = Counter(), Counter(), Counter()
     for kind, column, text in loadable_fields(any_dir):
-        if column in typed and COLUMN_TYPES[column].typeName() != "string":
+        if TYPES.get(column, "string") != "string":
             fields[kind, column] += 1
             empty[kind, column] += not text
             unparsable[kind, column] += bool(text) and parsed(column, text) is None

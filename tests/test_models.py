@@ -199,6 +199,18 @@ def test_planted_market_regimes_are_recovered(spark):
     assert flat.volatility_pct < min(falling.volatility_pct, rising.volatility_pct)
 
 
+def test_learned_regimes_account_for_every_date_and_observation(spark, any_dir):
+    closes = close_matrix(any_dir)
+    labels = research.market_regime_days(spark, any_dir).toPandas().set_index("date").regime_no
+    assert sorted(labels.index) == list(log_returns(closes).dropna(how="all").index)
+    for row in research.market_regime_model(spark, any_dir).collect():
+        past = log_returns(closes, row.horizon_days)
+        dates = labels.index[labels == row.regime_no]
+        moves = long_form(past=past.loc[dates], coming=past.shift(-row.horizon_days))
+        assert (row.days, row.observations) == (len(dates), len(moves))
+        assert row.correlation == pytest.approx(moves.past.corr(moves.coming))
+
+
 def test_regime_model_copes_with_a_market_that_never_moves(spark):
     learned = regimes.by_date(daily_table(spark, pd.DataFrame({"a": np.zeros(20)}))).toPandas()
     assert len(learned) == 20 and learned.probability.between(0, 1).all()

@@ -17,7 +17,9 @@ WITH_SQL = [name for name in QUERIES if catalog.equivalent_sql(name)]
 def test_query_matches_its_sql(spark, any_dir, name):
     before = files_under(any_dir)
     result = QUERIES[name](spark, any_dir)
-    assert_same_rows(result, run_sql(catalog.equivalent_sql(name), any_dir))
+    expected = run_sql(catalog.equivalent_sql(name), any_dir)
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
     assert files_under(any_dir) == before
 
 

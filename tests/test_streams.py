@@ -112,6 +112,17 @@ def test_late_fill(payloads, awkward_dir):
     assert_same_rows(warehouse.queue.read().select(*KEY), expected("queued", *KEY))
 
 
+def test_one_stream_can_queue_a_day_and_fill_it_later(spark, tmp_path):
+    given = write_tables(tmp_path / "given", universe=[asset("a"), asset("b")], daily_markets=[])
+    payloads = Landing(spark, given, tmp_path, "chart_payloads")
+    failed = response("a", "daily", "2026-01-15 00:40", error="made-up timeout", pass_no=2)
+    payloads.land([failed, response("b", "daily", "2026-01-15 00:10", chart({"2026-01-15": 4}))])
+    payloads.land([response("a", "retry", "2026-03-01 06:00", chart({"2026-01-15": 5}))])
+    payloads.run(responses.ingest_and_fill)
+    assert records(payloads.warehouse.daily.read(), "id", "current_price") == [("a", 5), ("b", 4)]
+    assert payloads.warehouse.queue.read().isEmpty()
+
+
 def test_open_failures(payloads, awkward_dir):
     warehouse = payloads.replay(responses.open_failures, None, ("replace", "open_failures"))
     expected = run_sql(streams_sql.STREAM_QUEUE_STATE, awkward_dir)
