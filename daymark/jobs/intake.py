@@ -12,8 +12,7 @@ from daymark.operators.dedupe import last_per_key
 from daymark.operators.distribution import spread
 from daymark.operators.ranking import number_rows
 from daymark.session import pin
-from daymark.sources import csv_files, listing
-from daymark.sources import payloads as charts
+from daymark.sources import charts, csv_files, listing, series
 from daymark.sources.warehouse import Warehouse
 
 # Carrying the body of bad responses only lets one parse serve both the result and the rejects.
@@ -31,7 +30,7 @@ class CsvImport:
 def screen_payloads(warehouse: Warehouse) -> DataFrame:
     """Check and measure every chart response. Unsound ones go to ``rejected_payloads``."""
     decoded = charts.decode(spread(warehouse.payloads.read(), "payload_id"))
-    screened = pin(charts.profile(decoded, F.expr(ORIGINAL_IF_UNSOUND)))
+    screened = pin(series.profile(decoded, F.expr(ORIGINAL_IF_UNSOUND)))
     set_aside_payloads(warehouse, screened)
     return screened.drop("original")
 

@@ -14,7 +14,7 @@ from daymark.operators.distribution import spread
 from daymark.plans import maintenance as plan
 from daymark.schemas import MEASURES, RETURNS
 from daymark.session import pin
-from daymark.sources import payloads as charts
+from daymark.sources import charts, series
 from daymark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def rebuild_daily(warehouse: Warehouse, stamp: dt.datetime) -> DataFrame:
     """
     assets = warehouse.tracked_assets()
     decoded = charts.decode(spread(warehouse.payloads.read(), "payload_id"))
-    samples = charts.first_samples().alias("samples")
+    samples = series.first_samples().alias("samples")
     responses = pin(
         decoded.select("id", *charts.LANDING_ORDER, "verdict", samples, F.expr(ORIGINAL_IF_UNSOUND))
     )

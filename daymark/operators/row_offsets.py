@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daymark.functions.numbers import finite, pct_change
 from daymark.operators.distribution import broadcast_if_small
 from daymark.operators.ranking import number_rows
-from daymark.schemas import HORIZONS, RETURN_COLUMNS, RETURNS
+from daymark.schemas import HORIZONS, RETURNS, RETURN_COLUMNS
 
 BLOCK_ROWS = 20_000
 HISTORY_ORDER = ("timestamp_utc", "row_id")

@@ -9,7 +9,7 @@ from daymark.functions.numbers import finite_columns
 from daymark.operators.dedupe import first_per_key, without_keys
 from daymark.operators.row_offsets import with_row_returns
 from daymark.schemas import FROZEN_RANK, HISTORY_COLUMNS, IDENTITY, MEASURES, RETURNS
-from daymark.sources import payloads as charts
+from daymark.sources import charts, series
 
 ASSET = [*IDENTITY, "market_cap_rank"]
 
@@ -33,9 +33,9 @@ def load(assets: DataFrame, payloads: DataFrame) -> DataFrame:
     return charts.decode(charts.attach(assets.select(*ASSET), responses, ["id"])).select(
         *ASSET,
         F.expr("IF(sound, 'ok', 'error') AS status"),
-        F.nvl(charts.sample_count(), F.lit(0)).alias("rows"),
+        F.nvl(series.sample_count(), F.lit(0)).alias("rows"),
         F.expr("IF(sound, '', failure) AS error"),
-        charts.ticks().alias("ticks"),
+        series.ticks().alias("ticks"),
     )
 
 
@@ -50,10 +50,10 @@ def history_rows(loaded: DataFrame) -> DataFrame:
     An asset's rows all come from one response, which bounds the window. The responses are
     shuffled before they are exploded, while they are still compact.
     """
-    samples = charts.explode_samples(loaded.repartition("id"), *ASSET)
+    samples = series.explode_samples(loaded.repartition("id"), *ASSET)
     priced = samples.withColumnRenamed("price", "current_price")
-    series = Window.partitionBy("id").orderBy("sample_no")
-    return with_row_returns(priced, series).select(*HISTORY_COLUMNS, "sample_no")
+    in_order = Window.partitionBy("id").orderBy("sample_no")
+    return with_row_returns(priced, in_order).select(*HISTORY_COLUMNS, "sample_no")
 
 
 def merge(history: DataFrame, new_rows: DataFrame) -> DataFrame:

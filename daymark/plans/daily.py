@@ -13,7 +13,7 @@ from daymark.functions.times import on_days, stamp_literal, utc_date
 from daymark.operators import queue
 from daymark.operators.dedupe import without_keys
 from daymark.schemas import IDENTITY, KEY
-from daymark.sources import payloads as charts
+from daymark.sources import charts
 
 Runs = Mapping[dt.date, dt.datetime]
 

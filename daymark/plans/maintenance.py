@@ -24,7 +24,7 @@ from daymark.schemas import (
     SAMPLE_MEASURES,
 )
 from daymark.session import pin
-from daymark.sources import payloads as charts
+from daymark.sources import charts, series
 
 
 def current_rows(daily: DataFrame, copies: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def consolidated_samples(payloads: DataFrame) -> DataFrame:
     about its price.
     """
     samples = charts.decode(payloads).select(
-        "id", *charts.LANDING_ORDER, F.inline(charts.first_samples())
+        "id", *charts.LANDING_ORDER, F.inline(series.first_samples())
     )
     newest = F.max_by(F.struct(*SAMPLE_MEASURES, "payload_id"), F.struct(*charts.LANDING_ORDER))
     revised = F.expr("coalesce(min(low) < max(high), false)")

@@ -23,7 +23,7 @@ from daymark.functions.times import (
 from daymark.operators import queue
 from daymark.operators.dedupe import first_per_key
 from daymark.schemas import IDENTITY, KEY
-from daymark.sources import payloads as charts
+from daymark.sources import charts, series
 
 TOO_FAR = "no sample lies near enough to midnight"
 
@@ -113,7 +113,7 @@ def first_covering(keys: DataFrame, payloads: DataFrame) -> DataFrame:
     A response that does not reach a key was not asked for it, so nothing counts as a failed try.
     """
     samples = charts.decode(charts.of_job(payloads, "retry")).select(
-        "id", *charts.LANDING_ORDER, F.explode(charts.first_samples()).alias("sample")
+        "id", *charts.LANDING_ORDER, F.explode(series.first_samples()).alias("sample")
     )
     time = F.col("sample.timestamp_ms")
     dated = samples.withColumn("date", F.explode(dates_within_half_day(time)))

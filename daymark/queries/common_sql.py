@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from daymark.schemas import DAILY_COLUMNS, HISTORY_COLUMNS, MEASURES, RETURN_COLUMNS
-from daymark.sources.payloads import BAD_BODY, NO_SAMPLES
+from daymark.sources.charts import BAD_BODY, NO_SAMPLES
 
 
 def finite(*columns: str) -> str:

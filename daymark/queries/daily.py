@@ -21,7 +21,7 @@ from daymark.plans.rows import daily_rows, filled_rows
 from daymark.queries.schedule import BACKLOG_DAYS, DAILY_RUN, FREEZE_DAY, RETRY_RUN, TODAY
 from daymark.schemas import HORIZONS, IDENTITY, KEY, MEASURES, QUEUE_COLUMNS
 from daymark.session import pin
-from daymark.sources.payloads import of_job
+from daymark.sources.charts import of_job
 from daymark.sources.warehouse import Warehouse
 
 

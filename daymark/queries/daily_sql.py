@@ -8,7 +8,7 @@ from daymark.queries.common_sql import (
     appended_rows,
     nearest_samples,
 )
-from daymark.sources.payloads import NO_RESPONSE
+from daymark.sources.charts import NO_RESPONSE
 
 DAILY_PASSES = f"""{CHART_SAMPLES},
 latest_daily AS (

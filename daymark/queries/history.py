@@ -18,8 +18,7 @@ from daymark.plans import backfill as plan
 from daymark.queries.schedule import DAILY_RUN, TODAY
 from daymark.reports import quality
 from daymark.schemas import IDENTITY, MEASURES
-from daymark.sources import listing
-from daymark.sources import payloads as charts
+from daymark.sources import charts, listing, series
 from daymark.sources.warehouse import Warehouse
 
 
@@ -78,7 +77,7 @@ def project_history(spark: SparkSession, data_dir: str, today: dt.date = TODAY)
 def union_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of every asset's latest backfill response as one table, tracked or not."""
     backfills = charts.of_job(Warehouse.at(spark, data_dir).payloads.read(), "backfill")
-    return charts.aligned_samples(charts.latest(backfills, "id"))
+    return series.aligned_samples(charts.latest(backfills, "id"))
 
 
 def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:

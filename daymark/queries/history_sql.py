@@ -11,7 +11,7 @@ from daymark.queries.common_sql import (
     row_returns,
 )
 from daymark.queries.landing_sql import ALIGN_SERIES
-from daymark.sources.payloads import NO_RESPONSE
+from daymark.sources.charts import NO_RESPONSE
 
 _BACKFILLS = f"""{CHART_SAMPLES},
 backfills AS (

@@ -9,8 +9,7 @@ from daymark.functions.text import parse_date
 from daymark.jobs import intake, maintenance
 from daymark.operators.distribution import spread
 from daymark.schemas import IDENTITY, MEASURES, QUEUE_COLUMNS
-from daymark.sources import csv_files
-from daymark.sources import payloads as charts
+from daymark.sources import charts, csv_files, series
 from daymark.sources.warehouse import Warehouse
 
 
@@ -81,7 +80,7 @@ def explode_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of every sound response, in order."""
-    return charts.aligned_samples(_payloads(spark, data_dir))
+    return series.aligned_samples(_payloads(spark, data_dir))
 
 
 def consolidate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

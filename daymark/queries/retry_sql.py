@@ -9,7 +9,7 @@ from daymark.queries.common_sql import (
     appended_rows,
     nearest_samples,
 )
-from daymark.sources.payloads import NO_RESPONSE
+from daymark.sources.charts import NO_RESPONSE
 
 RETRY_TRIES = f"""{CHART_SAMPLES}, {QUEUE_KEYS},
 latest_retry AS (

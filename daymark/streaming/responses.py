@@ -21,7 +21,7 @@ from daymark.plans import retry as retry_plan
 from daymark.plans.rows import daily_rows
 from daymark.schemas import DAILY_MARKETS, DATE, DOUBLE, INSTANT, INT, KEY, LONG, TEXT, Layout
 from daymark.session import pin
-from daymark.sources import payloads as charts
+from daymark.sources import charts
 from daymark.sources.tables import Table
 from daymark.sources.warehouse import Warehouse
 from daymark.streaming.runner import ONCE, Pace, start

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daymark.jobs import intake
-from daymark.sources import payloads as charts
+from daymark.sources import charts, series
 from tests.builders import at, chart, day, frame, records, response, warehouse_with
 
 PAIRS = st.lists(st.tuples(st.integers(-3, 3), st.none() | st.integers(0, 99)), max_size=7)
@@ -31,14 +31,14 @@ def combinations(lists):
 def test_samples_are_every_combination_of_equal_times_in_order(spark, all_lists):
     landed = responses_with(spark, all_lists)
     expected = dict(enumerate(map(combinations, all_lists), start=1))
-    assert records(charts.aligned_samples(landed).drop("id", "timestamp_utc")) == [
+    assert records(series.aligned_samples(landed).drop("id", "timestamp_utc")) == [
         (payload_id, number, *sample)
         for payload_id, samples in expected.items()
         for number, sample in enumerate(samples)
     ]
 
     nearest = charts.nearest_sample(F.lit(day("1970-01-01"))).dropFields("distance_ms")
-    found = charts.decode(landed).select("payload_id", charts.sample_count(), nearest)
+    found = charts.decode(landed).select("payload_id", series.sample_count(), nearest)
     assert sorted(found.collect()) == [
         (payload_id, len(samples), min(samples, key=lambda sample: abs(sample[0]), default=None))
         for payload_id, samples in expected.items()
@@ -47,14 +47,14 @@ def test_samples_are_every_combination_of_equal_times_in_order(spark, all_lists)
 
 def test_a_time_repeated_beyond_reason_is_counted_without_building_its_samples(spark):
     decoded = charts.decode(responses_with(spark, [[[(0, n) for n in range(2000)]] * 3]))
-    assert records(charts.profile(decoded), "samples") == [(2000**3,)]
-    assert decoded.select(F.inline(charts.first_samples())).collect() == [(0, 0, 0, 0, 0, 1999)]
+    assert records(series.profile(decoded), "samples") == [(2000**3,)]
+    assert decoded.select(F.inline(series.first_samples())).collect() == [(0, 0, 0, 0, 0, 1999)]
 
 
 def test_numbers_too_large_for_a_double_are_null(spark):
     body = chart({"2026-01-01": 7}).replace(" 7]", " 1e999]")
     landed = frame(spark, "chart_payloads", [response("a", "daily", "2026-01-01", body)])
-    assert records(charts.aligned_samples(landed), "price", "market_cap") == [(None, 1000)]
+    assert records(series.aligned_samples(landed), "price", "market_cap") == [(None, 1000)]
 
 
 def test_unsound_responses_and_pages_are_set_aside_as_they_came(spark, tmp_path):

@@ -53,7 +53,7 @@ def test_the_daily_job_reads_only_its_own_day_of_responses(spark, data_dir):
     pushed = "".join(re.findall("PushedFilters.*", plan))
     for condition in ("EqualTo(job,daily)", "GreaterThanOrEqual(fetched_at", "LessThan(fetched_at"):
         assert condition in pushed
-    assert "GreaterThanOrEqual(date,2026-01-15)" in pushed
+    assert "EqualTo(date,2026-01-15)" in pushed
 
 
 def test_research_reads_only_the_columns_it_needs(spark, data_dir):
