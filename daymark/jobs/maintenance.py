@@ -27,12 +27,16 @@ def compact_daily(warehouse: Warehouse) -> DataFrame:
 
 
 def restate_returns(warehouse: Warehouse) -> DataFrame:
-    """Repair returns whose base day arrived or changed later, and return the corrections."""
+    """Repair returns whose base day arrived or changed later, and return the corrections.
+
+    The table is rewritten only if it lacks one of them.
+    """
     daily = warehouse.daily.read_whole()
     corrections = pin(plan.stale_returns(daily))
-    if not corrections.isEmpty():
-        warehouse.daily.replace(plan.apply_returns(daily, corrections))
-    return corrections.drop("row_id")
+    outstanding = corrections.where("NOT applied")
+    if not outstanding.isEmpty():
+        warehouse.daily.replace(plan.apply_returns(daily, outstanding))
+    return corrections.drop("row_id", "applied")
 
 
 def seed_daily_from_history(warehouse: Warehouse, stamp: dt.datetime) -> DataFrame:

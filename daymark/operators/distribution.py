@@ -18,11 +18,10 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of rows that are costly to decode.
 
     Text compresses so well that a few small files can hold minutes of parsing. A scan with
-    several splits per core evens itself out, so large tables are not shuffled. A micro-batch is
-    usually a few files and is always spread.
+    several splits per core evens itself out, so large tables are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() < 2 * cores:
+    if rows.rdd.getNumPartitions() < 2 * cores:
         return rows.repartition(cores, unique_key)
     return rows
 

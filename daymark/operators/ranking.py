@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.columns import named
+from daymark.functions.columns import named, sql
 from daymark.operators.distribution import broadcast_if_small
 from daymark.session import pin_columnar
 
 # Groups known to have no more rows than this are cheaper to rank in one task each.
 WINDOW_ROWS = 100_000
+# A run of ties is shared out among tasks in stretches of this length.
+STRETCH_ROWS = 100_000
 
 
 def _fits_window(largest_group: int | None) -> bool:
@@ -85,16 +87,23 @@ def with_mid_rank(
         ordered = Window.partitionBy(*group).orderBy(value)
         return rows.withColumn(rank, (F.rank().over(ordered) + F.count("*").over(ordered)) / 2)
     numbered = number_rows(rows, group, [value, "id"], "_position")
+    # Tied rows are neighbours. Their mean rank is joined back per stretch of positions.
     ties = (
         numbered.groupBy(*group, value)
-        .agg(*named(_shared=F.avg("_position"), _tied=F.count("*")))
-        .where("_tied > 1")
-        .drop("_tied")
+        .agg(*sql(first="min(_position)", last="max(_position)"))
+        .where("first < last")
+        .selectExpr(
+            *group,
+            value,
+            "(first + last) / 2 AS _shared",
+            f"explode(sequence(first DIV {STRETCH_ROWS}, last DIV {STRETCH_ROWS})) AS _stretch",
+        )
     )
     return (
-        numbered.join(broadcast_if_small(ties), [*group, value], "left")
+        numbered.withColumn("_stretch", F.expr(f"_position DIV {STRETCH_ROWS}"))
+        .join(broadcast_if_small(ties), [*group, value, "_stretch"], "left")
         .withColumn(rank, F.coalesce("_shared", "_position"))
-        .drop("_shared", "_position")
+        .drop("_shared", "_position", "_stretch")
     )
 
 

@@ -20,6 +20,7 @@ from daymark.schemas import (
     IDENTITY,
     KEY,
     MEASURES,
+    RETURNS,
     RETURN_COLUMNS,
     SAMPLE_MEASURES,
 )
@@ -36,14 +37,19 @@ def stale_returns(daily: DataFrame) -> DataFrame:
     """Returns of current rows whose base day was filled or revised after they were written.
 
     ``old_return`` uses the base that was known at the time and ``new_return`` the current one.
+    A correction is ``applied`` if the row holds the new return already.
     """
-    prices = daily.select(*KEY, "row_id", finite("current_price").alias("price"))
+    prices = daily.select(*KEY, "row_id", finite("current_price").alias("price"), *RETURNS)
     current = prices.groupBy(*KEY).agg(
-        *sql(price="max_by(price, row_id)", row_id="max(row_id)", first_row_id="min(row_id)")
+        *(F.max_by(name, "row_id").alias(name) for name in ["price", *RETURNS]),
+        *sql(row_id="max(row_id)", first_row_id="min(row_id)"),
     )
     version = F.struct("row_id", "first_row_id", "price")
     based = current.withColumns({f"base_{n}": days_later(version, -n) for n in HORIZONS})
-    per_horizon = stacked({"horizon_days": F.lit(n), "base": f"base_{n}"} for n in HORIZONS)
+    per_horizon = stacked(
+        {"horizon_days": F.lit(n), "base": f"base_{n}", "stored_return": name}
+        for n, name in RETURN_COLUMNS.items()
+    )
     stale = pin(based.select(*KEY, "row_id", "price", per_horizon).where("base.row_id > row_id"))
 
     # Only a base that was revised, not first filled, had an older version to look up.
@@ -57,11 +63,13 @@ def stale_returns(daily: DataFrame) -> DataFrame:
         .groupBy(*correction)
         .agg(*sql(old_base="max_by(price, written)"))
     )
+    new_return = pct_change("price", "base.price")
     return stale.join(known_then, correction, "left").select(
         *KEY,
         *correction,
         pct_change("price", "old_base").alias("old_return"),
-        pct_change("price", "base.price").alias("new_return"),
+        new_return.alias("new_return"),
+        new_return.eqNullSafe(F.col("stored_return")).alias("applied"),
     )
 
 

@@ -50,7 +50,7 @@ def daily_bars(feed: DataFrame) -> DataFrame:
         feed.groupBy("id", "timestamp_ms")
         .agg(first_price)
         .where("price IS NOT NULL")
-        .withColumn("hour", F.floor(F.col("timestamp_ms") / HOUR_MS))
+        .withColumn("hour", _hour())
         .repartition("id", "hour")
         .select("id", "hour", "timestamp_ms", *sql(samples="1", squares="double(NULL)", **prices))
     )
@@ -60,6 +60,10 @@ def daily_bars(feed: DataFrame) -> DataFrame:
     return days.withColumn("realized_volatility", F.sqrt("squares")).drop("squares")
 
 
+def _hour() -> Column:
+    return F.floor(F.col("timestamp_ms") / HOUR_MS)
+
+
 def _merge_bars(bars: DataFrame, period: str, order: str) -> DataFrame:
     """Join successive bars, adding the squared log step from each close to the next open."""
     previous_close = F.lag("close_price").over(Window.partitionBy("id", period).orderBy(order))
@@ -113,13 +117,18 @@ def misquotes(feed: DataFrame, factor: float = 3.0, min_samples: int = 3) -> Dat
         feed.groupBy("id", "timestamp_ms")
         .agg(*first)
         .dropna()
-        .withColumn("date", date_of_ms("timestamp_ms"))
+        .withColumns({"date": date_of_ms("timestamp_ms"), "hour": _hour()})
     )
-    days = samples.groupBy(*KEY).agg(
-        *sql(samples="count(*)", supply="percentile_approx(market_cap / price, 0.5)")
+    supply = "percentile_approx(market_cap / price, 0.5)"
+    # The day's figure is joined back hour by hour, which splits the busiest asset's day.
+    hours = (
+        samples.groupBy(*KEY)
+        .agg(*sql(samples="count(*)", supply=supply, hours="collect_set(hour)"))
+        .where(F.col("samples") >= min_samples)
+        .selectExpr("id", "supply", "explode(hours) AS hour")
     )
     return (
-        samples.join(days.where(F.col("samples") >= min_samples), KEY)
+        samples.join(hours, ["id", "hour"])
         .selectExpr("id", "timestamp_ms", "price", "market_cap / supply AS implied_price")
         .where(f"price > {factor}D * implied_price OR implied_price > {factor}D * price")
     )

@@ -23,6 +23,8 @@ from daymark.operators.vectors import as_lists, day_axis, to_unit_rows
 from daymark.research.comovement import return_vectors
 from daymark.session import pin
 
+SIMILAR_COSINE = 0.85
+MISS_RATE = 0.001
 SKETCH_BITS = 512
 CHUNK_ASSETS = 500
 
@@ -67,14 +69,20 @@ class Banding:
 
 def similar_pairs(
     daily: DataFrame,
-    threshold: float = 0.85,
-    miss_rate: float = 0.001,
+    threshold: float = SIMILAR_COSINE,
+    miss_rate: float = MISS_RATE,
     chunk_assets: int = CHUNK_ASSETS,
 ) -> DataFrame:
     """Pairs whose log returns have a cosine of at least ``threshold``, with that exact cosine."""
+    return similar_series(return_vectors(daily), threshold, miss_rate, chunk_assets)
+
+
+def similar_series(
+    series: DataFrame, threshold: float, miss_rate: float, chunk_assets: int = CHUNK_ASSETS
+) -> DataFrame:
+    """Like :func:`similar_pairs`, for return vectors that are already pinned."""
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie strictly between 0 and 1")
-    series = return_vectors(daily)
     axis, assets = day_axis(series), series.count()
     banding = Banding.choose(assets, threshold, miss_rate)
     candidates = pin(_candidates(pin(_hash(series, axis, banding)), banding, chunk_assets))

@@ -1,12 +1,12 @@
-"""Grouping wrapped, staked and bridged copies that move as one asset. No link is missed.
+"""Grouping wrapped, staked and bridged copies that move as one asset.
 
-Assets are sorted by an angle that cannot differ much between two with a high cosine, and cut into
-tiles of equal size. Only tiles whose angles are close enough meet, each pair in one task, as one
-matrix product. The task reports a forest that spans its links instead of the links themselves, so
-a large group of copies yields as many rows as it has members.
+To miss no link, assets are sorted by an angle that cannot differ much between two with a high
+cosine, and cut into tiles of equal size. Only tiles whose angles are close enough meet, each pair
+in one task, as one matrix product. The task reports a forest that spans its links instead of the
+links themselves, so it yields no more rows than it has assets, however many are copies.
 
 An exact search in hundreds of dimensions still has a cost that grows with the square of the
-assets. Where that is too much, :mod:`daymark.research.similarity` trades a few links for it.
+assets. Where that is too much, a ``miss_rate`` finds the links by hashing instead.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from daymark.operators.distribution import join_skewed
 from daymark.operators.ranking import number_rows
 from daymark.operators.vectors import day_axis, to_unit_rows
 from daymark.research.comovement import return_vectors
+from daymark.research.similarity import MISS_RATE, similar_series
 
 TWIN_COSINE = 0.9
 TILE_ASSETS = 4096
@@ -32,14 +33,21 @@ _ROWS_AT_ONCE = 512
 
 
 def twin_groups(
-    daily: DataFrame, threshold: float = TWIN_COSINE, tile_assets: int = TILE_ASSETS
+    daily: DataFrame,
+    threshold: float = TWIN_COSINE,
+    miss_rate: float = 0.0,
+    tile_assets: int = TILE_ASSETS,
 ) -> DataFrame:
     """Each asset's group: all assets it reaches by links with a cosine of at least ``threshold``.
 
-    A group is named after its smallest id, and an asset without links is a group of one.
+    A group is named after its smallest id, and an asset without links is a group of one. Each
+    link is missed with a chance of about ``miss_rate`` at worst.
     """
     series = return_vectors(daily)
-    roots = connected_components(_spanning_links(series, threshold, tile_assets))
+    if miss_rate:
+        roots = connected_components(_hashed_links(series, threshold, miss_rate))
+    else:
+        roots = connected_components(_spanning_links(series, threshold, tile_assets))
     members = series.join(roots, F.col("id") == F.col("node"), "left").selectExpr(
         "id", "coalesce(root, id) AS group_id"
     )
@@ -48,14 +56,18 @@ def twin_groups(
     return sized.fillna(1).select("id", "group_id", "group_size")
 
 
-def without_copies(daily: DataFrame) -> DataFrame:
-    """The daily table with one asset of each group of twins, the one that names the group."""
-    roots = connected_components(_spanning_links(return_vectors(daily), TWIN_COSINE, TILE_ASSETS))
+def without_copies(daily: DataFrame, miss_rate: float = MISS_RATE) -> DataFrame:
+    """The daily table with only the smallest id of each group of twins, as found by hashing."""
+    roots = connected_components(_hashed_links(return_vectors(daily), TWIN_COSINE, miss_rate))
     copies = roots.selectExpr("node AS id", "root")
     marked = join_skewed(daily, copies, ["id"], salt_by="row_id", how="left")
     return marked.where("root IS NULL").drop("root")
 
 
+def _hashed_links(series: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    return similar_series(series, threshold, miss_rate).selectExpr("id_a AS a", "id_b AS b")
+
+
 def _spanning_links(series: DataFrame, threshold: float, tile_assets: int) -> DataFrame:
     axis = day_axis(series)
     tiled = _tiled(series, int(np.median(axis)) if len(axis) else 0, tile_assets)

@@ -15,7 +15,6 @@ from daymark.jobs.retry import drain
 from daymark.operators import queue
 from daymark.operators.calendar import dates_in, with_base_dates
 from daymark.operators.dedupe import without_keys
-from daymark.operators.distribution import spread
 from daymark.plans import daily as daily_plan
 from daymark.plans import retry as retry_plan
 from daymark.plans.rows import daily_rows
@@ -55,8 +54,10 @@ HEALTH_WINDOW = "5 minutes"
 
 
 def _landed(warehouse: Warehouse, pace: Pace, *jobs: str) -> DataFrame:
+    """The responses of some jobs, or of all. A batch is a few files, so its parsing is spread."""
     payloads = warehouse.payloads.read_stream(pace.files_per_batch)
-    return spread(payloads.where(F.col("job").isin(*jobs)) if jobs else payloads, "payload_id")
+    chosen = payloads.where(F.col("job").isin(*jobs)) if jobs else payloads
+    return chosen.repartition("payload_id")
 
 
 def daily_ingest(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:

@@ -21,6 +21,7 @@ from daymark.functions.times import (
 from daymark.operators import midnight
 from daymark.operators.calendar import dates_in, days_later, with_base_dates, with_returns
 from daymark.operators.dedupe import first_per_key, last_per_key
+from daymark.operators.distribution import narrow
 from daymark.schemas import (
     DATE,
     DOUBLE,
@@ -112,7 +113,7 @@ def _append_unseen(table: Table, rows: DataFrame, key: list[str], date: Column |
         rows = pin(rows)
         if not (days := dates_in(rows, date)):
             return
-        rows = rows.join(table.read(days), key, "left_anti")
+        rows = rows.join(narrow(table.read(days), rows, key), key, "left_anti")
     table.append(rows.select(*table.layout.columns))
 
 
@@ -178,7 +179,8 @@ def upsert_prices(table: Table, feed: DataFrame) -> None:
     offered = pin(midnight.nearest_per_date(dated, "sample_id").select(*dated.columns))
     days = dates_in(offered)
     restated = {day + dt.timedelta(days=ahead) for day in days for ahead in (0, *HORIZONS)}
-    stored = table.read(with_base_dates(restated), missing_ok=True).select(*dated.columns)
+    nearby = table.read(with_base_dates(restated), missing_ok=True)
+    stored = narrow(nearby, offered, ["id"]).select(*dated.columns)
 
     both = stored.withColumn("new", F.lit(False)).union(offered.withColumn("new", F.lit(True)))
     nearest = [midnight_distance("timestamp_ms", "date"), "timestamp_ms", "sample_id", "new"]

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from daymark import Warehouse
+from daymark.operators import distribution
 from daymark.queries import research
 from daymark.research import comovement, momentum, similarity, twins
 from daymark.schemas import FROZEN_RANK
@@ -97,13 +98,22 @@ def test_twin_groups_match_all_pairs(spark, any_dir):
     assert records(research.twin_asset_groups(spark, any_dir)) == expected
 
 
-def test_twin_groups_span_tiles_chains_and_crowds(spark, many_partitions, planted_returns):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_twin_groups_span_tiles_chains_and_crowds(
+    spark, many_partitions, planted_returns, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(distribution, "BROADCAST_ROWS", broadcast_rows)
     expected = all_groups(planted_returns, 0.9)
     assert {1, 2, 40, 80} <= {size for _, _, size in expected}
     daily = daily_table(spark, planted_returns)
     assert records(twins.twin_groups(daily, tile_assets=16)) == expected
 
 
+def test_hashing_finds_the_same_twins(spark, planted_returns):
+    found = twins.twin_groups(daily_table(spark, planted_returns), miss_rate=1e-4)
+    assert records(found) == all_groups(planted_returns, 0.9)
+
+
 def test_momentum_without_twins_counts_each_group_once(spark, data_dir):
     groups = all_groups(log_returns(close_matrix(data_dir)), 0.9)
     copies = [name for name, group, _ in groups if name != group]

@@ -39,6 +39,7 @@ def test_restating_changes_only_stale_returns_and_only_once(spark, tmp_path):
         assert records(corrections.drop("id", "date")) == [(1, None, 25), (7, 100, None)]
         assert records(warehouse.daily.read().where("row_id = 2"), *RETURNS) == [(25, None, 33)]
         assert records(warehouse.daily.read().drop(*RETURNS)) == untouched
+    assert warehouse.superseded() == []
 
 
 def test_the_daily_job_builds_on_a_table_seeded_from_the_history(spark, tmp_path):

@@ -50,7 +50,8 @@ def test_numbering_splits_a_large_group_of_ties_over_tasks(skewed, many_partitio
     assert max(size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()) < 600
 
 
-def test_ties_share_their_mean_rank_across_tasks(skewed, many_partitions):
+def test_ties_share_their_mean_rank_across_tasks(skewed, many_partitions, monkeypatch):
+    monkeypatch.setattr(ranking, "STRETCH_ROWS", 64)
     ordered = Window.partitionBy("part").orderBy("value")
     expected = skewed.withColumn("rank", (F.rank().over(ordered) + F.count("*").over(ordered)) / 2)
     assert_same_rows(ranking.with_mid_rank(skewed, ["part"], "value", "rank"), expected)
