@@ -41,10 +41,15 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", stacked([columns]))
 
 
+def can_broadcast(count: int) -> bool:
+    """Whether so many narrow rows fit comfortably on every executor."""
+    return count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count a narrow join side and broadcast it if it is small. A larger one is shuffled."""
     rows = pin(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if can_broadcast(rows.count()) else rows.hint("merge")
 
 
 def join_skewed(
@@ -56,7 +61,7 @@ def join_skewed(
     the column ``salt_by``, and each part gets its own copy of the key's lookup rows.
     """
     lookup = pin(lookup)
-    if lookup.count() <= BROADCAST_ROWS:
+    if can_broadcast(lookup.count()):
         return rows.join(F.broadcast(lookup), list(key), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
@@ -71,6 +76,6 @@ def narrow(
     This only spares a later join its shuffle: with many wanted keys all rows are returned.
     ``wanted`` is counted unless the caller knows that it has ``at_most`` so many rows.
     """
-    if (wanted.count() if at_most is None else at_most) > BROADCAST_ROWS:
+    if not can_broadcast(wanted.count() if at_most is None else at_most):
         return rows
     return rows.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daymark.functions.numbers import finite, pct_change
-from daymark.operators.distribution import broadcast_if_small
+from daymark.operators.distribution import can_broadcast
 from daymark.operators.ranking import number_rows
 from daymark.schemas import HORIZONS, RETURNS, RETURN_COLUMNS
+from daymark.session import pin
 
 BLOCK_ROWS = 20_000
 HISTORY_ORDER = ("timestamp_utc", "row_id")
@@ -57,17 +58,24 @@ def over_series(
     if block_rows < reach:
         raise ValueError("a block must be at least as long as the reach")
     sizes = rows.groupBy("id").count()
-    long_ids = broadcast_if_small(sizes.where(F.col("count") > block_rows).select("id"))
-    whole_series = Window.partitionBy("id").orderBy(*order)
-    if long_ids.isEmpty():
-        return compute(rows, whole_series)
-
-    short = compute(rows.join(long_ids, "id", "left_anti"), whole_series)
-    numbered = number_rows(rows.join(long_ids, "id", "left_semi"), [], ["id", *order], "_position")
-    blocks = _blocks(numbered, reach, carry, block_rows)
-    long = compute(blocks, Window.partitionBy("id", "_block").orderBy("_position"))
-    own_rows = long.where(f"_position DIV {block_rows} = _block")
-    return short.unionByName(own_rows.drop("_position", "_block"))
+    long_ids = pin(sizes.where(F.col("count") > block_rows).select("id"))
+
+    def whole(part: DataFrame) -> DataFrame:
+        return compute(part, Window.partitionBy("id").orderBy(*order))
+
+    def in_blocks(part: DataFrame) -> DataFrame:
+        numbered = number_rows(part, [], ["id", *order], "_position")
+        blocks = _blocks(numbered, reach, carry, block_rows)
+        computed = compute(blocks, Window.partitionBy("id", "_block").orderBy("_position"))
+        return computed.where(f"_position DIV {block_rows} = _block").drop("_position", "_block")
+
+    long_assets = long_ids.count()
+    if long_assets == 0:
+        return whole(rows)
+    if not can_broadcast(long_assets):
+        return in_blocks(rows)
+    short, long = (rows.join(F.broadcast(long_ids), "id", how) for how in ("anti", "semi"))
+    return whole(short).unionByName(in_blocks(long))
 
 
 def _blocks(numbered: DataFrame, reach: int, carry: str | None, block_rows: int) -> DataFrame:

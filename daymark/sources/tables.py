@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daymark.functions.columns import as_column, quoted
+from daymark.functions.columns import quoted
 from daymark.functions.times import among, on_days, utc_date
 from daymark.schemas import DATE, Layout
 from daymark.sources.files import Folder
@@ -20,6 +20,7 @@ Days = Collection[dt.date]
 
 _LINK = "_SOURCE"
 _MONTH = "month"
+_WRITERS_PER_DAY = 8
 
 
 class Table:
@@ -179,20 +180,30 @@ class Table:
         return source._last_row_id() if source else 0
 
     def _write(self, rows: DataFrame, batch: str, first_row_id: int) -> DataFrame:
-        folders = []
-        if name := self.layout.dated_by:
-            folders = [_MONTH]
-            day = name if self.layout.types[name] == DATE else utc_date(name)
-            # Rebalancing cuts a large day into files of even size and merges small ones. With
-            # the sort, it lets a reader of a few days skip the rest of their months.
-            rows = rows.withColumns({_MONTH: F.trunc(day, "month"), "_day": as_column(day)})
-            rows = rows.hint("rebalance", "_day").drop("_day")
-            rows = rows.sortWithinPartitions(_MONTH, name)
+        folders = [_MONTH] if self.layout.dated_by else []
+        if folders:
+            rows = self._clustered_by_day(rows)
         if self._needs_row_ids(rows):
             rows = rows.withColumn("row_id", F.monotonically_increasing_id() + first_row_id)
         rows.write.options(**MARK_SUCCESS).partitionBy(*folders).parquet(batch)
         return self._read_batches([batch], rows.drop(*folders).schema)
 
+    def _clustered_by_day(self, rows: DataFrame) -> DataFrame:
+        """Give each file few days, in order, so that a reader can skip the rest of a month.
+
+        Days are salted in case one is very large, and rebalancing evens out the files' sizes.
+        """
+        name = self.layout.dated_by
+        day = name if self.layout.types[name] == DATE else utc_date(name)
+        declared = (column for column in rows.columns if column in self.layout.types)
+        share = F.struct(day, F.pmod(F.hash(*declared), F.lit(_WRITERS_PER_DAY)))
+        return (
+            rows.withColumns({_MONTH: F.trunc(day, "month"), "_share": share})
+            .hint("rebalance", "_share")
+            .drop("_share")
+            .sortWithinPartitions(_MONTH, name)
+        )
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A typed table without rows."""

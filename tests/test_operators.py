@@ -85,10 +85,11 @@ def test_a_salted_join_splits_the_large_key_and_equals_a_plain_one(
 
 
 @pytest.mark.parametrize("compute", [row_offsets.history_returns, quality.offset_audit])
-@pytest.mark.parametrize("block_rows", [30, 70])
+@pytest.mark.parametrize(("block_rows", "broadcast_rows"), [(30, 100), (70, 100), (70, 0)])
 def test_long_histories_in_blocks_equal_whole_ones(
-    spark, awkward_dir, many_partitions, compute, block_rows
+    spark, awkward_dir, many_partitions, monkeypatch, compute, block_rows, broadcast_rows
 ):
+    monkeypatch.setattr(distribution, "BROADCAST_ROWS", broadcast_rows)
     history = Warehouse.at(spark, awkward_dir).history.read()
     assert_same_rows(compute(history, block_rows), compute(history))
 
