@@ -10,12 +10,15 @@ from collections.abc import Callable, Sequence
 
 from daymark.jobs import backfill, daily, intake, maintenance, publish, retry
 from daymark.queries import catalog
+from daymark.schemas import MissingColumnsError
 from daymark.session import build_session
 from daymark.sources import csv_files
 from daymark.sources.warehouse import Warehouse
 from daymark.streaming import responses, samples
 from daymark.streaming.runner import Pace
 
+log = logging.getLogger(__name__)
+
 Args = argparse.Namespace
 # A command returns False to end the process with a failure code.
 Command = Callable[[Warehouse, Args], bool | None]
@@ -116,9 +119,9 @@ def _seed_daily(warehouse: Warehouse, args: Args) -> None:
 
 
 @command("rebuild")
-def _rebuild(warehouse: Warehouse, args: Args) -> None:
-    """Replace the daily table with one made from all landed responses."""
-    maintenance.rebuild_daily(warehouse, args.stamp)
+def _rebuild(warehouse: Warehouse, args: Args) -> bool:
+    """Replace the daily table with one made from all landed responses. Fails if none is usable."""
+    return maintenance.rebuild_daily(warehouse, args.stamp).written
 
 
 @command("compact")
@@ -217,7 +220,7 @@ def _stream(warehouse: Warehouse, args: Args) -> None:
 @command(
     "query",
     {
-        "name": {"choices": catalog.queries(), "metavar": "name", "help": "one of %(choices)s"},
+        "name": {"choices": catalog.queries(), "metavar": "name", "help": "see below"},
         "--save": {"choices": ["parquet", "csv"], "help": "store the result under outputs"},
     },
 )
@@ -256,6 +259,9 @@ def parse(argv: Sequence[str] | None = None) -> Args:
         for flag, options in arguments.items():
             subparser.add_argument(flag, **options)
 
+    commands.choices["query"].epilog = catalog.overview()
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+
     args = parser.parse_args(argv)
     args.stamp = args.stamp or dt.datetime.now(dt.UTC)
     args.day = args.day or args.stamp.date()
@@ -263,10 +269,14 @@ def parse(argv: Sequence[str] | None = None) -> Args:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit code."""
+    """Run one command. The exit code is 1 if it loaded nothing, and 2 if a table is unfit."""
     args = parse(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("daymark").setLevel(logging.INFO)
     warehouse = Warehouse.at(build_session(), args.data)
-    failed = args.run(warehouse.branch() if args.trial else warehouse, args) is False
-    return int(failed)
+    try:
+        succeeded = args.run(warehouse.branch() if args.trial else warehouse, args) is not False
+    except (FileNotFoundError, FileExistsError, PermissionError, MissingColumnsError) as error:
+        log.error("%s", error)
+        return 2
+    return 0 if succeeded else 1

@@ -37,7 +37,7 @@ class DailyRun:
 def run_daily(warehouse: Warehouse, run_day: dt.date, stamp: dt.datetime) -> DailyRun:
     """Load one day.
 
-    The universe must exist; an absent daily table or queue counts as empty. Rows are appended
+    The universe must exist; any other table that is absent counts as empty. Rows are appended
     before the queue is written, and stored keys are skipped, so after a stop at any point it is
     enough to run the job again.
     """
@@ -62,7 +62,8 @@ def _run(warehouse: Warehouse, runs: plan.Runs) -> DailyRun:
     if warehouse.daily.exists():
         warehouse.daily.check()
     daily = warehouse.daily.read(with_base_dates(runs), missing_ok=True)
-    outcomes = pin(plan.outcomes(assets, warehouse.payloads.read(), daily, runs))
+    payloads = warehouse.payloads.read(missing_ok=True)
+    outcomes = pin(plan.outcomes(assets, payloads, daily, runs))
     health = sorted(plan.health(outcomes, runs).collect())
 
     appended = daily_rows(outcomes, daily)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ from daymark.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Rebuild:
+    """The rebuilt daily rows, and whether they were ``written`` in place of the stored ones."""
+
+    rows: DataFrame
+    written: bool
+
+
 def compact_daily(warehouse: Warehouse) -> DataFrame:
     """Rewrite the daily table with one row per key; ``copies`` says how many it replaced."""
     stored = warehouse.daily.read_whole().drop("copies")
@@ -45,7 +54,7 @@ def seed_daily_from_history(warehouse: Warehouse, stamp: dt.datetime) -> DataFra
     return warehouse.daily.replace(rows).drop("row_id")
 
 
-def rebuild_daily(warehouse: Warehouse, stamp: dt.datetime) -> DataFrame:
+def rebuild_daily(warehouse: Warehouse, stamp: dt.datetime) -> Rebuild:
     """Replace the daily table with what all landed responses say, setting bad ones aside.
 
     If no tracked asset has a usable response, the stored table is left as it is.
@@ -60,8 +69,8 @@ def rebuild_daily(warehouse: Warehouse, stamp: dt.datetime) -> DataFrame:
     rows = plan.daily_from_responses(assets, responses, stamp)
     if responses.where("verdict = 'ok'").join(assets, "id", "left_semi").isEmpty():
         log.error("rebuild: no response is usable, so the daily table was not replaced")
-        return rows
-    return warehouse.daily.replace(rows).drop("row_id")
+        return Rebuild(rows, written=False)
+    return Rebuild(warehouse.daily.replace(rows).drop("row_id"), written=True)
 
 
 def consolidate_payloads(warehouse: Warehouse) -> DataFrame:

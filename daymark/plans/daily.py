@@ -81,7 +81,9 @@ def first_answers(assets: DataFrame, payloads: DataFrame) -> DataFrame:
     """
     tries = charts.decode(payloads.withColumn("date", utc_date("fetched_at"))).select(
         *KEY,
-        *["pass_no", "fetched_at", "failure"],
+        "pass_no",
+        "fetched_at",
+        "failure",
         *named(landing=F.struct(*charts.LANDING_ORDER), sample=charts.nearest_sample("date")),
     )
     usable = "FILTER (WHERE failure IS NULL)"

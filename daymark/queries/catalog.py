@@ -32,6 +32,15 @@ def queries(*topics: str) -> dict[str, Callable[..., DataFrame]]:
     return {name: query for name, query in found.items() if not name.startswith("_")}
 
 
+def overview() -> str:
+    """Every query's name and what it returns, by topic."""
+    lines = []
+    for topic in TOPICS:
+        lines.append(f"{topic}:")
+        lines += [f"  {name:28}{query.__doc__}" for name, query in queries(topic).items()]
+    return "\n".join(lines)
+
+
 def equivalent_sql(name: str) -> str | None:
     """A query's result in DuckDB SQL, or None if it is an estimate or a fitted model."""
     return getattr(import_module(f"{queries()[name].__module__}_sql"), name.upper(), None)

@@ -19,7 +19,7 @@ from daymark.sources.warehouse import Warehouse
 def rebuild_daily_table(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """The daily table as rebuilt from every landed response."""
     warehouse = Warehouse.at(spark, data_dir).branch()
-    return maintenance.rebuild_daily(warehouse, utc_instant(today, REBUILD_RUN))
+    return maintenance.rebuild_daily(warehouse, utc_instant(today, REBUILD_RUN)).rows
 
 
 def compact_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,16 @@ def restate_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history and the daily table, stored as one and read back."""
     return maintenance.archive_prices(Warehouse.at(spark, data_dir).branch()).select(
-        *["source", "row_id", *IDENTITY, "market_cap_rank", "timestamp_utc", "timestamp_ms"],
-        *["date", *MEASURES, "note", "last_run_utc"],
+        "source",
+        "row_id",
+        *IDENTITY,
+        "market_cap_rank",
+        "timestamp_utc",
+        "timestamp_ms",
+        "date",
+        *MEASURES,
+        "note",
+        "last_run_utc",
     )
 
 

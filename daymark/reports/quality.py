@@ -48,8 +48,13 @@ def coverage(
         .fillna(0)
         .withColumn("lost_days", expected_days - F.col("stored_days") - F.col("queued_days"))
         .select(
-            *["id", "stored_days", "queued_days", "lost_days"],
-            *["first_date", "last_date", "surplus_rows"],
+            "id",
+            "stored_days",
+            "queued_days",
+            "lost_days",
+            "first_date",
+            "last_date",
+            "surplus_rows",
         )
     )
 
@@ -75,7 +80,11 @@ def gaps(daily: DataFrame, queued: DataFrame, today: dt.date) -> DataFrame:
         .withColumn("gap_days", F.datediff("gap_end", "anchor"))
         .where("gap_days > 0")
         .selectExpr(
-            *["id", "gap_start", "gap_end", "gap_days", "queued_days"],
+            "id",
+            "gap_start",
+            "gap_end",
+            "gap_days",
+            "queued_days",
             f"greatest(0, least(gap_days, datediff('{horizon}', gap_start))) AS unreachable_days",
         )
     )

@@ -13,8 +13,6 @@ BASE_LEVEL = 100
 REGIME_DAYS = 30
 MIN_BETA_RETURNS = 30
 
-_PHASES = "ARRAY<STRUCT<phase STRING, start_date DATE, end_date DATE, low DOUBLE, high DOUBLE>>"
-
 
 def index(daily: DataFrame) -> DataFrame:
     """The market's daily return weighted by the day before's caps, its breadth, and its level."""
@@ -39,29 +37,35 @@ def compounded(returns: str) -> Column:
 def cycles(daily: DataFrame, reversal: float = 0.2) -> DataFrame:
     """Alternating bull and bear phases, each ended by a ``reversal`` from its extreme level.
 
-    Where one phase ends depends on where it began, so the index is folded in date order. By then
-    it is one row per calendar day.
+    Where one phase ends depends on where it began, so the turning dates come from a fold over the
+    index in date order. By then it is one row per calendar day.
     """
-    turned = f"""IF(last.phase = 'bull', day.level <= {1 - reversal}D * last.high,
-                                         day.level >= {1 + reversal}D * last.low)"""
-    begun = "IF(last.phase = 'bull', 'bear', 'bull'), day.date, day.date, day.level, day.level"
-    extended = """last.phase, last.start_date, day.date,
-                  least(last.low, day.level), greatest(last.high, day.level)"""
-    phases = f"""aggregate(
+    bull = "size(so_far.turns) % 2 = 0"
+    ends_phase = f"""IF({bull}, day.level <= {1 - reversal}D * so_far.extreme,
+                                day.level >= {1 + reversal}D * so_far.extreme)"""
+    extreme = f"IF({bull}, greatest(so_far.extreme, day.level), least(so_far.extreme, day.level))"
+    turns = f"""aggregate(
         days,
-        CAST(array(('bull', days[0].date, NULL, NULL, NULL)) AS {_PHASES}),
-        (phases, day) -> slice(phases, 1, size(phases) - 1) || flatten(transform(
-            slice(phases, -1, 1),
-            last -> IF({turned},
-                       array(last) || CAST(array(({begun})) AS {_PHASES}),
-                       CAST(array(({extended})) AS {_PHASES})))))"""
+        struct(CAST(array() AS ARRAY<DATE>) AS turns, 0D AS extreme),
+        (so_far, day) -> IF({ends_phase},
+            struct(array_append(so_far.turns, day.date) AS turns, day.level AS extreme),
+            struct(so_far.turns AS turns, {extreme} AS extreme)),
+        so_far -> so_far.turns)"""
     return (
         index(daily)
         .agg(*sql(days="sort_array(collect_list(struct(date, index_level AS level)))"))
-        .where("size(days) > 0")
-        .selectExpr(f"posexplode({phases})")
-        .selectExpr("pos + 1 AS phase_no", "col.*")
-        .withColumnsRenamed({"low": "low_level", "high": "high_level"})
+        .withColumn("turns", F.expr(turns))
+        .select("turns", F.inline("days"))
+        .withColumn("phase_no", F.expr("1 + size(filter(turns, turn -> turn <= date))"))
+        .groupBy("phase_no", *sql(phase="IF(phase_no % 2 = 1, 'bull', 'bear')"))
+        .agg(
+            *sql(
+                start_date="min(date)",
+                end_date="max(date)",
+                low_level="min(level)",
+                high_level="max(level)",
+            )
+        )
     )
 
 

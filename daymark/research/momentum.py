@@ -204,7 +204,9 @@ def confidence(daily: DataFrame, level: float = 0.95, resamples: int = RESAMPLES
         total -> total.hits / total.n)))"""
     tail = int((1 - level) / 2 * resamples)
     return months.withColumn("rates", F.expr(rates)).select(
-        *["horizon_days", "observations", "hit_rate"],
+        "horizon_days",
+        "observations",
+        "hit_rate",
         *sql(lower_bound=f"rates[{tail}]", upper_bound=f"rates[{resamples - 1 - tail}]"),
     )
 

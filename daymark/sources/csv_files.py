@@ -102,7 +102,11 @@ def read_records(
     reason = F.coalesce("rejection", defect)
     present = records.where("record IS NOT NULL OR rejection IS NOT NULL")
     return with_computed(present, **{name: typed(name) for name in columns}).select(
-        *["file_id", "file_name", "landed_at", "record_no", *columns],
+        "file_id",
+        "file_name",
+        "landed_at",
+        "record_no",
+        *columns,
         *named(reason=reason, detail=F.when(reason.isNotNull(), F.coalesce("record", "missing"))),
     )
 
@@ -167,7 +171,12 @@ def _split(files: DataFrame, *kinds: str) -> DataFrame:
         required = F.when(F.col("kind") == kind, F.lit(required_columns(kind))).otherwise(required)
     missing = F.nullif(F.array_join(F.array_except(required, "header"), ","), F.lit(""))
     return split.withColumn("missing", missing).selectExpr(
-        *["file_id", "kind", "file_name", "landed_at", "missing", "header"],
+        "file_id",
+        "kind",
+        "file_name",
+        "landed_at",
+        "missing",
+        "header",
         """CASE WHEN header IS NULL THEN 'empty'
                 WHEN missing IS NOT NULL THEN 'missing_columns'
                 ELSE 'ok' END AS status""",

@@ -118,7 +118,10 @@ def open_failures(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
     """
     days = F.when(F.col("job") == "daily", F.array(utc_date("fetched_at")))
     events = charts.decode(_landed(warehouse, pace, "daily", "retry")).select(
-        *["id", "failure", "http_status", *charts.LANDING_ORDER],
+        "id",
+        "failure",
+        "http_status",
+        *charts.LANDING_ORDER,
         F.explode(days.otherwise(charts.covered_dates())).alias("date"),
     )
     keys = events.groupBy(*KEY).agg(

@@ -172,7 +172,9 @@ def upsert_prices(table: Table, feed: DataFrame) -> None:
     improves no price and so adds no row.
     """
     dated = feed.select(
-        *["id", "timestamp_ms", "sample_id"],
+        "id",
+        "timestamp_ms",
+        "sample_id",
         nearest_date("timestamp_ms").alias("date"),
         finite("price").alias("current_price"),
     )

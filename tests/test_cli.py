@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from daymark import Warehouse, cli
+from daymark.queries import catalog
 from daymark.schemas import DAILY_COLUMNS, KEY
 from daymark.session import shared_folder
 from tests.builders import at, day, files_under
@@ -73,6 +74,19 @@ def test_a_trial_changes_nothing_and_still_reports_failure(run, tmp_path):
     assert files_under(tmp_path) == files
 
 
+def test_a_missing_table_is_reported_without_a_traceback(spark, tmp_path, caplog):
+    with mock.patch.object(cli, "build_session", return_value=spark):
+        assert cli.main(["daily", f"--data={tmp_path}"]) == 2
+    assert "no universe at" in caplog.text
+
+
+def test_help_says_what_every_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(query.__doc__ in printed for query in catalog.queries().values())
+
+
 def test_the_run_day_is_the_stamps_utc_date():
     args = cli.parse(["daily", "--data=x", "--stamp=2026-01-15T23:00-05:00"])
     assert (args.day, args.stamp) == (day("2026-01-16"), at("2026-01-16 04:00"))

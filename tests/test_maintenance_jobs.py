@@ -64,7 +64,7 @@ def test_a_rebuild_without_usable_responses_leaves_the_table_alone(spark, tmp_pa
         daily_markets=[stored("a", "2025-12-01", 1.0)],
         chart_payloads=[response("a", "daily", "2025-12-02", body) for body in ("{", chart({}))],
     )
-    assert maintenance.rebuild_daily(warehouse, STAMP).isEmpty()
+    assert not maintenance.rebuild_daily(warehouse, STAMP).written
     assert warehouse.daily.read().count() == 1
     assert records(warehouse.output("rejected_payloads").read_whole(), "body") == [("{",)]
 
