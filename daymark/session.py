@@ -15,8 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A shuffled byte of JSON or of a long window costs far more than Spark's default assumes.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One job generates more classes than the default cache holds, and streams repeat their jobs.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The application has a single user, and a class loader per session slows every compilation.
