@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ class Pace:
 
 ONCE = Pace()
 
+# Streams started from several threads must not see each other's settings.
+_STARTING = threading.Lock()
+
 
 def start(
     warehouse: Warehouse,
@@ -52,7 +56,7 @@ def start(
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if pace.partitions:
         settings["spark.sql.shuffle.partitions"] = str(pace.partitions)
-    with _overriding(warehouse.spark, settings):
+    with _STARTING, _overriding(warehouse.spark, settings):
         return writer.start()
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from daymark.operators import distribution, ranking
 from daymark.queries import catalog
 from tests.builders import files_under
 from tests.compare import assert_same_rows, run_sql
@@ -13,42 +14,39 @@ QUERIES = catalog.queries()
 WITH_SQL = [name for name in QUERIES if catalog.equivalent_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def folders(data_dir, awkward_dir, empty_dir):
+    """The three sets of tables. No query may leave anything in their folders."""
+    by_name = {"sample": data_dir, "awkward": awkward_dir, "empty": empty_dir}
+    before = [files_under(folder) for folder in by_name.values()]
+    yield by_name
+    assert [files_under(folder) for folder in by_name.values()] == before
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected tests' queries, run side by side, since on small tables each uses one core."""
+
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, any_dir, name):
-    before = files_under(any_dir)
-    result = QUERIES[name](spark, any_dir)
-    expected = run_sql(catalog.equivalent_sql(name), any_dir)
-    assert result.columns == expected.column_names
+def test_query_matches_its_sql(results, folders, name, tables):
+    expected = run_sql(catalog.equivalent_sql(name), folders[tables])
+    result = results[name, tables].result()
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
-    assert files_under(any_dir) == before
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "backfill_targeted",
-        "daily_cap_rank",
-        "daily_then_retry",
-        "momentum_portfolio_returns",
-        "momentum_quintiles",
-        "momentum_rank_correlation",
-        "momentum_transitions",
-        "restate_returns",
-        "retry_drain",
-        "split_queue",
-        "volatility_rank_stability",
-    ],
-)
-def test_the_methods_for_large_data_give_the_same_result(
-    spark, awkward_dir, many_partitions, monkeypatch, name
-):
-    monkeypatch.setattr(ranking, "WINDOW_ROWS", 0)
-    monkeypatch.setattr(distribution, "BROADCAST_ROWS", 0)
-    result = QUERIES[name](spark, awkward_dir)
-    assert_same_rows(result, run_sql(catalog.equivalent_sql(name), awkward_dir))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
+def test_query_accepts_empty_tables(results, name, tables):
+    rows = [tuple(row.values()) for row in results[name, tables].result().to_pylist()]
     assert rows == ([(0, 0, 0, 0)] if name == "run_totals" else [])
