@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Row
 
 from daymark.functions.times import days_from, stamp_literal, utc_instant
 from daymark.operators import queue
-from daymark.operators.calendar import with_base_dates
 from daymark.plans import daily as plan
 from daymark.plans.rows import daily_rows
 from daymark.schemas import DAILY_COLUMNS, QUEUE_COLUMNS
@@ -59,9 +58,7 @@ def catch_up(
 
 def _run(warehouse: Warehouse, runs: plan.Runs) -> DailyRun:
     assets = warehouse.tracked_assets()
-    if warehouse.daily.exists():
-        warehouse.daily.check()
-    daily = warehouse.daily.read(with_base_dates(runs), missing_ok=True)
+    daily = warehouse.daily_around(runs)
     payloads = warehouse.payloads.read(missing_ok=True)
     outcomes = pin(plan.outcomes(assets, payloads, daily, runs))
     health = sorted(plan.health(outcomes, runs).collect())

@@ -13,7 +13,7 @@ from daymark.functions.numbers import finite_columns
 from daymark.functions.times import iso_stamp, utc_date, utc_instant
 from daymark.jobs import daily as job
 from daymark.jobs.retry import run_retry
-from daymark.operators.calendar import current_measures, dates_in, with_base_dates, with_base_prices
+from daymark.operators.calendar import current_measures, dates_in, with_base_prices
 from daymark.operators.dedupe import without_keys
 from daymark.operators.distribution import narrow
 from daymark.plans import daily as plan
@@ -117,14 +117,14 @@ def failures_to_queue(spark: SparkSession, data_dir: str, today: dt.date = TODAY
 def project_daily(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """A preview of the rows that today's run would append, without writing anything."""
     warehouse = Warehouse.at(spark, data_dir)
-    return daily_rows(_outcomes(warehouse, today), warehouse.daily.read(with_base_dates([today])))
+    return daily_rows(_outcomes(warehouse, today), warehouse.daily_around([today]))
 
 
 def prior_prices(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
     """The stored prices that the returns of today's new rows rest on."""
     warehouse = Warehouse.at(spark, data_dir)
     new_rows = filled_rows(_outcomes(warehouse, today))
-    based = with_base_prices(new_rows, warehouse.daily.read(with_base_dates([today])))
+    based = with_base_prices(new_rows, warehouse.daily_around([today]))
     return based.select(*KEY, "current_price", *(f"base_{days}" for days in HORIZONS))
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark import schemas
+from daymark.operators.calendar import with_base_dates
 from daymark.session import scratch_folder
 from daymark.sources.csv_export import CsvExport
 from daymark.sources.files import Folder
@@ -78,6 +81,15 @@ class Warehouse:
         self.universe.check()
         return self.universe.read()
 
+    def daily_around(self, days: Iterable[dt.date]) -> DataFrame:
+        """The daily rows that loading some days needs: their own, and their returns' bases.
+
+        The table may be absent, but one that lacks a required column is an error.
+        """
+        if self.daily.exists():
+            self.daily.check()
+        return self.daily.read(with_base_dates(days), missing_ok=True)
+
     @property
     def universe(self) -> Table:
         return self.table(schemas.UNIVERSE)

@@ -13,8 +13,9 @@ from daymark.functions.columns import sql
 from daymark.functions.times import utc_date
 from daymark.jobs.retry import drain
 from daymark.operators import queue
-from daymark.operators.calendar import dates_in, with_base_dates
+from daymark.operators.calendar import dates_in
 from daymark.operators.dedupe import without_keys
+from daymark.operators.distribution import narrow
 from daymark.plans import daily as daily_plan
 from daymark.plans import retry as retry_plan
 from daymark.plans.rows import daily_rows
@@ -74,7 +75,7 @@ def daily_ingest(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
 def ingest(warehouse: Warehouse, payloads: DataFrame) -> None:
     """Apply one batch of daily responses to the daily table and then to the queue."""
     answered = pin(daily_plan.first_answers(warehouse.tracked_assets(), payloads))
-    daily = warehouse.daily.read(with_base_dates(dates_in(answered)), missing_ok=True)
+    daily = narrow(warehouse.daily_around(dates_in(answered)), answered, ["id"])
     missing = pin(without_keys(answered, daily, KEY))
     if not missing.where("sample IS NOT NULL").isEmpty():
         warehouse.daily.append(daily_rows(missing, daily))

@@ -7,6 +7,7 @@ import json
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,17 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_scattered(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Like :func:`write_tables`, but with each table's rows shuffled over several files."""
+    for table, rows in tables.items():
+        whole, files = arrow_table(table, rows), folder / f"{table}.parquet"
+        files.mkdir()
+        shuffled = np.random.default_rng(0).permutation(len(whole))
+        for number, part in enumerate(np.array_split(shuffled, 5)):
+            pq.write_table(whole.take(part), files / f"part-{number}.parquet")
+    return str(folder)
+
+
 def warehouse_with(spark: SparkSession, folder: Path, **tables: Iterable[Mapping]) -> Warehouse:
     """A writable warehouse that starts with the given tables; the others are absent."""
     return Warehouse.at(spark, write_tables(folder / "given", **tables)).clone(str(folder / "live"))

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from daymark.queries import catalog
-from tests.builders import files_under
+from tests.awkward import AwkwardTables
+from tests.builders import files_under, write_scattered
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = catalog.queries()
@@ -15,9 +16,14 @@ WITH_SQL = [name for name in QUERIES if catalog.equivalent_sql(name)]
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, awkward_dir, empty_dir):
-    """The three sets of tables. No query may leave anything in their folders."""
-    by_name = {"sample": data_dir, "awkward": awkward_dir, "empty": empty_dir}
+def folders(data_dir, awkward_dir, empty_dir, tmp_path_factory):
+    """The sets of tables by name. No query may leave anything in their folders."""
+    by_name = {
+        "sample": data_dir,
+        "awkward": awkward_dir,
+        "scattered": write_scattered(tmp_path_factory.mktemp("parts"), **AwkwardTables(4).all()),
+        "empty": empty_dir,
+    }
     before = [files_under(folder) for folder in by_name.values()]
     yield by_name
     assert [files_under(folder) for folder in by_name.values()] == before
@@ -36,7 +42,7 @@ def results(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "scattered"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(results, folders, name, tables):
     expected = run_sql(catalog.equivalent_sql(name), folders[tables])
