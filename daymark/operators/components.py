@@ -6,10 +6,10 @@ a number of steps logarithmic in the longest chain, and never adds edges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.operators.distribution import join_skewed
+from daymark.operators.distribution import join_skewed, salt
 from daymark.session import pin
 
 
@@ -37,9 +37,17 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Point every node, and all its other roots, at its least root."""
-    joined = edges.join(_least_roots(edges), "node")
-    return joined.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
+    """Point every node, and all its other roots, at its least root.
+
+    A node can have very many roots. They are first split into parts, and only the least of each
+    part is compared with the others.
+    """
+    parts = Window.partitionBy("node", salt(edges, "root"))
+    in_parts = edges.withColumn("least", F.min("root").over(parts))
+    leading = in_parts.where("root = least")
+    leading = leading.withColumn("least", F.min("root").over(Window.partitionBy("node")))
+    pointed = in_parts.where("root != least").unionByName(leading)
+    return pointed.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -11,7 +11,6 @@ from daymark.functions.columns import stacked
 from daymark.session import pin
 
 BROADCAST_ROWS = 500_000
-SALTS = 32
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
@@ -57,15 +56,34 @@ def join_skewed(
 ) -> DataFrame:
     """An inner or left join in which one key may hold a large share of ``rows``.
 
-    ``lookup`` is counted and, if small, broadcast. Otherwise every key is split by the values of
-    the column ``salt_by``, and each part gets its own copy of the key's lookup rows.
+    ``lookup`` is counted and, if small, broadcast. Otherwise this is :func:`join_salted`.
     """
     lookup = pin(lookup)
     if can_broadcast(lookup.count()):
         return rows.join(F.broadcast(lookup), list(key), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    return join_salted(rows, lookup, key, salt_by, how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that splits every key by the values of the column ``salt_by``.
+
+    A key's lookup rows are copied only to those of its parts that have rows, so rare keys cost no
+    copies. ``rows`` is read twice and should be cheap to read.
+    """
+    salted = rows.withColumn("_salt", salt(rows, salt_by))
+    copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def salt(rows: DataFrame, column: str) -> Column:
+    """A number that splits a hot key by another column, into as many parts as a shuffle has."""
+    return F.pmod(F.xxhash64(column), F.lit(shuffle_partitions(rows)))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def narrow(

@@ -9,20 +9,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import daymark
-
-# Tasks carry the functions they run, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(daymark)
+from daymark.session import ship_package
 
 Batch = pa.RecordBatch | pa.Table
 
 
 def collect_series(returns: DataFrame, value: str, min_length: int) -> DataFrame:
     """The series of the assets that have at least ``min_length`` values, not all 0."""
+    ship_package(returns.sparkSession)
     points = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), value)))
     enough = F.expr(f"count(*) >= {min_length} AND bool_or({value} != 0)")
     return (

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +34,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHIPPED_TO = weakref.WeakSet()
+_SHIPPING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,6 +48,21 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's code to the executors, once, so that they need not have it installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        # A package that was imported from an archive came with the application already.
+        if context in _SHIPPED_TO or not package.is_dir():
+            return
+        archive = f"{context._temp_dir}/daymark-{uuid.uuid4().hex}.zip"
+        with zipfile.ZipFile(archive, "w") as sources:
+            for source in package.rglob("*.py"):
+                sources.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        context.addPyFile(archive)
+        _SHIPPED_TO.add(context)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -52,7 +74,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="daymark-")
+        local = Folder(spark, f"file:{tempfile.gettempdir()}")
+        folder = local.make_temporary(f"daymark-{uuid.uuid4().hex}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
