@@ -30,8 +30,9 @@ _CHECKSUM = struct.Struct("<I")
 _HEADER = struct.Struct("<IIIB")
 _TOTAL_BITS = 24
 _MOST_WEIGHT = np.int32((1 << _TOTAL_BITS) - (1 << 16))
-_LEARNING_SHIFT = 5
-_PAIR_SLOTS = 2048
+_PERIOD = 8
+_LEARNING_SHIFT = 2
+_PAIR_SLOTS = 1024
 _RECOUNT_UNTIL = {0: 32, 32: 96, 96: 256, 256: 512, 512: 1024, 1024: 2048, 2048: BLOCK_IDS}
 _LOW_BITS = 30
 _LEAST_RANGE = 1 << _LOW_BITS
@@ -46,80 +47,87 @@ class _Mixture:
 
     They are a weighted sum of four predictions: what last followed the previous symbol (order 1),
     what last followed the previous two (order 2), a symbol not used before, and the counts of the
-    symbols so far (order 0). After each symbol the weights move towards the prediction that was
-    right. The counts are summed anew at growing intervals.
+    symbols so far (order 0). Every few symbols the weights move towards the predictions that were
+    right, and at growing intervals the counts are summed anew into *slots*.
     """
 
     def __init__(self, history: np.ndarray, alphabet: int):
         blocks = history.shape[1]
         self._history = history
         self._counts = np.zeros((blocks, alphabet + 1), np.int16)
-        self._below = np.zeros((blocks, alphabet + 2), np.int16)
-        self._rows = np.arange(blocks) * (alphabet + 2)
-        self._pair_rows = np.arange(blocks) * _PAIR_SLOTS
-        self._after_one = np.zeros(self._below.size, np.int16)
+        # A symbol's first slot, number of slots and follower lie together, in one cache line.
+        self._records = np.zeros((blocks, alphabet + 1, 3), np.int16)
+        self._first_slot, self._slots, self._after_one = (self._records.ravel()[n:] for n in range(3))
         self._after_two = np.zeros(blocks * _PAIR_SLOTS, np.int16)
-        self._one, self._two = self._rows, self._pair_rows
+        self._one = self._rows = np.arange(blocks) * self._records[0].size
+        self._two = self._pair_rows = np.arange(blocks) * _PAIR_SLOTS
         self._previous = np.zeros(blocks, np.int16)
-        self._unused = np.zeros(blocks, np.int16)
+        self._guesses = np.zeros((3, blocks), np.int16)
+        self._right = np.zeros((_PERIOD, 3, blocks), bool)
         self._weights = np.repeat(np.int32([[1 << 19], [1 << 19], [3 << 22]]), blocks, axis=1)
         self._counted = 0
 
     def predict(self, position: int) -> None:
         """Get ready for the symbols at ``position``. The history before it must be filled in."""
+        self._outcome = self._right[position % _PERIOD]
+        if position % _PERIOD:
+            return
         if position in _RECOUNT_UNTIL:
             self._recount(position)
-        self._first, self._second = self._after_one.take(self._one), self._after_two.take(self._two)
-        self._last_slot = self._extra_slots + self._unused
-        rest = (1 << _TOTAL_BITS) - self._weights[0] - self._weights[1] - self._weights[2]
-        self._unit = rest // (self._last_slot + 1)
+        if position:
+            # Only one prediction gets the credit, so the weights never sum to more than the most.
+            right = self._right
+            right[:, 1] &= ~right[:, 2]
+            right[:, 0] &= ~(right[:, 1] | right[:, 2])
+            earned = right.view(np.int8).sum(axis=0, dtype=np.int8) * (_MOST_WEIGHT // _PERIOD)
+            self._weights += (earned - self._weights) >> _LEARNING_SHIFT
+        rest = (1 << _TOTAL_BITS) - self._weights.sum(axis=0, dtype=np.int32)
+        self._unit = rest // (self._extra_slots + self._guesses[2] + _PERIOD)
 
     def _recount(self, position: int) -> None:
         blocks, reach = len(self._rows), min(self._counts.shape[1], _RECOUNT_UNTIL[position] + 1)
-        for first in range(0, blocks, 64):
-            recent = self._history[self._counted : position, first : first + 64]
-            places = (recent + np.arange(recent.shape[1]) * reach).ravel()
-            more = np.bincount(places, minlength=recent.shape[1] * reach)
-            self._counts[first : first + 64, :reach] += more.reshape(-1, reach).astype(np.int16)
-        # A symbol that is first used before the next recount has one slot until then.
-        self._slots = np.maximum(self._counts[:, :reach], 1)
-        np.cumsum(self._slots, axis=1, out=self._below[:, 1 : reach + 1])
-        self._extra_slots = position - self._unused
-        self._counted, self._slot_owners = position, None
+        for first in range(0, blocks, 32):
+            some = slice(first, first + 32)
+            counts, records = self._counts[some, :reach], self._records[some, :reach]
+            places = self._history[self._counted : position, some] + np.arange(len(counts)) * reach
+            counts += np.bincount(places.ravel(), minlength=counts.size).reshape(counts.shape)
+            # A symbol that is first used before the next recount has one slot until then.
+            records[:, :, 1] = slots = np.maximum(counts, 1)
+            records[:, :, 0] = slots.cumsum(axis=1, dtype=np.int16) - slots
+        self._extra_slots = position - self._guesses[2]
+        self._counted, self._reach, self._slot_owners = position, reach, None
 
     def symbols_at(self, shares: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold ``shares``."""
         if self._slot_owners is None:
-            symbols = np.arange(self._slots.shape[1], dtype=np.int16)
-            self._slot_owners = np.concatenate([symbols.repeat(row) for row in self._slots])
-            self._slot_rows = bounds_of(self._below[:, len(symbols)])[:-1]
-        (one, two, _), below = self._weights, self._below.ravel()
-        second_leads = self._second < self._first
-        past_first = shares - below.take(self._rows + self._first) * self._unit - two * second_leads
-        past_second = shares - below.take(self._rows + self._second) * self._unit - one * ~second_leads
-        shares = shares - np.minimum(np.maximum(past_first, 0), one)
-        shares -= np.minimum(np.maximum(past_second, 0), two)
-        slots = np.minimum(shares // self._unit, self._last_slot)
+            symbols = np.arange(self._reach, dtype=np.int16)
+            owners = [symbols.repeat(row) for row in self._records[:, : self._reach, 1]]
+            self._slot_owners = np.concatenate(owners)
+            self._slot_rows = bounds_of([len(row) for row in owners])[:-1]
+        guesses, weights = self._guesses[:2], self._weights[:2]
+        # Take out what the two followers add below the share, which leaves a place among the slots.
+        past = shares - self._first_slot.take(self._rows + guesses * 3) * self._unit
+        second_leads = guesses[1] < guesses[0]
+        past[0] -= weights[1] * second_leads
+        past[1] -= weights[0] * ~second_leads
+        np.minimum(np.maximum(past, np.zeros_like(past)), weights, out=past)
+        slots = ((shares - past[0] - past[1]) / self._unit).astype(np.intp)
+        np.minimum(slots, self._extra_slots + self._guesses[2], out=slots)
         return self._slot_owners.take(self._slot_rows + slots)
 
     def learn(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the size of each symbol's interval, after which the model adapts to it."""
-        weights, below, places = self._weights, self._below.ravel(), self._rows + symbols
-        start = below.take(places)
-        right = np.stack([self._first, self._second, self._unused]) == symbols
-        gained = weights * right
-        size = (below[1:].take(places) - start) * self._unit + gained[0] + gained[1] + gained[2]
-        start = start * self._unit + weights[0] * (self._first < symbols)
-        start += weights[1] * (self._second < symbols)
-
-        # Only one prediction gets the credit, so the weights never sum to more than the most.
-        right[1] &= ~right[2]
-        right[0] &= ~(right[1] | right[2])
-        weights += (right * _MOST_WEIGHT - weights) >> _LEARNING_SHIFT
-        self._unused += right[2]
+        guesses, weights, places = self._guesses, self._weights, self._rows + symbols * 3
+        gained = weights * np.equal(guesses, symbols, out=self._outcome)
+        passed = weights[:2] * (guesses[:2] < symbols)
+        start = self._first_slot.take(places) * self._unit + passed[0] + passed[1]
+        size = self._slots.take(places) * self._unit + gained[0] + gained[1] + gained[2]
+
         self._after_one[self._one] = self._after_two[self._two] = symbols
         pair = (self._previous * np.int16(757) + symbols) & (_PAIR_SLOTS - 1)
         self._one, self._two, self._previous = places, self._pair_rows + pair, symbols
+        guesses[0], guesses[1] = self._after_one.take(self._one), self._after_two.take(self._two)
+        guesses[2] += self._outcome[2]
         return start, size
 
 

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from daymark.llm.arrays import as_lists, bounds_of
+from daymark.llm.arrays import as_lists, bounds_of, bytes_of
 from daymark.llm.words import Words, portions
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32 << 20
-_CALL_BYTES = 256 << 10
+_CALL_BYTES = 8 << 10
 _PROBE = " It's  a\ttest,\nof 12 34\r\nWHITE\x0bspace\x0c. É ́e 's the the "
 
 
@@ -31,18 +30,21 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole = self._through_library(pa.array([_PROBE])).flatten()
-        self._by_word = whole == self._through_library(pa.array(_PROBE.split())).flatten()
-        self._words = pa.array([], pa.string())
+        by_word = np.concatenate([self._ids_of(word) for word in _PROBE.split()])
+        self._by_word = np.array_equal(self._ids_of(_PROBE), by_word)
+        if self._by_word:
+            # No word holds a line break, so that can part many words within one call.
+            self._tokenizer.add_special_tokens(["\n"])
+        self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, a null one having none, and all ids end to end."""
         if not self._by_word:
-            ids = self._through_library(texts.fill_null(""))
-            return ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
+            each = [self._ids_of(text or "") for text in texts.to_pylist()]
+            return np.array([len(ids) for ids in each]), np.concatenate(each)
         words = Words.of(texts)
-        coded = words.spaced().view(pa.string()).dictionary_encode()
+        coded = words.spaced().dictionary_encode()
         ids = self._of_distinct(coded.dictionary).take(coded.indices)
         bounds = bounds_of(ids.value_lengths().to_numpy())[words.bounds]
         return np.diff(bounds), ids.flatten().to_numpy()
@@ -58,18 +60,18 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._through_library(pc.ascii_rtrim(new, " "))])
+        learned = (self._of_new(new[rows]) for rows in portions(new, _CALL_BYTES))
+        self._ids = pa.concat_arrays([self._ids, *learned])
         return self._ids.take(places)
 
-    def _through_library(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for rows in portions(texts, _CALL_BYTES):
-            some = texts[rows].to_pylist()
-            coded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in coded]
-            flat = np.fromiter(chain.from_iterable(ids), np.int32)
-            parts.append(as_lists(np.fromiter(map(len, ids), np.int64), flat))
-        return pa.concat_arrays(parts)
+    def _of_new(self, words: pa.Array) -> pa.Array:
+        ids = self._ids_of(bytes_of(words)[1].tobytes().decode().replace(" ", "\n"))
+        breaks = ids == self._tokenizer.token_to_id("\n")
+        return as_lists(np.diff(np.flatnonzero(breaks), prepend=-1) - 1, ids[~breaks])
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
 
 @lru_cache(maxsize=1)
