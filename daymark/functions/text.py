@@ -6,6 +6,8 @@ number, and read a stamp without an offset in the session's time zone.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,8 @@ _MINUTE = r"[T ]\d\d:\d\d"
 _SECOND = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+# Field names that no landed text can know.
+_FIRST, _LAST = secrets.token_hex(8), secrets.token_hex(8)
 
 
 def _captured(text: Column | str, pattern: str) -> Column:
@@ -61,12 +65,18 @@ def parse_json(text: Column, sql_type: str) -> Column:
     """Text that is one JSON value of the given type and nothing else; otherwise null.
 
     By itself ``from_json`` ignores what follows the first value, wraps an object where an array
-    is expected, and keeps the good half of a bad value. As a field of an outer object, with a
-    marker behind it, each of these shows.
+    is expected, and keeps the good half of a bad value. As the first of exactly two entries of a
+    map, each of these shows. ``NaN`` and ``Infinity`` are no JSON numbers, quoted or not.
     """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     wrapped = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}')),
-        f"value {sql_type}, ended BOOLEAN, corrupt STRING",
-        {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"},
+        F.concat(F.lit(f'{{"entries":{{"{_FIRST}":'), text, F.lit(f',"{_LAST}":null}}}}')),
+        f"entries MAP<STRING, {sql_type}>, corrupt STRING",
+        {"columnNameOfCorruptRecord": "corrupt", **strict},
     )
-    return let(wrapped, lambda w: F.when(w["ended"] & w["corrupt"].isNull(), w["value"]))
+
+    def only_value(parsed: Column) -> Column:
+        alone = F.array_join(F.map_keys(parsed["entries"]), ",") == f"{_FIRST},{_LAST}"
+        return F.when(alone & parsed["corrupt"].isNull(), parsed["entries"][_FIRST])
+
+    return let(wrapped, only_value)

@@ -79,19 +79,32 @@ def first_samples() -> Column:
 
 
 def explode_samples(responses: DataFrame, *keep: str) -> DataFrame:
-    """One row per sample of the column ``ticks``, numbered from 0 in order as ``sample_no``."""
-    samples = """
-        flatten(transform(ticks, tick ->
-            flatten(transform(tick.price, price ->
-                flatten(transform(tick.market_cap, cap ->
-                    transform(tick.total_volume, volume -> struct(
-                        tick.timestamp_ms AS timestamp_ms,
-                        timestamp_millis(tick.timestamp_ms) AS timestamp_utc,
-                        price AS price, cap AS market_cap, volume AS total_volume))))))))"""
-    return (
-        responses.selectExpr(*keep, f"posexplode({samples}) AS (sample_no, sample)")
-        .select(*keep, "sample_no", "sample.*")
-        .withColumns(finite_columns(*SAMPLE_MEASURES))
+    """One row per sample of the column ``ticks``, numbered from 0 in order as ``sample_no``.
+
+    The three lists of a tick are exploded in turn, so its combinations are never held together.
+    """
+    # Running totals of the ticks' sizes, by adding what lies 1, 2, 4, ... places before.
+    totals = f"""IF(forall(ticks, tick -> {_COMBINATIONS} = 1), array(), aggregate(
+        sequence(0, int(log2(size(ticks)))),
+        transform(ticks, tick -> {_COMBINATIONS}),
+        (sums, step) -> transform(sums, (sum, i) -> sum + nvl(get(sums, i - (1 << step)), 0))))"""
+    rows = responses.selectExpr(*keep, "ticks", f"{totals} AS totals")
+    rows = rows.selectExpr(*keep, "posexplode(arrays_zip(ticks, totals)) AS (tick_no, both)")
+    rows = rows.selectExpr(*keep, "both.ticks AS tick", "nvl(both.totals, tick_no + 1) AS total")
+    rows = rows.selectExpr(*keep, "tick.*", f"total - {_COMBINATIONS} AS _before", "0L AS _within")
+    for measure in SAMPLE_MEASURES:
+        # The lambda keeps this out of whole-stage code, which would buffer all rows of a tick.
+        values = F.posexplode(F.transform(measure, finite)).alias("_position", measure)
+        others = (name for name in rows.columns if name not in (measure, "_within", "_position"))
+        rows = rows.withColumn("_within", F.col("_within") * F.size(measure))
+        rows = rows.select(*others, "_within", values)
+        rows = rows.withColumn("_within", F.col("_within") + F.col("_position"))
+    return rows.selectExpr(
+        *keep,
+        "int(_before + _within) AS sample_no",
+        "timestamp_ms",
+        "timestamp_millis(timestamp_ms) AS timestamp_utc",
+        *SAMPLE_MEASURES,
     )
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daymark.jobs import intake
-from daymark.sources import charts, series
+from daymark.sources import charts, listing, series
 from tests.builders import at, chart, day, frame, records, response, warehouse_with
 
 PAIRS = st.lists(st.tuples(st.integers(-3, 3), st.none() | st.integers(0, 99)), max_size=7)
@@ -51,6 +51,27 @@ def test_a_time_repeated_beyond_reason_is_counted_without_building_its_samples(s
     assert decoded.select(F.inline(series.first_samples())).collect() == [(0, 0, 0, 0, 0, 1999)]
 
 
+def test_millions_of_samples_of_one_time_are_streamed_in_order(spark):
+    pairs = [(-1, 0), *((0, n) for n in range(400)), (1, 0)]
+    samples = series.aligned_samples(responses_with(spark, [[pairs] * 3]))
+    place = "1 + 160000 * price + 400 * market_cap + total_volume"
+    expected = f"CASE timestamp_ms WHEN -1 THEN 0 WHEN 0 THEN {place} ELSE {400**3 + 1} END"
+    assert samples.selectExpr("count(*)", f"every(sample_no = {expected})").first() == (400**3 + 2, True)
+
+
+def test_text_after_the_value_and_numbers_as_text_make_a_body_unsound(spark):
+    # The bodies are made up, each broken on purpose.
+    tails = [',"x":1', ',"x":null', ',"ended":true} junk', "}}", '},"entries":{"x":null', " []"]
+    good = chart({"2026-01-01": 7})
+    values = ['"NaN"', '"Infinity"', '"-INF"', '"7"', '""', "NaN", "true"]
+    bodies = [good + tail for tail in tails] + [good.replace(" 7]", f" {v}]") for v in values]
+    landed = [response("a", "daily", "2026-01-01", body) for body in [f" {good}\n", *bodies]]
+    decoded = charts.decode(frame(spark, "chart_payloads", landed))
+    assert records(decoded.where("verdict != 'bad_body'"), "payload_id") == [(1,)]
+    pages = frame(spark, "listing_pages", [{"body": '[{"id":"a"}]' + tail} for tail in ["", *tails]])
+    assert records(listing.decode(pages).where("sound"), "page_id") == [(1,)]
+
+
 def test_numbers_too_large_for_a_double_are_null(spark):
     body = chart({"2026-01-01": 7}).replace(" 7]", " 1e999]")
     landed = frame(spark, "chart_payloads", [response("a", "daily", "2026-01-01", body)])
