@@ -28,9 +28,12 @@ MISS_RATE = 0.001
 SKETCH_BITS = 512
 CHUNK_ASSETS = 500
 
-# Bands get longer as the assets get more, to keep a typical bucket at about this size.
-_BUCKET_ASSETS = 32
+# Bands get longer as the assets get more, to keep a typical bucket at about this size. As all
+# follow the market, two unrelated assets are on the same side of a plane more than half the time.
+_BUCKET_ASSETS = 16
+_UNRELATED_AGREE = 0.6
 _PAIRS_AT_ONCE = 2048
+_PAIRS_PER_GROUP = 8192
 _SEED = 20251201
 _WORDS = [f"word_{i}" for i in range(SKETCH_BITS // 64)]
 
@@ -53,7 +56,7 @@ class Banding:
     @classmethod
     def choose(cls, assets: int, threshold: float, miss_rate: float) -> Banding:
         """Enough bands that a similar pair shares no bucket at most at ``miss_rate``."""
-        bits = max(4, math.ceil(math.log2(max(assets, 1) / _BUCKET_ASSETS)))
+        bits = max(4, math.ceil(math.log(_BUCKET_ASSETS / max(assets, 1), _UNRELATED_AGREE)))
         at_threshold = SKETCH_BITS * math.acos(threshold) / math.pi
 
         def with_margin(differences: float) -> float:
@@ -86,7 +89,8 @@ def similar_series(
     axis, assets = day_axis(series), series.count()
     banding = Banding.choose(assets, threshold, miss_rate)
     candidates = pin(_candidates(pin(_hash(series, axis, banding)), banding, chunk_assets))
-    scored = _cosines(candidates, series, axis, blocks=assets // chunk_assets + 1)
+    blocks = math.isqrt(candidates.count() // _PAIRS_PER_GROUP) + 1
+    scored = _cosines(candidates, series, axis, blocks)
     return scored.where(F.col("similarity") >= threshold)
 
 
@@ -142,8 +146,8 @@ def _candidates(hashed: DataFrame, banding: Banding, chunk_assets: int) -> DataF
 def _cosines(pairs: DataFrame, series: DataFrame, axis: np.ndarray, blocks: int) -> DataFrame:
     """The exact cosine of each pair.
 
-    Assets are hashed into blocks, and the pairs between two blocks are scored together. A vector
-    is then shuffled once per block that it has partners in, rather than once per partner.
+    Assets are hashed into blocks, and the pairs between two blocks are scored together, some
+    thousands at a time. A vector is then shuffled once per block that it has partners in.
     """
     block_pair = f"pmod(xxhash64(id_a), {blocks}) * {blocks} + pmod(xxhash64(id_b), {blocks})"
     needed = pairs.selectExpr(f"{block_pair} AS wanted_in", "explode(array(id_a, id_b)) AS id")

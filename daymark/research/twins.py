@@ -1,9 +1,10 @@
 """Grouping wrapped, staked and bridged copies that move as one asset.
 
-To miss no link, assets are sorted by an angle that cannot differ much between two with a high
-cosine, and cut into tiles of equal size. Only tiles whose angles are close enough meet, each pair
-in one task, as one matrix product. The task reports a forest that spans its links instead of the
-links themselves, so it yields no more rows than it has assets, however many are copies.
+To miss no link, pairs are ruled out only by exact bounds. Assets that spread their movement alike
+over the calendar are put in tiles of equal size, and only tiles that are close in that respect meet,
+each pair in one task. There a bound from a few dozen principal axes leaves about one pair in a
+hundred to be checked in full. The task reports a forest that spans its links instead of the links
+themselves, so it yields no more rows than it has assets, however many are copies.
 
 An exact search in hundreds of dimensions still has a cost that grows with the square of the
 assets. Where that is too much, a ``miss_rate`` finds the links by hashing instead.
@@ -20,16 +21,22 @@ from pyspark.sql import functions as F
 
 from daymark.functions.columns import sql
 from daymark.operators.components import connected_components
-from daymark.operators.distribution import join_skewed
+from daymark.operators.distribution import join_skewed, shuffle_partitions
 from daymark.operators.ranking import number_rows
 from daymark.operators.vectors import day_axis, to_unit_rows
 from daymark.research.comovement import return_vectors
-from daymark.research.similarity import MISS_RATE, similar_series
+from daymark.research.similarity import similar_series
 
 TWIN_COSINE = 0.9
 TILE_ASSETS = 4096
 
+_PERIODS = 4
+_PROFILE_BITS = 8
+_PIVOTS = 64
 _ROWS_AT_ONCE = 512
+_PAIRS_AT_ONCE = 2048
+# Room for rounding, so that only the full check can turn down a pair at the threshold.
+_SLACK = 1e-4
 
 
 def twin_groups(
@@ -56,9 +63,9 @@ def twin_groups(
     return sized.fillna(1).select("id", "group_id", "group_size")
 
 
-def without_copies(daily: DataFrame, miss_rate: float = MISS_RATE) -> DataFrame:
-    """The daily table with only the smallest id of each group of twins, as found by hashing."""
-    roots = connected_components(_hashed_links(return_vectors(daily), TWIN_COSINE, miss_rate))
+def without_copies(daily: DataFrame) -> DataFrame:
+    """The daily table with only the smallest id of each group of twins. No link is missed."""
+    roots = connected_components(_spanning_links(return_vectors(daily), TWIN_COSINE, TILE_ASSETS))
     copies = roots.selectExpr("node AS id", "root")
     marked = join_skewed(daily, copies, ["id"], salt_by="row_id", how="left")
     return marked.where("root IS NULL").drop("root")
@@ -70,8 +77,8 @@ def _hashed_links(series: DataFrame, threshold: float, miss_rate: float) -> Data
 
 def _spanning_links(series: DataFrame, threshold: float, tile_assets: int) -> DataFrame:
     axis = day_axis(series)
-    tiled = _tiled(series, int(np.median(axis)) if len(axis) else 0, tile_assets)
-    seats = _meetings(tiled, math.acos(threshold) + 1e-9).withColumn(
+    tiled = _tiled(series, axis, tile_assets)
+    seats = _meetings(tiled, math.sqrt(2 - 2 * threshold) + _SLACK).withColumn(
         "tile", F.explode(F.array_distinct(F.array("left", "right")))
     )
 
@@ -83,48 +90,75 @@ def _spanning_links(series: DataFrame, threshold: float, tile_assets: int) -> Da
         return pa.table({"a": assets["id"].take(linked), "b": assets["id"].take(root[linked])})
 
     seated = tiled.select("tile", "id", "days", "values").join(seats, "tile")
+    # A meeting is few bytes but much work, so partitions must not be merged by size.
+    seated = seated.repartition(shuffle_partitions(seated), "left", "right")
     return seated.groupBy("left", "right").applyInArrow(span, "a STRING, b STRING")
 
 
-def _tiled(series: DataFrame, middle_day: int, tile_assets: int) -> DataFrame:
-    """Tile the assets by the angle that their vectors make with the later half of the calendar.
+def _tiled(series: DataFrame, axis: np.ndarray, tile_assets: int) -> DataFrame:
+    """Tile the assets in Z-order of their ``profile``, the unit vector's length in each period.
 
-    By the Cauchy-Schwarz inequality, two such angles differ by no more than the angle between
-    the vectors themselves.
+    By the triangle inequality, two profiles are no farther apart than the unit vectors themselves.
     """
 
-    def length(half: str) -> str:
-        squares = f"zip_with(days, values, (day, value) -> IF({half}, value * value, 0D))"
-        return f"sqrt(aggregate({squares}, 0D, (sum, square) -> sum + square))"
-
-    angle = f"atan2({length(f'day < {middle_day}')}, {length(f'day >= {middle_day}')})"
-    ordered = number_rows(series.withColumn("angle", F.expr(angle)), [], ["angle", "id"], "at", "n")
-    return ordered.select(
-        "*", *sql(tile=f"(at - 1) DIV {tile_assets}", last_tile=f"(n - 1) DIV {tile_assets}")
+    def squares(days: str) -> str:
+        each = f"zip_with(days, values, (day, value) -> IF({days}, value * value, 0D))"
+        return f"aggregate({each}, 0D, (sum, square) -> sum + square)"
+
+    periods = np.array_split(axis, _PERIODS)
+    spans = (f"day BETWEEN {days[0]} AND {days[-1]}" if len(days) else "false" for days in periods)
+    profile = ", ".join(f"sqrt({squares(span)} / {squares('true')})" for span in spans)
+    interleaved = " + ".join(
+        f"((bigint(profile[{n}] * {2**_PROFILE_BITS - 1}) >> {bit} & 1) << {bit * _PERIODS + n})"
+        for bit in range(_PROFILE_BITS)
+        for n in range(_PERIODS)
     )
+    placed = series.selectExpr("*", f"array({profile}) AS profile").withColumn("z", F.expr(interleaved))
+    ordered = number_rows(placed, [], ["z", "id"], "at", "n")
+    tiles = sql(tile=f"(at - 1) DIV {tile_assets}", last_tile=f"(n - 1) DIV {tile_assets}")
+    return ordered.select("*", *tiles)
 
 
-def _meetings(tiled: DataFrame, max_angle: float) -> DataFrame:
+def _meetings(tiled: DataFrame, max_distance: float) -> DataFrame:
     """The pairs of a ``left`` and a later or equal ``right`` tile that can hold a link."""
-    tiles = tiled.groupBy("tile", "last_tile").agg(*sql(low="min(angle)", high="max(angle)"))
+    ends = (f"struct(min(profile[{n}]) AS low, max(profile[{n}]) AS high)" for n in range(_PERIODS))
+    tiles = tiled.groupBy("tile", "last_tile").agg(*sql(box=f"array({', '.join(ends)})"))
+    gaps = "zip_with(box, other, (a, b) -> greatest(a.low - b.high, b.low - a.high, 0))"
     return (
-        tiles.selectExpr("tile AS left", "high", "explode(sequence(tile, last_tile)) AS right")
-        .join(tiles.selectExpr("tile AS right", "low"), "right")
-        .where(F.col("low") - F.col("high") <= max_angle)
+        tiles.selectExpr("tile AS left", "box", "explode(sequence(tile, last_tile)) AS right")
+        .join(tiles.selectExpr("tile AS right", "box AS other"), "right")
+        .where(F.expr(f"sqrt(aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap))") <= max_distance)
         .select("left", "right")
     )
 
 
 def _roots(units: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
     """For each row, the first row that it is joined to by links between two sets of rows."""
-    root, columns = np.arange(len(units)), units[right].T
+    root, short = np.arange(len(units)), _shortened(units)
+    columns = short[right].T
     for rows in np.array_split(left, math.ceil(len(left) / _ROWS_AT_ONCE)):
-        i, j = np.nonzero(units[rows] @ columns >= threshold)
-        a, b = root[rows[i]], root[right[j]]
-        while (apart := a != b).any():
-            a, b = a[apart], b[apart]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root[root] != root).any():
-                root = root[root]
-            a, b = root[a], root[b]
+        i, j = np.divmod(np.flatnonzero(short[rows] @ columns >= threshold - _SLACK), len(right))
+        for a, b in np.array_split(np.stack([rows[i], right[j]]), len(i) // _PAIRS_AT_ONCE + 1, axis=1):
+            unjoined = root[a] != root[b]
+            a, b = a[unjoined], b[unjoined]
+            linked = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
+            root = _joined(root, root[a[linked]], root[b[linked]])
+    return root
+
+
+def _shortened(units: np.ndarray) -> np.ndarray:
+    """Each vector on the leading axes, and the length of its rest. That never lowers a cosine."""
+    some = units[:: len(units) // _ROWS_AT_ONCE + 1]
+    leading = units @ np.linalg.eigh(some.T @ some).eigenvectors[:, -_PIVOTS:]
+    rest = np.sqrt(np.maximum(1 - (leading * leading).sum(axis=1), 0))
+    return np.column_stack([leading, rest]).astype(np.float32)
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
     return root
