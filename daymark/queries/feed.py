@@ -38,7 +38,7 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each asset's feed was silent for more than a day."""
+    """When each asset's feed was, or still is, silent for over a day, beside its usual spacing."""
     return feed.outages(Warehouse.at(spark, data_dir).feed.read())
 
 

@@ -26,11 +26,15 @@ SELECT id, date, count(*) AS samples, arg_min(price, timestamp_ms) AS open_price
 FROM steps GROUP BY ALL"""
 
 FEED_OUTAGES = """
-SELECT id, epoch_ms(previous)::TIMESTAMPTZ AS stopped_utc,
-       epoch_ms(timestamp_ms)::TIMESTAMPTZ AS resumed_utc,
-       (timestamp_ms - previous) / 3600000 AS silent_hours
-FROM (SELECT *, lag(timestamp_ms) OVER (PARTITION BY id ORDER BY timestamp_ms) AS previous
-      FROM price_samples)
+WITH spacings AS (
+    SELECT *, lead(stopped) OVER (PARTITION BY id ORDER BY stopped) AS resumed
+    FROM (SELECT DISTINCT id, timestamp_ms AS stopped FROM price_samples))
+SELECT id, epoch_ms(stopped)::TIMESTAMPTZ AS stopped_utc,
+       epoch_ms(resumed)::TIMESTAMPTZ AS resumed_utc,
+       (coalesce(resumed, feed_end) - stopped) / 3600000 AS silent_hours,
+       (SELECT avg(o.resumed - o.stopped) / 3600000 FROM spacings o
+        WHERE o.id = s.id AND o.stopped != s.stopped) AS usual_hours
+FROM spacings s, (SELECT epoch_us(max(received_at)) // 1000 AS feed_end FROM price_samples)
 WHERE silent_hours > 24"""
 
 FEED_MISQUOTES = f"""

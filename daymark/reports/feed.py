@@ -84,22 +84,38 @@ def _merge_bars(bars: DataFrame, period: str, order: str) -> DataFrame:
 
 
 def outages(feed: DataFrame) -> DataFrame:
-    """Every stretch of more than a day between two successive samples of an asset.
+    """Every silence of more than a day after a sample of an asset.
 
-    It runs from one day's last sample to a later day's first, so only those need sorting.
+    One that still lasts at the feed's latest receipt is counted until then and has no
+    ``resumed_utc``. ``usual_hours`` is the asset's mean spacing outside that silence, which tells an
+    outage from a feed that is sparse anyway; it is null if the asset has no other spacing. A silence
+    starts with a day's last sample and ends with a day's first, so only those need sorting.
     """
-    by_day = Window.partitionBy("id").orderBy("day")
+    feed_end = feed.agg(F.unix_millis(F.max("received_at"))).first()[0]
+    asset = Window.partitionBy("id")
+    days = (
+        feed.select("id", "timestamp_ms")
+        .distinct()
+        .groupBy("id", date_of_ms("timestamp_ms").alias("day"))
+        .agg(*sql(first="min(timestamp_ms)", stopped="max(timestamp_ms)", times="count(*)"))
+    )
+    around = named(
+        resumed=F.lead("first").over(asset.orderBy("day")),
+        span=F.max("stopped").over(asset) - F.min("first").over(asset),
+        spacings=F.sum("times").over(asset) - 1,
+    )
+    others = "IF(resumed IS NULL, try_divide(span, spacings), try_divide(span - silence, spacings - 1))"
     return (
-        feed.groupBy("id", date_of_ms("timestamp_ms").alias("day"))
-        .agg(*sql(resumed="min(timestamp_ms)", last="max(timestamp_ms)"))
-        .withColumn("stopped", F.lag("last").over(by_day))
-        .where(f"resumed - stopped > {DAY_MS}")
+        days.select("id", "stopped", *around)
+        .withColumn("silence", F.coalesce("resumed", F.lit(feed_end)) - F.col("stopped"))
+        .where(f"silence > {DAY_MS}")
         .select(
             "id",
             *sql(
                 stopped_utc="timestamp_millis(stopped)",
                 resumed_utc="timestamp_millis(resumed)",
-                silent_hours=f"(resumed - stopped) / {HOUR_MS}",
+                silent_hours=f"silence / {HOUR_MS}",
+                usual_hours=f"{others} / {HOUR_MS}",
             ),
         )
     )
