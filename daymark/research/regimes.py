@@ -7,6 +7,8 @@ measure momentum within each.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,6 +18,8 @@ from daymark.functions.columns import sql
 from daymark.operators.calendar import daily_returns, join_by_date
 from daymark.research import momentum
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["market_return_pct", "volatility_pct", "breadth"]
 
 _SMOOTHING_DAYS = 7
@@ -95,6 +99,8 @@ def fit_hidden_markov(features: np.ndarray, states: int) -> tuple[np.ndarray, np
         filtered, weights, moves, likelihood = _forward_backward(log_density, transitions)
         if likelihood - previous < _CONVERGED:
             break
+    else:
+        log.warning("the regime model had not converged after %d steps", _MAX_STEPS)
     order = means[:, 0].argsort(kind="stable")
     return filtered[:, order], transitions[np.ix_(order, order)]
 

@@ -53,7 +53,8 @@ def consistency(daily: DataFrame) -> DataFrame:
         )
         .where(f"windows >= {MIN_WINDOWS} AND mean_volatility > 0")
     )
-    return number_rows(pin(assets), [], ["variation", "id"], "consistency_rank")
+    assets, order = pin(assets), ["variation", "id"]
+    return number_rows(assets, [], order, "consistency_rank", largest_group=assets.count())
 
 
 def monthly(daily: DataFrame) -> DataFrame:
