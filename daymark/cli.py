@@ -8,7 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from daymark.jobs import backfill, daily, intake, maintenance, publish, retry
+from daymark.jobs import backfill, daily, intake, maintenance, publish, repair, retry
 from daymark.queries import catalog
 from daymark.schemas import MissingColumnsError
 from daymark.session import build_session
@@ -38,6 +38,8 @@ STREAMS = {
 _DATE = {"type": dt.date.fromisoformat}
 _COUNT = {"type": int, "default": backfill.LARGEST_ASSETS}
 _PAIRS = {"action": "append", "default": [], "type": lambda text: text.split("=", 1)}
+_HEADER = {**_PAIRS, "metavar": "COLUMN=NAME", "help": "a column's name in the files"}
+_TO = {"help": "the dashboard's folder; default: outputs/dashboard"}
 
 
 def command(name: str, arguments: dict[str, dict] | None = None) -> Callable[[Command], Command]:
@@ -93,6 +95,12 @@ def _settle(warehouse: Warehouse, args: Args) -> None:
     retry.run_until_settled(warehouse)
 
 
+@command("repair")
+def _repair(warehouse: Warehouse, args: Args) -> None:
+    """Fill missing days through the run day from all responses, the history and the feed."""
+    repair.repair_gaps(warehouse, args.day, args.stamp).groupBy("source").count().show()
+
+
 @command("backfill", {"--count": _COUNT})
 def _backfill(warehouse: Warehouse, args: Args) -> bool:
     """Replace the history with that of the largest listed assets. Fails if none loads."""
@@ -167,14 +175,13 @@ def _screen(warehouse: Warehouse, args: Args) -> None:
     {
         "kind": {"choices": csv_files.LAYOUTS},
         "--files": {"help": "a file, folder or pattern; default: the landed files"},
-        "--header": {**_PAIRS, "metavar": "COLUMN=NAME", "help": "a column's name in the files"},
+        "--header": _HEADER,
         "--adopt": {"action": "store_true", "help": "replace the kept table with the records"},
     },
 )
 def _import_csv(warehouse: Warehouse, args: Args) -> bool:
     """Type CSV files, setting bad files and records aside. Fails if all are bad."""
-    files = csv_files.read_files(warehouse.spark, args.files, args.kind) if args.files else None
-    imported = intake.import_csv(warehouse, args.kind, files, dict(args.header))
+    imported = intake.import_csv(warehouse, args.kind, args.files, dict(args.header))
     imported.rejects.groupBy("reason").count().show()
     if imported.records.isEmpty():
         return imported.rejects.isEmpty()
@@ -183,18 +190,31 @@ def _import_csv(warehouse: Warehouse, args: Args) -> bool:
     return True
 
 
-@command("export")
+@command("migrate", {"file": {"help": "the CSV file of the daily table"}, "--header": _HEADER})
+def _migrate(warehouse: Warehouse, args: Args) -> None:
+    """Replace the daily table with one CSV file of any size, keeping the order of its records."""
+    table, header = warehouse.daily.path, dict(args.header)
+    imported = intake.migrate_daily_csv(warehouse.spark, args.file, table, header)
+    imported.rejects.groupBy("reason").count().show()
+
+
+@command("export", {"--to": _TO})
 def _export(warehouse: Warehouse, args: Args) -> None:
     """Publish the dashboard's CSV files and print their folder."""
-    publish.export_dashboard(warehouse)
-    print(warehouse.export("dashboard").current())
+    print(publish.export_dashboard(warehouse, args.to).path)
+
+
+@command("refresh", {"--to": _TO})
+def _refresh(warehouse: Warehouse, args: Args) -> bool:
+    """Run the daily and the retry job, and publish the dashboard's CSV files after each."""
+    return publish.operating_day(warehouse, args.day, args.stamp, args.stamp, args.to)
 
 
 @command("freeze-universe", {"--count": _COUNT})
 def _freeze_universe(warehouse: Warehouse, args: Args) -> None:
     """Publish the run day's largest assets as a universe file and print its folder."""
     publish.freeze_universe(warehouse, args.day, args.count)
-    print(warehouse.export("universe").current())
+    print(warehouse.export("universe").path)
 
 
 @command("superseded")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +14,12 @@ from daymark.functions.columns import as_column
 HOUR_MS = 3_600_000
 HALF_DAY_MS = 12 * HOUR_MS
 DAY_MS = 24 * HOUR_MS
+# Spark's timestamps end a little beyond this, some 285,000 years either way.
+_FARTHEST_MS = 9 * 10**15
+
+# Dates found in data are NumPy's, which unlike Python's do not end with the year 9999.
+Day = dt.date | np.datetime64
+Days = Collection[Day]
 
 
 def utc_instant(day: dt.date, time: dt.time = dt.time()) -> dt.datetime:
@@ -25,6 +32,21 @@ def days_from(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
 
 
+def months_of(days: Days) -> list[np.datetime64]:
+    """The first day of each month that holds any of ``days``."""
+    return [np.datetime64(month, "D") for month in {np.datetime64(day, "M") for day in days}]
+
+
+def epoch_day(day: Day) -> int:
+    """The number of days since 1970-01-01."""
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
+def within_calendar(epoch_ms: Column | str) -> Column:
+    """A time that is not null, or the nearest one that Spark can turn into a timestamp."""
+    return F.greatest(F.least(epoch_ms, F.lit(_FARTHEST_MS)), F.lit(-_FARTHEST_MS))
+
+
 def stamp_literal(stamp: dt.datetime) -> Column:
     """A run's stamp as a column. A stamp without a zone is taken as UTC, not as local time."""
     return F.lit(stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc))
@@ -61,15 +83,16 @@ def midnight_distance(epoch_ms: Column | str, date: Column | str) -> Column:
     return F.abs(as_column(epoch_ms) - midnight_ms(date))
 
 
-def on_days(instant: Column | str, first: dt.date, last: dt.date) -> Column:
+def on_days(instant: Column | str, first: Day, last: Day) -> Column:
     """Whether a timestamp lies on the UTC days ``first`` to ``last``, as a pushable range."""
-    instant = as_column(instant)
-    return (instant >= utc_instant(first)) & (instant < utc_instant(last + dt.timedelta(days=1)))
+    numbers = epoch_day(first), epoch_day(last) + 1
+    start, end = (F.expr(f"timestamp_millis({number * DAY_MS}L)") for number in numbers)
+    return (as_column(instant) >= start) & (as_column(instant) < end)
 
 
-def among(column: str, days: Collection[dt.date]) -> Column:
+def among(column: str, days: Days) -> Column:
     """Whether a date column holds one of ``days``. Unlike ``isin``, it is built in one JVM call."""
-    dates = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    dates = ", ".join(f"date_from_unix_date({number})" for number in sorted(map(epoch_day, days)))
     return F.expr(f"{column} IN ({dates})" if days else "false")
 
 

@@ -57,6 +57,7 @@ def catch_up(
 
 
 def _run(warehouse: Warehouse, runs: plan.Runs) -> DailyRun:
+    warehouse = warehouse.for_one_job()
     assets = warehouse.tracked_assets()
     daily = warehouse.daily_around(runs)
     payloads = warehouse.payloads.read(missing_ok=True)
@@ -67,8 +68,9 @@ def _run(warehouse: Warehouse, runs: plan.Runs) -> DailyRun:
     if any(day.ok_first_pass or day.ok_second_pass for day in health):
         appended = warehouse.daily.append(appended).select(*DAILY_COLUMNS)
 
-    first_failing_day = min((day.run_date for day in health if day.queued), default=min(runs))
-    merged = queue_failures(warehouse, plan.failures(outcomes), runs[first_failing_day])
+    failing_days = [day.run_date for day in health if day.queued]
+    stamp = runs[min(failing_days or runs)]
+    merged = queue_failures(warehouse, plan.failures(outcomes), stamp, bool(failing_days))
 
     attempts = warehouse.output("attempt_log").append(plan.attempt_log(outcomes))
     for day in health:
@@ -76,11 +78,15 @@ def _run(warehouse: Warehouse, runs: plan.Runs) -> DailyRun:
     return DailyRun(appended, merged, attempts, health)
 
 
-def queue_failures(warehouse: Warehouse, failures: DataFrame, stamp: dt.datetime) -> DataFrame:
+def queue_failures(
+    warehouse: Warehouse, failures: DataFrame, stamp: dt.datetime, any_failed: bool | None = None
+) -> DataFrame:
     """Merge pinned entries into the stored queue and return it. Without any, nothing is written."""
+    if any_failed is None:
+        any_failed = not failures.isEmpty()
     queued = warehouse.queue.read_whole(missing_ok=True)
     merged = queue.fill_first_seen(queue.merge(queued, failures), stamp_literal(stamp))
-    return merged if failures.isEmpty() else warehouse.queue.replace(merged).drop("row_id")
+    return warehouse.queue.replace(merged).drop("row_id") if any_failed else merged
 
 
 def enqueue_missed_days(

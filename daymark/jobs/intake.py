@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.operators.dedupe import last_per_key
 from daymark.operators.distribution import spread
 from daymark.operators.ranking import number_rows
-from daymark.session import pin
+from daymark.schemas import DAILY_COLUMNS, DAILY_MARKETS, MissingColumnsError
+from daymark.session import pin, pin_columnar
 from daymark.sources import charts, csv_files, listing, series
+from daymark.sources.files import Folder
+from daymark.sources.tables import Table
 from daymark.sources.warehouse import Warehouse
 
 # Carrying the body of bad responses only lets one parse serve both the result and the rejects.
@@ -57,26 +60,59 @@ def screen_listing(warehouse: Warehouse) -> DataFrame:
 def import_csv(
     warehouse: Warehouse,
     kind: str,
-    files: DataFrame | None = None,
+    path: str | None = None,
     header_names: Mapping[str, str] | None = None,
 ) -> CsvImport:
-    """Type the CSV files of one kind, by default the landed ones, into ``imported_<kind>``.
+    """Type the CSV files at ``path``, or else the landed ones of a kind, into ``imported_<kind>``.
 
     Rejected files, with the columns they lack, and dropped records go to ``rejected_<kind>``.
     """
-    if files is None:
+    if path:
+        parsed = _parse_stored(warehouse.spark, path, kind, header_names)
+    else:
         files = warehouse.csv_files.read(missing_ok=True)
-    parsed = pin(csv_files.read_records(files, kind, header_names))
+        parsed = pin(csv_files.read_records(files, kind, header_names))
     records = parsed.where("reason IS NULL").drop("reason", "detail")
-    rejects = parsed.where("reason IS NOT NULL").select(
-        "file_id", "file_name", "record_no", "reason", "detail"
-    )
     return CsvImport(
         records=warehouse.output(f"imported_{kind}").replace(records),
-        rejects=warehouse.output(f"rejected_{kind}").replace(rejects),
+        rejects=warehouse.output(f"rejected_{kind}").replace(_rejects(parsed)),
     )
 
 
+def migrate_daily_csv(
+    spark: SparkSession, file: str, table: str, header_names: Mapping[str, str] | None = None
+) -> CsvImport:
+    """Make one CSV file, however large, the content of the daily table at the path ``table``.
+
+    A record's number in the file becomes its ``row_id``, so a key's last record counts and the jobs
+    append after it. Bad records go to the table ``<table>.rejected``. Nothing is written if the file
+    is absent or its header lacks a required column.
+    """
+    if not Folder(spark, file).is_file():
+        raise FileNotFoundError(f"no file at {file}")
+    parsed = _parse_stored(spark, file, "daily", header_names)
+    unfit = parsed.where("record_no IS NULL").first()
+    if unfit or Folder(spark, file).is_empty_file():
+        lacking = unfit and unfit.detail or ",".join(csv_files.required_columns("daily"))
+        raise MissingColumnsError(f"{file} lacks the columns {lacking}")
+    rejects = Table(spark, f"{table.rstrip('/')}.rejected").replace(_rejects(parsed))
+    rows = parsed.where("reason IS NULL").selectExpr("record_no AS row_id", *DAILY_COLUMNS)
+    return CsvImport(Table(spark, table, DAILY_MARKETS).replace(rows), rejects)
+
+
+def _parse_stored(
+    spark: SparkSession, path: str, kind: str, header_names: Mapping[str, str] | None
+) -> DataFrame:
+    if not Folder(spark, path).has(""):
+        raise FileNotFoundError(f"no file at {path}")
+    return pin_columnar(csv_files.read_stored_records(spark, path, kind, header_names))
+
+
+def _rejects(parsed: DataFrame) -> DataFrame:
+    rejected = parsed.where("reason IS NOT NULL")
+    return rejected.select("file_id", "file_name", "record_no", "reason", "detail")
+
+
 def adopt_import(warehouse: Warehouse, kind: str, records: DataFrame) -> DataFrame:
     """Make imported records the warehouse's universe, history, daily table or queue.
 

@@ -4,29 +4,62 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.times import iso_stamp
+from daymark.jobs.daily import run_daily
+from daymark.jobs.retry import run_retry
 from daymark.operators.calendar import with_returns
 from daymark.plans.maintenance import current_rows
-from daymark.schemas import DAILY_COLUMNS, FROZEN_RANK, IDENTITY, RETURNS
+from daymark.schemas import (
+    DAILY_COLUMNS,
+    DAILY_MARKETS,
+    FROZEN_RANK,
+    IDENTITY,
+    RETURNS,
+    TEXT,
+    Layout,
+    all_of,
+)
 from daymark.session import pin
 from daymark.sources import listing
+from daymark.sources.csv_export import CsvExport
 from daymark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def export_dashboard(warehouse: Warehouse) -> DataFrame:
-    """Export the current daily rows with freshly computed returns, and read the files back."""
+def export_dashboard(warehouse: Warehouse, path: str | None = None) -> CsvExport:
+    """Publish the current daily rows with fresh returns at ``path``, or at ``outputs/dashboard``."""
     rows = with_returns(current_rows(warehouse.daily.read().drop(*RETURNS)))
-    as_text = {"date": F.col("date").cast("string"), "last_run_utc": iso_stamp("last_run_utc")}
-    published = rows.withColumns(as_text).select(*DAILY_COLUMNS)
-    export = warehouse.export("dashboard")
-    export.replace(published)
-    return export.read(published.schema)
+    export = CsvExport(warehouse.spark, path) if path else warehouse.export("dashboard")
+    export.replace(rows.withColumn("last_run_utc", iso_stamp("last_run_utc")).select(*DAILY_COLUMNS))
+    return export
+
+
+def read_dashboard(spark: SparkSession, path: str, as_text: Sequence[str] = ()) -> DataFrame:
+    """The rows that are published at ``path``, typed but for the columns wanted ``as_text``."""
+    types = DAILY_MARKETS.types | all_of(TEXT, as_text)
+    return CsvExport(spark, path).read(Layout("dashboard", {c: types[c] for c in DAILY_COLUMNS}).schema)
+
+
+def operating_day(
+    warehouse: Warehouse,
+    run_day: dt.date,
+    daily_stamp: dt.datetime,
+    retry_stamp: dt.datetime,
+    path: str | None = None,
+) -> bool:
+    """Run the daily and then the retry job, publishing after each. Tells if the first was healthy."""
+    warehouse = warehouse.for_one_job()
+    healthy = run_daily(warehouse, run_day, daily_stamp).healthy
+    export_dashboard(warehouse, path)
+    run_retry(warehouse, run_day, retry_stamp)
+    export_dashboard(warehouse, path)
+    return healthy
 
 
 def freeze_universe(warehouse: Warehouse, freeze_day: dt.date, count: int) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from daymark.operators import queue
-from daymark.operators.calendar import base_keys, dates_in, with_base_dates
+from daymark.operators.calendar import base_keys, rows_per_date, with_base_dates
 from daymark.operators.distribution import narrow
 from daymark.plans import retry as plan
 from daymark.plans.rows import daily_rows
@@ -54,29 +54,30 @@ def run_until_settled(warehouse: Warehouse) -> RetryRun:
     return drain(warehouse, lambda keys: plan.half_day_runs(keys, payloads))
 
 
-def drain(warehouse: Warehouse, decide: Callable[[DataFrame], DataFrame], *keep: str) -> RetryRun:
+def drain(warehouse: Warehouse, decide: Callable[[DataFrame], DataFrame]) -> RetryRun:
     """Store the outcomes that ``decide`` gives for the queue's keys.
 
     An absent or empty queue means no work; otherwise the daily table must exist. Fills are
-    appended, with any ``keep`` columns, before the queue changes. After a stop between the two
-    writes the next run finds those keys stored and only removes them.
+    appended before the queue changes. After a stop between the two writes the next run finds
+    those keys stored and only removes them.
     """
+    warehouse = warehouse.for_one_job()
     queued = warehouse.queue.read_whole(missing_ok=True)
-    days = dates_in(queued)
+    days = rows_per_date(queued)
     if not days:
         log.info("retry run: the queue is empty")
         daily = warehouse.daily.read(days, missing_ok=True)
         outcomes = decide(queue.with_resolved(queued, daily))
-        return RetryRun(outcomes, daily_rows(outcomes, daily, *keep), plan.remaining(outcomes))
+        return RetryRun(outcomes, daily_rows(outcomes, daily), plan.remaining(outcomes))
 
     warehouse.daily.check()
     daily = warehouse.daily.read(with_base_dates(days))
-    outcomes = pin(decide(queue.with_resolved(queued, daily)))
+    outcomes = pin(decide(queue.with_resolved(queued, daily, size=sum(days.values()))))
     totals = plan.totals(outcomes).first()
 
     bases = base_keys(outcomes.where("sample IS NOT NULL"))
     daily = narrow(daily, bases, KEY, at_most=totals.filled * len(HORIZONS))
-    appended, remaining = daily_rows(outcomes, daily, *keep), plan.remaining(outcomes)
+    appended, remaining = daily_rows(outcomes, daily), plan.remaining(outcomes)
     if totals.filled:
         appended = warehouse.daily.append(appended).drop("row_id")
     if totals.removed or totals.failed:

@@ -7,14 +7,16 @@ most one row per calendar day, which bounds every window over one asset.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import stacked
 from daymark.functions.numbers import finite, pct_change, positive
+from daymark.functions.times import Day
 from daymark.schemas import HORIZONS, KEY, RETURN_COLUMNS
 
 
@@ -62,14 +64,25 @@ def count_assets(daily: DataFrame) -> int:
     return daily.select("id").distinct().count()
 
 
-def dates_in(rows: DataFrame, date: Column | str = "date") -> list[dt.date]:
+def dates_in(rows: DataFrame, date: Column | str = "date") -> list[Day]:
     """The distinct dates of some rows, in order. The calendar bounds how many there are."""
-    return sorted(day for (day,) in rows.select(date).distinct().collect())
+    return sorted(rows_per_date(rows, date))
 
 
-def with_base_dates(days: Iterable[dt.date]) -> list[dt.date]:
+def rows_per_date(rows: DataFrame, date: Column | str = "date") -> dict[Day, int]:
+    """How many rows each date has."""
+    counts = rows.groupBy(F.unix_date(date)).count().collect()
+    return {np.datetime64(number, "D"): count for number, count in counts if number is not None}
+
+
+def shifted(days: Iterable[Day], offsets: Iterable[int]) -> list[Day]:
+    """The distinct dates that lie any of ``offsets`` days after one of ``days``, in order."""
+    return sorted({np.datetime64(day, "D") + offset for day, offset in product(days, offsets)})
+
+
+def with_base_dates(days: Iterable[Day]) -> list[Day]:
     """Some days together with exactly the dates that their returns rest on, in order."""
-    return sorted({day - dt.timedelta(days=back) for day in days for back in (0, *HORIZONS)})
+    return shifted(days, [0, *(-back for back in HORIZONS)])
 
 
 def base_keys(keys: DataFrame) -> DataFrame:
@@ -98,6 +111,18 @@ def with_returns_against(new_rows: DataFrame, daily: DataFrame) -> DataFrame:
     return with_base_prices(new_rows, daily).withColumns(returns).drop(*bases)
 
 
+def rebased(rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` that have a base among ``new_rows``, with the returns on such bases set."""
+    ahead = stacked({"date": F.date_add("date", days), "days": F.lit(days)} for days in HORIZONS)
+    prices = (F.expr(f"max(IF(days = {n}, current_price, NULL)) AS base_{n}") for n in HORIZONS)
+    bases = new_rows.select("id", "current_price", ahead).groupBy(*KEY).agg(*prices)
+    returns = {
+        name: F.coalesce(pct_change("current_price", f"base_{days}"), name)
+        for days, name in RETURN_COLUMNS.items()
+    }
+    return rows.join(bases, KEY).withColumns(returns).drop(*(f"base_{days}" for days in HORIZONS))
+
+
 def closes(daily: DataFrame, *measures: str) -> DataFrame:
     """The keys whose current price is finite and positive, with that price as ``close``."""
     return (
@@ -135,5 +160,5 @@ def horizon_returns(prices: DataFrame) -> DataFrame:
         {"horizon_days": F.lit(days), "return_pct": pct_change("close", f"before_{days}")}
         for days in HORIZONS
     )
-    shifted = with_neighbours(prices, before=HORIZONS)
-    return shifted.select(*KEY, per_horizon).where("return_pct IS NOT NULL")
+    paired = with_neighbours(prices, before=HORIZONS)
+    return paired.select(*KEY, per_horizon).where("return_pct IS NOT NULL")

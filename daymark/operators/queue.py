@@ -26,9 +26,15 @@ def latest_attempts(queue: DataFrame, copies: str | None = None) -> DataFrame:
     return last_per_key(queue, KEY, ["last_attempt_utc", "row_id"], copies)
 
 
-def with_resolved(queue: DataFrame, daily: DataFrame, copies: str | None = None) -> DataFrame:
-    """Each key's latest attempt, ``resolved`` if the daily table has any row for it."""
-    return flag_keys(latest_attempts(queue, copies), narrow(daily, queue, KEY), KEY, "resolved")
+def with_resolved(
+    queue: DataFrame, daily: DataFrame, copies: str | None = None, size: int | None = None
+) -> DataFrame:
+    """Each key's latest attempt, ``resolved`` if the daily table has any row for it.
+
+    The queue is counted unless its ``size`` is given.
+    """
+    stored = narrow(daily, queue, KEY, size)
+    return flag_keys(latest_attempts(queue, copies), stored, KEY, "resolved")
 
 
 def pending(queue: DataFrame, daily: DataFrame) -> DataFrame:

@@ -72,14 +72,14 @@ def _attempt(keys: DataFrame, response: str, needed: Column) -> DataFrame:
     )
 
 
-def first_answers(assets: DataFrame, payloads: DataFrame) -> DataFrame:
-    """What a batch of daily responses says about each tracked asset and day that it mentions.
+def first_answers(payloads: DataFrame) -> DataFrame:
+    """What a batch of daily responses says about each asset and ``date`` that it mentions.
 
-    A stream cannot wait for the latest response, so ``sample`` is from the first usable one of
-    either pass. ``second_error`` is from the last failed second pass. The fetch time of the one,
-    or else of the other, is the row's stamp.
+    A stream cannot wait for the latest response, so ``sample`` and ``payload_id`` are from the first
+    usable one of either pass. ``second_error`` is from the last failed second pass. The fetch time
+    of the one, or else of the other, is the row's stamp.
     """
-    tries = charts.decode(payloads.withColumn("date", utc_date("fetched_at"))).select(
+    tries = charts.decode(payloads).select(
         *KEY,
         "pass_no",
         "fetched_at",
@@ -88,14 +88,14 @@ def first_answers(assets: DataFrame, payloads: DataFrame) -> DataFrame:
     )
     usable = "FILTER (WHERE failure IS NULL)"
     failed_again = "FILTER (WHERE failure IS NOT NULL AND pass_no = 2)"
-    answers = tries.groupBy(*KEY).agg(
+    return tries.groupBy(*KEY).agg(
         *sql(
             sample=f"min_by(sample, landing) {usable}",
+            payload_id=f"min_by(landing.payload_id, landing) {usable}",
             second_error=f"max_by(failure, landing) {failed_again}",
             last_run_utc=f"coalesce(min(fetched_at) {usable}, max(fetched_at) {failed_again})",
         )
     )
-    return answers.join(assets.select(*IDENTITY), "id")
 
 
 def attempt_log(outcomes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from daymark.functions.numbers import finite, finite_columns, pct_change
 from daymark.functions.times import stamp_literal
 from daymark.operators import midnight
 from daymark.operators.calendar import days_later, with_returns
-from daymark.operators.dedupe import last_per_key
+from daymark.operators.dedupe import flag_keys, last_per_key
 from daymark.operators.distribution import broadcast_if_small, join_skewed
 from daymark.schemas import (
     DAILY_COLUMNS,
@@ -33,6 +33,12 @@ def current_rows(daily: DataFrame, copies: str | None = None) -> DataFrame:
     return last_per_key(daily, KEY, ["row_id"], copies).withColumns(finite_columns(*MEASURES))
 
 
+def flag_current(daily: DataFrame) -> DataFrame:
+    """Add ``is_current``: whether a row is the last appended for its key."""
+    last = daily.groupBy(*KEY).agg(F.max("row_id").alias("row_id"))
+    return flag_keys(daily, last, ["row_id"], "is_current")
+
+
 def stale_returns(daily: DataFrame) -> DataFrame:
     """Returns of current rows whose base day was filled or revised after they were written.
 

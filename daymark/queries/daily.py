@@ -84,7 +84,8 @@ def attempt_log(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> D
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and a health flag for every day on which daily responses were fetched."""
     warehouse = Warehouse.at(spark, data_dir)
-    days = dates_in(of_job(warehouse.payloads.read(), "daily"), utc_date("fetched_at"))
+    fetched = of_job(warehouse.payloads.read(), "daily")
+    days = [day.item() for day in dates_in(fetched, utc_date("fetched_at"))]
     return plan.health(_outcomes(warehouse, *days), days)
 
 

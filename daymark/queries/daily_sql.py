@@ -53,8 +53,7 @@ FROM (FROM retry_queue UNION ALL BY NAME FROM ({FAILURES_TO_QUEUE}))
 QUALIFY row_number() OVER (
     PARTITION BY id, date ORDER BY last_attempt_utc DESC NULLS LAST, row_id DESC NULLS FIRST) = 1"""
 
-DAILY_THEN_RETRY = f"""
-WITH {DAILY_PASSES}, {CURRENT_ROWS},
+FATES = f"""{DAILY_PASSES}, {CURRENT_ROWS},
 latest_retry AS (
     SELECT * FROM responses WHERE job = 'retry' AND fetched_on = DATE '2026-01-15'
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST}) = 1),
@@ -68,7 +67,10 @@ fates AS (
     FROM (SELECT id, date FROM retry_queue UNION SELECT id, date FROM today)
     LEFT JOIN current_rows c USING (id, date)
     LEFT JOIN today t USING (id, date)
-    LEFT JOIN latest_retry r USING (id))
+    LEFT JOIN latest_retry r USING (id))"""
+
+DAILY_THEN_RETRY = f"""
+WITH {FATES}
 SELECT id, date, f.outcome, coalesce(f.stored_price, n.current_price) AS current_price
 FROM fates f LEFT JOIN ({nearest_samples("fates")}) n USING (id, date)"""
 

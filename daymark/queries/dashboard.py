@@ -6,17 +6,29 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark.functions.times import utc_instant
 from daymark.jobs import publish
 from daymark.jobs.backfill import LARGEST_ASSETS
-from daymark.queries.schedule import FREEZE_DAY, TODAY
+from daymark.queries.schedule import DAILY_RUN, FREEZE_DAY, RETRY_RUN, TODAY
 from daymark.reports import assets, dashboard
+from daymark.schemas import KEY, MEASURES, RETURNS
+from daymark.session import scratch_folder
 from daymark.sources.listing import listings
 from daymark.sources.warehouse import Warehouse
 
 
 def export_dashboard_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table with fresh returns, as read back from the dashboard's CSV files."""
-    return publish.export_dashboard(Warehouse.at(spark, data_dir).branch())
+    export = publish.export_dashboard(Warehouse.at(spark, data_dir).branch())
+    return publish.read_dashboard(spark, export.path, as_text=["date", "last_run_utc"])
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """What the dashboard finds at its fixed path after today's daily and retry jobs."""
+    warehouse, path = Warehouse.at(spark, data_dir).branch(), f"{scratch_folder(spark)}/dashboard"
+    stamps = utc_instant(today, DAILY_RUN), utc_instant(today, RETRY_RUN)
+    publish.operating_day(warehouse, today, *stamps, path)
+    return publish.read_dashboard(spark, path).select(*KEY, *MEASURES, *RETURNS)
 
 
 def dashboard_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

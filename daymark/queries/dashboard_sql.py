@@ -1,6 +1,14 @@
 """The results of :mod:`daymark.queries.dashboard` in DuckDB SQL."""
 
-from daymark.queries.common_sql import CLOSES, CURRENT_ROWS, DAILY_ROW, LISTINGS, calendar_returns
+from daymark.queries.common_sql import (
+    CLOSES,
+    CURRENT_ROWS,
+    DAILY_ROW,
+    LISTINGS,
+    calendar_returns,
+    nearest_samples,
+)
+from daymark.queries.daily_sql import FATES
 
 EXPORT_DASHBOARD_CSV = f"""
 WITH {CURRENT_ROWS}
@@ -9,6 +17,13 @@ SELECT * REPLACE (
     date::VARCHAR AS date, strftime(last_run_utc, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS last_run_utc)
 FROM (SELECT {DAILY_ROW} FROM ({calendar_returns("current_rows", "current_rows")}))"""
 
+DASHBOARD_REFRESH = f"""
+WITH {FATES},
+published AS (
+    SELECT id, date, current_price, market_cap, total_volume
+    FROM (FROM current_rows UNION ALL BY NAME FROM ({nearest_samples("fates")})))
+SELECT * REPLACE (nullif(id, '') AS id) FROM ({calendar_returns("published", "published")})"""
+
 DASHBOARD_TOP_MOVERS = f"""
 WITH {CLOSES}
 SELECT date, horizon_days, if(return_pct > 0, 'gainer', 'loser') AS side,

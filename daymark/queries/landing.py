@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daymark.functions.text import parse_date
 from daymark.jobs import intake, maintenance
 from daymark.operators.distribution import spread
-from daymark.schemas import IDENTITY, MEASURES, QUEUE_COLUMNS
+from daymark.schemas import IDENTITY, KEY, MEASURES, QUEUE_COLUMNS, RETRY_QUEUE
 from daymark.sources import charts, csv_files, series
 from daymark.sources.warehouse import Warehouse
 
@@ -47,8 +47,9 @@ def scan_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that each loadable queue file lacks, and the value that stands in for them."""
-    return csv_files.absent_columns(_files(spark, data_dir), "queue")
+    """Each landed queue row's state, and which parts of it are defaults for absent columns."""
+    rows = csv_files.defaulted_records(_files(spark, data_dir), "queue")
+    return rows.select("file_id", "record_no", *KEY, *RETRY_QUEUE.defaults, "defaulted")
 
 
 def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:

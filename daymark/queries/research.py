@@ -13,6 +13,7 @@ from daymark.research import (
     momentum,
     regimes,
     similarity,
+    survivorship,
     twins,
     volatility,
 )
@@ -162,3 +163,8 @@ def momentum_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's forecast and actual volatility, on dates after the training period."""
     return forecasts.volatility(_daily(spark, data_dir), TRAIN_THROUGH).predictions
+
+
+def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the frozen top 50 outgrow the 50 assets that were largest at the time."""
+    return survivorship.bias(Warehouse.at(spark, data_dir).universe.read(), _daily(spark, data_dir))

@@ -180,3 +180,18 @@ SELECT id, depth AS max_drawdown, min(c.date) FILTER (depth > 0 AND close = peak
        min(t.date) FILTER (depth > 0) AS trough_date,
        min(c.date) FILTER (depth > 0 AND close >= peak AND c.date > t.date) AS recovery_date
 FROM troughs t JOIN closes c USING (id) GROUP BY id, depth"""
+
+SURVIVORSHIP_BIAS = f"""
+WITH {CLOSES},
+frozen AS (SELECT id FROM universe ORDER BY rank_on_2025_12_01 NULLS LAST, id LIMIT 50),
+live AS (
+    SELECT id, c.date + 1 AS date FROM current_rows c WHERE market_cap > 0
+    QUALIFY row_number() OVER (PARTITION BY c.date ORDER BY market_cap DESC, id) <= 50)
+SELECT date, shared_assets, frozen_assets, live_assets, frozen_return, live_return,
+       product((1 + frozen_return) / (1 + live_return)) OVER (ORDER BY date) AS bias_factor
+FROM (SELECT date, count(*) AS frozen_assets, avg(close / earlier - 1) AS frozen_return
+      FROM daily_returns JOIN frozen USING (id) GROUP BY date)
+JOIN (SELECT date, count(*) FILTER (id IN (FROM frozen)) AS shared_assets,
+             count(close) AS live_assets, avg(close / earlier - 1) AS live_return
+      FROM live LEFT JOIN daily_returns USING (id, date) GROUP BY date) USING (date)
+WHERE live_assets > 0"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.functions.times import utc_instant
-from daymark.jobs import maintenance
+from daymark.jobs import maintenance, repair
 from daymark.operators.calendar import current_measures, with_returns
 from daymark.queries.schedule import FREEZE_DAY, REBUILD_RUN, TODAY
 from daymark.reports import quality
@@ -22,6 +22,12 @@ def rebuild_daily_table(spark: SparkSession, data_dir: str, today: dt.date = TOD
     return maintenance.rebuild_daily(warehouse, utc_instant(today, REBUILD_RUN)).rows
 
 
+def repair_gaps(spark: SparkSession, data_dir: str, today: dt.date = TODAY) -> DataFrame:
+    """Every missing day of a tracked asset, with what responses, history and feed fill it with."""
+    warehouse = Warehouse.at(spark, data_dir).branch()
+    return repair.repair_gaps(warehouse, today, utc_instant(today, REBUILD_RUN))
+
+
 def compact_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after it is rewritten with one row per asset and day."""
     compacted = maintenance.compact_daily(Warehouse.at(spark, data_dir).branch())

@@ -1,11 +1,13 @@
 """The results of :mod:`daymark.queries.upkeep` in DuckDB SQL."""
 
 from daymark.queries.common_sql import (
+    CHART_SAMPLES,
     CLOSES,
     CURRENT_ROWS,
     DAILY_ROW,
     DISTANCE,
     FINITE_MEASURES,
+    NEWEST,
     calendar_returns,
     finite,
 )
@@ -21,6 +23,32 @@ picked AS (
     QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY {DISTANCE}, timestamp_ms) = 1)
 SELECT {DAILY_ROW} FROM ({calendar_returns("picked", "picked")})"""
 
+REPAIR_GAPS = f"""
+WITH {CHART_SAMPLES}, {CURRENT_ROWS},
+gaps AS (
+    SELECT id, first + unnest(range(DATE '2026-01-16' - first))::INT AS date
+    FROM (SELECT id, min(date) AS first FROM daily_markets JOIN universe USING (id) GROUP BY id)
+    EXCEPT SELECT id, date FROM daily_markets),
+candidates AS (
+    SELECT id, 'payload' AS source, 1 AS rank, row_number() OVER (ORDER BY {NEWEST}, sample_no) AS place,
+           timestamp_ms, price AS current_price, market_cap, total_volume
+    FROM samples JOIN responses USING (payload_id)
+    UNION ALL
+    SELECT id, 'history', 2, row_id, epoch_us(timestamp_utc) // 1000, current_price, market_cap,
+           total_volume
+    FROM price_history
+    UNION ALL
+    SELECT id, 'feed', 3, sample_id, timestamp_ms, price, market_cap, total_volume
+    FROM price_samples),
+picked AS (
+    SELECT g.id, date, source, {DISTANCE} AS distance_ms, {FINITE_MEASURES}
+    FROM gaps g LEFT JOIN candidates c ON c.id = g.id AND {DISTANCE} <= 43200000
+    QUALIFY row_number() OVER (
+        PARTITION BY g.id, date ORDER BY distance_ms, timestamp_ms, rank, place) = 1),
+prices AS (SELECT id, date, current_price FROM current_rows
+           UNION ALL SELECT id, date, current_price FROM picked)
+{calendar_returns("picked", "prices")}"""
+
 DISTINCT_KEYS = "SELECT id, date, count(*) AS copies FROM daily_markets GROUP BY ALL"
 
 COMPACT_DAILY_TABLE = f"""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from daymark.sources.files import Folder
-from daymark.sources.snapshots import MARK_SUCCESS, Snapshots
 
 # RFC 4180: quotes are doubled, a backslash is ordinary text, and nothing is trimmed.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -22,28 +24,44 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
 }
 
+VERSIONS = ".versions"
+
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+_OWN_FILE = re.compile(r"/(part-\d+-[^/]*\.csv|_SUCCESS)$")
+
 
 class CsvExport:
-    """A folder whose newest finished snapshot is the export, so that none is seen half written."""
+    """A folder that holds the files of the latest publication and nothing else.
+
+    Any CSV reader can be pointed at it. Rows are first written beside it, in ``<path>.versions``,
+    and that folder takes its place only when it is complete. The publication before is kept there
+    as ``old-*``; no file is ever deleted.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def replace(self, rows: DataFrame) -> str:
-        """Publish ``rows`` in place of any earlier export and return the files' folder."""
-        target = Snapshots(self._folder).next_snapshot()
-        rows.write.options(**_DIALECT, **MARK_SUCCESS).csv(target)
-        return target
-
-    def current(self) -> str | None:
-        """The folder with the files of the current export, if there is one."""
-        return next(iter(Snapshots(self._folder).batches), None)
+        """Publish ``rows`` and return the path. One that holds anything but an export is refused."""
+        if self._folder.is_file() or not all(map(_OWN_FILE.search, self._folder.glob("*"))):
+            raise FileExistsError(f"{self.path} holds something other than an export")
+        name = uuid.uuid4().hex
+        new, old = (Folder(self.spark, f"{self.path}{VERSIONS}/{age}-{name}") for age in ("new", "old"))
+        rows.write.options(**DIALECT, **_NO_MARKER).csv(new.path)
+        if self._folder.exists():
+            self._folder.rename(old.path)
+        try:
+            new.rename(self.path)
+        finally:
+            if not self._folder.exists() and old.exists():
+                old.rename(self.path)
+        return self.path
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """The current export. A header that differs from ``schema`` is an error."""
-        current = self.current()
-        if current is None:
-            raise FileNotFoundError(f"nothing was exported to {self._folder.path}")
-        reader = self.spark.read.schema(schema).options(**_DIALECT)
-        return reader.csv(current, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        """The published rows. A header that differs from ``schema`` is an error."""
+        if not self._folder.has("*.csv"):
+            raise FileNotFoundError(f"nothing was exported to {self.path}")
+        reader = self.spark.read.schema(schema).options(**DIALECT)
+        return reader.csv(self.path, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -2,8 +2,8 @@
 
 The files were written by hand and by several tools, so each has its own columns in its own
 order. Spark's CSV reader binds one schema by position to all files and would swap such columns
-without a word. Here each file is one row of text, cut into records with a JVM regular expression.
-The records are then dealt out to all tasks, so one very long file holds nobody up.
+without a word. A landed file is one row of text, cut into records with a JVM regular expression
+and then dealt out to all tasks. Files on storage are cut by :mod:`daymark.sources.csv_splits`.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from daymark import schemas
 from daymark.functions.columns import named, sql
 from daymark.functions.text import parse_as
-from daymark.operators.distribution import deal_out, with_computed
+from daymark.operators.distribution import deal_out, join_skewed, with_computed
+from daymark.sources import csv_splits
 
 # The kinds of file that land, and the table that each one feeds.
 KINDS = {
@@ -33,18 +34,8 @@ LAYOUTS = KINDS | {"history": schemas.PRICE_HISTORY}
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\r?\n|\r?\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\ufeff"
-
-
-def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """CSV files on storage, each below Spark's limit of 2 GB a value, as landed files."""
-    columns = named(
-        file_id=F.xxhash64("path"),
-        kind=F.lit(kind),
-        file_name="path",
-        landed_at="modificationTime",
-        body=F.col("content").cast("string"),
-    )
-    return spark.read.format("binaryFile").load(path).select(*columns)
+_WIDTH = "size(header) AS width"
+_FILE_FACTS = ["file_name", "landed_at", "rejection", "missing", "at"]
 
 
 def data_columns(kind: str) -> list[str]:
@@ -77,19 +68,37 @@ def read_records(
     parse is null; a column that the header lacks takes its default. ``header_names`` gives the
     name in the files of any optional column that is called something else there.
     """
-    columns = data_columns(kind)
+    split = _bound(_split(files.where(F.col("kind") == kind), kind), kind, header_names)
+    split = split.withColumn("records", F.expr("IF(status = 'ok', records, NULL)"))
+    return _typed(_records(split, *_FILE_FACTS), kind)
+
+
+def read_stored_records(
+    spark: SparkSession, path: str, kind: str, header_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like :func:`read_records`, for files of any size at a path or pattern on storage."""
+    records = csv_splits.numbered_records(spark, path)
+    headers = records.where("record_no = 0").select("file_id", "record")
+    files = csv_splits.list_files(spark, path).join(headers, "file_id", "left")
+    files = _judged(files.withColumn("kind", F.lit(kind)), F.col("record"), kind)
+    files = _bound(files, kind, header_names).selectExpr("file_id", *_FILE_FACTS, _WIDTH)
+    loadable, rejected = files.where("rejection IS NULL"), files.where("rejection IS NOT NULL")
+    rows = join_skewed(records.where("record_no > 0"), loadable, ["file_id"], salt_by="record_no")
+    return _typed(_with_fields(rows.unionByName(rejected, allowMissingColumns=True)), kind)
+
+
+def _bound(files: DataFrame, kind: str, header_names: Mapping[str, str] | None) -> DataFrame:
+    """Add where each column is ``at`` in a file's header, and the file's ``rejection`` if any."""
     positions = {
         name: F.array_position("header", (header_names or {}).get(name, name)).cast("int") - 1
-        for name in columns
+        for name in data_columns(kind)
     }
-    split = _split(files.where(F.col("kind") == kind), kind).withColumns(
-        {
-            "at": F.struct(*named(**positions)),
-            "rejection": F.expr("nullif(status, 'ok')"),
-            "records": F.expr("IF(status = 'ok', records, NULL)"),
-        }
-    )
-    records = _records(split, "file_name", "landed_at", "rejection", "missing", "at")
+    rejection = F.expr("nullif(status, 'ok')")
+    return files.withColumns({"at": F.struct(*named(**positions)), "rejection": rejection})
+
+
+def _typed(records: DataFrame, kind: str) -> DataFrame:
+    columns = data_columns(kind)
 
     def typed(name: str) -> Column:
         position = F.col("at")[name]
@@ -111,13 +120,13 @@ def read_records(
     )
 
 
-def absent_columns(files: DataFrame, kind: str) -> DataFrame:
-    """The columns that each loadable file of a kind lacks, with their ``default`` as text."""
-    defaults = (F.lit(str(part)) for pair in LAYOUTS[kind].defaults.items() for part in pair)
-    absent = F.explode(F.array_except(F.lit(data_columns(kind)), "header")).alias("column")
-    default = F.create_map(*defaults).cast("MAP<STRING, STRING>")[F.col("column")]
-    loadable = _split(files.where(F.col("kind") == kind), kind).where("status = 'ok'")
-    return loadable.select("file_id", absent).withColumn("default", default)
+def defaulted_records(files: DataFrame, kind: str) -> DataFrame:
+    """The loadable records, each with the names of its ``defaulted`` columns if it has any."""
+    lacking = F.array_except(F.lit(list(LAYOUTS[kind].defaults)), "header")
+    older = _split(files.where(F.col("kind") == kind), kind).where(F.size(lacking) > 0)
+    older = older.select("file_id", F.array_join(lacking, ",").alias("defaulted"))
+    records = read_records(files, kind).where("reason IS NULL")
+    return join_skewed(records, older, ["file_id"], salt_by="record_no", how="left")
 
 
 def named_fields(files: DataFrame) -> DataFrame:
@@ -156,41 +165,40 @@ def field_losses(files: DataFrame) -> DataFrame:
 
 
 def _split(files: DataFrame, *kinds: str) -> DataFrame:
-    """Each file's ``header`` and ``records``, its ``status``, and the columns it is ``missing``.
-
-    Only files of the given kinds have required columns.
-    """
+    """Each landed file as by :func:`_judged`, with its ``records`` in place of its text."""
     body = F.col("body")
     text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
     lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_RECORD), 0)
-    split = with_computed(files, lines=lines)
-    split = with_computed(split, header=F.transform(_fields(F.get("lines", 0)), _unquoted))
+    split = _judged(with_computed(files, lines=lines), F.get("lines", 0), *kinds)
+    return split.withColumn("records", F.expr("slice(lines, 2, size(lines))")).drop("body", "lines")
+
+
+def _judged(files: DataFrame, first_record: Column, *kinds: str) -> DataFrame:
+    """Add each file's ``header``, its ``status``, and the columns it is ``missing``.
 
+    Only files of the given kinds have required columns.
+    """
+    files = with_computed(files, header=F.transform(_fields(first_record), _unquoted))
     required = F.array().cast("ARRAY<STRING>")
     for kind in kinds:
         required = F.when(F.col("kind") == kind, F.lit(required_columns(kind))).otherwise(required)
     missing = F.nullif(F.array_join(F.array_except(required, "header"), ","), F.lit(""))
-    return split.withColumn("missing", missing).selectExpr(
-        "file_id",
-        "kind",
-        "file_name",
-        "landed_at",
-        "missing",
-        "header",
-        """CASE WHEN header IS NULL THEN 'empty'
-                WHEN missing IS NOT NULL THEN 'missing_columns'
-                ELSE 'ok' END AS status""",
-        "slice(lines, 2, size(lines)) AS records",
-    )
+    status = """CASE WHEN header IS NULL THEN 'empty'
+                     WHEN missing IS NOT NULL THEN 'missing_columns'
+                     ELSE 'ok' END"""
+    return files.withColumn("missing", missing).withColumn("status", F.expr(status))
 
 
 def _records(split: DataFrame, *keep: str) -> DataFrame:
     """Each ``record`` with its number and ``fields``. A file without any gets one null record."""
-    records = split.selectExpr(
-        "file_id", *keep, "size(header) AS width", "posexplode_outer(records) AS (index, record)"
-    )
-    cut = with_computed(deal_out(records, "file_id", "index"), fields=_fields(F.col("record")))
-    return cut.select("*", *sql(record_no="index + 1", ragged="array_size(fields) != width"))
+    numbered = "posexplode_outer(records) AS (index, record)"
+    records = deal_out(split.selectExpr("file_id", *keep, _WIDTH, numbered), "file_id", "index")
+    return _with_fields(records).withColumn("record_no", F.col("index") + 1)
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    cut = with_computed(records, fields=_fields(F.col("record")))
+    return cut.withColumn("ragged", F.expr("array_size(fields) != width"))
 
 
 def _fields(record: Column) -> Column:

@@ -20,9 +20,15 @@ class Folder:
         """The path with its file system, which means the same from any working directory."""
         return self._system.makeQualified(self._at()).toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._at())
+
     def is_file(self) -> bool:
         return self._system.isFile(self._at())
 
+    def is_empty_file(self) -> bool:
+        return self.is_file() and self._system.getFileStatus(self._at()).getLen() == 0
+
     def first(self, pattern: str) -> str | None:
         """The full path of one thing inside that matches a glob pattern, if there is any."""
         found = self._system.globStatus(self._at(pattern))
@@ -51,6 +57,12 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, target: str) -> None:
+        """Give this folder a path that is not in use."""
+        path = self._hadoop_path(target)
+        if self._system.exists(path) or not self._system.rename(self._at(), path):
+            raise OSError(f"could not rename {self.path} to {target}")
+
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed when this application ends."""
         if self._system.exists(self._at(name)):

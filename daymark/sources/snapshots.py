@@ -2,8 +2,10 @@
 
 Every write goes to a new folder, ``snapshot=<s>/batch=<b>``, and counts only once Spark has put
 its ``_SUCCESS`` marker there. Replacing starts a new snapshot; appending adds a batch to the
-current one. Nothing is overwritten, renamed or deleted, so a job can replace the table it is
-reading, and a stop at any moment leaves either the old content or the new. One writer at a time.
+current one. A batch can take the place of the earlier rows of some keys, which are written to
+``snapshot=<s>/replaced/batch=<b>`` before it. Nothing is overwritten, renamed or deleted, so a job
+can replace the table it is reading, and a stop at any moment leaves either the old content or the
+new. One writer at a time.
 """
 
 from __future__ import annotations
@@ -15,36 +17,44 @@ from daymark.sources.files import Folder
 # The writer option that keeps the marker on clusters which switch it off by default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
-_NUMBERS = re.compile(r"/snapshot=(\d+)/batch=(\d+)(?:/_SUCCESS)?$")
+_NUMBER = re.compile(r"=(\d+)(?:/_SUCCESS)?$")
 
 
 class Snapshots:
-    """The writes found in a folder at one moment."""
+    """The writes found in a folder at one moment. Superseded snapshots are not looked into."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        finished = self._numbers("snapshot=*/batch=*/_SUCCESS")
-        self.number = max((snapshot for snapshot, _ in finished), default=0)
+        self._begun = self._numbers("snapshot=*")
+        self.number, finished = 0, []
+        for number in reversed(self._begun):
+            if finished := self._numbers(f"snapshot={number}/batch=*/_SUCCESS"):
+                self.number = number
+                break
         self.path = f"{folder.path}/snapshot={self.number}"
-        self.batches = [
-            f"{self.path}/batch={batch}" for snapshot, batch in finished if snapshot == self.number
-        ]
+        self.batches = [f"{self.path}/batch={batch}" for batch in finished]
+        replacing = self._numbers(f"snapshot={self.number}/replaced/batch=*") if finished else []
+        self.replaced = [replaced_by(f"{self.path}/batch={n}") for n in replacing if n in finished]
 
-    def _numbers(self, pattern: str) -> list[tuple[int, int]]:
-        found = (_NUMBERS.search(path) for path in self._folder.glob(pattern))
-        return sorted((int(match[1]), int(match[2])) for match in found if match)
+    def _numbers(self, pattern: str) -> list[int]:
+        found = (_NUMBER.search(path) for path in self._folder.glob(pattern))
+        return sorted(int(match[1]) for match in found if match)
 
     def next_batch(self) -> str:
         """Where to append. Folders left by writes that never finished are stepped over."""
-        begun = self._numbers(f"snapshot={self.number}/batch=*")
-        return f"{self.path}/batch={begun[-1][1] + 1 if begun else 0}"
+        begun = self._numbers(f"snapshot={self.number}/{{batch=*,replaced/batch=*}}")
+        return f"{self.path}/batch={begun[-1] + 1 if begun else 0}"
 
     def next_snapshot(self) -> str:
         """Where to write a replacement."""
-        begun = self._numbers("snapshot=*/batch=0")
-        return f"{self._folder.path}/snapshot={begun[-1][0] + 1 if begun else 1}/batch=0"
+        return f"{self._folder.path}/snapshot={max(self._begun, default=0) + 1}/batch=0"
 
     def superseded(self) -> list[str]:
         """Snapshots that no new reader will use, for the storage's retention policy to clear."""
-        older = {number for number, _ in self._numbers("snapshot=*/batch=*")}
-        return [f"{self._folder.path}/snapshot={n}" for n in sorted(older) if n < self.number]
+        return [f"{self._folder.path}/snapshot={n}" for n in self._begun if n < self.number]
+
+
+def replaced_by(batch: str) -> str:
+    """The folder of the keys whose earlier rows a batch replaces."""
+    snapshot, _, name = batch.rpartition("/")
+    return f"{snapshot}/replaced/{name}"

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Collection
+import copy
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +11,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daymark.functions.columns import quoted
-from daymark.functions.times import among, on_days, utc_date
+from daymark.functions.times import Days, among, months_of, on_days, utc_date
 from daymark.schemas import DATE, Layout
 from daymark.sources.files import Folder
-from daymark.sources.snapshots import MARK_SUCCESS, Snapshots
+from daymark.sources.snapshots import MARK_SUCCESS, Snapshots, replaced_by
 
-Days = Collection[dt.date]
+# A table that is changed key by key is rewritten as one batch when it has this many.
+COMPACT_AFTER = 32
 
 _LINK = "_SOURCE"
 _MONTH = "month"
 _WRITERS_PER_DAY = 8
 
 
+@dataclass
+class _Listing:
+    """A table at one moment. Its ``source`` is part of it until it is first replaced."""
+
+    plain: bool
+    writes: Snapshots | None = None
+    source: Table | None = None
+    schema: T.StructType | None = None
+
+    @property
+    def exists(self) -> bool:
+        return self.plain or bool(self.writes.batches or self.source)
+
+
 class Table:
     """A table at ``path``: either plain Parquet, which is only read, or one that is kept here.
 
     A kept table follows the convention in :mod:`daymark.sources.snapshots`. If its layout has a
     ``row_id``, rows written without one are numbered so that later writes have higher numbers.
+    A column with a default has that value in all rows that were stored or written without it.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
@@ -35,127 +51,168 @@ class Table:
         self.layout = layout or Layout("table")
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._remembers = False
+        self._remembered: _Listing | None = None
+        self._schemas_through: dict[str, list[T.StructField]] = {}
+
+    def for_one_job(self) -> Table:
+        """This table for its only writer, which need not list it again until it has written."""
+        table = copy.copy(self)
+        table._remembers, table._remembered = True, None
+        return table
 
     def exists(self) -> bool:
-        if self._is_plain():
-            return True
-        current = Snapshots(self._folder)
-        return bool(current.batches or self._source(current))
+        return self._list().exists
 
     def read(self, days: Days | None = None, missing_ok: bool = False) -> DataFrame:
         """The declared columns, on all dates or only on the given ``days``."""
-        return self._read(self.layout.schema, days, missing_ok)
+        return self._read(self._list(required=not missing_ok), self.layout.schema, days)
 
-    def read_whole(self, missing_ok: bool = False) -> DataFrame:
-        """The declared columns, with defaults for absent ones, and any others in the files."""
-        if missing_ok and not self.exists():
-            return self.read(missing_ok=True)
-        stored = self.check()
+    def read_whole(self, days: Days | None = None, missing_ok: bool = False) -> DataFrame:
+        """Like :meth:`read`, with any other columns that the files have."""
+        listing = self._list(required=not missing_ok)
+        stored = self._checked(listing) if listing.exists else []
         extra = [column for column in stored if column.name not in self.layout.columns]
-        rows = self._read(T.StructType([*self.layout.schema, *extra]))
-        absent = self.layout.defaults.keys() - set(stored.names)
-        return rows.withColumns({name: F.lit(self.layout.defaults[name]) for name in absent})
+        return self._read(listing, T.StructType([*self.layout.schema, *extra]), days)
 
     def read_own(self) -> DataFrame:
         """The declared columns of the rows written here, without those of a linked table."""
-        batches, schema = Snapshots(self._folder).batches, self.layout.schema
-        return self._read_batches(batches, schema) if batches else empty_frame(self.spark, schema)
+        return self._read(_Listing(False, Snapshots(self._folder)), self.layout.schema)
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, **options: object) -> DataFrame:
         """The declared columns of a plain landing folder as a stream, oldest file first."""
         if self._folder.has(_LINK):
-            return self._linked().read_stream(files_per_batch)
-        reader = self.spark.readStream.schema(self.layout.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            return self._linked().read_stream(**options)
+        reader = self.spark.readStream.schema(self.layout.schema).options(**options)
         # A file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = self.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}" if self._folder.is_file() else self.path)
 
     def check(self) -> T.StructType:
         """Raise if the table or a required column is missing; return the stored columns."""
-        self._require_table()
-        stored = self._stored_schema()
-        self.layout.require(stored.names)
-        return stored
+        return self._checked(self._list(required=True))
 
     def link(self, source: Table) -> None:
         """Start as a copy of ``source`` without moving data. Changes never reach the source."""
         if self._folder.is_file() or self._folder.has("*"):
             raise FileExistsError(f"{self.path} is in use")
         self._folder.write_text(_LINK, source._folder.qualified())
+        self._remembered = None
+
+    def append(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Add rows, and return them as stored. No old file is touched.
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, leaving the old ones untouched, and return the added rows as stored."""
-        self._require_writable()
-        first_row_id = self._last_row_id() + 1 if self._needs_row_ids(rows) else 0
-        return self._write(rows, Snapshots(self._folder).next_batch(), first_row_id)
+        In the same step, the old rows that match a row of ``replacing`` in all its columns go.
+        """
+        listing = self._list_to_write()
+        batch = listing.writes.next_batch()
+        first_row_id = self._last_row_id(listing) + 1 if self._needs_row_ids(rows) else 0
+        if replacing is not None and listing.exists:
+            replacing.write.parquet(replaced_by(batch))
+        return self._write(rows, batch, first_row_id)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Swap the content for ``rows``, which may be read from it, and return them as stored."""
-        self._require_writable()
-        return self._write(rows, Snapshots(self._folder).next_snapshot(), 0)
-
-    def _is_plain(self) -> bool:
-        if self._folder.is_file():
-            return True
-        return not self._folder.has(f"{{snapshot=*,{_LINK}}}") and self._folder.has("[!_.]*")
-
-    def _require_table(self) -> None:
-        if not self.exists():
+        return self._write(rows, self._list_to_write().writes.next_snapshot(), 0)
+
+    def change(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all rows with the given ``keys``, compacting now and then."""
+        listing = self._list()
+        if not listing.plain and len(listing.writes.batches) >= COMPACT_AFTER:
+            self.replace(self.read_whole())
+        self.append(rows, replacing=keys)
+
+    def _list(self, required: bool = False) -> _Listing:
+        listing = self._remembered or self._look()
+        if self._remembers:
+            self._remembered = listing
+        if required and not listing.exists:
             raise FileNotFoundError(f"no {self.layout.name} at {self.path}")
-
-    def _require_writable(self) -> None:
-        if self._is_plain():
+        return listing
+
+    def _look(self) -> _Listing:
+        folder = self._folder
+        if folder.is_file() or not folder.has(f"{{snapshot=*,{_LINK}}}") and folder.has("[!_.]*"):
+            return _Listing(plain=True)
+        writes = Snapshots(folder)
+        source = self._linked() if writes.number == 0 and folder.has(_LINK) else None
+        return _Listing(False, writes, source if source and source.exists() else None)
+
+    def _list_to_write(self) -> _Listing:
+        listing, self._remembered = self._list(), None
+        if listing.plain:
             raise PermissionError(f"{self.path} is plain Parquet; link a new table to it instead")
+        return listing
 
     def _linked(self) -> Table:
-        return Table(self.spark, self._folder.read_text(_LINK), self.layout)
-
-    def _source(self, current: Snapshots) -> Table | None:
-        """The linked table if it exists. It is part of this one until the first replacement."""
-        if current.number == 0 and self._folder.has(_LINK) and (source := self._linked()).exists():
-            return source
-        return None
-
-    def _stored_schema(self) -> T.StructType:
-        if self._is_plain():
-            return self.spark.read.parquet(self.path).schema
-        current = Snapshots(self._folder)
-        source = self._source(current)
-        columns = list(source._stored_schema()) if source else []
+        return Table(self.spark, self._folder.read_text(_LINK), self.layout).for_one_job()
+
+    def _checked(self, listing: _Listing) -> T.StructType:
+        stored = self._stored_schema(listing)
+        self.layout.require(stored.names)
+        return stored
+
+    def _stored_schema(self, listing: _Listing) -> T.StructType:
+        if listing.schema is None and listing.plain:
+            listing.schema = self.spark.read.parquet(self.path).schema
+        elif listing.schema is None:
+            source = listing.source
+            columns = list(source._stored_schema(source._list())) if source else []
+            columns = columns + self._columns_of(listing.writes.batches) or self.layout.schema
+            listing.schema = T.StructType(list({c.name: c for c in columns}.values()))
+        return listing.schema
+
+    def _columns_of(self, batches: list[str]) -> list[T.StructField]:
+        """The columns in any batch. Batches never change, so each is opened only once."""
+        known = self._schemas_through
+        seen = max((n + 1 for n, batch in enumerate(batches) if batch in known), default=0)
+        columns = list(known[batches[seen - 1]]) if seen else []
         # All files of a batch come from one write, so one footer speaks for the batch.
         pattern = "*/*.parquet" if self.layout.dated_by else "*.parquet"
-        files = [Folder(self.spark, batch).first(pattern) for batch in current.batches]
+        files = [Folder(self.spark, batch).first(pattern) for batch in batches[seen:]]
         if any(files):
             columns += self.spark.read.parquet(*filter(None, files), mergeSchema=True).schema
-        return T.StructType(list({c.name: c for c in columns or self.layout.schema}.values()))
+        known.clear()
+        known.update({batch: list(dict.fromkeys(columns)) for batch in batches[-1:]})
+        return columns
 
-    def _read(
-        self, schema: T.StructType, days: Days | None = None, missing_ok: bool = False
-    ) -> DataFrame:
-        if self._is_plain():
+    def _read(self, listing: _Listing, schema: T.StructType, days: Days | None = None) -> DataFrame:
+        if listing.plain:
             rows = self.spark.read.schema(schema).parquet(self.path).select(*_quoted(schema))
+            if self.layout.defaults:
+                rows = self._with_defaults(rows, self._stored_schema(listing).names)
             return rows if days is None else self._only_on(rows, days)
-        current = Snapshots(self._folder)
-        source = self._source(current)
-        parts = [source._read(schema, days)] if source else []
-        if current.batches:
-            parts.append(self._read_batches(current.batches, schema, days))
-        if not parts and not missing_ok:
-            self._require_table()
-        return reduce(DataFrame.union, parts) if parts else empty_frame(self.spark, schema)
+        source, writes, parts = listing.source, listing.writes, []
+        if source:
+            parts.append(source._read(source._list(), schema, days).withColumn("_batch", F.lit(-1)))
+        if writes.batches:
+            parts.append(self._read_batches(writes.batches, schema, days))
+        if not parts:
+            return empty_frame(self.spark, schema)
+        rows = reduce(DataFrame.union, parts)
+        return (self._not_replaced(rows, writes) if writes.replaced else rows).drop("_batch")
+
+    def _with_defaults(self, rows: DataFrame, present: list[str]) -> DataFrame:
+        defaults = self.layout.defaults.items()
+        absent = {name: F.lit(value) for name, value in defaults if name not in present}
+        return rows.withColumns(absent) if absent else rows
+
+    def _not_replaced(self, rows: DataFrame, writes: Snapshots) -> DataFrame:
+        keys = self.spark.read.option("basePath", f"{writes.path}/replaced").parquet(*writes.replaced)
+        same_key = [rows[name] == keys[name] for name in keys.columns if name != "batch"]
+        return rows.join(keys, [*same_key, rows["_batch"] < keys["batch"]], "left_anti")
 
     def _read_batches(
         self, batches: list[str], schema: T.StructType, days: Days | None = None
     ) -> DataFrame:
-        snapshot = batches[0].rpartition("/")[0]
-        reader = self.spark.read.option("basePath", snapshot)
+        folders = T.StructType(list(schema)).add("batch", "integer")
+        reader = self.spark.read.option("basePath", batches[0].rpartition("/")[0])
         if days is None:
-            return reader.schema(schema).parquet(*batches).select(*_quoted(schema))
-        rows = reader.schema(T.StructType(list(schema)).add(_MONTH, "date")).parquet(*batches)
-        rows = rows.where(among(_MONTH, {day.replace(day=1) for day in days}))
-        return self._only_on(rows.select(*_quoted(schema)), days)
+            rows = reader.schema(folders).parquet(*batches)
+        else:
+            rows = reader.schema(folders.add(_MONTH, "date")).parquet(*batches)
+            rows = self._only_on(rows.where(among(_MONTH, months_of(days))), days)
+        return rows.select(*_quoted(schema), F.col("batch").alias("_batch"))
 
     def _only_on(self, rows: DataFrame, days: Days) -> DataFrame:
         name = self.layout.dated_by
@@ -167,26 +224,26 @@ class Table:
     def _needs_row_ids(self, rows: DataFrame) -> bool:
         return "row_id" in self.layout.columns and "row_id" not in rows.columns
 
-    def _last_row_id(self) -> int:
+    def _last_row_id(self, listing: _Listing) -> int:
         """The highest row number, which lies in the newest write that has any rows."""
-        if self._is_plain():
-            return self.read().agg(F.max("row_id")).first()[0] or 0
-        current = Snapshots(self._folder)
-        for batch in reversed(current.batches):
-            last = self._read_batches([batch], self.layout.schema).agg(F.max("row_id")).first()[0]
+        schema, source = self.layout.schema, listing.source
+        if listing.plain:
+            return self._read(listing, schema).agg(F.max("row_id")).first()[0] or 0
+        for batch in reversed(listing.writes.batches):
+            last = self._read_batches([batch], schema).agg(F.max("row_id")).first()[0]
             if last is not None:
                 return last
-        source = self._source(current)
-        return source._last_row_id() if source else 0
+        return source._last_row_id(source._list()) if source else 0
 
     def _write(self, rows: DataFrame, batch: str, first_row_id: int) -> DataFrame:
+        rows = self._with_defaults(rows, rows.columns)
         folders = [_MONTH] if self.layout.dated_by else []
         if folders:
             rows = self._clustered_by_day(rows)
         if self._needs_row_ids(rows):
             rows = rows.withColumn("row_id", F.monotonically_increasing_id() + first_row_id)
         rows.write.options(**MARK_SUCCESS).partitionBy(*folders).parquet(batch)
-        return self._read_batches([batch], rows.drop(*folders).schema)
+        return self._read_batches([batch], rows.drop(*folders).schema).drop("_batch")
 
     def _clustered_by_day(self, rows: DataFrame) -> DataFrame:
         """Give each file few days, in order, so that a reader can skip the rest of a month.

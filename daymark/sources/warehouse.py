@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark import schemas
+from daymark.functions.times import Days
 from daymark.operators.calendar import with_base_dates
 from daymark.session import scratch_folder
-from daymark.sources.csv_export import CsvExport
+from daymark.sources.csv_export import VERSIONS, CsvExport
 from daymark.sources.files import Folder
 from daymark.sources.snapshots import Snapshots
 from daymark.sources.tables import Table
@@ -31,6 +30,8 @@ class Warehouse:
     spark: SparkSession
     paths: dict[str, str]
     outputs: str
+    _parent: Warehouse | None = field(default=None, repr=False, compare=False)
+    _tables: dict[tuple, Table] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, **paths: str) -> Warehouse:
@@ -51,6 +52,10 @@ class Warehouse:
         """A clone that lasts only as long as the application, which makes any job a trial run."""
         return self._linked(scratch_folder(self.spark), KEPT)
 
+    def for_one_job(self) -> Warehouse:
+        """This warehouse for one job, which lists each table once and again only after a write."""
+        return self if self._parent else replace(self, _parent=self, _tables={})
+
     def _linked(self, folder: str, layouts: tuple[schemas.Layout, ...]) -> Warehouse:
         other = Warehouse(self.spark, self.paths | _paths(folder, layouts), f"{folder}/outputs")
         for layout in layouts:
@@ -59,21 +64,27 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders of kept tables and outputs whose content has been replaced."""
-        outputs = Folder(self.spark, self.outputs).glob("*")
-        paths = [self.paths[layout.name] for layout in KEPT] + outputs
-        return [old for path in paths for old in Snapshots(Folder(self.spark, path)).superseded()]
+        outputs = Folder(self.spark, self.outputs)
+        paths = [self.paths[layout.name] for layout in KEPT] + outputs.glob("*")
+        tables = (Snapshots(Folder(self.spark, path)) for path in paths)
+        return [old for table in tables for old in table.superseded()] + outputs.glob(f"*{VERSIONS}/old-*")
 
     def table(self, layout: schemas.Layout) -> Table:
         """The table with a declared layout. One without a path of its own is an output."""
-        path = self.paths.get(layout.name, f"{self.outputs}/{layout.name}")
-        return Table(self.spark, path, layout)
+        key = layout.name, *layout.columns
+        if key not in self._tables and self._parent:
+            self._tables[key] = self._parent.table(layout).for_one_job()
+        elif key not in self._tables:
+            path = self.paths.get(layout.name, f"{self.outputs}/{layout.name}")
+            self._tables[key] = Table(self.spark, path, layout)
+        return self._tables[key]
 
     def output(self, name: str) -> Table:
         """A Parquet table under ``outputs`` that takes its columns from what is written."""
         return self.table(schemas.Layout(name))
 
     def export(self, name: str) -> CsvExport:
-        """A set of CSV files under ``outputs``."""
+        """The CSV files that are published at ``<outputs>/<name>``."""
         return CsvExport(self.spark, f"{self.outputs}/{name}")
 
     def tracked_assets(self) -> DataFrame:
@@ -81,7 +92,7 @@ class Warehouse:
         self.universe.check()
         return self.universe.read()
 
-    def daily_around(self, days: Iterable[dt.date]) -> DataFrame:
+    def daily_around(self, days: Days) -> DataFrame:
         """The daily rows that loading some days needs: their own, and their returns' bases.
 
         The table may be absent, but one that lacks a required column is an error.

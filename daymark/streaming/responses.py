@@ -10,23 +10,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.functions.columns import sql
-from daymark.functions.times import utc_date
-from daymark.jobs.retry import drain
+from daymark.functions.times import Days, utc_date
 from daymark.operators import queue
-from daymark.operators.calendar import dates_in
-from daymark.operators.dedupe import without_keys
+from daymark.operators.calendar import rebased, rows_per_date, shifted
+from daymark.operators.dedupe import flag_keys, last_per_key
 from daymark.operators.distribution import narrow
 from daymark.plans import daily as daily_plan
 from daymark.plans import retry as retry_plan
-from daymark.plans.rows import daily_rows
-from daymark.schemas import DAILY_MARKETS, DATE, DOUBLE, INSTANT, INT, KEY, LONG, TEXT, Layout
+from daymark.plans.rows import daily_rows, filled_rows
+from daymark.schemas import (
+    DAILY_MARKETS,
+    DATE,
+    DOUBLE,
+    HORIZONS,
+    IDENTITY,
+    INSTANT,
+    INT,
+    KEY,
+    LONG,
+    TEXT,
+    Layout,
+)
 from daymark.session import pin
 from daymark.sources import charts
 from daymark.sources.tables import Table
 from daymark.sources.warehouse import Warehouse
 from daymark.streaming.runner import ONCE, Pace, start
 
-# The daily table with one more column, in which late fills name the response they came from.
+# The daily table with one more column, in which the streams' rows name the response they are from.
 TRACED_DAILY = dataclasses.replace(DAILY_MARKETS, types=dict(DAILY_MARKETS.types, payload_id=LONG))
 OPEN_FAILURES = Layout(
     "open_failures",
@@ -55,10 +66,14 @@ HEALTH_WINDOW = "5 minutes"
 
 
 def _landed(warehouse: Warehouse, pace: Pace, *jobs: str) -> DataFrame:
-    """The responses of some jobs, or of all. A batch is a few files, so its parsing is spread."""
-    payloads = warehouse.payloads.read_stream(pace.files_per_batch)
-    chosen = payloads.where(F.col("job").isin(*jobs)) if jobs else payloads
-    return chosen.repartition("payload_id")
+    """The responses of some jobs, or of all."""
+    payloads = pace.read(warehouse.payloads)
+    return payloads.where(F.col("job").isin(*jobs)) if jobs else payloads
+
+
+def _spread(payloads: DataFrame) -> DataFrame:
+    """Give all tasks a share of the parsing, although a batch is only a few files."""
+    return payloads.repartition("payload_id")
 
 
 def daily_ingest(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
@@ -73,17 +88,52 @@ def daily_ingest(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
 
 
 def ingest(warehouse: Warehouse, payloads: DataFrame) -> None:
-    """Apply one batch of daily responses to the daily table and then to the queue."""
-    answered = pin(daily_plan.first_answers(warehouse.tracked_assets(), payloads))
-    daily = narrow(warehouse.daily_around(dates_in(answered)), answered, ["id"])
-    missing = pin(without_keys(answered, daily, KEY))
-    if not missing.where("sample IS NOT NULL").isEmpty():
-        warehouse.daily.append(daily_rows(missing, daily))
-
-    failures, loaded = daily_plan.failures(missing), answered.where("sample IS NOT NULL")
-    queued = warehouse.queue.read_whole(missing_ok=True)
-    if not (failures.isEmpty() and queued.join(loaded, KEY, "left_semi").isEmpty()):
-        warehouse.queue.replace(queue.merge(queued.join(loaded, KEY, "left_anti"), failures))
+    """Apply one batch of daily responses to the daily table and then to the queue.
+
+    Only the responses for tracked keys that are missing or queued are moved and parsed.
+    """
+    warehouse = warehouse.for_one_job()
+    payloads = payloads.withColumn("date", utc_date("fetched_at"))
+    assets, mentioned = warehouse.tracked_assets(), payloads.select(*KEY).distinct()
+    if not (days := rows_per_date(payloads)):
+        return
+    size = sum(days.values())
+    daily = narrow(warehouse.daily_around(days), mentioned, ["id"], size)
+    queued = narrow(warehouse.queue.read_whole(missing_ok=True), mentioned, KEY, size)
+    keys = flag_keys(flag_keys(mentioned, daily, KEY, "stored"), queued, KEY, "queued")
+    keys = pin(keys.where("queued OR NOT stored").join(assets.select(*IDENTITY), "id"))
+    answers = daily_plan.first_answers(_spread(narrow(payloads, keys, KEY, size)))
+    answered = pin(answers.join(keys, KEY))
+
+    changes_queue = "IF(sample IS NULL, second_error IS NOT NULL AND NOT stored, queued)"
+    added, changed = answered.selectExpr(
+        "count_if(sample IS NOT NULL AND NOT stored)", f"count_if({changes_queue})"
+    ).first()
+    missing = answered.where("NOT stored")
+    if added:
+        _append(warehouse, missing, daily, days, size)
+    if changed:
+        failures = daily_plan.failures(missing)
+        entries = queue.merge(queued.join(failures, KEY, "left_semi"), failures)
+        warehouse.queue.change(answered.where(changes_queue).select(*KEY), entries)
+
+
+def _append(warehouse: Warehouse, outcomes: DataFrame, daily: DataFrame, days: Days, size: int) -> None:
+    """Append the rows for pinned outcomes, of which there are at most ``size``, on some days.
+
+    A row that a stream wrote earlier may rest on one of them. It is replaced in the same step, so
+    the returns are those that a single batch would have given.
+    """
+    table, rows = warehouse.daily, daily_rows(outcomes, daily, "payload_id")
+    if table.exists() and "payload_id" in table.check().names:
+        later = narrow(table.read_whole(shifted(days, HORIZONS)), outcomes, ["id"], size)
+        streamed = last_per_key(later, KEY, ["row_id"]).where("payload_id IS NOT NULL")
+        restated = pin(rebased(streamed.drop("row_id"), filled_rows(outcomes)))
+        if not restated.isEmpty():
+            both = rows.unionByName(restated, allowMissingColumns=True)
+            table.append(both, replacing=restated.select(*KEY))
+            return
+    table.append(rows)
 
 
 def late_fill(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
@@ -97,7 +147,24 @@ def late_fill(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
 
 def fill(warehouse: Warehouse, payloads: DataFrame) -> None:
     """Apply one batch of retry responses to the daily table and then to the queue."""
-    drain(warehouse, lambda keys: retry_plan.first_covering(keys, payloads), "payload_id")
+    warehouse = warehouse.for_one_job()
+    queued = warehouse.queue.read_whole(missing_ok=True)
+    if not (days := rows_per_date(queued)):
+        return
+    warehouse.daily.check()
+    size = sum(days.values())
+    daily = narrow(warehouse.daily_around(days), queued, ["id"], size)
+    keys = queue.with_resolved(queued, daily, "_copies", size)
+    wanted = narrow(charts.of_job(payloads, "retry"), queued, ["id"], size)
+    outcomes = pin(retry_plan.first_covering(keys, _spread(wanted)))
+
+    changes_queue = "resolved OR sample IS NOT NULL OR _copies > 1"
+    added, changed = outcomes.selectExpr("count(sample)", f"count_if({changes_queue})").first()
+    if added:
+        _append(warehouse, outcomes.where("sample IS NOT NULL"), daily, days, added)
+    if changed:
+        touched = outcomes.where(changes_queue).drop("_copies")
+        warehouse.queue.change(touched.select(*KEY), retry_plan.remaining(touched))
 
 
 def ingest_and_fill(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
@@ -118,7 +185,7 @@ def open_failures(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
     after the success cannot open its day again.
     """
     days = F.when(F.col("job") == "daily", F.array(utc_date("fetched_at")))
-    events = charts.decode(_landed(warehouse, pace, "daily", "retry")).select(
+    events = charts.decode(_spread(_landed(warehouse, pace, "daily", "retry"))).select(
         "id",
         "failure",
         "http_status",
@@ -144,7 +211,7 @@ def fetch_health(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
     Late responses must count, so there is no watermark. The state gains 288 rows per job and day.
     """
     counts = (
-        charts.decode(_landed(warehouse, pace))
+        charts.decode(_spread(_landed(warehouse, pace)))
         .groupBy(F.window("fetched_at", HEALTH_WINDOW), "job")
         .agg(
             *sql(
@@ -163,8 +230,6 @@ def fetch_health(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
 
 def _merge(table: Table, changed: DataFrame, key: list[str], keep: str = "true") -> None:
     """Put changed totals in place of the stored ones. They are absolute, so repeats do no harm."""
-    changed = pin(changed)
-    if table.exists() and changed.isEmpty():
-        return
-    others = table.read(missing_ok=True).join(changed, key, "left_anti")
-    table.replace(others.unionByName(changed.where(keep).select(*table.layout.columns)))
+    table, changed = table.for_one_job(), pin(changed)
+    if not (table.exists() and changed.isEmpty()):
+        table.change(changed.select(*key), changed.where(keep).select(*table.layout.columns))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from daymark.sources.tables import Table
 from daymark.sources.warehouse import Warehouse
 
 
@@ -18,20 +17,22 @@ class Pace:
     """How a stream takes in its landing folder.
 
     Without an ``interval``, such as '1 minute', it works off what has landed and stops. Files are
-    taken in the order of their modification times, at most ``files_per_batch`` at once.
-    ``partitions`` overrides the session's shuffle partitions. A stream with state opens one store
-    for each in every batch, and keeps the number that it first started with.
+    taken in the order of their modification times, at most ``files_per_batch`` at once or else
+    about ``bytes_per_batch``, so that a long backlog is committed piece by piece.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    partitions: int | None = None
+    bytes_per_batch: int = 64 << 30
 
+    def read(self, table: Table) -> DataFrame:
+        """A landing table as a stream that goes at this pace."""
+        if self.files_per_batch:
+            return table.read_stream(maxFilesPerTrigger=self.files_per_batch)
+        return table.read_stream(maxBytesPerTrigger=self.bytes_per_batch)
 
-ONCE = Pace()
 
-# Streams started from several threads must not see each other's settings.
-_STARTING = threading.Lock()
+ONCE = Pace()
 
 
 def start(
@@ -46,28 +47,10 @@ def start(
     After a failure Spark repeats the batch, so ``write`` must be safe to call twice.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.outputs}/checkpoints/{name}")
         .trigger(**trigger)
         .foreachBatch(lambda batch, _batch_id: write(batch))
+        .start()
     )
-    # A batch without data would only evict state, which the next real batch does as well.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if pace.partitions:
-        settings["spark.sql.shuffle.partitions"] = str(pace.partitions)
-    with _STARTING, _overriding(warehouse.spark, settings):
-        return writer.start()
-
-
-@contextmanager
-def _overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A stream takes its own copy of them when it starts."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -1,8 +1,13 @@
-"""Streams over the feed of single samples, which can come late, twice or revised."""
+"""Streams over the feed of single samples, which can come late, twice or revised.
+
+No time is too far off to be kept. One beyond Spark's calendar is filed under that calendar's end.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +17,21 @@ from daymark.functions.numbers import finite, finite_columns
 from daymark.functions.times import (
     HALF_DAY_MS,
     HOUR_MS,
-    date_of_ms,
     midnight_distance,
     midnight_ms,
     nearest_date,
     stamp_literal,
+    utc_date,
+    within_calendar,
 )
 from daymark.operators import midnight
-from daymark.operators.calendar import dates_in, days_later, with_base_dates, with_returns
+from daymark.operators.calendar import (
+    days_later,
+    rows_per_date,
+    shifted,
+    with_base_dates,
+    with_returns,
+)
 from daymark.operators.dedupe import first_per_key, last_per_key
 from daymark.operators.distribution import narrow
 from daymark.schemas import (
@@ -90,7 +102,7 @@ def deduplicate(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
     that the batch touches.
     """
     table = warehouse.table(SAMPLES)
-    feed = warehouse.feed.read_stream(pace.files_per_batch)
+    feed = pace.read(warehouse.feed)
     return start(warehouse, "samples", feed, lambda batch: store_new_samples(table, batch), pace)
 
 
@@ -102,66 +114,72 @@ def store_new_samples(table: Table, feed: DataFrame) -> None:
         feed.groupBy(*key)
         .agg(*delivery)
         .withColumns(finite_columns(*SAMPLE_MEASURES))
-        .withColumn("timestamp_utc", F.timestamp_millis("timestamp_ms"))
+        .withColumn("timestamp_utc", F.timestamp_millis(within_calendar("timestamp_ms")))
+        .withColumn("date", utc_date("timestamp_utc"))
     )
-    _append_unseen(table, first_deliveries, key, date_of_ms("timestamp_ms"))
+    _append_news(table, first_deliveries, key, lambda new, old: new.join(old, key, "left_anti"))
+
 
+def _append_news(
+    table: Table, rows: DataFrame, key: list[str], news: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Append the ``news`` among dated rows, given the stored rows with their keys.
 
-def _append_unseen(table: Table, rows: DataFrame, key: list[str], date: Column | str) -> None:
-    """Append the rows whose key the table lacks, reading only the days that they fall on."""
+    Only the days that the rows fall on are read.
+    """
+    table = table.for_one_job()
     if table.exists():
         rows = pin(rows)
-        if not (days := dates_in(rows, date)):
+        if not (days := rows_per_date(rows)):
             return
-        rows = rows.join(narrow(table.read(days), rows, key), key, "left_anti")
+        rows = news(rows, narrow(table.read(days), rows, key, sum(days.values())))
     table.append(rows.select(*table.layout.columns))
 
 
 def midnight_snapshots(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
     """Keep each asset's sample nearest to midnight within every noon-to-noon window.
 
-    A window closes an hour after its end by the clock of receipt; samples received later are
-    ignored. Each improved pick is stored at once, and :func:`read_snapshots` tells closed windows
-    from open ones. The feed must land in order of receipt.
+    A window closes an hour after its end by the clock of receipt. Samples received later are
+    ignored, and no others, however late their file is picked up: the table is the only state. Each
+    improved pick is stored at once, and :func:`read_snapshots` tells closed windows from open ones.
     """
-    closing_ms = midnight_ms("date") + HALF_DAY_MS
-    # The watermark follows receipt, held within the sample's own window. Following sample times
-    # would let one sample dated in the future close everybody's windows early.
-    clock = F.least("received_at", F.timestamp_millis(closing_ms - 1))
+    store = partial(store_better_picks, warehouse.table(SNAPSHOTS))
+    return start(warehouse, "midnight_picks", pace.read(warehouse.feed), store, pace)
+
+
+def store_better_picks(table: Table, feed: DataFrame) -> None:
+    """Append each window's nearest timely sample in a batch, unless as good a one is stored."""
     in_time = (
-        warehouse.feed.read_stream(pace.files_per_batch)
-        .withColumn("date", nearest_date("timestamp_ms"))
-        .where(F.col("received_at") <= F.timestamp_millis(closing_ms + GRACE_MS))
-        .withColumns({"clock": clock, "distance_ms": midnight_distance("timestamp_ms", "date")})
+        feed.withColumn("date", nearest_date(within_calendar("timestamp_ms")))
+        .where(F.col("received_at") <= _closing())
         .withColumns(finite_columns(*SAMPLE_MEASURES))
     )
-    nearest = F.min(F.struct("distance_ms", "timestamp_ms", "sample_id", *SAMPLE_MEASURES))
-    picks = (
-        in_time.withWatermark("clock", f"{GRACE_MS + 1} milliseconds")
-        .groupBy(*KEY, F.window("clock", "1 day", "1 day", "12 hours"))
-        .agg(nearest.alias("pick"))
-        .select(*KEY, "pick.*")
-    )
 
-    def store(improved: DataFrame) -> None:
-        _append_unseen(warehouse.table(SNAPSHOTS), improved, ["sample_id"], "date")
+    def better(new: DataFrame, old: DataFrame) -> DataFrame:
+        both = new.withColumn("new", F.lit(True)).unionByName(old.withColumn("new", F.lit(False)))
+        order = ["distance_ms", "timestamp_ms", "sample_id", "new"]
+        return first_per_key(both, KEY, order).where("new")
+
+    picks = midnight.nearest_per_date(in_time.drop("received_at"), "sample_id")
+    _append_news(table, picks, KEY, better)
+
 
-    return start(warehouse, "midnight_snapshots", picks, store, pace)
+def _closing() -> Column:
+    return F.timestamp_millis(midnight_ms("date") + HALF_DAY_MS + GRACE_MS)
 
 
 def read_snapshots(warehouse: Warehouse, closed_by: dt.datetime | None = None) -> DataFrame:
     """One sample per asset and date; with ``closed_by``, only those that were final by then."""
     picks = warehouse.table(SNAPSHOTS).read(missing_ok=True)
     if closed_by:
-        closing = F.timestamp_millis(midnight_ms("date") + HALF_DAY_MS + GRACE_MS)
-        picks = picks.where(closing < stamp_literal(closed_by))
+        picks = picks.where(_closing() < stamp_literal(closed_by))
     return midnight.nearest_per_date(picks, "sample_id").drop("sample_id")
 
 
 def live_prices(warehouse: Warehouse, pace: Pace = ONCE) -> StreamingQuery:
     """Keep midnight prices and their returns current, however late a nearer sample arrives."""
     table = warehouse.table(LIVE_PRICES)
-    feed = warehouse.feed.read_stream(pace.files_per_batch)
+    feed = pace.read(warehouse.feed)
     return start(warehouse, "live_prices", feed, lambda batch: upsert_prices(table, batch), pace)
 
 
@@ -175,14 +193,13 @@ def upsert_prices(table: Table, feed: DataFrame) -> None:
         "id",
         "timestamp_ms",
         "sample_id",
-        nearest_date("timestamp_ms").alias("date"),
+        nearest_date(within_calendar("timestamp_ms")).alias("date"),
         finite("price").alias("current_price"),
     )
     offered = pin(midnight.nearest_per_date(dated, "sample_id").select(*dated.columns))
-    days = dates_in(offered)
-    restated = {day + dt.timedelta(days=ahead) for day in days for ahead in (0, *HORIZONS)}
-    nearby = table.read(with_base_dates(restated), missing_ok=True)
-    stored = narrow(nearby, offered, ["id"]).select(*dated.columns)
+    table, days = table.for_one_job(), rows_per_date(offered)
+    nearby = table.read(with_base_dates(shifted(days, [0, *HORIZONS])), missing_ok=True)
+    stored = narrow(nearby, offered, ["id"], sum(days.values())).select(*dated.columns)
 
     both = stored.withColumn("new", F.lit(False)).union(offered.withColumn("new", F.lit(True)))
     nearest = [midnight_distance("timestamp_ms", "date"), "timestamp_ms", "sample_id", "new"]

@@ -15,11 +15,11 @@ def stopping(method: str, table: str, after: bool = False):
     """Expect the code inside to stop before, or just after, it calls a table's write method."""
     write = getattr(Table, method)
 
-    def stop(self, rows):
+    def stop(self, rows, **options):
         if self.layout.name != table:
-            return write(self, rows)
+            return write(self, rows, **options)
         if after:
-            write(self, rows)
+            write(self, rows, **options)
         raise InterruptedError("made-up stop")
 
     with mock.patch.object(Table, method, stop), pytest.raises(Exception, match="made-up stop"):

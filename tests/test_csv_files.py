@@ -7,15 +7,20 @@ import csv
 import datetime as dt
 import io
 import math
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from daymark.jobs import intake
 from daymark.queries import landing
-from daymark.sources import csv_files
-from tests.builders import at, day, frame, records, warehouse_with
+from daymark.schemas import RETURNS, MissingColumnsError
+from daymark.session import pin_columnar
+from daymark.sources import csv_files, csv_splits
+from tests.builders import at, day, frame, records, warehouse_with, write_tables
+from tests.compare import assert_same_rows
 
 TYPES = {
     name: layout.types[name].typeName()
@@ -127,15 +132,63 @@ def test_every_spelling_of_a_date_is_listed(spark, any_dir):
     assert records(landing.normalize_date(spark, any_dir)) == expected
 
 
-def test_absent_queue_columns_are_listed_with_their_defaults(spark, any_dir):
-    defaults = {"status": "queued", "attempts": "0", "last_error": ""}
-    expected = sorted(
-        (file_id, column, defaults.get(column))
-        for file_id, kind, header, _, missing in landed_files(any_dir)
-        for column in csv_files.data_columns("queue")
-        if kind == "queue" and not missing and column not in header
-    )
-    assert records(landing.default_columns(spark, any_dir)) == expected
+def test_queue_rows_take_defaults_only_for_columns_that_their_file_lacks(spark, tmp_path):
+    bodies = ["id,date,attempts\na,2026-01-01,\n", "id,date,status,attempts,last_error\nb,2026-01-01,,4,\n"]
+    folder = write_tables(tmp_path, csv_files=[file_of("queue", body) for body in bodies])
+    assert records(landing.default_columns(spark, folder)) == [
+        (1, 1, "a", day("2026-01-01"), "queued", None, "", "status,last_error"),
+        (2, 1, "b", day("2026-01-01"), None, 4, None, None),
+    ]
+
+
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    """Read text in splits of 150 bytes, and the Parquet that is made of it as usual."""
+
+    def pin_lines(lines):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "150")
+        try:
+            pinned = pin_columnar(lines)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert pinned.select("split").distinct().count() > 20
+        return pinned
+
+    monkeypatch.setattr(csv_splits, "pin_columnar", pin_lines)
+
+
+def test_files_on_storage_give_the_same_rows_and_rejects_as_landed_ones(spark, any_dir, tmp_path):
+    landed = spark.read.parquet(f"{any_dir}/csv_files.parquet").where("kind = 'daily' AND body != ''")
+    for file in landed.collect():
+        (tmp_path / f"file {file.file_id}.csv").write_bytes(file.body.encode())
+    found = csv_files.read_stored_records(spark, str(tmp_path), "daily")
+    found = found.withColumn("file_id", F.regexp_extract("file_name", r"(\d+)\.csv", 1).cast("long"))
+    both = found, csv_files.read_records(landed, "daily")
+    assert_same_rows(*(rows.drop("file_name", "landed_at") for rows in both))
+
+
+def test_one_file_is_migrated_in_order_wherever_its_splits_begin(spark, tmp_path, tiny_splits):
+    rng = random.Random(0)
+    pieces = ['"', '""', ",", "\n", "\r\n", "\n\n", "x,2026-01-01,1,y\n" * 12, "é", " ", "\\"]
+    names = ["".join(rng.choices(pieces, k=rng.randrange(1, 6))) for _ in range(60)]
+    with (tmp_path / "store.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        file.write(f'id,date,current_price,name,{RETURNS[0]}\n\nb,2026-01-01,0,5" wide,\nragged\n')
+        csv.writer(file).writerows(("a", "2026-01-01", n, name, 2.5) for n, name in enumerate(names))
+    warehouse = warehouse_with(spark, tmp_path)
+    for _ in range(2):
+        imported = intake.migrate_daily_csv(spark, f"{tmp_path}/store.csv", warehouse.daily.path)
+    expected = [(1, 0, '5" wide', None), *((n + 3, n, name, 2.5) for n, name in enumerate(names))]
+    assert records(warehouse.daily.read(), "row_id", "current_price", "name", RETURNS[0]) == expected
+    assert records(imported.rejects, "record_no", "reason") == [(2, "ragged")]
+
+
+@pytest.mark.parametrize("text", [None, "", "id,date\na,2026-01-01\n"])
+def test_a_migration_stops_if_the_file_or_a_required_column_is_absent(spark, tmp_path, text):
+    if text is not None:
+        (tmp_path / "store.csv").write_text(text)
+    with pytest.raises(FileNotFoundError if text is None else MissingColumnsError):
+        intake.migrate_daily_csv(spark, f"{tmp_path}/store.csv", f"{tmp_path}/daily")
+    assert not list(tmp_path.glob("daily*"))
 
 
 def test_rejected_files_and_dropped_records_are_stored_with_reasons(spark, tmp_path):
@@ -178,7 +231,7 @@ def test_files_on_disk_become_the_daily_table_in_file_order(spark, tmp_path):
         "2026-01-01,0041,2,2026-01-02T00:10:00+00:00\n"
     )
     warehouse = warehouse_with(spark, tmp_path)
-    files = csv_files.read_files(spark, str(tmp_path / "prices.csv"), "daily")
+    files = str(tmp_path / "prices.csv")
     imported = intake.import_csv(warehouse, "daily", files, {"last_run_utc": "written"})
     intake.adopt_import(warehouse, "daily", imported.records)
     columns = ["row_id", "id", "date", "current_price", "last_run_utc"]
@@ -195,7 +248,7 @@ def test_a_history_file_can_be_taken_over(spark, tmp_path):
         "a,3,never,0\n"
     )
     warehouse = warehouse_with(spark, tmp_path)
-    files = csv_files.read_files(spark, str(tmp_path / "history.csv"), "history")
+    files = str(tmp_path / "history.csv")
     imported = intake.import_csv(warehouse, "history", files)
     intake.adopt_import(warehouse, "history", imported.records)
     assert records(imported.rejects, "record_no", "reason") == [(2, "bad_date")]

@@ -6,7 +6,6 @@ from daymark import Warehouse
 from daymark.jobs import intake, maintenance, publish
 from daymark.jobs.daily import run_daily
 from daymark.schemas import FROZEN_RANK, IDENTITY, RETURNS
-from daymark.sources import csv_files
 from tests.builders import asset, at, chart, day, records, response, stored, warehouse_with
 from tests.stops import stopping
 
@@ -72,7 +71,7 @@ def test_a_rebuild_without_usable_responses_leaves_the_table_alone(spark, tmp_pa
 def test_a_frozen_universe_file_can_be_adopted(spark, data_dir):
     warehouse, freeze_day = Warehouse.at(spark, data_dir).branch(), day("2025-12-01")
     largest = publish.freeze_universe(warehouse, freeze_day, count=20)
-    files = csv_files.read_files(spark, warehouse.export("universe").current(), "universe")
+    files = warehouse.export("universe").path
     imported = intake.import_csv(warehouse, "universe", files)
     intake.adopt_import(warehouse, "universe", imported.records)
     frozen = records(largest.where(largest.listing_date == freeze_day), *IDENTITY, "cap_rank")

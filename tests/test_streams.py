@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,9 +14,26 @@ import pytest
 from daymark import Warehouse
 from daymark.queries import streams_sql
 from daymark.schemas import KEY, MEASURES, RETURNS
+from daymark.sources import charts
+from daymark.sources.files import Folder
 from daymark.streaming import responses, samples
 from daymark.streaming.runner import Pace
-from tests.builders import arrow_table, asset, at, chart, day, ms, records, response, write_tables
+from tests.builders import (
+    arrow_table,
+    asset,
+    at,
+    chart,
+    day,
+    files_under,
+    frame,
+    ms,
+    queued,
+    records,
+    response,
+    stored,
+    warehouse_with,
+    write_tables,
+)
 from tests.compare import assert_same_rows, run_sql
 from tests.stops import stopping
 
@@ -99,7 +117,7 @@ def test_only_a_failed_second_pass_queues_a_day_and_a_late_success_clears_it(spa
     assert records(payloads.warehouse.daily.read(), "current_price") == [(5,)]
 
 
-def test_late_fill(payloads, awkward_dir):
+def test_late_fill(payloads, awkward_dir, spark):
     order = ["fetched_at", "payload_id"]
     warehouse = payloads.replay(responses.late_fill, order, ("append", "daily_markets"))
 
@@ -111,6 +129,55 @@ def test_late_fill(payloads, awkward_dir):
     assert_same_rows(fills, expected("filled", *fills.columns))
     assert_same_rows(warehouse.queue.read().select(*KEY), expected("queued", *KEY))
 
+    in_one_batch = Warehouse.at(spark, awkward_dir).branch()
+    responses.late_fill(in_one_batch).awaitTermination()
+    assert_same_rows(*(each.daily.read_own().drop("row_id") for each in (warehouse, in_one_batch)))
+
+
+@pytest.mark.parametrize("first_job", ["daily", "retry"])
+def test_a_later_fill_restates_the_streamed_row_that_rests_on_it(spark, tmp_path, first_job):
+    waiting = [queued("a", "2026-01-09"), queued("a", "2026-01-10")]
+    old = [stored("a", "2026-01-03", 55.0), stored("a", "2026-01-16", 1.0)]
+    given = write_tables(tmp_path / "given", universe=[asset("a")], daily_markets=old, retry_queue=waiting)
+    payloads = Landing(spark, given, tmp_path, "chart_payloads")
+    payloads.land([response("a", first_job, "2026-01-10 06:00", chart({"2026-01-10": 110}))])
+    payloads.run(responses.ingest_and_fill)
+    payloads.land([response("a", "retry", "2026-01-15 06:00", chart({"2026-01-09": 100}))])
+    with stopping("append", "daily_markets", after=True):
+        payloads.run(responses.ingest_and_fill)
+    payloads.run(responses.ingest_and_fill)
+    assert records(payloads.warehouse.daily.read(), "current_price", *RETURNS[:2]) == [
+        (1, None, None),
+        (55, None, None),
+        (100, None, None),
+        (110, pytest.approx(10), 100),
+    ]
+    assert payloads.warehouse.queue.read().isEmpty()
+
+
+def test_the_listings_and_rows_written_per_batch_stay_flat(spark, tmp_path):
+    waiting = [queued(f"a{number}", "2026-01-09") for number in range(50)]
+    warehouse = warehouse_with(spark, tmp_path, daily_markets=[], retry_queue=waiting)
+    listings, written, body = [], [], chart({"2026-01-09": 1})
+    for number in range(6):
+        before = files_under(tmp_path)
+        batch = frame(spark, "chart_payloads", [response(f"a{number}", "retry", "2026-01-15", body)])
+        with mock.patch.object(Folder, "_at", autospec=True, side_effect=Folder._at) as looked_at:
+            responses.fill(warehouse, batch)
+        new = [path for path in files_under(tmp_path) - before if path.suffix == ".parquet"]
+        listings.append(looked_at.call_count)
+        written.append(sum(pq.read_metadata(path).num_rows for path in new))
+    assert written == [2] * 6 and len(set(listings[1:])) == 1
+    assert warehouse.queue.read().count() == 44
+
+
+def test_responses_for_stored_or_untracked_keys_are_not_parsed(spark, tmp_path):
+    tables = {"universe": [asset("a"), asset("b")], "daily_markets": [stored("b", "2026-01-15", 1.0)]}
+    landed = [response(name, "daily", "2026-01-15", chart({"2026-01-15": 5})) for name in "abc"]
+    with mock.patch.object(charts, "decode", side_effect=charts.decode) as decode:
+        responses.ingest(warehouse_with(spark, tmp_path, **tables), frame(spark, "chart_payloads", landed))
+    assert records(decode.call_args.args[0], "id") == [("a",)]
+
 
 def test_one_stream_can_queue_a_day_and_fill_it_later(spark, tmp_path):
     given = write_tables(tmp_path / "given", universe=[asset("a"), asset("b")], daily_markets=[])
@@ -124,13 +191,13 @@ def test_one_stream_can_queue_a_day_and_fill_it_later(spark, tmp_path):
 
 
 def test_open_failures(payloads, awkward_dir):
-    warehouse = payloads.replay(responses.open_failures, None, ("replace", "open_failures"))
+    warehouse = payloads.replay(responses.open_failures, None, ("append", "open_failures"))
     expected = run_sql(streams_sql.STREAM_QUEUE_STATE, awkward_dir)
     assert_same_rows(warehouse.table(responses.OPEN_FAILURES).read(), expected)
 
 
 def test_fetch_health(payloads, awkward_dir):
-    warehouse = payloads.replay(responses.fetch_health, None, ("replace", "fetch_health"))
+    warehouse = payloads.replay(responses.fetch_health, None, ("append", "fetch_health"))
     expected = run_sql(streams_sql.STREAM_FETCH_HEALTH, awkward_dir)
     assert_same_rows(warehouse.table(responses.FETCH_HEALTH).read(), expected)
 
@@ -143,9 +210,9 @@ def test_sample_dedup_even_if_the_whole_feed_comes_again(feed, awkward_dir):
     assert_same_rows(warehouse.table(samples.SAMPLES).read(), expected)
 
 
-def test_midnight_snapshots(feed, awkward_dir):
+def test_midnight_snapshots_from_files_in_any_order(feed, awkward_dir):
     write = ("append", "midnight_snapshots")
-    warehouse = feed.replay(samples.midnight_snapshots, ["received_at"], write)
+    warehouse = feed.replay(samples.midnight_snapshots, None, write)
     expected = run_sql(streams_sql.STREAM_MIDNIGHT_SNAPSHOT, awkward_dir)
     assert_same_rows(samples.read_snapshots(warehouse), expected)
 
@@ -179,3 +246,19 @@ def test_a_nearer_sample_rewrites_only_its_day_and_the_returns_resting_on_it(fee
     current = records(samples.read_live_prices(feed.warehouse), "date", RETURNS[0])
     assert [change for _, change in current] == [None, 25, 0]
     assert feed.warehouse.table(samples.LIVE_PRICES).read().count() == 5
+
+
+@pytest.mark.parametrize(
+    ("stream", "layout"),
+    [
+        (samples.deduplicate, samples.SAMPLES),
+        (samples.midnight_snapshots, samples.SNAPSHOTS),
+        (samples.live_prices, samples.LIVE_PRICES),
+    ],
+)
+def test_times_sent_in_microseconds_or_nanoseconds_stop_no_stream(feed, stream, layout):
+    times = [ms("2026-01-01") * factor for factor in (1, 10**3, 10**6)]
+    for _ in range(2):
+        feed.land([sample(n, "2026-01-01", 1.0) | {"timestamp_ms": t} for n, t in enumerate(times)])
+    feed.run(stream)
+    assert records(feed.warehouse.table(layout).read(), "timestamp_ms") == [(t,) for t in times]

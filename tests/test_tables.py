@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daymark import Table, Warehouse, schemas
+from daymark.sources import tables
 from daymark.sources.csv_export import CsvExport
 from tests.builders import day, files_under, frame, queued, records, stored, warehouse_with
 from tests.plans import plan_text
@@ -53,6 +54,42 @@ def test_absent_queue_columns_get_defaults_and_extra_ones_stay(spark, tmp_path):
     assert row["owner.name"] == "ops"
 
 
+def test_defaults_survive_appends_and_a_stored_null_stays_null(spark, tmp_path):
+    pq.write_table(pa.table({"date": [day("2026-01-01")], "id": ["a"]}), tmp_path / "retry_queue.parquet")
+    queue = Warehouse.at(spark, str(tmp_path)).branch().queue
+    queue.append(frame(spark, "retry_queue", [queued("b", "2026-01-01", status=None)]))
+    queue.append(frame(spark, "retry_queue", [queued("c", "2026-01-01")]).select("id", "date"))
+    for rows in queue.read(), queue.read_whole():
+        assert records(rows, "id", "status", "attempts", "last_error") == [
+            ("a", "queued", 0, ""),
+            ("b", None, 1, None),
+            ("c", "queued", 0, ""),
+        ]
+
+
+def test_changing_keys_replaces_only_their_earlier_rows_and_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 3)
+    waiting = [queued(name, "2026-01-01", owner="ops") for name in "aabc"]
+    warehouse = warehouse_with(spark, tmp_path, retry_queue=waiting)
+    for name, attempts in [("a", [2]), ("b", []), ("a", []), ("a", [3]), ("d", [4])]:
+        rows = frame(spark, "retry_queue", [queued(name, "2026-01-01", attempts=n) for n in attempts])
+        warehouse.queue.change(spark.createDataFrame([(name,)], "id STRING"), rows.drop("row_id"))
+    assert records(warehouse.queue.read_whole(), "id", "attempts", "owner") == [
+        ("a", 3, None),
+        ("c", 1, "ops"),
+        ("d", 4, None),
+    ]
+    assert warehouse.superseded() == [f"{warehouse.queue.path}/snapshot=0"]
+
+
+def test_a_failed_change_removes_nothing_even_after_the_next_write(spark, warehouse):
+    bad = failing(new_rows(spark, stored("bad", "2025-12-01", 3.0)))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.daily.change(warehouse.daily.read().select("id"), bad)
+    warehouse.daily.append(new_rows(spark, stored("b", "2025-12-01", 2.0)))
+    assert records(warehouse.daily.read(), "id") == [("a",), ("b",)]
+
+
 def test_later_appends_get_higher_row_ids_even_after_an_empty_one(spark, warehouse):
     warehouse.daily.append(new_rows(spark, stored("a", "2025-11-30", 2.0)))
     assert warehouse.daily.append(new_rows(spark)).isEmpty()
@@ -133,9 +170,24 @@ def test_csv_exports_read_back_exactly(spark, tmp_path_factory, rows):
     assert records(export.read(written.schema), "n", "a", "x", "b") == expected
 
 
-def test_an_export_takes_the_place_of_the_last_and_every_file_has_a_header(spark, tmp_path):
-    export = CsvExport(spark, str(tmp_path))
+def test_an_export_takes_the_place_of_the_last_and_every_file_has_a_header(spark, warehouse):
+    export = warehouse.export("dashboard")
     export.replace(spark.range(100, 200))
     export.replace(spark.range(4, numPartitions=2))
-    files = [list(csv.reader(path.open())) for path in sorted(Path(export.current()).glob("*.csv"))]
+    files = [list(csv.reader(path.open())) for path in sorted(Path(export.path).rglob("[!.]*"))]
     assert files == [[["id"], ["0"], ["1"]], [["id"], ["2"], ["3"]]]
+    assert spark.read.csv(warehouse.superseded(), header=True).count() == 100
+
+
+def test_a_failed_export_leaves_the_last_one_in_place(spark, warehouse):
+    path = warehouse.export("dashboard").replace(spark.range(3))
+    with pytest.raises(Exception, match="made-up failure"):
+        CsvExport(spark, path).replace(failing(new_rows(spark, stored("bad", "2025-12-01", 3.0))))
+    assert records(spark.read.csv(path, header=True)) == [("0",), ("1",), ("2",)]
+
+
+def test_an_export_does_not_take_over_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("mine")
+    with pytest.raises(FileExistsError):
+        CsvExport(spark, str(tmp_path)).replace(spark.range(1))
+    assert files_under(tmp_path) == {tmp_path / "notes.csv"}
