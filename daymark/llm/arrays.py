@@ -91,7 +91,8 @@ def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
 def as_binaries(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
     """An Arrow binary column with the bytes of ``values`` between consecutive bounds."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

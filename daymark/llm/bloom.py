@@ -37,7 +37,7 @@ def build_shard(keys: np.ndarray, levels: np.ndarray, lowest: np.ndarray) -> np.
 
 @dataclass(frozen=True)
 class Filter:
-    """Shards for equal ranges of keys, end to end: shard ``s`` is ``words[bounds[s]:bounds[s+1]]``."""
+    """The shards for equal ranges of keys, laid end to end between their ``bounds``."""
 
     words: np.ndarray
     bounds: np.ndarray
@@ -50,14 +50,17 @@ class Filter:
         level = lowest[open_keys]
         while len(open_keys):
             places, masks = _probe(keys[open_keys], level, sizes[open_keys])
-            present = (self.words[starts[open_keys] + places] & masks == masks) & (level < len(COUNTS))
+            words = self.words[starts[open_keys] + places]
+            present = (words & masks == masks) & (level < len(COUNTS))
             open_keys, level = open_keys[present], level[present]
             found[open_keys] = level
             level += 1
         return found
 
 
-def _probe(keys: np.ndarray, levels: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _probe(
+    keys: np.ndarray, levels: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bits within it of each entry. One word makes a probe one memory access."""
     hashes = mix(keys + levels.view(np.uint64) * GOLDEN)
     masks = np.zeros(len(keys), np.uint64)

@@ -2,9 +2,9 @@
 
 After Chakraborty, Goldenberg and Koucký, "Streaming Algorithms for Embedding and Computing Edit
 Distance in the Low Distance Regime" (2016). A walk along a sequence writes out the symbol under it
-and then moves on, or not, by a coin that depends on the step and that symbol. Walks over two similar
-sequences fall back into step after an edit, so their outputs are near in Hamming distance, and a few
-sampled positions of the output make a hash under which they tend to collide.
+and then moves on, or not, by a coin that depends on the step and that symbol. Walks over two
+similar sequences fall back into step after an edit, so their outputs are near in Hamming distance,
+and a few sampled positions of the output make a hash under which they tend to collide.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ class Hasher:
 
     @classmethod
     def draw(cls, length: int, random: np.random.Generator) -> Hasher:
-        """One round of walks. A walk takes two steps per symbol on average, so it gets that many."""
+        """One round of walks. Each gets two steps per symbol, as it needs on average."""
         coins = random.integers(0, 1 << 16, (2 * length, _WALKS_PER_ROUND), np.uint16) | 1
         shape = _WALKS_PER_ROUND, _HASHES_PER_WALK, _POSITIONS_PER_HASH
         return cls(coins, random.integers(0, 2 * length, shape))
@@ -69,9 +69,10 @@ def hasher_for(length: int, edits: int, recall: float) -> Hasher:
     missed, rounds = np.stack([originals, _edited(originals, edits, random)]), []
     while not rounds or missed.shape[1] > (1 - recall) * _TRIALS:
         if len(rounds) == _MAX_ROUNDS:
-            raise ValueError(f"cannot reach a recall of {recall} for {edits} edits in {length} words")
+            raise ValueError(f"recall {recall} is out of reach at {edits} edits in {length} words")
         rounds.append(Hasher.draw(length, random))
-        missed = missed[:, (rounds[-1].hashes(missed[0]) != rounds[-1].hashes(missed[1])).all(axis=1)]
+        before, after = map(rounds[-1].hashes, missed)
+        missed = missed[:, (before != after).all(axis=1)]
     coins, positions = zip(*((one.coins, one.positions) for one in rounds), strict=True)
     return Hasher(np.concatenate(coins, axis=1), np.concatenate(positions))
 
@@ -82,7 +83,8 @@ def _edited(sequences: np.ndarray, edits: int, random: np.random.Generator) -> n
     for _ in range(edits):
         # A shift of -1 inserts a symbol, 0 replaces one and 1 deletes one.
         place, shift = random.integers(0, length, (count, 1)), random.integers(-1, 2, (count, 1))
-        taken = np.where((columns == place) & (shift <= 0), length, columns + shift * (columns >= place))
+        new = (columns == place) & (shift <= 0)
+        taken = np.where(new, length, columns + shift * (columns >= place))
         other = random.integers(1, 1 << 64, (count, 1), np.uint64)
         sequences = np.take_along_axis(np.hstack([sequences, other]), taken, axis=1)
     return sequences

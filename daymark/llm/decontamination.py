@@ -93,7 +93,7 @@ def _finder(docs: DataFrame, index: Index):
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The words of texts in lower case, parted by white space and by ASCII or general punctuation."""
+    """The words of texts in lower case, parted by white space and by common punctuation."""
     bounds, data = bytes_of(pc.utf8_lower(texts.fill_null("")))
     kept = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     # In UTF-8, the Latin-1 signs start with C2 and general punctuation with E2 80.
@@ -135,7 +135,8 @@ class _Table:
         firsts = np.searchsorted(self.hashes, probes)
         counts = np.searchsorted(self.hashes, probes, side="right") - firsts
         entries = ranges(firsts, counts)
-        return np.stack([self.items[entries], starts[windows].repeat(counts) - self.offsets[entries]])
+        beginnings = starts[windows].repeat(counts) - self.offsets[entries]
+        return np.stack([self.items[entries], beginnings])
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,8 @@ class Index:
         words = plain_words(benchmark["text"].combine_chunks())
         items, by_length = np.split(words.hashes(), words.bounds[1:-1]), defaultdict(list)
         for item in np.flatnonzero(words.counts >= min_words):
-            cuts = np.linspace(0, len(items[item]), frames.parts_for(len(items[item]), _PIECE_WORDS) + 1)
+            size = len(items[item])
+            cuts = np.linspace(0, size, frames.parts_for(size, _PIECE_WORDS) + 1)
             for start, end in pairwise(cuts.astype(int).tolist()):
                 by_length[end - start].append((item, start))
         tables, grams = [], np.zeros(1 << (16 * len(words.starts)).bit_length(), np.uint64)
@@ -165,7 +167,8 @@ class Index:
             edits = length * edit_percent // 100
             tables.append(_Table.of(pieces, np.array(places, np.int32), edits, recall))
             for width in _screen_widths(length, edits):
-                grams[_slots(gram_hashes(pieces.ravel(), width), grams)] |= np.uint64(1 << length - 1)
+                slots = _slots(gram_hashes(pieces.ravel(), width), grams)
+                grams[slots] |= np.uint64(1 << length - 1)
         return cls(benchmark["item_id"].to_pylist(), items, edit_percent, tables, grams)
 
     def find(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
@@ -217,8 +220,8 @@ class Index:
                 if starts is None:
                     starts = _starts_that_reach(places, needed, reach)
                 else:
-                    within = np.searchsorted(places, starts + reach, "right") - np.searchsorted(places, starts)
-                    starts = starts[within >= needed]
+                    first, end = np.searchsorted(places, [starts, starts + reach + 1])
+                    starts = starts[end - first >= needed]
                 if not len(starts):
                     break
             yield table, starts

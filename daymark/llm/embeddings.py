@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.functions.columns import sql
 from daymark.llm import frames
 from daymark.llm.arrays import as_lists, least_linked, owners_of, ranges
 from daymark.llm.forests import FOREST, forest_rows, with_components
@@ -36,12 +37,12 @@ _BLOCKS = "block long, low array<double>, high array<double>, rows binary"
 def cosine_components(
     vectors: DataFrame, threshold: float = 0.9, grid_axes: int = 16, block_rows: int = 4096
 ) -> DataFrame:
-    """Link the rows of ``vec_id`` and ``embedding`` whose cosine, in doubles, reaches ``threshold``.
+    """Link rows of ``vec_id`` and ``embedding`` whose cosine, in doubles, reaches ``threshold``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do two of different lengths link. Rows without an id are left out, rows that share one count
-    as the greatest of their vectors, and other columns are ignored. Equal vectors are joined as one.
-    The last two arguments do not change the result.
+    as the greatest of their vectors, and other columns are ignored. Equal vectors are joined as
+    one. The last two arguments do not change the result.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the least id
     reachable by links) and ``kept`` (whether that is its own).
@@ -52,10 +53,10 @@ def cosine_components(
     rows = rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("embedding").alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = finite & F.exists("vector", lambda x: x != 0)
-    twice_hashed = F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))
+    twice_hashed = F.struct(*sql(a="xxhash64(vector)", b="xxhash64(1, vector)"))
     rows = frames.settle(rows.withColumn("digest", F.when(usable, twice_hashed)))
     classes = rows.dropna(subset="digest").groupBy("digest").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        *sql(node="min(vec_id)", copies="count(*)", vector="first(vector)")
     )
     classes = frames.settle(classes)
     forests = _grid_join(classes.drop("digest"), threshold, grid_axes, block_rows)
@@ -99,7 +100,12 @@ def _grid_join(classes: DataFrame, threshold: float, grid_axes: int, block_rows:
     blocks = frames.settle(blocks.applyInArrow(seal, _BLOCKS))
     pairs = close_blocks(blocks.drop("rows"), frames.parts_for(count, block_rows), epsilon)
     wanted = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    return blocks.select("block", "rows").join(wanted, "block").groupBy("a", "b").applyInArrow(join, FOREST)
+    return (
+        blocks.select("block", "rows")
+        .join(wanted, "block")
+        .groupBy("a", "b")
+        .applyInArrow(join, FOREST)
+    )
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -140,24 +146,24 @@ def close_blocks(boxes: DataFrame, count: int, epsilon: float) -> DataFrame:
     if count == 1:
         return boxes.selectExpr("block AS a", "block AS b")
     ends = {
-        side: F.reduce(F.collect_list(side), F.first(side), lambda x, y: F.zip_with(x, y, outer))
-        for side, outer in [("low", lambda x, y: F.least(x, y)), ("high", lambda x, y: F.greatest(x, y))]
+        side: f"""reduce(collect_list({side}), first({side}),
+                         (so_far, box) -> zip_with(so_far, box, (x, y) -> {outer}(x, y)))"""
+        for side, outer in [("low", "least"), ("high", "greatest")]
     }
-    intervals = boxes.groupBy(F.expr(f"block DIV {_FANOUT}").alias("block"))
-    intervals = intervals.agg(*(end.alias(side) for side, end in ends.items()))
+    intervals = boxes.groupBy(*sql(block=f"block DIV {_FANOUT}")).agg(*sql(**ends))
     pairs = close_blocks(intervals, frames.parts_for(count, _FANOUT), epsilon)
     for side in "ab":
         first = F.col(side) * _FANOUT
         pairs = pairs.withColumn(side, F.explode(F.sequence(first, first + _FANOUT - 1)))
         pairs = pairs.join(boxes.toDF(side, f"{side}_low", f"{side}_high"), side)
-    gap = "greatest(a_low[n] - b_high[n], b_low[n] - a_high[n], 0)"
-    distance = F.expr(f"sqrt(reduce(transform(a_low, (_, n) -> {gap}), 0D, (sum, x) -> sum + x * x))")
+    gaps = "transform(a_low, (low, n) -> greatest(low - b_high[n], b_low[n] - a_high[n], 0))"
+    distance = F.expr(f"sqrt(reduce({gaps}, 0D, (sum, gap) -> sum + gap * gap))")
     return pairs.where((F.col("a") <= F.col("b")) & (distance <= epsilon)).select("a", "b")
 
 
 @dataclass(frozen=True)
 class _Block:
-    """Consecutive vectors of the grid order, with their ``points`` on the grid's axes."""
+    """Consecutive vectors: exact, as ``rough`` unit vectors, and as ``points`` on the axes."""
 
     nodes: np.ndarray
     copies: np.ndarray
@@ -171,10 +177,13 @@ class _Block:
         table = np.frombuffer(packed, np.int64).reshape(-1, 3 + len(axes))
         vectors = table[:, 3:].copy().view(np.float64)
         unit = _unit(vectors)
-        return cls(*table[:, :3].T, vectors, unit.astype(np.float32), np.asfortranarray(unit @ axes))
+        points = np.asfortranarray(unit @ axes)
+        return cls(*table[:, :3].T, vectors, unit.astype(np.float32), points)
 
 
-def _close_leaves(left: _Block, a: slice, right: _Block, b: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
+def _close_leaves(
+    left: _Block, a: slice, right: _Block, b: slice, epsilon: float
+) -> Iterator[tuple[slice, slice]]:
     """The pairs of short intervals within ``a`` and ``b`` that may hold a link."""
     if left is right and a.start >= b.stop:
         return
@@ -207,7 +216,8 @@ def _join_blocks(left: _Block, right: _Block, threshold: float, epsilon: float)
         a = np.flatnonzero(near.any(axis=1)) + rows.start
         b = np.flatnonzero(near.any(axis=0)) + columns.start
         here, there = left.vectors[a], right.vectors[b]
-        cosines = here @ there.T / np.sqrt(np.outer((here * here).sum(axis=1), (there * there).sum(axis=1)))
+        squares = np.outer((here * here).sum(axis=1), (there * there).sum(axis=1))
+        cosines = here @ there.T / np.sqrt(squares)
         linked = (cosines >= threshold) & (left.lengths[a, None] == right.lengths[b])
         linked &= a[:, None] < b + shift
         links[a] += linked @ right.copies[b]

@@ -34,16 +34,24 @@ def settle(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
-def identified_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id`` and ``text`` of the documents that have an id, without any other input column."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
-    return texts.where("doc_id IS NOT NULL")
+def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id`` and ``text``, without any other input column that might clash with a new one."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
+
+
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """Like :func:`texts_of`, for the documents that have an id."""
+    return texts_of(docs).where("doc_id IS NOT NULL")
+
+
+def totals(rows: DataFrame, *values: Column | str) -> list[int]:
+    """The sums of some values over all rows; zeros if there are none."""
+    return [total or 0 for total in rows.agg(*map(F.sum, values)).first()]
 
 
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, by which operators decide into how many parts to cut their work."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-    return docs.agg(F.sum(size)).first()[0] or 0
+    return totals(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)[0]
 
 
 def parts_for(total: int, part_size: int) -> int:
@@ -59,7 +67,7 @@ def groups_for(rows: DataFrame, total: int, group_size: int) -> int:
 def with_sums_before(
     rows: DataFrame, values: Mapping[str, Column], order: Sequence[str], within: str | None = None
 ) -> DataFrame:
-    """Add, under each name, the sum of a whole number over the earlier rows of the group ``within``.
+    """Add, under each name, the sum of a whole number over the earlier rows ``within`` a group.
 
     No group is held by one task. The rows are dealt into ranges, every range is summed by itself,
     and only the totals of a group's ranges meet.
@@ -76,6 +84,7 @@ def with_sums_before(
     totals = dealt.groupBy("_range").agg(*(F.sum(name).alias(name) for name in values))
     carried = before(Window.partitionBy("_range._group").orderBy("_range.number"))
     local = dealt.withColumns(before(Window.partitionBy("_range").orderBy(*order)))
-    joined = local.join(totals.select("_range", F.struct(*carried.values()).alias("_carried")), "_range")
+    offsets = totals.select("_range", F.struct(*carried.values()).alias("_carried"))
+    joined = local.join(offsets, "_range")
     summed = joined.withColumns({name: F.col(name) + F.col("_carried")[name] for name in values})
     return summed.drop("_range", "_group", "_carried")

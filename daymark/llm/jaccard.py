@@ -77,7 +77,7 @@ def jaccard_components(
     classes = members.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    blocks = frames.groups_for(docs, members.agg(F.sum("bytes")).first()[0] or 0, block_bytes)
+    blocks = frames.groups_for(docs, *frames.totals(members, "bytes"), block_bytes)
     sets = frames.settle(_shared_sets(texts, classes, blocks, width, percent))
     forests = _join_trees(_grow_trees(sets, tree_docs), percent)
     found = with_components(sets.select("node", "digest", "copies", "n_shingles"), forests)
@@ -99,7 +99,9 @@ def _digests(texts: DataFrame) -> DataFrame:
     rows = texts.selectExpr(
         "doc_id", "unhex(sha2(text, 256)) AS digest", f"octet_length(text) + {ROW_BYTES} AS bytes"
     )
-    return rows.groupBy("doc_id").agg(F.max("digest").alias("digest"), F.sum("bytes").alias("bytes"))
+    return rows.groupBy("doc_id").agg(
+        F.max("digest").alias("digest"), F.sum("bytes").alias("bytes")
+    )
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +143,7 @@ def _shared_sets(
         counts, holders = tally.look_up(mail["parcel"].drop_null(), 2, shingles & tally.SHORT_KEY)
         sizes = np.bincount(owners, minlength=len(wanted))
         shared = np.bincount(owners[counts > 0], minlength=len(wanted))
-        # A set's own shingles come first in its prefix, which leaves so many places for shared ones.
+        # A set's own shingles come first in its prefix, and leave so many places for shared ones.
         places = np.maximum(shared - -(-sizes * percent // 100) + 1, 0) * (sizes > 0)
         shared *= places > 0
         kept = np.flatnonzero((counts > 0) & (places > 0)[owners])
@@ -165,7 +167,11 @@ def _shared_sets(
     parcels = by_block(texts).cogroup(by_block(classes)).applyInArrow(ask, tally.PARCELS)
     mail = classes.unionByName(tally.corpus_totals(parcels, at_least=2), allowMissingColumns=True)
     columns = "node long, digest binary, copies long, n_shingles long, groves array<long>"
-    return by_block(texts).cogroup(by_block(mail)).applyInArrow(describe, f"{columns}, shared binary")
+    return (
+        by_block(texts)
+        .cogroup(by_block(mail))
+        .applyInArrow(describe, f"{columns}, shared binary")
+    )
 
 
 def _texts_of(classes: pa.Table, block: pa.Table) -> pa.ChunkedArray:
@@ -251,7 +257,8 @@ def _links(left: _Tree, right: _Tree, percent: int) -> pa.Table:
     of_left = trees.leaves(left.shared, left.sizes, bits)
     of_right = of_left if left is right else trees.leaves(right.shared, right.sizes, bits)
     a, b = trees.traverse(of_left, of_right, percent)
-    here = (left.nodes[a] != right.nodes[b]) & (trees.overlaps(left.lesser, right.lesser, a, b) == 0)
+    met_before = trees.overlaps(left.lesser, right.lesser, a, b) > 0
+    here = (left.nodes[a] != right.nodes[b]) & ~met_before
     a, b = a[here], b[here]
     overlap = trees.overlaps(left.shared, right.shared, a, b)
     similar = trees.is_similar(overlap, left.sizes[a] + right.sizes[b], percent)

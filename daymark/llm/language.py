@@ -68,7 +68,9 @@ class LanguageModel:
             best[known], scores[known] = chances.argmax(axis=1), chances.max(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         rejected = (scores == 0) | (scores < self.threshold)
-        return pa.StructArray.from_arrays([names, scores, rejected], ["lang_pred", "score", "rejected"])
+        return pa.StructArray.from_arrays(
+            [names, scores, rejected], ["lang_pred", "score", "rejected"]
+        )
 
 
 def train(
@@ -167,7 +169,9 @@ def _sample(labelled: DataFrame, max_examples: int, example_chars: int, seed: in
     draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11)
     start = draw % F.greatest(F.length("text") - example_chars + 1, F.lit(1)) + 1
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), F.lit(example_chars)))
-    ranked = rows.dropna().select((draw.cast("double") * size).alias("rank"), "lang", excerpt.alias("text"))
+    ranked = rows.dropna().select(
+        (draw.cast("double") * size).alias("rank"), "lang", excerpt.alias("text")
+    )
     return list(dict.fromkeys(ranked.orderBy("rank", "lang").limit(max_examples).collect()))
 
 
@@ -207,7 +211,8 @@ def _calibrated(
         right = _tempered(logits, lengths, *temperature)[np.arange(len(cases)), labels]
         return -np.log(right + 1e-12).mean()
 
-    sharpness, half_length = min(product(np.geomspace(0.25, 32, 22), [2, 5, 12, 30, 80]), key=log_loss)
+    temperatures = product(np.geomspace(0.25, 32, 22), [2, 5, 12, 30, 80])
+    sharpness, half_length = min(temperatures, key=log_loss)
     scores = _tempered(logits, lengths, sharpness, half_length)[: len(examples)].max(axis=1)
     threshold = min(min_score, np.quantile(scores, max_rejected, method="lower"))
     return replace(model, sharpness=sharpness, half_length=half_length, threshold=threshold)

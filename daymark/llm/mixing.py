@@ -56,8 +56,9 @@ def plan_mix(
 
     The targets add up to ``share`` of all words. None exceeds ``max_copies`` times its source's
     size, and what it cannot take goes to the others by weight, as far as they can take it. A null
-    text has size 0, and the null source is a source. Rows without a ``doc_id`` are left out, repeated
-    rows are documents of their own, and other columns are ignored. The same seed gives the same mix.
+    text has size 0, and the null source is a source. Rows without a ``doc_id`` are left out,
+    repeated rows are documents of their own, and other columns are ignored. The same seed gives the
+    same mix.
 
     Returns ``doc_id``, ``size``, ``source_size``, the source's ``target``, the words ``taken``,
     ``source`` and the number of ``copies``.
@@ -79,7 +80,7 @@ def mix(
     planned = planned.agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0")
     planned = frames.settle(planned)
     rows = docs.select(F.struct("*").alias("row"))
-    same = (F.col("row.doc_id") == F.col("doc_id")) & F.col("row.source").cast("string").eqNullSafe(F.col("source"))
+    same = F.expr("row.doc_id = doc_id AND string(row.source) <=> source")
     copied = rows.join(planned, same).select("row", F.explode(F.sequence(F.lit(1), "copies")))
     return copied.select("row.*")
 
@@ -88,26 +89,33 @@ def _sized(docs: DataFrame) -> DataFrame:
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)), F.lit(0))
     # Within a struct, the null source joins like any other.
     key = F.struct(F.col("source").cast("string").alias("source"))
-    rows = docs.select(F.col("doc_id").cast("long"), key.alias("key"), size.cast("long").alias("size"))
+    rows = docs.select(
+        F.col("doc_id").cast("long"), key.alias("key"), size.cast("long").alias("size")
+    )
     return frames.settle(rows.dropna(subset="doc_id"))
 
 
-def _sampled(sized: DataFrame, weighting: Weighting, share: float, max_copies: int, seed: int) -> DataFrame:
+def _sampled(
+    sized: DataFrame, weighting: Weighting, share: float, max_copies: int, seed: int
+) -> DataFrame:
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be positive")
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
-    sources = _with_targets(weighting(sources.withColumn("source", F.col("key.source"))), share, max_copies)
+    weighted = weighting(sources.withColumn("source", F.col("key.source")))
+    targets = _with_targets(weighted, share, max_copies).select("key", "source_size", "target")
     shuffled = sized.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     lined = frames.with_sums_before(shuffled, {"place": F.lit(1)}, ["size", "draw"], within="key")
-    rows = join_salted(lined, sources.select("key", "source_size", "target"), ["key"], salt_by="doc_id")
-    expected = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(max_copies))
+    rows = join_salted(lined, targets, ["key"], salt_by="doc_id")
+    # Exact decimals, so that rounding never adds a copy, however long the source.
+    expected = F.expr(f"least(nvl(try_divide(target, source_size), 0), {max_copies})")
+    expected = expected.cast("decimal(20, 12)")
     offset = F.shiftrightunsigned(F.xxhash64("key", F.lit(seed)), 32) / 2.0**32
 
     def crossed(documents: Column) -> Column:
-        # Exact decimals, so that rounding never adds a copy, however long the source.
-        return F.floor(offset.cast("decimal(13, 12)") + documents.cast("decimal(15, 0)") * expected.cast("decimal(20, 12)"))
+        return F.floor(offset.cast("decimal(13, 12)") + documents.cast("decimal(15, 0)") * expected)
 
-    return rows.withColumn("copies", (crossed(F.col("place") + 1) - crossed(F.col("place"))).cast("long"))
+    copies = crossed(F.col("place") + 1) - crossed(F.col("place"))
+    return rows.withColumn("copies", copies.cast("long"))
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -120,7 +128,7 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     sources = sources.withColumn("room", room).withColumn("full_at", F.try_divide("room", "weight"))
     before = {"room_before": F.col("room"), "weight_before": F.col("weight")}
     sources = frames.settle(frames.with_sums_before(sources, before, ["full_at", "key"]))
-    size, weight = (total or 0 for total in sources.groupBy().sum("source_size", "weight").first())
+    size, weight = frames.totals(sources, "source_size", "weight")
     supposed = F.try_divide(share * size - F.col("room_before"), weight - F.col("weight_before"))
     level = sources.agg(F.max(supposed)).first()[0] or 0.0
-    return sources.withColumn("target", F.least(F.col("room").cast("double"), level * F.col("weight")))
+    return sources.withColumn("target", F.least("room", level * F.col("weight")))

@@ -61,14 +61,16 @@ def token_summary(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group of near copies, at a Jaccard similarity of 0.75 over 5-word shingles."""
+    """Each document's group of near copies, at a similarity of 0.75 over 5-word shingles."""
     return jaccard.jaccard_components(read_table(spark, sf_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word windows, and a digest of the rest."""
     cleaned = substrings.remove_repeats(read_table(spark, sf_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

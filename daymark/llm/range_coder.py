@@ -57,7 +57,8 @@ class _Mixture:
         self._counts = np.zeros((blocks, alphabet + 1), np.int16)
         # A symbol's first slot, number of slots and follower lie together, in one cache line.
         self._records = np.zeros((blocks, alphabet + 1, 3), np.int16)
-        self._first_slot, self._slots, self._after_one = (self._records.ravel()[n:] for n in range(3))
+        fields = self._records.ravel()
+        self._first_slot, self._slots, self._after_one = fields, fields[1:], fields[2:]
         self._after_two = np.zeros(blocks * _PAIR_SLOTS, np.int16)
         self._one = self._rows = np.arange(blocks) * self._records[0].size
         self._two = self._pair_rows = np.arange(blocks) * _PAIR_SLOTS
@@ -179,7 +180,8 @@ def _parse(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
         raise CorruptData("a block does not match its checksum")
     length, distinct, checksum, id_bytes = _HEADER.unpack_from(body)
     alphabet = np.frombuffer(body, f"<u{id_bytes}", distinct, _HEADER.size)
-    return length, checksum, alphabet, np.frombuffer(body, "<u4", -1, _HEADER.size + alphabet.nbytes)
+    code = np.frombuffer(body, "<u4", offset=_HEADER.size + alphabet.nbytes)
+    return length, checksum, alphabet, code
 
 
 def _encode_symbols(symbols: np.ndarray, alphabet: int) -> list[bytes]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.llm import bloom, frames, tally
-from daymark.llm.arrays import GOLDEN, bounds_of, owners_of
+from daymark.llm.arrays import GOLDEN, bounds_of, owners_of, run_heads
 from daymark.llm.words import PORTION_BYTES, Words, gram_hashes, portions
 from daymark.session import ship_package
 
@@ -27,6 +27,7 @@ _END = GOLDEN
 _ORDER_SHIFT = np.uint64(13)
 _MAX_ORDER = 8
 _SCORES = "doc_id long, n_tokens long, score double"
+_SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, learned long, kinds long"
 
 Levels = Callable[[np.ndarray], np.ndarray]
 
@@ -46,11 +47,6 @@ class Smoothing:
     min_count: int
     trust: float = 20.0
 
-    def lowest_levels(self, keys: np.ndarray) -> np.ndarray:
-        """The first level that is stored for each key. Rare longer n-grams are not stored."""
-        longer = (keys >> _ORDER_SHIFT) & np.uint64(_MAX_ORDER - 1) > 0
-        return np.where(longer, bloom.levels_of(self.min_count), 1)
-
     def scores(self, tokens: _Tokens, levels_of: Levels) -> np.ndarray:
         """The log10 probability of each text."""
         levels = levels_of(tokens.keys(1))
@@ -96,64 +92,86 @@ class _Tokens:
         padded = np.append(np.zeros(order - 1, np.uint64), self.hashes)
         return gram_hashes(padded, order) & tally.SHORT_KEY | np.uint64(order - 1) << _ORDER_SHIFT
 
+    def grams(self, order: int) -> np.ndarray:
+        """The keys of all real n-grams up to an order."""
+        real = (self.keys(n + 1)[self.depths >= max(n, 1)] for n in range(order))
+        return np.concatenate(list(real))
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum of a value of each token but the leading one."""
-        return np.add.reduceat(np.where(self.depths > 0, values, 0), bounds_of(self.counts + 1)[:-1])
+        counted = np.where(self.depths > 0, values, 0)
+        return np.add.reduceat(counted, bounds_of(self.counts + 1)[:-1])
 
 
-def train(docs: DataFrame, weights: Sequence[float] = (0.5, 0.25), min_count: int = 2) -> BloomModel:
+def train(
+    docs: DataFrame, weights: Sequence[float] = (0.5, 0.25), min_count: int = 2
+) -> BloomModel:
     """Count the n-grams of every ``text``, exactly, and store their levels in a filter.
 
     There is one weight for each order from 2 on. N-grams of those orders are stored if they occur
-    ``min_count`` times. The filter grows with the corpus, at a fixed rate of error. Every row counts,
-    repeated or not. A model of no rows gives every text the score 0.
+    ``min_count`` times. The filter grows with the corpus, at a fixed rate of error. Every row
+    counts, repeated or not. A model of no rows gives every text the score 0.
     """
-    if len(weights) >= _MAX_ORDER or not all(0 <= weight < 1 for weight in weights) or min_count < 1:
-        raise ValueError(f"need under {_MAX_ORDER} weights in [0, 1) and a positive min_count")
+    if len(weights) >= _MAX_ORDER or not all(0 <= weight < 1 for weight in weights):
+        raise ValueError(f"need under {_MAX_ORDER} weights, each at least 0 and below 1")
+    if min_count < 1:
+        raise ValueError("min_count must be positive")
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"))
     shards = frames.groups_for(docs, frames.text_bytes(texts), PORTION_BYTES)
-    lowest_levels = Smoothing(0, 0, weights, min_count).lowest_levels
+    order = len(weights) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in portions(batch["text"]):
-                tokens, orders = _Tokens.of(batch["text"][rows]), range(1, len(weights) + 2)
-                keys = np.concatenate([tokens.keys(n)[tokens.depths >= max(n - 1, 1)] for n in orders])
-                yield from tally.scatter(0, shards, *np.unique(keys, return_counts=True)).to_batches()
+                grams = _Tokens.of(batch["text"][rows]).grams(order)
+                keys, counts = np.unique(grams, return_counts=True)
+                yield from tally.scatter(0, shards, keys, counts).to_batches()
 
     def build(key: tuple, bucket: pa.Table) -> pa.Table:
         keys, (counts,), _ = tally.unwrap(bucket["parcel"], 1)
         keys, counts = tally.totals(keys, counts)
-        single = keys & ~tally.SHORT_KEY == 0
+        single = _is_single(keys)
+        sizes = {"tokens": counts[single].sum(), "vocabulary": single.sum()}
         stored = single | (counts >= min_count)
-        words = bloom.build_shard(keys[stored], bloom.levels_of(counts[stored]), lowest_levels(keys[stored]))
-        sizes = {"n_bytes": words.nbytes, "tokens": counts[single].sum(), "vocabulary": single.sum()}
-        return pa.Table.from_pylist([{"shard": key[0].as_py(), "words": words.tobytes(), **sizes}])
+        keys, levels = keys[stored], bloom.levels_of(counts[stored])
+        words = bloom.build_shard(keys, levels, _lowest_levels(keys, min_count))
+        shard = {"shard": key[0].as_py(), "words": words.tobytes(), "n_bytes": words.nbytes}
+        return pa.Table.from_pylist([shard | sizes])
 
     columns = "shard long, words binary, n_bytes long, tokens long, vocabulary long"
-    table = texts.mapInArrow(count, tally.PARCELS).groupBy("bucket").applyInArrow(build, columns)
-    table = frames.settle(table)
-    n_bytes, *sizes = (size or 0 for size in table.groupBy().sum("n_bytes", "tokens", "vocabulary").first())
-    return BloomModel(table.select("shard", "words"), shards, n_bytes, Smoothing(*sizes, weights, min_count))
+    parcels = texts.mapInArrow(count, tally.PARCELS)
+    table = frames.settle(parcels.groupBy("bucket").applyInArrow(build, columns))
+    n_bytes, tokens, vocabulary = frames.totals(table, "n_bytes", "tokens", "vocabulary")
+    return BloomModel(table, shards, n_bytes, Smoothing(tokens, vocabulary, weights, min_count))
+
+
+def _is_single(keys: np.ndarray) -> np.ndarray:
+    return keys & ~tally.SHORT_KEY == 0
+
+
+def _lowest_levels(keys: np.ndarray, min_count: int) -> np.ndarray:
+    """The first level that is stored for each key, as rare n-grams of several tokens are not."""
+    return np.where(_is_single(keys), 1, bloom.levels_of(min_count))
 
 
 def score(docs: DataFrame, model: BloomModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``score``, the log10 probability of the text, for every row.
 
-    A filter of up to ``broadcast_bytes`` is broadcast, and texts are scored where they lie. A larger
-    one stays in its shards and the n-grams travel to those, which gives the same scores. Null and
-    repeated ids are kept, and other columns are ignored.
+    A filter of up to ``broadcast_bytes`` is broadcast, and texts are scored where they lie. A
+    larger one stays in its shards and the n-grams travel to those, which gives the same scores.
+    Null and repeated ids are kept, and other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = frames.texts_of(docs)
     if model.n_bytes > broadcast_bytes:
         return _score_by_shuffle(texts, model)
-    smoothing, shared = model.smoothing, docs.sparkSession.sparkContext.broadcast(_whole_filter(model))
+    smoothing = model.smoothing
+    shared = docs.sparkSession.sparkContext.broadcast(_whole_filter(model))
 
     def probed(keys: np.ndarray) -> np.ndarray:
         distinct, places = np.unique(keys, return_inverse=True)
-        return shared.value.levels(distinct, smoothing.lowest_levels(distinct))[places]
+        return shared.value.levels(distinct, _lowest_levels(distinct, smoothing.min_count))[places]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +185,9 @@ def _whole_filter(model: BloomModel) -> bloom.Filter:
     sizes = np.zeros(model.shards, np.int64)
     rows = sorted(model.table.collect(), key=lambda row: row.shard)
     sizes[[row.shard for row in rows]] = [len(row.words) // 8 for row in rows]
-    return bloom.Filter(np.frombuffer(b"".join(row.words for row in rows), np.uint64), bounds_of(sizes))
+    return bloom.Filter(
+        np.frombuffer(b"".join(row.words for row in rows), np.uint64), bounds_of(sizes)
+    )
 
 
 def _scored(docs: pa.RecordBatch | pa.Table, smoothing: Smoothing, levels_of: Levels) -> pa.Table:
@@ -185,14 +205,14 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel) -> DataFrame:
     smoothing, shards = model.smoothing, model.shards
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
-        tokens = _Tokens.of(block["text"])
-        keys = np.concatenate([tokens.keys(n + 1) for n in range(len(smoothing.weights) + 1)])
-        return tally.scatter(key[0].as_py(), shards, np.unique(keys, return_counts=True)[0])
+        keys = np.sort(_Tokens.of(block["text"]).grams(len(smoothing.weights) + 1))
+        return tally.scatter(key[0].as_py(), shards, keys[run_heads(keys)])
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
         keys, _, bounds = tally.unwrap(asked["parcel"], 0)
         words = np.frombuffer(b"".join(shard["words"].to_pylist()), np.uint64)
-        levels = bloom.Filter(words, bounds_of([len(words)])).levels(keys, smoothing.lowest_levels(keys))
+        lowest = _lowest_levels(keys, smoothing.min_count)
+        levels = bloom.Filter(words, bounds_of([len(words)])).levels(keys, lowest)
         return tally.reply(asked["block"], bounds, levels > 0, keys, levels)
 
     def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -207,14 +227,15 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel) -> DataFrame:
 def add_one_baseline(docs: DataFrame, training: Column) -> DataFrame:
     """Score every row by the exact token counts of the rows for which ``training`` is true.
 
-    This is the yardstick that a model should beat. ``base_score`` is the sum over a text's tokens of
-    ``log10((c + 1) / (N + V + 1))``, for a count ``c`` among ``N`` training tokens of ``V`` kinds,
-    tokens being told apart by 64-bit hash. Null and repeated ids are kept. Returns ``doc_id``,
-    ``n_tokens``, ``n_known`` (tokens with a count), ``train_tokens`` (``N``) and ``base_score``.
+    This is the yardstick that a model should beat. ``base_score`` is the sum over a text's tokens
+    of ``log10((c + 1) / (N + V + 1))``, for a count ``c`` among ``N`` training tokens of ``V``
+    kinds, tokens being told apart by 64-bit hash. Null and repeated ids are kept. Returns
+    ``doc_id``, ``n_tokens``, ``n_known`` (tokens with a count), ``train_tokens`` (``N``) and
+    ``base_score``.
     """
     ship_package(docs.sparkSession)
     learned = F.coalesce(training, F.lit(False)).alias("learned")
-    texts, blocks = _in_blocks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), learned))
+    texts, blocks = _in_blocks(frames.texts_of(docs, learned))
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
         tokens, number = _Tokens.of(block["text"]), key[0].as_py()
@@ -240,10 +261,10 @@ def add_one_baseline(docs: DataFrame, training: Column) -> DataFrame:
             }
         )
 
-    replies = tally.corpus_totals(tally.by_block(texts).applyInArrow(ask, tally.PARCELS), at_least=1)
-    columns = "doc_id long, n_tokens long, n_known long, log_counts double, learned long, kinds long"
-    sums = frames.settle(tally.by_block(texts).cogroup(tally.by_block(replies)).applyInArrow(apply, columns))
-    total, kinds = (value or 0 for value in sums.groupBy().sum("learned", "kinds").first())
+    parcels = tally.by_block(texts).applyInArrow(ask, tally.PARCELS)
+    replies = tally.by_block(tally.corpus_totals(parcels, at_least=1))
+    sums = frames.settle(tally.by_block(texts).cogroup(replies).applyInArrow(apply, _SUMS))
+    total, kinds = frames.totals(sums, "learned", "kinds")
     base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(total + kinds + 1))
     total = F.lit(total).cast("long").alias("train_tokens")
     return sums.select("doc_id", "n_tokens", "n_known", total, base.alias("base_score"))

@@ -109,7 +109,8 @@ def reordered(sets: Sets, order: np.ndarray) -> Sets:
 def _exact_bitmaps(sets: Sets, known: np.ndarray) -> np.ndarray:
     places = np.minimum(np.searchsorted(known, sets.elements), len(known) - 1)
     present = known[places] == sets.elements
-    return _bitmaps(len(sets.lengths), len(known), owners_of(sets.lengths)[present], places[present])
+    owners = owners_of(sets.lengths)
+    return _bitmaps(len(sets.lengths), len(known), owners[present], places[present])
 
 
 def _bitmaps(count: int, bits: int, rows: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -101,7 +101,9 @@ class _Runs:
         return cls(*map(np.concatenate, numbers), pa.concat_arrays([part.text for part in parts]))
 
 
-def _repeated_spans(texts: DataFrame, width: int, bucket_bytes: int, hot_contexts: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, width: int, bucket_bytes: int, hot_contexts: int
+) -> DataFrame:
     """Spans ``(doc_id, start, end)``, which may overlap, that cover exactly the repeated words."""
     buckets = frames.groups_for(texts, frames.text_bytes(texts), bucket_bytes)
     hot = texts.sparkSession.sparkContext.broadcast(_hot_minimisers(texts, width, hot_contexts))
@@ -148,7 +150,7 @@ def _window_hashes(hashes: np.ndarray, firsts: np.ndarray, width: int) -> np.nda
 
 
 def _hot_minimisers(texts: DataFrame, width: int, hot_contexts: int) -> np.ndarray:
-    """The minimisers that most often head different super-k-mers. Any choice keeps results exact."""
+    """The minimisers of the most different super-k-mers. Any choice keeps results exact."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +185,8 @@ def _parcels(docs: pa.RecordBatch, width: int, hot: np.ndarray, buckets: int) ->
 
     offsets, data = bytes_of(words.spaced())
     data = data.tobytes()
-    edges = zip(offsets[firsts].tolist(), offsets[firsts + windows + width - 1].tolist(), strict=True)
+    ends = firsts + windows + width - 1
+    edges = zip(offsets[firsts].tolist(), offsets[ends].tolist(), strict=True)
     text = pa.array([data[begin:end] for begin, end in edges], pa.binary())
     codes = text.dictionary_encode().indices.to_numpy()
     original = np.unique(codes, return_index=True)[1][codes]
@@ -198,11 +201,12 @@ def _parcels(docs: pa.RecordBatch, width: int, hot: np.ndarray, buckets: int) ->
     heads = np.flatnonzero(run_heads(bucket))
     cuts = list(pairwise([*heads, len(bucket)]))
     squeeze = zstandard.ZstdCompressor(1).compress
+    squeezed = [squeeze(data[offsets[a] : offsets[b]]) for a, b in cuts]
     return pa.record_batch(
         {
             "bucket": bucket[heads],
             "numbers": pa.array([pack(*numbers[:, a:b]) for a, b in cuts], pa.binary()),
-            "text": pa.array([squeeze(data[offsets[a] : offsets[b]]) for a, b in cuts], pa.binary()),
+            "text": pa.array(squeezed, pa.binary()),
         }
     )
 
@@ -224,7 +228,8 @@ def _find_repeats(runs: _Runs, width: int) -> tuple[pa.RecordBatch, _Runs]:
         words = as_binaries(np.append(0, np.flatnonzero(data == 0x20) + 1), data)
         codes = words.dictionary_encode().indices.to_numpy()
         counts = runs.windows[sent]
-        order, heads = sort_windows(codes, ranges(bounds_of(counts + width - 1)[:-1], counts), width)
+        firsts = ranges(bounds_of(counts + width - 1)[:-1], counts)
+        order, heads = sort_windows(codes, firsts, width)
         order = np.flatnonzero(~repeated)[order]
         repeated[order] = _has_earlier(runs.doc_id[owners[order]], starts[order], heads)
     heads = np.flatnonzero(run_heads(owners, repeated))
@@ -239,7 +244,9 @@ def _find_repeats(runs: _Runs, width: int) -> tuple[pa.RecordBatch, _Runs]:
     return pa.record_batch(spans), runs.take(original[run_heads(original)])
 
 
-def sort_windows(codes: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_windows(
+    codes: np.ndarray, firsts: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """An order that puts equal windows of word codes together, and which of them begin a group.
 
     Windows are sorted by hash. Should two different ones share a hash, all are sorted word by word.

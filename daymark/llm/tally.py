@@ -86,7 +86,7 @@ def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def summed(
     keys: np.ndarray, counts: np.ndarray, holders: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, each one's total and least holder, and each entry's key number."""
+    """The distinct keys in order, their totals and least holders, and each entry's key number."""
     order = np.argsort(keys)
     keys = keys[order]
     heads = run_heads(keys)

@@ -21,10 +21,9 @@ _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that only track the visitor, and host prefixes that serve the same site.
 _TRACKING = r"(?:^|&)(?:utm_[a-z]+|fbclid|gclid)=[^&]*"
 _MIRROR = r"^(?:www|m)\.(?=[^.]+\.)"
-_CANONICAL = r"""(?i)<link\b(?=[^<>]*\srel\s*=\s*["']?canonical\b)[^<>]*\shref\s*=\s*["']?([^"'\s>]+)"""
-_REFRESH = (
-    r"""(?i)<meta\b(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)[^<>]*?[;,\s]url\s*=\s*["']?([^"'\s>]+)"""
-)
+_TARGET = r"""\s*=\s*["']?([^"'\s>]+)"""
+_CANONICAL = rf"""(?i)<link\b(?=[^<>]*\srel\s*=\s*["']?canonical\b)[^<>]*\shref{_TARGET}"""
+_REFRESH = rf"""(?i)<meta\b(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)[^<>]*?[;,\s]url{_TARGET}"""
 
 
 def host_of(url: Column) -> Column:
@@ -64,8 +63,8 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
 
     A page whose URL is null or has no host has no rule or alias and is allowed. Rules with a null
     field fit nothing. Every row is kept, repeated or not, and other columns are ignored. Returns
-    ``page_id``, ``host``, ``path``, the page's own ``rule``, the ``verdict``, and ``blocked_alias``,
-    the least address from which it took a block.
+    ``page_id``, ``host``, ``path``, the page's own ``rule``, the ``verdict``, and
+    ``blocked_alias``, the least address from which it took a block.
     """
     url, html = F.col("url").cast("string"), F.col("html").cast("string")
     head = F.regexp_replace(F.substring_index(html, "</head>", 1), r"(?s)<!--.*?(?:-->|\z)", "")
@@ -77,7 +76,8 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     stated = pages.select("url", F.explode("targets").alias("target"))
     if redirects is not None:
         stated = stated.union(redirects.select("url", "target"))
-    stated = stated.select(_address(url).alias("a"), _address(_resolved(F.col("target"), url)).alias("b"))
+    stated = stated.withColumn("target", _resolved(F.col("target"), url))
+    stated = stated.select(_address(url).alias("a"), _address(F.col("target")).alias("b"))
     stated = frames.settle(stated).dropna()
     seen = pages.select("node").union(stated.selectExpr("explode(array(a, b))")).dropna().distinct()
     usual = seen.select(F.col("node").alias("a"), _usual_form(F.col("node")).alias("b"))
@@ -86,7 +86,9 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     nodes = _with_rules(seen, rules).join(roots, "node", "left")
     nodes = frames.settle(nodes.withColumn("root", F.coalesce("root", "node")))
     classes = nodes.where("action IS NOT NULL").groupBy("root")
-    blocked = classes.agg(F.min("node").alias("alias"), F.every(F.col("action") == BLOCK).alias("all"))
+    blocked = classes.agg(
+        F.min("node").alias("alias"), F.every(F.col("action") == BLOCK).alias("all")
+    )
     nodes = join_salted(nodes, blocked.where("all"), ["root"], salt_by="node", how="left")
     judged = join_salted(pages.drop("targets"), nodes, ["node"], salt_by="page_id", how="left")
     inherited = F.when(F.col("alias").isNull(), ALLOW).otherwise(BLOCK)
@@ -101,7 +103,7 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
 
 
 def _address(url: Column) -> Column:
-    """What a URL asks a server for: the URL without its scheme and fragment. Null without a host."""
+    """What a URL asks a server for: all but its scheme and fragment. Null without a host."""
     query = F.nullif(_part(url, 3), F.lit(""))
     address = F.concat_ws("?", F.concat(host_of(url), path_of(url)), query)
     return F.when(_part(url, 1) != "", address)
@@ -110,7 +112,8 @@ def _address(url: Column) -> Column:
 def _usual_form(address: Column) -> Column:
     url = F.concat(F.lit("://"), address)
     query = F.regexp_replace(F.regexp_replace(_part(url, 3), _TRACKING, ""), "^&", "")
-    host, path = F.regexp_replace(_part(url, 1), _MIRROR, ""), F.regexp_replace(path_of(url), r"/\z", "")
+    host = F.regexp_replace(_part(url, 1), _MIRROR, "")
+    path = F.regexp_replace(path_of(url), r"/\z", "")
     return F.concat_ws("?", F.concat(host, path), F.nullif(query, F.lit("")))
 
 
@@ -118,13 +121,18 @@ def _resolved(target: Column, base: Column) -> Column:
     """A link's target as a URL with a host, given the URL of the page that it is on."""
     target = F.replace(target, F.lit("&amp;"), F.lit("&"))
     site = F.concat(F.lit("://"), _part(base, 1))
-    folders = F.split(F.concat(F.regexp_replace(path_of(base), r"/[^/]*\z", ""), F.lit("/"), target), "/")
+    folder = F.regexp_replace(path_of(base), r"/[^/]*\z", "")
+    steps = F.split(F.concat(folder, F.lit("/"), target), "/")
 
     def walk(kept: Column, step: Column) -> Column:
         above = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
-        return F.when(step == ".", kept).when(step == "..", above).otherwise(F.array_append(kept, step))
+        return (
+            F.when(step == ".", kept)
+            .when(step == "..", above)
+            .otherwise(F.array_append(kept, step))
+        )
 
-    relative = F.array_join(F.aggregate(folders, F.array().cast("array<string>"), walk), "/")
+    relative = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
     return (
         F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
         .when(target.startswith("//"), F.concat(F.lit(":"), target))
@@ -138,11 +146,17 @@ def _resolved(target: Column, base: Column) -> Column:
 def _with_rules(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     """The deciding ``rule`` and ``action`` of each address, by a join on the ends of its host."""
     rules = rules.where(F.col("action").isin(ALLOW, BLOCK)).select(
-        F.translate("host", _UPPER, _UPPER.lower()).alias("domain"), F.col("path").alias("prefix"), "action"
+        F.translate("host", _UPPER, _UPPER.lower()).alias("domain"),
+        F.col("path").alias("prefix"),
+        "action",
     )
     url, labels = F.concat(F.lit("://"), "node"), F.col("labels")
-    parts = nodes.select("node", path_of(url).alias("path"), F.split(_part(url, 1), r"\.").alias("labels"))
-    ends = F.transform(labels, lambda _, n: F.array_join(F.slice(labels, n + 1, F.size(labels)), "."))
+    parts = nodes.select(
+        "node", path_of(url).alias("path"), F.split(_part(url, 1), r"\.").alias("labels")
+    )
+    ends = F.transform(
+        labels, lambda _, n: F.array_join(F.slice(labels, n + 1, F.size(labels)), ".")
+    )
     domains = parts.select("node", "path", F.explode(ends).alias("domain"))
     tried = join_skewed(domains, rules, ["domain"], salt_by="node", how="left")
     rule = F.concat("domain", "prefix")

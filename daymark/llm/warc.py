@@ -38,7 +38,9 @@ def page_records(
     Returns ``header``, the full ``payload``, and ``inline``: whether the record itself holds it.
     """
     payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
+    rows = pages.select(
+        F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")
+    )
     large = rows.where(F.length("payload") >= revisit_bytes).dropna(subset="page_id")
     large = frames.settle(large.select("page_id", "url", _address().alias("address")))
     latest = large.groupBy("address").agg(F.max(F.struct("page_id", "url")).alias("original"))
@@ -61,7 +63,9 @@ def _header(fetched: str, inline: Column) -> Column:
 
     def record_id(page_id: str, url: str) -> Column:
         digest = F.md5(F.concat_ws(" ", page_id, url, F.hex("address"), F.lit(fetched)))
-        return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        return F.regexp_replace(
+            digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+        )
 
     size = F.length("payload")
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -92,7 +96,9 @@ def store(records: DataFrame, folder: str) -> None:
     """
     payload = F.coalesce("payload", F.lit(b"")).alias("payload")
     rows = records.select("header", "inline", payload).withColumn("address", _address())
-    once = rows.groupBy("address").agg(F.count("*").alias("uses"), F.first("payload").alias("payload"))
+    once = rows.groupBy("address").agg(
+        F.count("*").alias("uses"), F.first("payload").alias("payload")
+    )
     frames.write_table(once, f"{folder}/payloads")
     frames.write_table(rows.select("address", "header", "inline"), f"{folder}/records")
 
@@ -110,7 +116,8 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
     records = join_salted(records, popular, ["address"], salt_by="header", how="left")
     records = records.withColumn("part", F.pmod(F.crc32("header"), F.coalesce("parts", F.lit(1))))
     sound = F.when(_address() == F.col("address"), F.col("payload"))
-    copies = payloads.withColumn("payload", sound).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    copies = payloads.withColumn("payload", sound).withColumn("part", every_part)
     lost = F.raise_error(F.concat(F.lit("payload damaged or missing: "), F.lower(F.hex("address"))))
     joined = records.join(copies, ["address", "part"], "left")
     whole = joined.select("header", F.coalesce("payload", lost).alias("payload"), "inline")

@@ -42,7 +42,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
-def documents(spark: SparkSession, texts: Iterable, ids: Iterable | None = None, **more) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable, ids: Iterable | None = None, **more
+) -> DataFrame:
     """Documents numbered from 0 unless ``ids`` are given, with text columns that clash by name."""
     texts = pa.array(list(texts), pa.string())
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())

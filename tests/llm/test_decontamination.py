@@ -40,7 +40,9 @@ def test_edited_items_are_found_at_the_target_recall_and_none_falsely(percent, r
     rng = random.Random(percent)
     items = [prose(rng, rng.choice([5, 8, 15, 30, 50, 64, 65, 150]), 800) for _ in range(300)]
     texts = [
-        prose(rng, rng.choice([0, 30]), 800) + edited(rng, item, len(item) * percent // 100) + prose(rng, rng.choice([0, 30]), 800)
+        prose(rng, rng.choice([0, 30]), 800) + edited(
+            rng, item, len(item) * percent // 100
+        ) + prose(rng, rng.choice([0, 30]), 800)
         for item in items
     ]
     found = index_of(items).find(pa.array(map(" ".join, texts)))
@@ -57,13 +59,31 @@ def test_an_item_that_spans_two_documents_is_in_neither():
 
 @pytest.mark.parametrize("index_bytes", [100, decontamination.INDEX_BYTES])
 def test_odd_documents_and_items(spark, index_bytes):
-    items = [(1, QUESTION), (1, QUESTION), (2, None), (3, "one"), (None, QUESTION), (4, "la " * 12), (5, "")]
+    items = [
+        (1, QUESTION),
+        (1, QUESTION),
+        (2, None),
+        (3, "one"),
+        (None, QUESTION),
+        (4, "la " * 12),
+        (5, ""),
+    ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     filler = " ".join(prose(random.Random(0), 100_000))
-    texts = [f"{filler}({QUESTION})", f"“{QUESTION.upper()}”".replace(" ON ", " by—"), "la " * 3000, *ODD_TEXTS]
+    texts = [
+        f"{filler}({QUESTION})",
+        f"“{QUESTION.upper()}”".replace(" ON ", " by—"),
+        "la " * 3000,
+        *ODD_TEXTS,
+    ]
     docs = documents(spark, [*texts, QUESTION, "one"], [*range(len(texts)), None, 6])
     matched = decontamination.with_matches(docs, benchmark, index_bytes=index_bytes)
-    assert records(matched.selectExpr("doc_id", "inline(matches)")) == [(None, 1, 0), (0, 1, 0), (1, 1, 1), (2, 4, 0)]
+    assert records(matched.selectExpr("doc_id", "inline(matches)")) == [
+        (None, 1, 0),
+        (0, 1, 0),
+        (1, 1, 1),
+        (2, 4, 0),
+    ]
     clean = decontamination.drop_contaminated(docs, benchmark, index_bytes=index_bytes)
     assert clean.columns == docs.columns and records(clean) == records(docs.where("doc_id > 2"))
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == docs.count()

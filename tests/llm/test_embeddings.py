@@ -11,7 +11,9 @@ from tests.llm.corpus import least_reachable, with_clashing_columns
 
 
 def vectors_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(list(rows), "vec_id long, embedding array<double>"))
+    return with_clashing_columns(
+        spark.createDataFrame(list(rows), "vec_id long, embedding array<double>")
+    )
 
 
 @pytest.mark.parametrize(
@@ -30,7 +32,16 @@ def test_groups_and_links_are_those_of_all_pairs(spark, dimensions, threshold, b
 
 
 def test_odd_vectors(spark):
-    unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.nan], [np.inf, 1.0]]
+    unusable = [
+        None,
+        [],
+        [0.0, 0.0],
+        [0.0, -0.0],
+        [1.0, None],
+        [1.0, np.nan],
+        [1.0, np.nan],
+        [np.inf, 1.0],
+    ]
     # The cosine of the third with the first two is exactly the threshold.
     usable = [[1e300, 0.0], [5e-324, 0.0], [4.0, 3.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
     rows = [*enumerate(unusable + usable), (10, [4.0, 3.0]), (None, [4.0, 3.0])]
@@ -40,6 +51,8 @@ def test_odd_vectors(spark):
 
 
 def test_only_blocks_within_epsilon_are_paired(spark):
-    boxes = spark.range(1100).selectExpr("id AS block", "array(double(id)) AS low", "array(id + 0.9D) AS high")
+    boxes = spark.range(1100).selectExpr(
+        "id AS block", "array(double(id)) AS low", "array(id + 0.9D) AS high"
+    )
     expected = [(a, b) for a in range(1100) for b in (a, a + 1) if b < 1100]
     assert records(embeddings.close_blocks(boxes, 1100, epsilon=0.5)) == expected

@@ -28,7 +28,11 @@ def test_words_are_those_of_the_pattern_and_equal_only_if_their_hashes_are(texts
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     variants = ["a" * n + "b" + "a" * (39 - n) for n in range(40)] + ["a" * n for n in range(1, 41)]
-    variants += ["p" * 8 + "q" * 8 + "r" * 8, "p" * 8 + "r" * 8 + "q" * 8, "q" * 8 + "p" * 8 + "r" * 8]
+    variants += [
+        "p" * 8 + "q" * 8 + "r" * 8,
+        "p" * 8 + "r" * 8 + "q" * 8,
+        "q" * 8 + "p" * 8 + "r" * 8,
+    ]
     assert len(set(Words.of(pa.array(variants)).hashes())) == len(variants)
 
 
@@ -49,11 +53,15 @@ def test_parcels_keep_any_keys_and_values(entries):
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29))))
 def test_least_linked_finds_the_components(links):
     left, right = np.array(links, np.int64).reshape(-1, 2).T
-    assert dict(enumerate(arrays.least_linked(30, left, right))) == least_reachable(range(30), links)
+    assert dict(
+        enumerate(arrays.least_linked(30, left, right))
+    ) == least_reachable(range(30), links)
 
 
 def test_sums_run_across_ranges_and_start_again_in_each_group(spark, many_partitions):
     rows = spark.range(300).withColumn("part", F.expr("nullif(least(id % 10, 2), 0)"))
     summed = frames.with_sums_before(rows, {"before": F.col("id")}, ["id"], within="part")
-    expected = [(n, sum(m for m in range(n) if min(m % 10, 2) == min(n % 10, 2))) for n in range(300)]
+    expected = [
+        (n, sum(m for m in range(n) if min(m % 10, 2) == min(n % 10, 2))) for n in range(300)
+    ]
     assert records(summed, "id", "before") == expected

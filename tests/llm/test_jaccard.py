@@ -79,10 +79,14 @@ def test_dropping_keeps_the_first_of_each_group_and_all_columns(spark):
 def test_the_traversal_prunes_unrelated_sets_above_the_leaves(monkeypatch):
     elements = np.random.default_rng(0).integers(0, 2**62, (256, 200)).repeat(4, axis=0)
     sizes = np.full(1024, 200)
-    leaves = signature_tree.leaves(Sets(sizes, elements.ravel()), sizes, signature_tree.bitmap_bits(200))
+    leaves = signature_tree.leaves(
+        Sets(sizes, elements.ravel()), sizes, signature_tree.bitmap_bits(200)
+    )
     compared, common_bits = [], signature_tree._common_bits
     monkeypatch.setattr(
-        signature_tree, "_common_bits", lambda *sides: compared.extend(sides[2]) or common_bits(*sides)
+        signature_tree, "_common_bits", lambda *sides: compared.extend(
+            sides[2]
+        ) or common_bits(*sides)
     )
     a, b = signature_tree.traverse(leaves, leaves, 75)
     assert len(a) == 256 * 10 and (a // 4 == b // 4).all()

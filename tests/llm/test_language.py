@@ -32,8 +32,12 @@ def test_held_out_documents_are_identified_and_kept(spark, docs, data_dir):
 
 
 def test_scores_of_short_snippets_are_calibrated_and_rejection_removes_errors(docs, model):
-    rng, rows = random.Random(0), docs.where(queries.in_fold(0, 5)).where("n_chars > 300").collect() * 10
-    snippets = [row.text[(start := rng.randrange(280)) : start + rng.randint(4, 16)] for row in rows]
+    rng, rows = random.Random(0), docs.where(
+        queries.in_fold(0, 5)
+    ).where("n_chars > 300").collect() * 10
+    snippets = [
+        row.text[(start := rng.randrange(280)) : start + rng.randint(4, 16)] for row in rows
+    ]
     names, scores, rejected = (part.to_numpy(False) for part in model.predict(snippets).flatten())
     right = names == [row.lang for row in rows]
     assert abs(scores.mean() - right.mean()) < 0.06
@@ -47,8 +51,18 @@ def test_held_out_labels_and_the_partitioning_have_no_say(docs, model):
 
 
 def test_odd_texts(spark, docs, model):
-    german, french = (docs.where(f"lang = '{lang}' AND n_chars > 2000").first().text for lang in ("de", "fr"))
-    texts = [None, "", "12 + 3 … 😀", "только русские слова", french * 3 + german * 300, german, german]
+    german, french = (
+        docs.where(f"lang = '{lang}' AND n_chars > 2000").first().text for lang in ("de", "fr")
+    )
+    texts = [
+        None,
+        "",
+        "12 + 3 … 😀",
+        "только русские слова",
+        french * 3 + german * 300,
+        german,
+        german,
+    ]
     given = documents(spark, texts, [None, 1, 2, 3, 4, 5, 5], language=["taken"] * 7)
     found = language.with_language(given, model)
     assert found.columns == given.columns
@@ -59,7 +73,9 @@ def test_odd_texts(spark, docs, model):
     assert records(language.drop_rejected(given, model), "doc_id") == [(4,), (5,), (5,)]
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([None, "en", "en"], "und"), (["it", "en", None], "it")])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([None, "en", "en"], "und"), (["it", "en", None], "it")]
+)
 def test_training_skips_rows_without_a_label_or_a_letter(spark, labels, expected):
     model = language.train(documents(spark, ["parola", None, "42"], lang=labels))
     assert model.predict(["word"])[0]["lang_pred"].as_py() == expected

@@ -32,7 +32,12 @@ def rows():
     counts = {"hot": 900, "Z": 150, "a": 40, "": 3, "é": 70, "😀": 25, "￿": 9, None: 60}
     sources = [name for name, count in counts.items() for _ in range(count)]
     texts = ["w " * int(rng.lognormvariate(4, 1)) for _ in sources]
-    return [*zip(texts, sources), *((text, "a") for text in ODD_TEXTS), (None, "blank"), ("", "blank")]
+    return [
+        *zip(texts, sources),
+        *((text, "a") for text in ODD_TEXTS),
+        (None, "blank"),
+        ("", "blank"),
+    ]
 
 
 def docs_of(spark, rows):
@@ -41,7 +46,9 @@ def docs_of(spark, rows):
 
 def test_sources_come_within_one_document_of_their_targets(spark, rows, many_partitions):
     plan = mixing.plan_mix(docs_of(spark, rows), CYCLE).collect()
-    assert sorted((row.doc_id, row.size) for row in plan) == [(n, len(words_of(r[0]))) for n, r in enumerate(rows)]
+    assert sorted((row.doc_id, row.size) for row in plan) == [
+        (n, len(words_of(r[0]))) for n, r in enumerate(rows)
+    ]
     sizes = {row.source: row.source_size for row in plan}
     for source, target in reshared(sizes).items():
         own = [row for row in plan if row.source == source]
@@ -50,18 +57,24 @@ def test_sources_come_within_one_document_of_their_targets(spark, rows, many_par
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
         assert all(abs(row.copies - target / max(sizes[source], 1)) < 1 for row in own)
     assert all(row.taken == row.copies * row.size and row.copies <= 3 for row in plan)
-    assert sorted(plan) == sorted(mixing.plan_mix(docs_of(spark, rows).repartition(7), CYCLE).collect())
+    assert sorted(plan) == sorted(
+        mixing.plan_mix(docs_of(spark, rows).repartition(7), CYCLE).collect()
+    )
 
 
 def test_the_mix_repeats_whole_rows_as_planned(spark, rows):
     docs = docs_of(spark, rows)
     mixed, planned = mixing.mix(docs, CYCLE, seed=5), mixing.plan_mix(docs, CYCLE, seed=5)
     assert mixed.columns == docs.columns and mixed.subtract(docs).isEmpty()
-    assert records(mixed.groupBy("doc_id").count()) == records(planned.where("copies > 0"), "doc_id", "copies")
+    assert records(mixed.groupBy("doc_id").count()) == records(
+        planned.where("copies > 0"), "doc_id", "copies"
+    )
 
 
 def test_named_weights_with_repeated_and_missing_ids(spark):
-    docs = documents(spark, ["a b"] * 7, [1, 1, 2, 3, 4, 5, None], source=["x", "x", None, "y", "y", "z", "x"])
+    docs = documents(
+        spark, ["a b"] * 7, [1, 1, 2, 3, 4, 5, None], source=["x", "x", None, "y", "y", "z", "x"]
+    )
     mixed = mixing.mix(docs, mixing.named_weights({"x": 2, None: 1, "y": 0}))
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 4, 2: 2}
 

@@ -18,7 +18,14 @@ from tests.compare import assert_same_rows, run_sql
 from tests.test_lost_executors import lose_executor_state
 
 WITH_SQL = ["near_copy_groups", "repeated_passages", "archived_pages", "near_vector_groups"]
-OTHERS = ["document_languages", "url_verdicts", "document_scores", "source_mix", "token_shards", "benchmark_leaks"]
+OTHERS = [
+    "document_languages",
+    "url_verdicts",
+    "document_scores",
+    "source_mix",
+    "token_shards",
+    "benchmark_leaks",
+]
 
 
 def texts_of(data_dir, table):
@@ -38,7 +45,9 @@ def token_rows(texts, doc_ids):
 def no_corpus_dir(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("no-corpus")
     for table in ("documents", "pages", "embeddings", "benchmark"):
-        pq.write_table(pq.read_table(f"{data_dir}/{table}.parquet")[:0], folder / f"{table}.parquet")
+        pq.write_table(
+            pq.read_table(f"{data_dir}/{table}.parquet")[:0], folder / f"{table}.parquet"
+        )
     return str(folder)
 
 
@@ -70,7 +79,9 @@ def test_token_shards_hold_the_ids_of_the_library(spark, data_dir):
 
 def test_exactly_the_documents_that_quote_an_item_leak(spark, data_dir):
     items, texts = texts_of(data_dir, "benchmark"), texts_of(data_dir, "documents")
-    quoted = [(n, [key for key, item in items.items() if item in text]) for n, text in texts.items()]
+    quoted = [
+        (n, [key for key, item in items.items() if item in text]) for n, text in texts.items()
+    ]
     assert any(keys for _, keys in quoted)
     assert records(queries.benchmark_leaks(spark, data_dir), "doc_id", "item_ids") == quoted
 

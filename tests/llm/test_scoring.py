@@ -38,13 +38,18 @@ def model(spark):
 def exact_scores(texts, weights=(0.5, 0.25)):
     def grams(text):
         line = [END, *tokens_of(text)]
-        return [[tuple(line[at - n : at + 1]) for n in range(min(at, 2) + 1)] for at in range(1, len(line))]
+        return [
+            [tuple(line[at - n : at + 1]) for n in range(min(at, 2) + 1)]
+            for at in range(1, len(line))
+        ]
 
     counts = Counter(gram for text in TRAINING for ending in grams(text) for gram in ending)
     singles = [count for gram, count in counts.items() if len(gram) == 1]
 
     def stored(gram):
-        return bloom.COUNTS[bloom.levels_of(counts[gram])] if len(gram) == 1 or counts[gram] > 1 else 0
+        return bloom.COUNTS[
+            bloom.levels_of(counts[gram])
+        ] if len(gram) == 1 or counts[gram] > 1 else 0
 
     def chance(single, *longer):
         value = (stored(single) + 1) / (sum(singles) + len(singles) + 1)
@@ -83,12 +88,16 @@ def test_unseen_text_scores_better_than_its_shuffled_words(spark, model):
 
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
     docs = documents(spark, phrased(3, 12) + ODD_TEXTS, [None, 1, 1, *range(17)])
-    assert records(scoring.score(docs, model, broadcast_bytes=0)) == records(scoring.score(docs, model))
+    assert records(scoring.score(docs, model, broadcast_bytes=0)) == records(
+        scoring.score(docs, model)
+    )
 
 
 def test_a_model_of_nothing_scores_zero(spark):
     docs = documents(spark, ["a b", None])
-    assert records(scoring.score(docs, scoring.train(docs.where("false")))) == [(0, 3, 0), (1, 1, 0)]
+    assert records(
+        scoring.score(docs, scoring.train(docs.where("false")))
+    ) == [(0, 3, 0), (1, 1, 0)]
 
 
 def test_the_baseline_uses_exact_counts_of_the_training_rows_only(spark):

@@ -29,7 +29,9 @@ def brute_force(texts, width):
 def repetitive(seed):
     rng = random.Random(seed)
     passages = [prose(rng, length) for length in (9, 19, 20, 21, 60)]
-    texts = [prose(rng, rng.randrange(30)) + rng.choice(passages) + prose(rng, 9) for _ in range(150)]
+    texts = [
+        prose(rng, rng.randrange(30)) + rng.choice(passages) + prose(rng, 9) for _ in range(150)
+    ]
     texts += [edited(rng, passages[-1], 2) for _ in range(10)] + [["same"] * 50, passages[2] * 3]
     texts += [prose(rng, 3000, vocabulary=2), prose(rng, 40_000) + passages[-1]]
     texts = [rng.choice([" ", "\n", " \t"]).join(words) for words in texts] + ODD_TEXTS
@@ -37,7 +39,12 @@ def repetitive(seed):
 
 
 @pytest.mark.parametrize(
-    ("width", "bucket_bytes", "hot_contexts"), [(20, 1 << 20, 128), (20, 400, 2), (3, 9000, 5), (1, 9000, 1)]
+    ("width", "bucket_bytes", "hot_contexts"), [
+        (20, 1 << 20, 128),
+        (20, 400, 2),
+        (3, 9000, 5),
+        (1, 9000, 1),
+    ]
 )
 def test_removed_words_are_those_of_earlier_windows(spark, width, bucket_bytes, hot_contexts):
     texts = repetitive(width)
@@ -53,14 +60,18 @@ def test_a_bucket_that_is_judged_piece_by_piece_gives_the_same_result(spark, mon
 
 
 def test_spans_are_merged_and_the_first_occurrence_stays(spark):
-    cleaned = substrings.remove_repeats(documents(spark, ["x a b c d y a b c", "a b c d"], [5, 2]), 3)
+    cleaned = substrings.remove_repeats(
+        documents(spark, ["x a b c d y a b c", "a b c d"], [5, 2]), 3
+    )
     spans = [{"start": 1, "end": 5}, {"start": 6, "end": 9}]
     assert records(cleaned) == [(2, 4, 0, [], "a b c d"), (5, 9, 7, spans, "x y")]
 
 
 def test_a_repeated_row_does_not_repeat_itself_and_a_row_without_id_is_left_out(spark):
     docs = documents(spark, ["a b c"] * 6, [None, 1, 1, 1, 1, 2])
-    assert records(substrings.remove_repeats(docs, 3), "doc_id", "text") == [(1, "a b c")] * 4 + [(2, "")]
+    assert records(
+        substrings.remove_repeats(docs, 3), "doc_id", "text"
+    ) == [(1, "a b c")] * 4 + [(2, "")]
 
 
 def test_windows_are_told_apart_even_if_all_their_hashes_collide(monkeypatch):

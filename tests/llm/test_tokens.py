@@ -53,7 +53,9 @@ def test_blocks_do_not_depend_on_each_other():
     ids = STREAMS["skewed"]
     blocks = range_coder.encode(ids)
     assert range_coder.encode(ids[BLOCK_IDS : 2 * BLOCK_IDS]) == [blocks[1]]
-    assert np.array_equal(range_coder.decode([blocks[-1], blocks[0]]), np.r_[ids[-17:], ids[:BLOCK_IDS]])
+    assert np.array_equal(
+        range_coder.decode([blocks[-1], blocks[0]]), np.r_[ids[-17:], ids[:BLOCK_IDS]]
+    )
     short = range_coder.encode(ids[:40])
     assert np.array_equal(range_coder.decode([*short, blocks[0]]), np.r_[ids[:40], ids[:BLOCK_IDS]])
 
@@ -69,7 +71,9 @@ def test_any_damaged_byte_of_a_shard_is_noticed():
     content = tokens.shard_bytes(np.array([4, 9]), np.array([10, 20]), STREAMS["skewed"][:30])
     for place in range(len(content)):
         # The damage is made up for the test.
-        for damaged in content[:place], content[:place] + bytes([content[place] ^ 1]) + content[place + 1 :]:
+        for damaged in content[:place], content[:place] + bytes(
+            [content[place] ^ 1]
+        ) + content[place + 1 :]:
             with pytest.raises(CorruptData):
                 tokens.parse_shard(damaged)
 
@@ -95,7 +99,9 @@ def test_documents_are_read_back_in_order_of_id(spark, data_dir, tmp_path):
     rows = [*zip(range(-5, 99, 2), [*ODD_TEXTS, *sample]), (100, "a"), (100, "b c"), (100, "b c")]
     ids, texts = zip(*rows[::-1], (None, "left out"), strict=True)
     docs, folder = documents(spark, texts, ids), f"{tmp_path}/with space"
-    manifest = tokens.write_tokens(docs, folder, tokenizer_file(), 1, shard_ids=5000, task_bytes=60_000)
+    manifest = tokens.write_tokens(
+        docs, folder, tokenizer_file(), 1, shard_ids=5000, task_bytes=60_000
+    )
     assert manifest.count() == len(list(Path(folder, "shards").iterdir())) > 3
 
     library = Tokenizer.from_file(tokenizer_file())

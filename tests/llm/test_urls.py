@@ -33,7 +33,9 @@ ODD_URLS = [
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
 
 
 def by_hand(url):
@@ -42,7 +44,9 @@ def by_hand(url):
     fitting = [
         (len(rule), rule, action)
         for action, rule in queries.URL_RULES
-        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/") :])
+        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(
+            rule[rule.index("/") :]
+        )
     ]
     return host, path, *max(fitting, default=(0, None, "allow"))[1:]
 
@@ -50,7 +54,10 @@ def by_hand(url):
 def test_every_url_gets_its_longest_rule(spark, data_dir):
     sample = queries.read_table(spark, data_dir, "pages").select("url").collect()
     given = [*ODD_URLS, *(row.url for row in sample)]
-    rows = [(None, given[7], None), *((n, url, None) for n, url in enumerate(given) for _ in range(2))]
+    rows = [
+        (None, given[7], None),
+        *((n, url, None) for n, url in enumerate(given) for _ in range(2)),
+    ]
     judged = urls.judge(pages_of(spark, rows), urls.rule_table(spark, queries.URL_RULES))
     assert records(judged.drop("blocked_alias")) == [(n, *by_hand(url)) for n, url, _ in rows]
 
@@ -62,7 +69,12 @@ def test_blocks_reach_aliases_unless_a_rule_allows_one(spark, monkeypatch, broad
     cases = [
         ("http://a.test/1", canonical("https://bad.test/x#top"), "block", "bad.test/x"),
         ("http://a.test/d/2", canonical("../1"), "block", "bad.test/x"),
-        ("http://b.test/", "<meta http-equiv='refresh' content='0; URL=//a.test/d/2'>", "block", "bad.test/x"),
+        (
+            "http://b.test/",
+            "<meta http-equiv='refresh' content='0; URL=//a.test/d/2'>",
+            "block",
+            "bad.test/x",
+        ),
         ("https://www.a.test/1/?utm_source=z", None, "block", "bad.test/x"),
         ("http://a.test/1?page=2", None, "allow", None),
         ("http://short.test/0", None, "block", "bad.test/y"),
@@ -75,14 +87,25 @@ def test_blocks_reach_aliases_unless_a_rule_allows_one(spark, monkeypatch, broad
         (None, canonical("http://bad.test/x"), "allow", None),
     ]
     hops = [(f"http://short.test/{n}", f"/{n + 1}") for n in range(6)]
-    hops += [("http://short.test/6", "http://bad.test/y"), ("http://bad.test/y", "//short.test/2"), (None, None)]
-    rules = [("block", "BAD.test/"), ("allow", "bad.test/fine/"), ("block", "tie.test"), ("allow", "tie.test")]
+    hops += [
+        ("http://short.test/6", "http://bad.test/y"),
+        ("http://bad.test/y", "//short.test/2"),
+        (None, None),
+    ]
+    rules = [
+        ("block", "BAD.test/"),
+        ("allow", "bad.test/fine/"),
+        ("block", "tie.test"),
+        ("allow", "tie.test"),
+    ]
     judged = urls.judge(
         pages_of(spark, [(n, *case[:2]) for n, case in enumerate(cases)]),
         urls.rule_table(spark, rules),
         spark.createDataFrame(hops, "url string, target string"),
     )
-    assert records(judged, "page_id", "verdict", "blocked_alias") == [(n, *case[2:]) for n, case in enumerate(cases)]
+    assert records(judged, "page_id", "verdict", "blocked_alias") == [
+        (n, *case[2:]) for n, case in enumerate(cases)
+    ]
 
 
 def test_without_rules_everything_is_allowed(spark):

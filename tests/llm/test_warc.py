@@ -27,7 +27,9 @@ PAGES = [
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -48,24 +50,45 @@ def test_records_come_back_byte_for_byte_and_payloads_are_stored_once(spark, mad
 
 
 def test_large_payloads_are_revisits_of_the_page_with_the_largest_id(spark, archive):
-    names = ["Page-ID", "WARC-Type", "Refers-To-Page-ID", "WARC-Record-ID", "WARC-Refers-To", "WARC-Payload-Digest"]
-    rows = records(warc.load(spark, archive).select(*(warc.field(F.col("record"), name) for name in names)))
+    names = [
+        "Page-ID",
+        "WARC-Type",
+        "Refers-To-Page-ID",
+        "WARC-Record-ID",
+        "WARC-Refers-To",
+        "WARC-Payload-Digest",
+    ]
+    rows = records(
+        warc.load(spark, archive).select(*(warc.field(F.col("record"), name) for name in names))
+    )
     responses = [(str(number), "response", None) for number in range(2, 7)]
-    assert [row[:3] for row in rows] == [(None, "response", None), *[("1", "revisit", "6")] * 2, *responses]
+    assert [row[:3] for row in rows] == [
+        (None, "response", None),
+        *[("1", "revisit", "6")] * 2,
+        *responses,
+    ]
     assert rows[1][4:] == (rows[-1][3], f"sha1:{hashlib.sha1(LARGE.encode()).hexdigest()}")
 
 
 def test_a_payload_that_most_records_use_is_joined_in_parts(spark, tmp_path):
-    pages = pages_of(spark, [(n, f"http://a.test/{n}", "gone" if n else "home") for n in range(900)])
+    pages = pages_of(
+        spark, [(n, f"http://a.test/{n}", "gone" if n else "home") for n in range(900)]
+    )
     warc.store(warc.page_records(pages), str(tmp_path))
-    assert records(warc.load(spark, str(tmp_path)).groupBy("payload").count()) == [(b"gone", 899), (b"home", 1)]
+    assert records(
+        warc.load(spark, str(tmp_path)).groupBy("payload").count()
+    ) == [(b"gone", 899), (b"home", 1)]
 
 
 @pytest.mark.parametrize("damage", ["concat(payload, X'00')", "IF(uses > 1, NULL, payload)"])
 def test_a_damaged_or_missing_payload_fails_the_read(spark, archive, tmp_path, damage):
     spark.read.parquet(f"{archive}/records").write.parquet(f"{tmp_path}/records")
     # The damage is made up for the test.
-    damaged = spark.read.parquet(f"{archive}/payloads").withColumn("payload", F.expr(damage)).dropna()
+    damaged = (
+        spark.read.parquet(f"{archive}/payloads")
+        .withColumn("payload", F.expr(damage))
+        .dropna()
+    )
     damaged.write.parquet(f"{tmp_path}/payloads")
     with pytest.raises(Exception, match="payload damaged or missing"):
         warc.load(spark, str(tmp_path)).collect()
@@ -75,14 +98,17 @@ def test_warc_files_hold_the_same_records(spark, archive, tmp_path):
     loaded, folder = warc.load(spark, archive), f"{tmp_path}/with space"
     assert warc_files.write_files(loaded, folder, file_bytes=900).count() > 1
     again = warc_files.read_files(spark, folder)
-    assert records(again.select("header", warc.record_bytes())) == records(loaded, "header", "record")
+    assert records(again.select("header", warc.record_bytes())) == records(
+        loaded, "header", "record"
+    )
     assert all(gzip.open(file).read(8) == b"WARC/1.1" for file in Path(folder).glob("*.gz"))
     with pytest.raises(FileExistsError):
         warc_files.write_files(loaded, folder)
 
 
 def test_a_foreign_file_keeps_its_exact_headers_and_a_cut_one_fails(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type:  warcinfo\r\nX-Odd: \xff\r\ncontent-length: 3\r\n\r\n\xfe\r\n\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-type:  warcinfo\r\nX-Odd: \xff\r\ncontent-length: 3\r\n\r\n"
+    record = header + b"\xfe\r\n" + warc.RECORD_END
     (tmp_path / "whole.warc").write_bytes(record * 2)
     (tmp_path / "cut.warc").write_bytes(record[:-3])
     warc.store(warc_files.read_files(spark, f"{tmp_path}/whole.warc"), f"{tmp_path}/archive")
