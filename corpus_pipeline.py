@@ -46,7 +46,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each one's result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, keeping each result as Parquet in the shared folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = frames.settle(stage(spark, docs, sf_dir))
