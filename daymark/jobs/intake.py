@@ -85,8 +85,8 @@ def migrate_daily_csv(
     """Make one CSV file, however large, the content of the daily table at the path ``table``.
 
     A record's number in the file becomes its ``row_id``, so a key's last record counts and the jobs
-    append after it. Bad records go to the table ``<table>.rejected``. Nothing is written if the file
-    is absent or its header lacks a required column.
+    append after it. Bad records go to the table ``<table>.rejected``. Nothing is written if the
+    file is absent or its header lacks a required column.
     """
     if not Folder(spark, file).is_file():
         raise FileNotFoundError(f"no file at {file}")

@@ -33,17 +33,19 @@ log = logging.getLogger(__name__)
 
 
 def export_dashboard(warehouse: Warehouse, path: str | None = None) -> CsvExport:
-    """Publish the current daily rows with fresh returns at ``path``, or at ``outputs/dashboard``."""
+    """Publish the current daily rows with fresh returns at ``path`` or ``outputs/dashboard``."""
     rows = with_returns(current_rows(warehouse.daily.read().drop(*RETURNS)))
     export = CsvExport(warehouse.spark, path) if path else warehouse.export("dashboard")
-    export.replace(rows.withColumn("last_run_utc", iso_stamp("last_run_utc")).select(*DAILY_COLUMNS))
+    stamped = rows.withColumn("last_run_utc", iso_stamp("last_run_utc"))
+    export.replace(stamped.select(*DAILY_COLUMNS))
     return export
 
 
 def read_dashboard(spark: SparkSession, path: str, as_text: Sequence[str] = ()) -> DataFrame:
     """The rows that are published at ``path``, typed but for the columns wanted ``as_text``."""
     types = DAILY_MARKETS.types | all_of(TEXT, as_text)
-    return CsvExport(spark, path).read(Layout("dashboard", {c: types[c] for c in DAILY_COLUMNS}).schema)
+    layout = Layout("dashboard", {name: types[name] for name in DAILY_COLUMNS})
+    return CsvExport(spark, path).read(layout.schema)
 
 
 def operating_day(
@@ -53,7 +55,7 @@ def operating_day(
     retry_stamp: dt.datetime,
     path: str | None = None,
 ) -> bool:
-    """Run the daily and then the retry job, publishing after each. Tells if the first was healthy."""
+    """Run the daily and the retry job, publishing after each. Tells if the first was healthy."""
     warehouse = warehouse.for_one_job()
     healthy = run_daily(warehouse, run_day, daily_stamp).healthy
     export_dashboard(warehouse, path)

@@ -75,9 +75,9 @@ def _attempt(keys: DataFrame, response: str, needed: Column) -> DataFrame:
 def first_answers(payloads: DataFrame) -> DataFrame:
     """What a batch of daily responses says about each asset and ``date`` that it mentions.
 
-    A stream cannot wait for the latest response, so ``sample`` and ``payload_id`` are from the first
-    usable one of either pass. ``second_error`` is from the last failed second pass. The fetch time
-    of the one, or else of the other, is the row's stamp.
+    A stream cannot wait for the latest response, so ``sample`` and ``payload_id`` are from the
+    first usable one of either pass. ``second_error`` is from the last failed second pass. The fetch
+    time of the one, or else of the other, is the row's stamp.
     """
     tries = charts.decode(payloads).select(
         *KEY,

@@ -30,7 +30,8 @@ gaps AS (
     FROM (SELECT id, min(date) AS first FROM daily_markets JOIN universe USING (id) GROUP BY id)
     EXCEPT SELECT id, date FROM daily_markets),
 candidates AS (
-    SELECT id, 'payload' AS source, 1 AS rank, row_number() OVER (ORDER BY {NEWEST}, sample_no) AS place,
+    SELECT id, 'payload' AS source, 1 AS rank,
+           row_number() OVER (ORDER BY {NEWEST}, sample_no) AS place,
            timestamp_ms, price AS current_price, market_cap, total_volume
     FROM samples JOIN responses USING (payload_id)
     UNION ALL

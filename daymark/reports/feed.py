@@ -87,9 +87,9 @@ def outages(feed: DataFrame) -> DataFrame:
     """Every silence of more than a day after a sample of an asset.
 
     One that still lasts at the feed's latest receipt is counted until then and has no
-    ``resumed_utc``. ``usual_hours`` is the asset's mean spacing outside that silence, which tells an
-    outage from a feed that is sparse anyway; it is null if the asset has no other spacing. A silence
-    starts with a day's last sample and ends with a day's first, so only those need sorting.
+    ``resumed_utc``. ``usual_hours`` is the asset's mean spacing outside that silence, which tells
+    an outage from a feed that is sparse anyway; it is null if the asset has no other spacing. A
+    silence starts with a day's last sample and ends with a day's first, so only those need sorting.
     """
     feed_end = feed.agg(F.unix_millis(F.max("received_at"))).first()[0]
     asset = Window.partitionBy("id")
@@ -104,7 +104,8 @@ def outages(feed: DataFrame) -> DataFrame:
         span=F.max("stopped").over(asset) - F.min("first").over(asset),
         spacings=F.sum("times").over(asset) - 1,
     )
-    others = "IF(resumed IS NULL, try_divide(span, spacings), try_divide(span - silence, spacings - 1))"
+    others = """IF(resumed IS NULL, try_divide(span, spacings),
+                                    try_divide(span - silence, spacings - 1))"""
     return (
         days.select("id", "stopped", *around)
         .withColumn("silence", F.coalesce("resumed", F.lit(feed_end)) - F.col("stopped"))

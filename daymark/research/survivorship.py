@@ -31,9 +31,15 @@ def bias(universe: DataFrame, daily: DataFrame, size: int = BASKET_ASSETS) -> Da
     )
     eves = eves.join(top.selectExpr("id", "true AS frozen"), "id", "left")
     largest = top_per_group(eves.dropna(subset="cap"), ["day"], [F.desc("cap"), "id"], size, "rank")
-    live = sql(shared_assets="count(frozen)", live_assets="count(change)", live_return="avg(change)")
+    live = sql(
+        shared_assets="count(frozen)", live_assets="count(change)", live_return="avg(change)"
+    )
     frozen = sql(frozen_assets="count(change)", frozen_return="avg(change)")
-    days = largest.groupBy("day").agg(*live).join(eves.where("frozen").groupBy("day").agg(*frozen), "day")
+    days = (
+        largest.groupBy("day")
+        .agg(*live)
+        .join(eves.where("frozen").groupBy("day").agg(*frozen), "day")
+    )
     return (
         days.dropna()
         .withColumnRenamed("day", "date")

@@ -1,9 +1,9 @@
 """Grouping wrapped, staked and bridged copies that move as one asset.
 
 To miss no link, pairs are ruled out only by exact bounds. Assets that spread their movement alike
-over the calendar are put in tiles of equal size, and only tiles that are close in that respect meet,
-each pair in one task. There a bound from a few dozen principal axes leaves about one pair in a
-hundred to be checked in full. The task reports a forest that spans its links instead of the links
+over the calendar are put in tiles of equal size, and only tiles that are close in that respect
+meet, each pair in one task. There a bound from a few dozen principal axes leaves about one pair in
+a hundred to be checked in full. The task reports a forest that spans its links instead of the links
 themselves, so it yields no more rows than it has assets, however many are copies.
 
 An exact search in hundreds of dimensions still has a cost that grows with the square of the
@@ -113,8 +113,8 @@ def _tiled(series: DataFrame, axis: np.ndarray, tile_assets: int) -> DataFrame:
         for bit in range(_PROFILE_BITS)
         for n in range(_PERIODS)
     )
-    placed = series.selectExpr("*", f"array({profile}) AS profile").withColumn("z", F.expr(interleaved))
-    ordered = number_rows(placed, [], ["z", "id"], "at", "n")
+    profiled = series.selectExpr("*", f"array({profile}) AS profile")
+    ordered = number_rows(profiled.withColumn("z", F.expr(interleaved)), [], ["z", "id"], "at", "n")
     tiles = sql(tile=f"(at - 1) DIV {tile_assets}", last_tile=f"(n - 1) DIV {tile_assets}")
     return ordered.select("*", *tiles)
 
@@ -124,10 +124,11 @@ def _meetings(tiled: DataFrame, max_distance: float) -> DataFrame:
     ends = (f"struct(min(profile[{n}]) AS low, max(profile[{n}]) AS high)" for n in range(_PERIODS))
     tiles = tiled.groupBy("tile", "last_tile").agg(*sql(box=f"array({', '.join(ends)})"))
     gaps = "zip_with(box, other, (a, b) -> greatest(a.low - b.high, b.low - a.high, 0))"
+    distance = F.expr(f"sqrt(aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap))")
     return (
         tiles.selectExpr("tile AS left", "box", "explode(sequence(tile, last_tile)) AS right")
         .join(tiles.selectExpr("tile AS right", "box AS other"), "right")
-        .where(F.expr(f"sqrt(aggregate({gaps}, 0D, (sum, gap) -> sum + gap * gap))") <= max_distance)
+        .where(distance <= max_distance)
         .select("left", "right")
     )
 
@@ -138,7 +139,8 @@ def _roots(units: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: fl
     columns = short[right].T
     for rows in np.array_split(left, math.ceil(len(left) / _ROWS_AT_ONCE)):
         i, j = np.divmod(np.flatnonzero(short[rows] @ columns >= threshold - _SLACK), len(right))
-        for a, b in np.array_split(np.stack([rows[i], right[j]]), len(i) // _PAIRS_AT_ONCE + 1, axis=1):
+        pairs = np.stack([rows[i], right[j]])
+        for a, b in np.array_split(pairs, len(i) // _PAIRS_AT_ONCE + 1, axis=1):
             unjoined = root[a] != root[b]
             a, b = a[unjoined], b[unjoined]
             linked = np.einsum("ij,ij->i", units[a], units[b]) >= threshold

@@ -44,11 +44,11 @@ class CsvExport:
         self.path = self._folder.path
 
     def replace(self, rows: DataFrame) -> str:
-        """Publish ``rows`` and return the path. One that holds anything but an export is refused."""
+        """Publish ``rows`` and return the path. One that holds other files is refused."""
         if self._folder.is_file() or not all(map(_OWN_FILE.search, self._folder.glob("*"))):
             raise FileExistsError(f"{self.path} holds something other than an export")
-        name = uuid.uuid4().hex
-        new, old = (Folder(self.spark, f"{self.path}{VERSIONS}/{age}-{name}") for age in ("new", "old"))
+        versions, name = self.path + VERSIONS, uuid.uuid4().hex
+        new, old = (Folder(self.spark, f"{versions}/{age}-{name}") for age in ("new", "old"))
         rows.write.options(**DIALECT, **_NO_MARKER).csv(new.path)
         if self._folder.exists():
             self._folder.rename(old.path)

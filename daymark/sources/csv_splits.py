@@ -1,7 +1,7 @@
 """Cutting CSV files of any size into numbered records, with every split read by its own task.
 
-Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks, and it does
-not number records. Here files are read as lines instead. A split cannot know whether it starts
+Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks, and it
+does not number records. Here files are read as lines instead. A split cannot know whether it starts
 inside quotes, so it is worked through both ways, and one row per split then settles which is true.
 """
 
@@ -81,7 +81,7 @@ def _with_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Add whether each step starts in quotes, if the first starts ``outside`` and if ``inside``.
 
     A step ends in quotes if it starts outside and ``opens``, or inside and ``stays``. So it either
-    fixes the state, flips it or leaves it, and the state is the last one fixed plus the flips since.
+    fixes the state, flips it or leaves it. The state is the last one fixed plus the flips since.
     """
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")

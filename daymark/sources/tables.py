@@ -198,7 +198,8 @@ class Table:
         return rows.withColumns(absent) if absent else rows
 
     def _not_replaced(self, rows: DataFrame, writes: Snapshots) -> DataFrame:
-        keys = self.spark.read.option("basePath", f"{writes.path}/replaced").parquet(*writes.replaced)
+        reader = self.spark.read.option("basePath", f"{writes.path}/replaced")
+        keys = reader.parquet(*writes.replaced)
         same_key = [rows[name] == keys[name] for name in keys.columns if name != "batch"]
         return rows.join(keys, [*same_key, rows["_batch"] < keys["batch"]], "left_anti")
 

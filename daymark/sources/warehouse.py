@@ -67,7 +67,8 @@ class Warehouse:
         outputs = Folder(self.spark, self.outputs)
         paths = [self.paths[layout.name] for layout in KEPT] + outputs.glob("*")
         tables = (Snapshots(Folder(self.spark, path)) for path in paths)
-        return [old for table in tables for old in table.superseded()] + outputs.glob(f"*{VERSIONS}/old-*")
+        exports = outputs.glob(f"*{VERSIONS}/old-*")
+        return [old for table in tables for old in table.superseded()] + exports
 
     def table(self, layout: schemas.Layout) -> Table:
         """The table with a declared layout. One without a path of its own is an output."""

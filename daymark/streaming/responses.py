@@ -118,7 +118,9 @@ def ingest(warehouse: Warehouse, payloads: DataFrame) -> None:
         warehouse.queue.change(answered.where(changes_queue).select(*KEY), entries)
 
 
-def _append(warehouse: Warehouse, outcomes: DataFrame, daily: DataFrame, days: Days, size: int) -> None:
+def _append(
+    warehouse: Warehouse, outcomes: DataFrame, daily: DataFrame, days: Days, size: int
+) -> None:
     """Append the rows for pinned outcomes, of which there are at most ``size``, on some days.
 
     A row that a stream wrote earlier may rest on one of them. It is replaced in the same step, so

@@ -56,7 +56,9 @@ def test_millions_of_samples_of_one_time_are_streamed_in_order(spark):
     samples = series.aligned_samples(responses_with(spark, [[pairs] * 3]))
     place = "1 + 160000 * price + 400 * market_cap + total_volume"
     expected = f"CASE timestamp_ms WHEN -1 THEN 0 WHEN 0 THEN {place} ELSE {400**3 + 1} END"
-    assert samples.selectExpr("count(*)", f"every(sample_no = {expected})").first() == (400**3 + 2, True)
+    assert samples.selectExpr(
+        "count(*)", f"every(sample_no = {expected})"
+    ).first() == (400**3 + 2, True)
 
 
 def test_text_after_the_value_and_numbers_as_text_make_a_body_unsound(spark):
@@ -68,7 +70,9 @@ def test_text_after_the_value_and_numbers_as_text_make_a_body_unsound(spark):
     landed = [response("a", "daily", "2026-01-01", body) for body in [f" {good}\n", *bodies]]
     decoded = charts.decode(frame(spark, "chart_payloads", landed))
     assert records(decoded.where("verdict != 'bad_body'"), "payload_id") == [(1,)]
-    pages = frame(spark, "listing_pages", [{"body": '[{"id":"a"}]' + tail} for tail in ["", *tails]])
+    pages = frame(
+        spark, "listing_pages", [{"body": '[{"id":"a"}]' + tail} for tail in ["", *tails]]
+    )
     assert records(listing.decode(pages).where("sound"), "page_id") == [(1,)]
 
 

@@ -133,7 +133,10 @@ def test_every_spelling_of_a_date_is_listed(spark, any_dir):
 
 
 def test_queue_rows_take_defaults_only_for_columns_that_their_file_lacks(spark, tmp_path):
-    bodies = ["id,date,attempts\na,2026-01-01,\n", "id,date,status,attempts,last_error\nb,2026-01-01,,4,\n"]
+    bodies = [
+        "id,date,attempts\na,2026-01-01,\n",
+        "id,date,status,attempts,last_error\nb,2026-01-01,,4,\n",
+    ]
     folder = write_tables(tmp_path, csv_files=[file_of("queue", body) for body in bodies])
     assert records(landing.default_columns(spark, folder)) == [
         (1, 1, "a", day("2026-01-01"), "queued", None, "", "status,last_error"),
@@ -158,11 +161,15 @@ def tiny_splits(spark, monkeypatch):
 
 
 def test_files_on_storage_give_the_same_rows_and_rejects_as_landed_ones(spark, any_dir, tmp_path):
-    landed = spark.read.parquet(f"{any_dir}/csv_files.parquet").where("kind = 'daily' AND body != ''")
+    landed = spark.read.parquet(f"{any_dir}/csv_files.parquet").where(
+        "kind = 'daily' AND body != ''"
+    )
     for file in landed.collect():
         (tmp_path / f"file {file.file_id}.csv").write_bytes(file.body.encode())
     found = csv_files.read_stored_records(spark, str(tmp_path), "daily")
-    found = found.withColumn("file_id", F.regexp_extract("file_name", r"(\d+)\.csv", 1).cast("long"))
+    found = found.withColumn(
+        "file_id", F.regexp_extract("file_name", r"(\d+)\.csv", 1).cast("long")
+    )
     both = found, csv_files.read_records(landed, "daily")
     assert_same_rows(*(rows.drop("file_name", "landed_at") for rows in both))
 
@@ -173,12 +180,16 @@ def test_one_file_is_migrated_in_order_wherever_its_splits_begin(spark, tmp_path
     names = ["".join(rng.choices(pieces, k=rng.randrange(1, 6))) for _ in range(60)]
     with (tmp_path / "store.csv").open("w", newline="", encoding="utf-8-sig") as file:
         file.write(f'id,date,current_price,name,{RETURNS[0]}\n\nb,2026-01-01,0,5" wide,\nragged\n')
-        csv.writer(file).writerows(("a", "2026-01-01", n, name, 2.5) for n, name in enumerate(names))
+        csv.writer(file).writerows(
+            ("a", "2026-01-01", n, name, 2.5) for n, name in enumerate(names)
+        )
     warehouse = warehouse_with(spark, tmp_path)
     for _ in range(2):
         imported = intake.migrate_daily_csv(spark, f"{tmp_path}/store.csv", warehouse.daily.path)
     expected = [(1, 0, '5" wide', None), *((n + 3, n, name, 2.5) for n, name in enumerate(names))]
-    assert records(warehouse.daily.read(), "row_id", "current_price", "name", RETURNS[0]) == expected
+    assert records(
+        warehouse.daily.read(), "row_id", "current_price", "name", RETURNS[0]
+    ) == expected
     assert records(imported.rejects, "record_no", "reason") == [(2, "ragged")]
 
 

@@ -35,7 +35,9 @@ def warehouse(spark, tmp_path):
             response("a", "daily", "2026-01-07", chart({"2026-01-02 01:00": 9})),
             response("a", "daily", "2026-01-09", "made up: not JSON"),
         ],
-        price_history=[asset("a", timestamp_utc=at(t), current_price=p) for t, p in history.items()],
+        price_history=[
+            asset("a", timestamp_utc=at(t), current_price=p) for t, p in history.items()
+        ],
         price_samples=[{"id": "a", "timestamp_ms": ms(t), "price": p} for t, p in feed.items()],
         retry_queue=[queued("a", f"2026-01-0{number}") for number in (2, 5, 5, 6)],
     )
@@ -53,7 +55,9 @@ def test_the_nearest_sample_within_12_hours_fills_a_gap_once(warehouse):
         (day("2026-01-05"), None, None, None),
     ]
     assert records(repair(warehouse), "date", "source") == [(day("2026-01-05"), None)]
-    assert [price for _, price in records(warehouse.daily.read(), "date", "current_price")] == [1, 2, 3, 6, None]
+    assert [
+        price for _, price in records(warehouse.daily.read(), "date", "current_price")
+    ] == [1, 2, 3, 6, None]
 
 
 def test_filled_keys_leave_the_queue_even_after_a_stop_and_others_stay_as_they_are(warehouse):

@@ -138,7 +138,9 @@ def test_late_fill(payloads, awkward_dir, spark):
 def test_a_later_fill_restates_the_streamed_row_that_rests_on_it(spark, tmp_path, first_job):
     waiting = [queued("a", "2026-01-09"), queued("a", "2026-01-10")]
     old = [stored("a", "2026-01-03", 55.0), stored("a", "2026-01-16", 1.0)]
-    given = write_tables(tmp_path / "given", universe=[asset("a")], daily_markets=old, retry_queue=waiting)
+    given = write_tables(
+        tmp_path / "given", universe=[asset("a")], daily_markets=old, retry_queue=waiting
+    )
     payloads = Landing(spark, given, tmp_path, "chart_payloads")
     payloads.land([response("a", first_job, "2026-01-10 06:00", chart({"2026-01-10": 110}))])
     payloads.run(responses.ingest_and_fill)
@@ -161,7 +163,9 @@ def test_the_listings_and_rows_written_per_batch_stay_flat(spark, tmp_path):
     listings, written, body = [], [], chart({"2026-01-09": 1})
     for number in range(6):
         before = files_under(tmp_path)
-        batch = frame(spark, "chart_payloads", [response(f"a{number}", "retry", "2026-01-15", body)])
+        batch = frame(
+            spark, "chart_payloads", [response(f"a{number}", "retry", "2026-01-15", body)]
+        )
         with mock.patch.object(Folder, "_at", autospec=True, side_effect=Folder._at) as looked_at:
             responses.fill(warehouse, batch)
         new = [path for path in files_under(tmp_path) - before if path.suffix == ".parquet"]
@@ -172,10 +176,15 @@ def test_the_listings_and_rows_written_per_batch_stay_flat(spark, tmp_path):
 
 
 def test_responses_for_stored_or_untracked_keys_are_not_parsed(spark, tmp_path):
-    tables = {"universe": [asset("a"), asset("b")], "daily_markets": [stored("b", "2026-01-15", 1.0)]}
+    tables = {
+        "universe": [asset("a"), asset("b")],
+        "daily_markets": [stored("b", "2026-01-15", 1.0)],
+    }
     landed = [response(name, "daily", "2026-01-15", chart({"2026-01-15": 5})) for name in "abc"]
     with mock.patch.object(charts, "decode", side_effect=charts.decode) as decode:
-        responses.ingest(warehouse_with(spark, tmp_path, **tables), frame(spark, "chart_payloads", landed))
+        responses.ingest(
+            warehouse_with(spark, tmp_path, **tables), frame(spark, "chart_payloads", landed)
+        )
     assert records(decode.call_args.args[0], "id") == [("a",)]
 
 

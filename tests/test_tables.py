@@ -55,7 +55,9 @@ def test_absent_queue_columns_get_defaults_and_extra_ones_stay(spark, tmp_path):
 
 
 def test_defaults_survive_appends_and_a_stored_null_stays_null(spark, tmp_path):
-    pq.write_table(pa.table({"date": [day("2026-01-01")], "id": ["a"]}), tmp_path / "retry_queue.parquet")
+    pq.write_table(
+        pa.table({"date": [day("2026-01-01")], "id": ["a"]}), tmp_path / "retry_queue.parquet"
+    )
     queue = Warehouse.at(spark, str(tmp_path)).branch().queue
     queue.append(frame(spark, "retry_queue", [queued("b", "2026-01-01", status=None)]))
     queue.append(frame(spark, "retry_queue", [queued("c", "2026-01-01")]).select("id", "date"))
@@ -72,7 +74,9 @@ def test_changing_keys_replaces_only_their_earlier_rows_and_compacts(spark, tmp_
     waiting = [queued(name, "2026-01-01", owner="ops") for name in "aabc"]
     warehouse = warehouse_with(spark, tmp_path, retry_queue=waiting)
     for name, attempts in [("a", [2]), ("b", []), ("a", []), ("a", [3]), ("d", [4])]:
-        rows = frame(spark, "retry_queue", [queued(name, "2026-01-01", attempts=n) for n in attempts])
+        rows = frame(
+            spark, "retry_queue", [queued(name, "2026-01-01", attempts=n) for n in attempts]
+        )
         warehouse.queue.change(spark.createDataFrame([(name,)], "id STRING"), rows.drop("row_id"))
     assert records(warehouse.queue.read_whole(), "id", "attempts", "owner") == [
         ("a", 3, None),

@@ -17,7 +17,9 @@ HOUR = 3_600_000
 def run(spark, tmp_path):
     def result_of(name, *columns, **tables):
         rows = records(catalog.queries()[name](spark, write_tables(tmp_path, **tables)), *columns)
-        return [tuple(pytest.approx(v, abs=1e-9) if type(v) is float else v for v in r) for r in rows]
+        return [
+            tuple(pytest.approx(v, abs=1e-9) if type(v) is float else v for v in r) for r in rows
+        ]
 
     return result_of
 
@@ -104,7 +106,10 @@ def test_the_index_weighs_by_the_caps_of_the_day_before(run):
         ([100, 100, 80], [("bull", 2, 2, 100, 100), ("bear", 3, 3, 80, 80)]),
         ([100, 100, 80.01], [("bull", 2, 3, 80.01, 100)]),
         ([100, 100, 50, 59.99], [("bull", 2, 2, 100, 100), ("bear", 3, 4, 50, 59.99)]),
-        ([100, 100, 50, 60], [("bull", 2, 2, 100, 100), ("bear", 3, 3, 50, 50), ("bull", 4, 4, 60, 60)]),
+        (
+            [100, 100, 50, 60],
+            [("bull", 2, 2, 100, 100), ("bear", 3, 3, 50, 50), ("bull", 4, 4, 60, 60)],
+        ),
     ],
 )
 def test_a_reversal_of_exactly_a_fifth_starts_a_phase(run, prices, phases):
@@ -133,7 +138,14 @@ def test_an_asset_that_is_all_of_the_movement_of_a_market_of_two_has_beta_two(ru
 
 def test_the_volatility_window_needs_20_returns_and_a_gap_shrinks_it(run):
     daily = series("a", [*SEESAW[:33], *[...] * 11, 1, 2])
-    rows = run("rolling_volatility", "date", "return_pct", "window_returns", "volatility", daily_markets=daily)
+    rows = run(
+        "rolling_volatility",
+        "date",
+        "return_pct",
+        "window_returns",
+        "volatility",
+        daily_markets=daily,
+    )
     assert [rows[n] for n in (18, 19, 31, 32)] == [
         (jan(20), 100, 19, None),
         (jan(21), -50, 20, 75 * math.sqrt(20 / 19)),
@@ -167,7 +179,10 @@ def test_the_worst_drawdown_runs_from_the_first_peak_to_the_first_trough(run):
 
 def test_momentum_reverses_in_a_seesaw_and_carries_on_in_a_rise(run):
     daily = series("seesaw", SEESAW[:5]) + series("rise", [1, 2, 4, 4], step=7)
-    assert run("momentum_persistence", daily_markets=daily) == [("rise", 7, 2, None, 1), ("seesaw", 1, 3, -1, 0)]
+    assert run("momentum_persistence", daily_markets=daily) == [
+        ("rise", 7, 2, None, 1),
+        ("seesaw", 1, 3, -1, 0),
+    ]
 
 
 # Closes on the Mondays from January 5 on.
@@ -212,7 +227,9 @@ def test_gaps_count_their_queued_and_unreachable_days(run):
 
 def test_suspect_prices_get_the_first_reason_that_applies(run):
     prices = [math.inf, 0, 4, 8, 4, 4, 4, 7.9, 4, 2, 4, ..., 99, 4]
-    assert run("suspect_prices", "date", "reason", "current_price", daily_markets=series("a", prices)) == [
+    assert run(
+        "suspect_prices", "date", "reason", "current_price", daily_markets=series("a", prices)
+    ) == [
         (jan(1), "missing", None),
         (jan(2), "not_positive", 0),
         (jan(4), "spike", 8),
@@ -223,7 +240,9 @@ def test_suspect_prices_get_the_first_reason_that_applies(run):
 
 def test_bars_use_first_deliveries_and_never_step_across_midnight(run):
     times = ["01 00:00", "01 00:30", "01 00:30", "01 05:00", "01 05:00", "01 23:59", "02 00:00"]
-    feed = [sample("a", f"2026-01-{time}", price) for time, price in zip(times, [2, 4, 9, 0, 9, 1, 7])]
+    feed = [
+        sample("a", f"2026-01-{time}", price) for time, price in zip(times, [2, 4, 9, 0, 9, 1, 7])
+    ]
     assert run("intraday_volatility", price_samples=feed) == [
         ("a", jan(1), 3, 2, 4, 1, 1, math.sqrt(5) * math.log(2)),
         ("a", jan(2), 1, 7, 7, 7, 7, None),
@@ -247,7 +266,10 @@ def test_a_feed_that_never_resumes_has_an_open_outage(run):
 
 def test_a_slipped_decimal_point_is_a_misquote_and_a_crash_is_not(run):
     quotes = [(10.0, 1000.0), (100.0, 1000.0), (10.0, 1000.0), (1.0, 100.0)]
-    feed = [sample("a", f"2026-01-01 0{n}:00", price) | {"market_cap": cap} for n, (price, cap) in enumerate(quotes)]
+    feed = [
+        sample("a", f"2026-01-01 0{n}:00", price) | {"market_cap": cap}
+        for n, (price, cap) in enumerate(quotes)
+    ]
     assert run("feed_misquotes", price_samples=feed) == [("a", ms("2026-01-01 01:00"), 100, 10)]
 
 
