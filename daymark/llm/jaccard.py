@@ -11,8 +11,9 @@ every bit set. The documents are therefore dealt to many small trees, in a way t
 4. A grove is cut into trees of bounded size, and each pair of its trees is one unit of work: a dual
    traversal, then an exact count for the leaves that remain.
 
-A pair that meets in several groves counts only in the least of them. Counting the links among
-``k`` different near copies takes ``k²`` bitmap operations, which are spread over tasks.
+A pair that meets in several groves counts only in the least of them. In a grove of many trees, the
+copies nearest to its centre are linked wholesale by :mod:`daymark.llm.cliques`, and their trees are
+not paired with each other. Only the looser rest of a crowd costs work that grows with its square.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.llm import frames, tally
+from daymark.functions.columns import sql
+from daymark.llm import cliques, frames, tally
 from daymark.llm import signature_tree as trees
 from daymark.llm.arrays import (
     GOLDEN,
@@ -50,6 +52,7 @@ from daymark.operators.distribution import join_salted, shuffle_partitions
 from daymark.session import ship_package
 
 _TREE_SHINGLES = 500_000
+_CROWD_TREES = 8
 
 
 def jaccard_components(
@@ -79,7 +82,7 @@ def jaccard_components(
     )
     blocks = frames.groups_for(docs, *frames.totals(members, "bytes"), block_bytes)
     sets = frames.settle(_shared_sets(texts, classes, blocks, width, percent))
-    forests = _join_trees(_grow_trees(sets, tree_docs), percent)
+    forests = _forests(sets, percent, tree_docs)
     found = with_components(sets.select("node", "digest", "copies", "n_shingles"), forests)
     return join_salted(members, found, ["digest"], salt_by="doc_id").selectExpr(
         "doc_id",
@@ -216,40 +219,70 @@ class _Tree:
         return cls(*columns, Sets(shared, elements[:cut]), Sets(lesser, elements[cut:]))
 
 
-def _grow_trees(sets: DataFrame, tree_docs: int) -> DataFrame:
-    """One row per tree: its grove, how many trees that has, its number, and its classes."""
-    seats = sets.select("*", F.posexplode("groves").alias("rank", "grove"))
+def _forests(sets: DataFrame, percent: int, tree_docs: int) -> DataFrame:
+    """All links between classes, as forests."""
     load = F.greatest(F.count("*") / tree_docs, F.sum("n_shingles") / _TREE_SHINGLES)
-    groves = seats.groupBy("grove").agg(F.count("*").alias("seats"), F.ceil(load).alias("trees"))
-    seats = join_salted(seats, groves.where("seats > 1"), ["grove"], salt_by="node")
+    needed = F.ceil(load).alias("trees")
+    groves = sets.select("n_shingles", F.explode("groves").alias("grove")).groupBy("grove")
+    crowds = groves.agg(needed).where(F.col("trees") > _CROWD_TREES)
+    if crowds.isEmpty():
+        loose = sets.withColumn("clique", F.lit(None).cast("long"))
+        return _join_trees(_grow_trees(loose, needed), percent)
+    members = cliques.find(sets, crowds, percent)
+    grown = _grow_trees(sets.join(members.drop("copies"), "node", "left"), needed)
+    return _join_trees(grown, percent).union(cliques.forest(members))
+
+
+def _grow_trees(sets: DataFrame, needed: Column) -> DataFrame:
+    """One row per ``tree`` of a ``grove``, with its classes.
+
+    A grove's members of one clique, or of none, form a ``stand`` of so many ``trees``, which are
+    numbered from the ``first`` on among ``all_trees`` of the grove.
+    """
+    seats = sets.select("*", F.posexplode("groves").alias("rank", "grove"))
+    seats = seats.withColumn("stand", F.struct("grove", "clique"))
+    grove = Window.partitionBy("stand.grove")
+    numbering = {
+        "first": F.sum("trees").over(grove.orderBy("stand")) - F.col("trees"),
+        "all_trees": F.sum("trees").over(grove),
+        "seats": F.sum("seats").over(grove),
+    }
+    stands = seats.groupBy("stand").agg(F.count("*").alias("seats"), needed).withColumns(numbering)
+    seats = join_salted(seats, stands.where("seats > 1"), ["stand"], salt_by="node")
     member = F.struct("node", "copies", "n_shingles", "shared", F.slice("groves", 1, F.col("rank")))
-    tree = F.pmod(F.xxhash64("node", "grove"), F.col("trees")).alias("tree")
-    grown = seats.groupBy("grove", "trees", tree).agg(F.collect_list(member).alias("members"))
+    tree = sql(tree="first + pmod(xxhash64(node, grove), trees)")
+    grown = seats.groupBy("grove", "clique", "trees", "first", "all_trees", *tree)
+    grown = grown.agg(F.collect_list(member).alias("members"))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [_Tree.of(members.values).to_bytes() for members in batch["members"]]
-            yield batch.set_column(3, "members", pa.array(packed, pa.binary()))
+            yield batch.drop_columns("members").append_column("members", pa.array(packed))
 
-    return grown.mapInArrow(compress, "grove long, trees long, tree long, members binary")
+    return grown.mapInArrow(compress, grown.withColumn("members", F.lit(b"")).schema)
 
 
-def _join_trees(grown: DataFrame, percent: int) -> DataFrame:
-    """Traverse every pair of a grove's trees, each pair wherever its own key takes it."""
-    sent = grown.selectExpr("*", "explode(sequence(0, trees - 1)) AS other")
-    key = ["grove", "low", "high"]
-    sent = sent.withColumns({"low": F.least("tree", "other"), "high": F.greatest("tree", "other")})
+def _pair_up(grown: DataFrame) -> DataFrame:
+    """Each ``pair`` of a grove's trees, a tree with itself included, but none within a clique."""
+    sent = grown.withColumn("skipped", F.expr("IF(clique IS NULL, 0, trees)"))
+    sent = sent.where("skipped < all_trees")
+    sent = sent.withColumn("other", F.expr("explode(sequence(0, all_trees - skipped - 1))"))
+    other = F.expr("IF(other < first, other, other + skipped)")
+    sent = sent.withColumns({"low": F.least("tree", other), "high": F.greatest("tree", other)})
     # Near copies compress to few bytes but much work, so partitions must not be merged by size.
+    key = ["grove", "low", "high"]
     pairs = sent.repartition(shuffle_partitions(sent), *key).groupBy(*key)
+    return pairs.agg(F.collect_list("members").alias("pair")).select("pair")
 
+
+def _join_trees(grown: DataFrame, percent: int) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = ([_Tree.from_bytes(side) for side in pair.as_py()] for pair in batch["pair"])
             found = [_links(pair[0], pair[-1], percent) for pair in sides]
             yield from pa.concat_tables(found).combine_chunks().to_batches()
 
-    paired = pairs.agg(F.collect_list("members").alias("pair")).select("pair")
-    return paired.mapInArrow(join, FOREST)
+    return _pair_up(grown).mapInArrow(join, FOREST)
 
 
 def _links(left: _Tree, right: _Tree, percent: int) -> pa.Table:

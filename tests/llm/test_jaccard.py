@@ -52,6 +52,18 @@ def test_groups_and_links_are_those_of_all_pairs(spark, width, percent, tree_doc
     assert records(found) == brute_force(texts, width, percent)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_pairing_its_trees(spark, monkeypatch):
+    rng, original = random.Random(0), prose(random.Random(1), 100)
+    edits = [1] * 500 + [2, 3, 4, 5] * 5
+    texts = [" ".join(edited(rng, original, count)) for count in edits]
+    texts += texts[::7]
+    paired, pair_up = [], jaccard._pair_up
+    monkeypatch.setattr(jaccard, "_pair_up", lambda grown: paired.append(grown) or pair_up(grown))
+    found = jaccard.jaccard_components(documents(spark, texts), tree_docs=10)
+    assert records(found) == brute_force(texts)
+    assert pair_up(paired[0].where("grove = 0")).count() < 52 * 53 / 2 / 5
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = ["a b c d e f g h", "A B C D E F G", "a b c d e f", "É", "é"]
     assert records(jaccard.jaccard_components(documents(spark, texts))) == [
