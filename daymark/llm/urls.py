@@ -144,22 +144,27 @@ def _resolved(target: Column, base: Column) -> Column:
 
 
 def _with_rules(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """The deciding ``rule`` and ``action`` of each address, by a join on the ends of its host."""
-    rules = rules.where(F.col("action").isin(ALLOW, BLOCK)).select(
-        F.translate("host", _UPPER, _UPPER.lower()).alias("domain"),
-        F.col("path").alias("prefix"),
-        "action",
-    )
-    url, labels = F.concat(F.lit("://"), "node"), F.col("labels")
-    parts = nodes.select(
-        "node", path_of(url).alias("path"), F.split(_part(url, 1), r"\.").alias("labels")
-    )
-    ends = F.transform(
-        labels, lambda _, n: F.array_join(F.slice(labels, n + 1, F.size(labels)), ".")
-    )
-    domains = parts.select("node", "path", F.explode(ends).alias("domain"))
-    tried = join_skewed(domains, rules, ["domain"], salt_by="node", how="left")
+    """The deciding ``rule`` and ``action`` of each address.
+
+    Rules are looked up by the ends of the host, and by the starts of the path at just the lengths
+    that occur for that domain. An address thus meets only the rules that fit it.
+    """
+    rules = rules.where(F.col("action").isin(ALLOW, BLOCK))
+    lowered = F.translate("host", _UPPER, _UPPER.lower())
+    rules = rules.select(
+        lowered.alias("domain"), F.col("path").alias("prefix"), "action"
+    ).distinct()
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    url = F.concat(F.lit("://"), "node")
+    parts = nodes.withColumns({"path": path_of(url), "labels": F.split(_part(url, 1), r"\.")})
+    ends = "transform(labels, (_, n) -> array_join(slice(labels, n + 1, size(labels)), '.'))"
+    tried = parts.selectExpr("node", "path", f"explode({ends}) AS domain")
+    tried = join_skewed(tried, lengths, ["domain"], salt_by="node", how="left")
+    prefixes = "explode_outer(transform(lengths, n -> left(path, n))) AS prefix"
+    tried = tried.selectExpr("node", "domain", prefixes)
+    tried = join_skewed(tried, rules, ["domain", "prefix"], salt_by="node", how="left")
     rule = F.concat("domain", "prefix")
     ranked = F.struct(F.length(rule), F.col("action") == ALLOW, rule.alias("rule"), "action")
-    best = F.max(F.when(F.startswith("path", "prefix"), ranked)).alias("best")
+    best = F.max(F.when(F.col("action").isNotNull(), ranked)).alias("best")
     return tried.groupBy("node").agg(best).select("node", "best.rule", "best.action")
