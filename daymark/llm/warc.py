@@ -46,8 +46,12 @@ def page_records(
     latest = large.groupBy("address").agg(F.max(F.struct("page_id", "url")).alias("original"))
     revisits = join_salted(large, latest, ["address"], salt_by="page_id")
     revisits = revisits.where("page_id < original.page_id").select("page_id", "address", "original")
-    rows = rows.withColumn("address", _address())
-    rows = rows.join(frames.settle(revisits.distinct()), ["page_id", "address"], "left")
+    # Headers need only these facts about a payload, and payloads need no join with unique keys.
+    # Whoever reads the one or the other, as ``store`` does, thus moves no payload through it.
+    key = ["page_id", "address"]
+    revisits = frames.settle(revisits).groupBy(*key).agg(F.first("original").alias("original"))
+    facts = {"address": _address(), "size": F.length("payload"), "sha1": F.sha1("payload")}
+    rows = rows.withColumns(facts).join(revisits, key, "left")
     inline = F.col("original").isNull()
     return rows.select(_header(fetched, inline).alias("header"), "payload", inline.alias("inline"))
 
@@ -67,7 +71,7 @@ def _header(fetched: str, inline: Column) -> Column:
             digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
         )
 
-    size = F.length("payload")
+    size = F.col("size")
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
     http = F.concat(F.lit(status), size, F.lit("\r\n\r\n"))
     fields = {
@@ -75,7 +79,7 @@ def _header(fetched: str, inline: Column) -> Column:
         "WARC-Record-ID": record_id("page_id", "url"),
         "WARC-Date": F.lit(fetched),
         "WARC-Target-URI": uri("url"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1("payload")),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
         "WARC-Profile": F.when(~inline, _REVISIT_PROFILE),
         "WARC-Refers-To": F.when(~inline, record_id("original.page_id", "original.url")),
         "WARC-Refers-To-Target-URI": F.when(~inline, uri("original.url")),
