@@ -71,8 +71,8 @@ def with_matches(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`with_matches` finds no item."""
-    matched = with_matches(docs, benchmark, "_matches", **settings)
-    return matched.where(F.size("_matches") == 0).drop("_matches")
+    wrapped = docs.select(F.struct("*").alias("whole"), "text")
+    return with_matches(wrapped, benchmark, **settings).where("size(matches) = 0").select("whole.*")
 
 
 def _valid_text(name: str = "text") -> Column:
