@@ -47,13 +47,15 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def language_model(docs: DataFrame) -> language.LanguageModel:
-    """A language model fitted on four fifths of the documents, so that the rest can test it."""
+    """A language identifier fitted on four fifths of the documents, so the rest can test it."""
     return language.train(docs.where(~in_fold(0, 5)))
 
 
-def token_summary(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_summary(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write ``docs`` as token shards, and report each document as it is read back from them."""
-    folder = f"{scratch_folder(docs.sparkSession)}/tokens"
+    folder = folder or f"{scratch_folder(docs.sparkSession)}/tokens"
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     tokens.write_tokens(docs, folder, tokenizer, END_ID)
     read = tokens.read_tokens(docs.sparkSession, folder, packed=True)
