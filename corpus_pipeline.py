@@ -6,8 +6,11 @@ All but the last return rows of ``documents``. This module belongs to :mod:`daym
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark import build_session
 from daymark.llm import decontamination, frames, jaccard, language, mixing, queries
 
 
@@ -31,9 +34,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, queries.SOURCE_WEIGHTS)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Write the mix as token shards, and return each document's place and checksum in them."""
-    return queries.token_summary(docs)
+    return queries.token_summary(docs, token_dir)
 
 
 STAGES = [
@@ -45,9 +50,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, keeping each result as Parquet in the shared folder.
+
+    The shards go to the new folder ``token_dir``. Without one, they last as long as the
+    application.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *selecting, encoding = (stage for _, stage in STAGES)
+    for stage in selecting:
         docs = frames.settle(stage(spark, docs, sf_dir))
-    return docs
+    return frames.settle(encoding(spark, docs, sf_dir, token_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new folder for the token shards")
+    args = parser.parse_args()
+    written = run(build_session(), args.tables, args.tokens)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
