@@ -64,7 +64,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class BloomModel:
-    """The filter as a table of ``shard`` and ``words``, its size, and the smoothing."""
+    """The filter as a table of ``shard``, ``words`` and ``n_bytes``, with its smoothing."""
 
     table: DataFrame
     shards: int
@@ -182,12 +182,14 @@ def score(docs: DataFrame, model: BloomModel, broadcast_bytes: int = BROADCAST_B
 
 
 def _whole_filter(model: BloomModel) -> bloom.Filter:
+    """Gather the shards one partition at a time, so that only one copy of the filter is held."""
     sizes = np.zeros(model.shards, np.int64)
-    rows = sorted(model.table.collect(), key=lambda row: row.shard)
-    sizes[[row.shard for row in rows]] = [len(row.words) // 8 for row in rows]
-    return bloom.Filter(
-        np.frombuffer(b"".join(row.words for row in rows), np.uint64), bounds_of(sizes)
-    )
+    for shard, n_bytes in model.table.select("shard", "n_bytes").collect():
+        sizes[shard] = n_bytes // 8
+    words, bounds = np.empty(sizes.sum(), np.uint64), bounds_of(sizes)
+    for shard, packed in model.table.select("shard", "words").toLocalIterator():
+        words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(packed, np.uint64)
+    return bloom.Filter(words, bounds)
 
 
 def _scored(docs: pa.RecordBatch | pa.Table, smoothing: Smoothing, levels_of: Levels) -> pa.Table:
