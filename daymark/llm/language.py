@@ -19,9 +19,10 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from daymark.functions.columns import named
 from daymark.llm.arrays import bounds_of
 from daymark.llm.words import portions
 from daymark.session import ship_package
@@ -111,6 +112,15 @@ def with_language(docs: DataFrame, model: LanguageModel, output: str = "language
     null or has no letter is ``und``, scores 0 and is rejected. Any other gets the likeliest learned
     language, the first by name in a tie, even if it is rejected.
     """
+    return docs.withColumn(output, _identified(docs, model))
+
+
+def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, unchanged, that the model does not reject."""
+    return docs.where(~_identified(docs, model)["rejected"])
+
+
+def _identified(docs: DataFrame, model: LanguageModel) -> Column:
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -120,12 +130,7 @@ def with_language(docs: DataFrame, model: LanguageModel, output: str = "language
             parts = [texts[rows] for rows in portions(texts, 128 << 10)] or [texts]
             yield pa.concat_arrays([shared.value.predict(part.to_pylist()) for part in parts])
 
-    return docs.withColumn(output, identify(F.make_valid_utf8(F.col("text").cast("string"))))
-
-
-def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, unchanged, that the model does not reject."""
-    return with_language(docs, model, "_language").where("NOT _language.rejected").drop("_language")
+    return identify(F.make_valid_utf8(F.col("text").cast("string")))
 
 
 @cache
@@ -158,7 +163,7 @@ def subwords_of(texts: Sequence[str | None]) -> list[np.ndarray]:
     return [slots[start:end] for start, end in pairwise(bounds.tolist())]
 
 
-def _sample(labelled: DataFrame, max_examples: int, example_chars: int, seed: int) -> list:
+def _sample(labelled: DataFrame, max_examples: int, example_chars: int, seed: int) -> list[Row]:
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     sizes = rows.dropna(subset="lang").groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
@@ -169,10 +174,12 @@ def _sample(labelled: DataFrame, max_examples: int, example_chars: int, seed: in
     draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11)
     start = draw % F.greatest(F.length("text") - example_chars + 1, F.lit(1)) + 1
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), F.lit(example_chars)))
-    ranked = rows.dropna().select(
-        (draw.cast("double") * size).alias("rank"), "lang", excerpt.alias("text")
-    )
-    return list(dict.fromkeys(ranked.orderBy("rank", "lang").limit(max_examples).collect()))
+    # About ``quota`` rows of each language rank below the quota, and only those leave their task.
+    rank, quota, counts = draw / 2.0**53 * size, 1, np.array([count for _, count in sizes])
+    while quota < counts.max() and np.minimum(counts, quota).sum() < 2 * max_examples:
+        quota *= 2
+    ranked = rows.dropna().where(rank < quota).select(*named(rank=rank, lang="lang", text=excerpt))
+    return ranked.distinct().orderBy("rank", "lang").limit(max_examples).collect()
 
 
 def _snippet(subwords: np.ndarray, longest: int, random: np.random.Generator) -> np.ndarray:

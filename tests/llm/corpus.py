@@ -14,7 +14,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "a\0b c d", "Ünï çödé 😀
 # Names that the operators use for their own work and results.
 CLASHING = """
     block bucket copies digest found key node place root row score size spans start target weight
-    _salt _range _group component_id n_links address payload host path rule vector""".split()
+    _salt _range _group _language _matches component_id n_links address payload host path rule
+    vector""".split()
 
 
 def words_of(text: str | None) -> list[str]:

@@ -50,6 +50,14 @@ def test_held_out_labels_and_the_partitioning_have_no_say(docs, model):
     assert again.languages == model.languages and np.array_equal(again.embeddings, model.embeddings)
 
 
+def test_the_sample_is_bounded_and_balanced_whatever_the_copies(spark):
+    texts = [f"common {n}" for n in range(2000)] + [f"rare {n}" for n in range(30)] * 5
+    docs = documents(spark, texts, lang=[text.split()[0] for text in texts])
+    sample = language._sample(docs, max_examples=100, example_chars=9, seed=0)
+    assert len(set(sample)) == 100 and max(len(row.text) for row in sample) == 9
+    assert sum(row.lang == "rare" for row in sample) > 10
+
+
 def test_odd_texts(spark, docs, model):
     german, french = (
         docs.where(f"lang = '{lang}' AND n_chars > 2000").first().text for lang in ("de", "fr")
@@ -70,7 +78,7 @@ def test_odd_texts(spark, docs, model):
     assert rows[:3] == [("und", 0, True)] * 3
     assert rows[3][0] in model.languages and rows[3][2]
     assert [(name, rejected) for name, _, rejected in rows[4:]] == [("de", False)] * 3
-    assert records(language.drop_rejected(given, model), "doc_id") == [(4,), (5,), (5,)]
+    assert records(language.drop_rejected(given, model)) == records(given.where("doc_id > 3"))
 
 
 @pytest.mark.parametrize(
