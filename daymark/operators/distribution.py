@@ -11,6 +11,7 @@ from daymark.functions.columns import stacked
 from daymark.session import pin
 
 BROADCAST_ROWS = 500_000
+SALTS_PER_PARTITION = 4
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
@@ -78,8 +79,8 @@ def join_salted(
 
 
 def salt(rows: DataFrame, column: str) -> Column:
-    """A number that splits a hot key by another column, into as many parts as a shuffle has."""
-    return F.pmod(F.xxhash64(column), F.lit(shuffle_partitions(rows)))
+    """A number that splits a hot key by another column, finely enough to reach every task."""
+    return F.pmod(F.xxhash64(column), F.lit(SALTS_PER_PARTITION * shuffle_partitions(rows)))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
