@@ -71,7 +71,7 @@ links AS (
     SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y ON x.vec_id != y.vec_id
     WHERE CASE WHEN len(x.v) = len(y.v) THEN list_cosine_similarity(x.v, y.v) >= 0.9 END),
 {_REACHED}
-SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
-       least(vec_id, (SELECT min(b) FROM reached WHERE a = vec_id)) AS component_id,
-       vec_id = component_id AS kept
-FROM embeddings"""
+SELECT *, vec_id = component_id AS kept
+FROM (SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links,
+             least(vec_id, (SELECT min(b) FROM reached WHERE a = vec_id)) AS component_id
+      FROM embeddings)"""
