@@ -11,7 +11,7 @@ from daymark import Warehouse, cli
 from daymark.queries import catalog
 from daymark.schemas import DAILY_COLUMNS, KEY
 from daymark.session import shared_folder
-from tests.builders import at, day, files_under
+from tests.builders import at, day, files_under, records
 
 
 @pytest.fixture
@@ -58,9 +58,8 @@ def test_an_installation_from_backfill_to_export(spark, run, tmp_path, capsys):
         ("consolidate", "outputs/consolidated_samples"),
         ("archive", "outputs/price_archive"),
         ("screen", "outputs/rejected_payloads"),
-        ("freeze-universe", "outputs/universe"),
+        ("repair", "daily_markets.parquet"),
         ("stream fetch-health", "outputs/fetch_health"),
-        ("query retry_plan --save csv", "outputs/retry_plan_csv"),
     ],
 )
 def test_commands_write_their_tables(run, tmp_path, line, written):
@@ -68,6 +67,29 @@ def test_commands_write_their_tables(run, tmp_path, line, written):
     assert list((tmp_path / written).glob("*/*/_SUCCESS"))
 
 
+@pytest.mark.parametrize(
+    ("line", "name", "key"),
+    [
+        ("refresh", "dashboard", KEY),
+        ("backfill-universe", "backfill_summary", ["id"]),
+        ("freeze-universe", "universe", ["id"]),
+        ("query retry_plan --save csv", "retry_plan_csv", ["id"]),
+    ],
+)
+def test_a_plain_reader_finds_each_row_once_after_two_runs(spark, run, tmp_path, line, name, key):
+    assert run(line) == run(line) == 0
+    rows = spark.read.csv(f"{tmp_path}/outputs/{name}", header=True, multiLine=True, escape='"')
+    assert rows.count() == rows.select(*key).distinct().count() > 0
+
+
+def test_a_csv_store_is_migrated_and_the_daily_job_appends_to_it(spark, run, tmp_path):
+    (tmp_path / "store.csv").write_text("id,date,current_price\nold,2026-01-01,1\n")
+    assert run(f"migrate {tmp_path}/absent.csv") == 2
+    assert run(f"migrate {tmp_path}/store.csv") == run("daily") == 0
+    first, *appended = records(Warehouse.at(spark, str(tmp_path)).daily.read(), "row_id", "id")
+    assert first == (1, "old") and appended
+
+
 def test_a_trial_changes_nothing_and_still_reports_failure(run, tmp_path):
     files = files_under(tmp_path)
     assert run("daily --trial --day 2030-01-01") == 1
