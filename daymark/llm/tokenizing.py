@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+from dataclasses import replace
 from functools import lru_cache
 
 import numpy as np
@@ -10,68 +12,113 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from daymark.llm.arrays import as_lists, bounds_of, bytes_of
-from daymark.llm.words import Words, portions
+from daymark.llm.words import Words
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32 << 20
-_CALL_BYTES = 8 << 10
-_PROBE = " It's  a\ttest,\nof 12 34\r\nWHITE\x0bspace\x0c. É ́e 's the the "
+_MARKS = ",."
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x0530
+_PROBE = " It's  a\ttest,\nof 12 34\r\nWHITE\x0bspace\x0c. É ́e 's The end. camelCase Größe"
 
 
 class Encoder:
     """Gives the ids that the library gives without added special tokens, padding or truncation.
 
-    If the tokenizer drops white space, as a probe text shows, then a text's ids are those of its
-    words in turn. Each distinct word then goes through the library once and is remembered, up to
-    a fixed number of words, which is several times faster.
+    For a tokenizer that drops white space, ignores case and parts words from punctuation, a text's
+    ids are those of its words in turn. Each distinct word then goes through the library once and is
+    remembered, up to a fixed number of words, which is many times faster. A probe text decides
+    whether that holds. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        by_word = np.concatenate([self._ids_of(word) for word in _PROBE.split()])
-        self._by_word = np.array_equal(self._ids_of(_PROBE), by_word)
-        if self._by_word:
-            # No word holds a line break, so that can part many words within one call.
-            self._tokenizer.add_special_tokens(["\n"])
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        bracketed = all(text[0] + text[-1] in ("<>", "[]") and " " not in text for text in added)
+        self.by_word = bool(bracketed and tokenizer.normalizer and tokenizer.pre_tokenizer)
+        if self.by_word:
+            self._spellings = self._letter_spellings()
+            self.by_word = self.encode(pa.array([_PROBE]))[1].tolist() == self._ids_of(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, a null one having none, and all ids end to end."""
-        if not self._by_word:
-            each = [self._ids_of(text or "") for text in texts.to_pylist()]
+        if not self.by_word:
+            each = [np.array(self._ids_of(text or ""), np.int32) for text in texts.to_pylist()]
             return np.array([len(ids) for ids in each]), np.concatenate(each)
-        words = Words.of(texts)
-        coded = words.spaced().dictionary_encode()
-        ids = self._of_distinct(coded.dictionary).take(coded.indices)
-        bounds = bounds_of(ids.value_lengths().to_numpy())[words.bounds]
-        return np.diff(bounds), ids.flatten().to_numpy()
+        distinct, codes, bounds = _distinct_words(texts)
+        ids = self._of_distinct(distinct).take(codes)
+        return np.diff(bounds_of(ids.value_lengths().to_numpy())[bounds]), ids.flatten().to_numpy()
 
     def _of_distinct(self, words: pa.Array) -> pa.Array:
         while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
             # Frequent words tend to be met early, so the latest ones are forgotten.
             keep = len(self._words) * 7 // 8
             self._words, self._ids = self._words[:keep], self._ids[:keep]
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        asked = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        learned = (self._of_new(new[rows]) for rows in portions(new, _CALL_BYTES))
-        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._ids = pa.concat_arrays([self._ids, self._of_new(new)])
         return self._ids.take(places)
 
     def _of_new(self, words: pa.Array) -> pa.Array:
-        ids = self._ids_of(bytes_of(words)[1].tobytes().decode().replace(" ", "\n"))
-        breaks = ids == self._tokenizer.token_to_id("\n")
-        return as_lists(np.diff(np.flatnonzero(breaks), prepend=-1) - 1, ids[~breaks])
+        """A word of plain letters goes straight to the tokenizer's model, its fast part."""
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        is_plain, ids, ends = frozenset(map(chr, spellings)).issuperset, [], [0]
+        for word in bytes_of(words)[1].tobytes().decode().split(" ")[:-1]:
+            if is_plain(word):
+                ids += [token.id for token in tokenize(word.translate(spellings))]
+            else:
+                ids += self._ids_of(word)
+            ends.append(len(ids))
+        return as_lists(np.diff(ends), np.array(ids, np.int32))
 
-    def _ids_of(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
+    def _letter_spellings(self) -> dict[int, str]:
+        """How each letter reaches the model, for those that neither part nor alter a word."""
+
+        def pieces(text: str) -> list[str]:
+            normal = self._tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        characters = map(chr, range(_ALPHABETS_END))
+        letters = (c for c in characters if unicodedata.category(c) in ("Ll", "Lu"))
+        spelled = {c: "".join(pieces(c)) for c in letters}
+        return {ord(c): text for c, text in spelled.items() if pieces(f"a{c}a") == [f"a{text}a"]}
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, the number of each word among them, and the bounds of the texts.
+
+    To have fewer, a leading capital is lowered, and a comma or stop after a letter is a word
+    itself.
+    """
+    words = Words.of(texts)
+    data, starts, ends = words.data.copy(), words.starts, words.ends
+
+    def in_alphabet(places: np.ndarray, first: str) -> np.ndarray:
+        return data.take(places) - np.uint8(ord(first)) < 26
+
+    capitals = starts[in_alphabet(starts, "A")]
+    data[capitals[in_alphabet(capitals + 1, "a")]] += ord("a") - ord("A")
+    comma, stop = (data.take(ends - 1) == ord(mark) for mark in _MARKS)
+    # In UTF-8, C3 starts the letters of Latin-1, and its signs for times and divided by.
+    accented = (data.take(ends - 3) == 0xC3) & (data.take(ends - 2) | 0x20 != 0xB7)
+    marked = (comma | stop) & (in_alphabet(ends - 2, "a") | accented)
+    coded = replace(words, data=data, ends=ends - marked).spaced().dictionary_encode()
+    marks = pa.array([f"{mark} " for mark in _MARKS], pa.binary())
+    after = np.flatnonzero(marked)
+    codes = np.insert(coded.indices.to_numpy(), after + 1, len(coded.dictionary) + stop[after])
+    bounds = words.bounds + np.searchsorted(after, words.bounds)
+    return pa.concat_arrays([coded.dictionary, marks]), codes, bounds
 
 
 @lru_cache(maxsize=1)

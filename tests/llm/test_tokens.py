@@ -83,6 +83,7 @@ def test_the_encoder_gives_the_ids_of_the_library(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
     library = Tokenizer.from_file(tokenizer_file(name))
     encoder = tokenizing.Encoder(library.to_str())
+    assert encoder.by_word == (name == queries.TOKENIZER)
 
     @settings(deadline=None, max_examples=200)
     @given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join) | st.text(), min_size=1))
@@ -94,6 +95,13 @@ def test_the_encoder_gives_the_ids_of_the_library(name, monkeypatch):
     check()
 
 
+def test_every_character_is_encoded_as_by_the_library_wherever_it_stands_in_a_word():
+    library = Tokenizer.from_file(tokenizer_file())
+    texts = [f"{c} {c}{c}. {c}, A{c} Ja{c}, {c}b. x{c}s '{c}" for c in map(chr, range(0x2200))]
+    expected = [n for text in texts for n in library.encode(text, add_special_tokens=False).ids]
+    assert tokenizing.Encoder(library.to_str()).encode(pa.array(texts))[1].tolist() == expected
+
+
 def test_documents_are_read_back_in_order_of_id(spark, data_dir, tmp_path):
     sample = [row.text for row in queries.read_table(spark, data_dir, "documents").head(30)]
     rows = [*zip(range(-5, 99, 2), [*ODD_TEXTS, *sample]), (100, "a"), (100, "b c"), (100, "b c")]
