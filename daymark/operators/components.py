@@ -33,7 +33,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the least neighbour of its root."""
     above = _least_roots(edges).withColumnRenamed("node", "root")
     joined = join_skewed(edges, above, ["root"], salt_by="node", how="left")
-    return joined.selectExpr("node", "coalesce(least, root) AS root")
+    return joined.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
