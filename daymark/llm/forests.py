@@ -16,9 +16,10 @@ FOREST = "node long, root long, links long"
 
 
 def forest_rows(nodes: np.ndarray, roots: np.ndarray, links: np.ndarray) -> pa.Table:
-    """The ``FOREST`` of the nodes that have links, given the place of each one's root."""
-    linked = np.flatnonzero(links)
-    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "links": links[linked]})
+    """The ``FOREST`` of the nodes that have links. Those with equal ``roots`` are connected."""
+    linked, least = np.flatnonzero(links), nodes.copy()
+    np.minimum.at(least, roots, nodes)
+    return pa.table({"node": nodes[linked], "root": least[roots[linked]], "links": links[linked]})
 
 
 def forest_of(nodes: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
