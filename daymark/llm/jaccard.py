@@ -48,7 +48,7 @@ from daymark.llm.forests import FOREST, forest_of, with_components
 from daymark.llm.signature_tree import Sets
 from daymark.llm.tally import by_block
 from daymark.llm.words import PORTION_BYTES, ROW_BYTES, Words, gram_hashes
-from daymark.operators.distribution import join_salted, shuffle_partitions
+from daymark.operators.distribution import broadcast_if_small, join_salted, shuffle_partitions
 from daymark.session import ship_package
 
 _TREE_SHINGLES = 500_000
@@ -94,8 +94,9 @@ def jaccard_components(
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """The rows of ``docs`` whose id is the least of its group in :func:`jaccard_components`."""
-    kept = jaccard_components(docs, width, percent).where("doc_id = component_id")
-    return docs.join(frames.settle(kept.select("doc_id")), "doc_id", "left_semi")
+    copies = jaccard_components(docs, width, percent).where("doc_id != component_id")
+    copies = broadcast_if_small(copies.select("doc_id"))
+    return docs.dropna(subset="doc_id").join(copies, "doc_id", "left_anti").to(docs.schema)
 
 
 def _digests(texts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daymark.llm import frames
 from daymark.llm.words import WORD_PATTERN
-from daymark.operators.distribution import join_salted
+from daymark.operators.distribution import broadcast_if_small, join_salted
 
 # Adds a whole-numbered ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -78,7 +78,7 @@ def mix(
     """
     planned = plan_mix(docs, weighting, share, max_copies, seed).groupBy("doc_id", "source")
     planned = planned.agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0")
-    planned = frames.settle(planned)
+    planned = broadcast_if_small(planned)
     rows = docs.select(F.struct("*").alias("row"))
     same = F.expr("row.doc_id = doc_id AND string(row.source) <=> source")
     copied = rows.join(planned, same).select("row", F.explode(F.sequence(F.lit(1), "copies")))
