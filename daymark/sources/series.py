@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import named
-from daymark.functions.numbers import finite
+from daymark.functions.numbers import finite, finite_columns
 from daymark.schemas import SAMPLE_MEASURES
 from daymark.sources.charts import SAME_TIMES, SERIES, decode
 
+_SAMPLES_AT_ONCE = 10_000
 _COMBINATIONS = " * ".join(f"bigint(size(tick.{measure}))" for measure in SAMPLE_MEASURES)
 
 
@@ -81,31 +82,51 @@ def first_samples() -> Column:
 def explode_samples(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per sample of the column ``ticks``, numbered from 0 in order as ``sample_no``.
 
-    The three lists of a tick are exploded in turn, so its combinations are never held together.
+    A response whose repeated times multiply too far is first cut into rows of one tick, and if need
+    be of one price and of one cap. Its combinations are thus never held together.
     """
+    rows = responses.selectExpr(*keep, f"inline({_single_ticks()})")
+    for measure in SAMPLE_MEASURES[:-1]:
+        rows = _single_values(rows, measure, keep)
+    samples = """
+        flatten(transform(ticks, tick ->
+            flatten(transform(tick.price, price ->
+                flatten(transform(tick.market_cap, cap ->
+                    transform(tick.total_volume, volume -> struct(
+                        tick.timestamp_ms AS timestamp_ms,
+                        timestamp_millis(tick.timestamp_ms) AS timestamp_utc,
+                        price AS price, cap AS market_cap, volume AS total_volume))))))))"""
+    return (
+        rows.selectExpr(*keep, "before", f"posexplode({samples}) AS (place, sample)")
+        .selectExpr(*keep, "int(before + place) AS sample_no", "sample.*")
+        .withColumns(finite_columns(*SAMPLE_MEASURES))
+    )
+
+
+def _single_ticks() -> str:
+    """The ticks as one piece or, if too large, as one each, with the samples ``before`` it."""
+    extra = f"aggregate(ticks, 0L, (total, tick) -> total + {_COMBINATIONS} - 1)"
     # Running totals of the ticks' sizes, by adding what lies 1, 2, 4, ... places before.
-    totals = f"""IF(forall(ticks, tick -> {_COMBINATIONS} = 1), array(), aggregate(
+    each = f"""aggregate(
         sequence(0, int(log2(size(ticks)))),
         transform(ticks, tick -> {_COMBINATIONS}),
-        (sums, step) -> transform(sums, (sum, i) -> sum + nvl(get(sums, i - (1 << step)), 0))))"""
-    rows = responses.selectExpr(*keep, "ticks", f"{totals} AS totals")
-    rows = rows.selectExpr(*keep, "posexplode(arrays_zip(ticks, totals)) AS (tick_no, both)")
-    rows = rows.selectExpr(*keep, "both.ticks AS tick", "nvl(both.totals, tick_no + 1) AS total")
-    rows = rows.selectExpr(*keep, "tick.*", f"total - {_COMBINATIONS} AS _before", "0L AS _within")
-    for measure in SAMPLE_MEASURES:
-        # The lambda keeps this out of whole-stage code, which would buffer all rows of a tick.
-        values = F.posexplode(F.transform(measure, finite)).alias("_position", measure)
-        others = (name for name in rows.columns if name not in (measure, "_within", "_position"))
-        rows = rows.withColumn("_within", F.col("_within") * F.size(measure))
-        rows = rows.select(*others, "_within", values)
-        rows = rows.withColumn("_within", F.col("_within") + F.col("_position"))
-    return rows.selectExpr(
-        *keep,
-        "int(_before + _within) AS sample_no",
-        "timestamp_ms",
-        "timestamp_millis(timestamp_ms) AS timestamp_utc",
-        *SAMPLE_MEASURES,
-    )
+        (sums, step) -> transform(sums, (sum, i) -> sum + nvl(get(sums, i - (1 << step)), 0)),
+        sums -> transform(ticks, (tick, i) -> struct(
+            nvl(get(sums, i - 1), 0) AS before, array(tick) AS ticks)))"""
+    return f"IF({extra} > {_SAMPLES_AT_ONCE}, {each}, array(struct(0L AS before, ticks)))"
+
+
+def _single_values(rows: DataFrame, measure: str, keep: tuple[str, ...]) -> DataFrame:
+    """Cut each piece that is still too large into one per value of a measure."""
+    # The lambda also keeps this out of whole-stage code, which would buffer all of a piece's rows.
+    places = f"""IF({_COMBINATIONS} - 1 > {_SAMPLES_AT_ONCE},
+                    transform(tick.{measure}, (_, i) -> i), NULL)"""
+    rows = rows.withColumn("tick", F.get("ticks", 0))
+    rows = rows.selectExpr("*", f"explode_outer({places}) AS place")
+    narrowed = F.col("tick").withField(measure, F.expr(f"slice(tick.{measure}, place + 1, 1)"))
+    before = F.expr(f"before + nvl(place * {_COMBINATIONS} DIV size(tick.{measure}), 0)")
+    piece = F.when(F.isnull("place"), F.col("ticks")).otherwise(F.array(narrowed))
+    return rows.select(*keep, *named(before=before, ticks=piece))
 
 
 def aligned_samples(payloads: DataFrame) -> DataFrame:

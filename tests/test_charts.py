@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
+from unittest import mock
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,11 +32,13 @@ def combinations(lists):
 def test_samples_are_every_combination_of_equal_times_in_order(spark, all_lists):
     landed = responses_with(spark, all_lists)
     expected = dict(enumerate(map(combinations, all_lists), start=1))
-    assert records(series.aligned_samples(landed).drop("id", "timestamp_utc")) == [
-        (payload_id, number, *sample)
-        for payload_id, samples in expected.items()
-        for number, sample in enumerate(samples)
-    ]
+    for at_once in (0, 3, 10_000):
+        with mock.patch.object(series, "_SAMPLES_AT_ONCE", at_once):
+            assert records(series.aligned_samples(landed).drop("id", "timestamp_utc")) == [
+                (payload_id, number, *sample)
+                for payload_id, samples in expected.items()
+                for number, sample in enumerate(samples)
+            ]
 
     nearest = charts.nearest_sample(F.lit(day("1970-01-01"))).dropFields("distance_ms")
     found = charts.decode(landed).select("payload_id", series.sample_count(), nearest)
@@ -51,16 +54,6 @@ def test_a_time_repeated_beyond_reason_is_counted_without_building_its_samples(s
     assert decoded.select(F.inline(series.first_samples())).collect() == [(0, 0, 0, 0, 0, 1999)]
 
 
-def test_millions_of_samples_of_one_time_are_streamed_in_order(spark):
-    pairs = [(-1, 0), *((0, n) for n in range(400)), (1, 0)]
-    samples = series.aligned_samples(responses_with(spark, [[pairs] * 3]))
-    place = "1 + 160000 * price + 400 * market_cap + total_volume"
-    expected = f"CASE timestamp_ms WHEN -1 THEN 0 WHEN 0 THEN {place} ELSE {400**3 + 1} END"
-    assert samples.selectExpr(
-        "count(*)", f"every(sample_no = {expected})"
-    ).first() == (400**3 + 2, True)
-
-
 def test_text_after_the_value_and_numbers_as_text_make_a_body_unsound(spark):
     # The bodies are made up, each broken on purpose.
     tails = [',"x":1', ',"x":null', ',"ended":true} junk', "}}", '},"entries":{"x":null', " []"]
