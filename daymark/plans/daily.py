@@ -12,6 +12,7 @@ from daymark.functions.columns import named, sql, stacked
 from daymark.functions.times import on_days, stamp_literal, utc_date
 from daymark.operators import queue
 from daymark.operators.dedupe import without_keys
+from daymark.operators.distribution import narrow
 from daymark.schemas import IDENTITY, KEY
 from daymark.sources import charts
 
@@ -72,6 +73,17 @@ def _attempt(keys: DataFrame, response: str, needed: Column) -> DataFrame:
     )
 
 
+def open_keys(
+    assets: DataFrame, payloads: DataFrame, daily: DataFrame, queued: DataFrame, size: int
+) -> DataFrame:
+    """The tracked keys of ``size`` dated responses that are not ``stored`` or still ``queued``."""
+    asked = payloads.selectExpr(*KEY, "'asked' AS state")
+    known = daily.selectExpr(*KEY, "'stored' AS state").union(queued.selectExpr(*KEY, "'queued'"))
+    flags = {state: f"bool_or(state = '{state}')" for state in ("asked", "stored", "queued")}
+    keys = asked.union(narrow(known, asked, KEY, size)).groupBy(*KEY).agg(*sql(**flags))
+    return keys.where("asked AND (queued OR NOT stored)").join(assets.select(*IDENTITY), "id")
+
+
 def first_answers(payloads: DataFrame) -> DataFrame:
     """What a batch of daily responses says about each asset and ``date`` that it mentions.
 

@@ -13,8 +13,8 @@ from daymark.functions.columns import sql
 from daymark.functions.times import Days, utc_date
 from daymark.operators import queue
 from daymark.operators.calendar import rebased, rows_per_date, shifted
-from daymark.operators.dedupe import flag_keys, last_per_key
-from daymark.operators.distribution import narrow
+from daymark.operators.dedupe import last_per_key
+from daymark.operators.distribution import can_broadcast, narrow
 from daymark.plans import daily as daily_plan
 from daymark.plans import retry as retry_plan
 from daymark.plans.rows import daily_rows, filled_rows
@@ -23,7 +23,6 @@ from daymark.schemas import (
     DATE,
     DOUBLE,
     HORIZONS,
-    IDENTITY,
     INSTANT,
     INT,
     KEY,
@@ -94,14 +93,12 @@ def ingest(warehouse: Warehouse, payloads: DataFrame) -> None:
     """
     warehouse = warehouse.for_one_job()
     payloads = payloads.withColumn("date", utc_date("fetched_at"))
-    assets, mentioned = warehouse.tracked_assets(), payloads.select(*KEY).distinct()
+    assets = warehouse.tracked_assets()
     if not (days := rows_per_date(payloads)):
         return
     size = sum(days.values())
-    daily = narrow(warehouse.daily_around(days), mentioned, ["id"], size)
-    queued = narrow(warehouse.queue.read_whole(missing_ok=True), mentioned, KEY, size)
-    keys = flag_keys(flag_keys(mentioned, daily, KEY, "stored"), queued, KEY, "queued")
-    keys = pin(keys.where("queued OR NOT stored").join(assets.select(*IDENTITY), "id"))
+    daily, queued = warehouse.daily_around(days), warehouse.queue.read_whole(missing_ok=True)
+    keys = pin(daily_plan.open_keys(assets, payloads, daily, queued, size))
     answers = daily_plan.first_answers(_spread(narrow(payloads, keys, KEY, size)))
     answered = pin(answers.join(keys, KEY))
 
@@ -111,10 +108,11 @@ def ingest(warehouse: Warehouse, payloads: DataFrame) -> None:
     ).first()
     missing = answered.where("NOT stored")
     if added:
-        _append(warehouse, missing, daily, days, size)
+        _append(warehouse, missing, narrow(daily, missing, ["id"], size), days, size)
     if changed:
         failures = daily_plan.failures(missing)
-        entries = queue.merge(queued.join(failures, KEY, "left_semi"), failures)
+        failed = F.broadcast(failures.select(*KEY)) if can_broadcast(changed) else failures
+        entries = queue.merge(queued.join(failed, KEY, "left_semi"), failures)
         warehouse.queue.change(answered.where(changes_queue).select(*KEY), entries)
 
 
