@@ -54,13 +54,15 @@ class _Mixture:
     def __init__(self, history: np.ndarray, alphabet: int):
         blocks = history.shape[1]
         self._history = history
-        self._counts = np.zeros((blocks, alphabet + 1), np.int16)
-        # A symbol's first slot, number of slots and follower lie together, in one cache line.
-        self._records = np.zeros((blocks, alphabet + 1, 3), np.int16)
+        self._counts = np.zeros((alphabet + 1, blocks), np.int16)
+        # A symbol's first slot, number of slots and follower share a cache line, and the early
+        # symbols of all blocks, which tend to be the frequent ones, share a few pages.
+        self._records = np.zeros((alphabet + 1, blocks, 3), np.int16)
         fields = self._records.ravel()
         self._first_slot, self._slots, self._after_one = fields, fields[1:], fields[2:]
         self._after_two = np.zeros(blocks * _PAIR_SLOTS, np.int16)
-        self._one = self._rows = np.arange(blocks) * self._records[0].size
+        self._one = self._rows = np.arange(blocks) * 3
+        self._stride = np.intp(blocks * 3)
         self._two = self._pair_rows = np.arange(blocks) * _PAIR_SLOTS
         self._previous = np.zeros(blocks, np.int16)
         self._guesses = np.zeros((3, blocks), np.int16)
@@ -86,15 +88,13 @@ class _Mixture:
         self._unit = rest // (self._extra_slots + self._guesses[2] + _PERIOD)
 
     def _recount(self, position: int) -> None:
-        blocks, reach = len(self._rows), min(self._counts.shape[1], _RECOUNT_UNTIL[position] + 1)
-        for first in range(0, blocks, 32):
-            some = slice(first, first + 32)
-            counts, records = self._counts[some, :reach], self._records[some, :reach]
-            places = self._history[self._counted : position, some] + np.arange(len(counts)) * reach
-            counts += np.bincount(places.ravel(), minlength=counts.size).reshape(counts.shape)
-            # A symbol that is first used before the next recount has one slot until then.
-            records[:, :, 1] = slots = np.maximum(counts, 1)
-            records[:, :, 0] = slots.cumsum(axis=1, dtype=np.int16) - slots
+        blocks, reach = len(self._rows), min(len(self._counts), _RECOUNT_UNTIL[position] + 1)
+        counts, records = self._counts[:reach], self._records[:reach]
+        lanes, flat = np.arange(blocks), self._counts.ravel()
+        for symbols in self._history[self._counted : position]:
+            np.add.at(flat, lanes + symbols * np.intp(blocks), np.int16(1))
+        records[:, :, 1] = slots = np.maximum(counts, 1)
+        records[:, :, 0] = slots.cumsum(axis=0, dtype=np.int16) - slots
         self._extra_slots = position - self._guesses[2]
         self._counted, self._reach, self._slot_owners = position, reach, None
 
@@ -102,12 +102,12 @@ class _Mixture:
         """The symbols whose intervals hold ``shares``."""
         if self._slot_owners is None:
             symbols = np.arange(self._reach, dtype=np.int16)
-            owners = [symbols.repeat(row) for row in self._records[:, : self._reach, 1]]
+            owners = [symbols.repeat(row) for row in self._records[: self._reach, :, 1].T.copy()]
             self._slot_owners = np.concatenate(owners)
             self._slot_rows = bounds_of([len(row) for row in owners])[:-1]
         guesses, weights = self._guesses[:2], self._weights[:2]
         # Take out what the two followers add below the share, which leaves a place among the slots.
-        past = shares - self._first_slot.take(self._rows + guesses * 3) * self._unit
+        past = shares - self._first_slot.take(self._rows + guesses * self._stride) * self._unit
         second_leads = guesses[1] < guesses[0]
         past[0] -= weights[1] * second_leads
         past[1] -= weights[0] * ~second_leads
@@ -118,7 +118,7 @@ class _Mixture:
 
     def learn(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the size of each symbol's interval, after which the model adapts to it."""
-        guesses, weights, places = self._guesses, self._weights, self._rows + symbols * 3
+        guesses, weights, places = self._guesses, self._weights, self._rows + symbols * self._stride
         gained = weights * np.equal(guesses, symbols, out=self._outcome)
         passed = weights[:2] * (guesses[:2] < symbols)
         start = self._first_slot.take(places) * self._unit + passed[0] + passed[1]

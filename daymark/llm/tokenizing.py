@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import string
 import unicodedata
-from dataclasses import replace
 from functools import lru_cache
 
 import numpy as np
@@ -11,15 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from daymark.llm.arrays import as_lists, bounds_of, bytes_of
-from daymark.llm.words import Words
+from daymark.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32 << 20
-_MARKS = ",."
+_OTHER, _BLANK, _MARK, _LOWER, _UPPER = range(5)
 # The Latin, Greek and Cyrillic letters lie below this code point.
 _ALPHABETS_END = 0x0530
 _PROBE = " It's  a\ttest,\nof 12 34\r\nWHITE\x0bspace\x0c. É ́e 's The end. camelCase Größe"
+_PROBE += "".join(f" a{mark}b" for mark in string.punctuation)
 
 
 class Encoder:
@@ -35,13 +35,13 @@ class Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._words = pa.array([], pa.binary())
+        self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         bracketed = all(text[0] + text[-1] in ("<>", "[]") and " " not in text for text in added)
         self.by_word = bool(bracketed and tokenizer.normalizer and tokenizer.pre_tokenizer)
         if self.by_word:
-            self._spellings = self._letter_spellings()
+            self._kinds, self._spellings = _byte_kinds(added), self._letter_spellings()
             self.by_word = self.encode(pa.array([_PROBE]))[1].tolist() == self._ids_of(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,8 +49,9 @@ class Encoder:
         if not self.by_word:
             each = [np.array(self._ids_of(text or ""), np.int32) for text in texts.to_pylist()]
             return np.array([len(ids) for ids in each]), np.concatenate(each)
-        distinct, codes, bounds = _distinct_words(texts)
-        ids = self._of_distinct(distinct).take(codes)
+        words, bounds = _cut(texts, self._kinds)
+        coded = words.dictionary_encode()
+        ids = self._of_distinct(coded.dictionary).take(coded.indices)
         return np.diff(bounds_of(ids.value_lengths().to_numpy())[bounds]), ids.flatten().to_numpy()
 
     def _of_distinct(self, words: pa.Array) -> pa.Array:
@@ -71,7 +72,7 @@ class Encoder:
         """A word of plain letters goes straight to the tokenizer's model, its fast part."""
         tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
         is_plain, ids, ends = frozenset(map(chr, spellings)).issuperset, [], [0]
-        for word in bytes_of(words)[1].tobytes().decode().split(" ")[:-1]:
+        for word in words.to_numpy(zero_copy_only=False):
             if is_plain(word):
                 ids += [token.id for token in tokenize(word.translate(spellings))]
             else:
@@ -95,30 +96,38 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, the number of each word among them, and the bounds of the texts.
+def _cut(texts: pa.Array, kinds: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words of texts, and the bounds of the texts among them, given the kind of each byte.
 
-    To have fewer, a leading capital is lowered, and a comma or stop after a letter is a word
-    itself.
+    To have fewer distinct ones, a mark after a letter starts a word, and a first capital is
+    lowered.
     """
-    words = Words.of(texts)
-    data, starts, ends = words.data.copy(), words.starts, words.ends
-
-    def in_alphabet(places: np.ndarray, first: str) -> np.ndarray:
-        return data.take(places) - np.uint8(ord(first)) < 26
-
-    capitals = starts[in_alphabet(starts, "A")]
-    data[capitals[in_alphabet(capitals + 1, "a")]] += ord("a") - ord("A")
-    comma, stop = (data.take(ends - 1) == ord(mark) for mark in _MARKS)
+    padded = pc.binary_join_element_wise(b"", texts.cast(pa.binary()).fill_null(b""), b"", b" ")
+    offsets, data = bytes_of(padded)
+    kind, data = np.frombuffer(data.tobytes().translate(kinds), np.uint8), data.copy()
+    begins = (kind[1:] != _BLANK) & (kind[:-1] == _BLANK)
+    marks = np.flatnonzero(kind == _MARK)
     # In UTF-8, C3 starts the letters of Latin-1, and its signs for times and divided by.
-    accented = (data.take(ends - 3) == 0xC3) & (data.take(ends - 2) | 0x20 != 0xB7)
-    marked = (comma | stop) & (in_alphabet(ends - 2, "a") | accented)
-    coded = replace(words, data=data, ends=ends - marked).spaced().dictionary_encode()
-    marks = pa.array([f"{mark} " for mark in _MARKS], pa.binary())
-    after = np.flatnonzero(marked)
-    codes = np.insert(coded.indices.to_numpy(), after + 1, len(coded.dictionary) + stop[after])
-    bounds = words.bounds + np.searchsorted(after, words.bounds)
-    return pa.concat_arrays([coded.dictionary, marks]), codes, bounds
+    accented = (data[marks - 2] == 0xC3) & (data[marks - 1] | 0x20 != 0xB7)
+    begins[marks[(kind[marks - 1] >= _LOWER) | accented] - 1] = True
+    starts = np.flatnonzero(begins) + 1
+    capitals = starts[kind.take(starts) == _UPPER]
+    data[capitals[kind[capitals + 1] == _LOWER]] += ord("a") - ord("A")
+    words = as_binaries(np.append(starts, len(data)), data).view(pa.string())
+    return pc.ascii_rtrim_whitespace(words), np.searchsorted(starts, offsets)
+
+
+def _byte_kinds(added_tokens: list[str]) -> bytes:
+    """The kind of each byte. Punctuation that an added token has is no mark, lest it be cut."""
+    marks = set(string.punctuation).difference(*added_tokens)
+    members = {
+        _BLANK: string.whitespace,
+        _MARK: marks,
+        _LOWER: string.ascii_lowercase,
+        _UPPER: string.ascii_uppercase,
+    }
+    kinds = {ord(character): kind for kind, group in members.items() for character in group}
+    return bytes(kinds.get(byte, _OTHER) for byte in range(256))
 
 
 @lru_cache(maxsize=1)

@@ -27,7 +27,7 @@ STREAMS = {
     "skewed": RNG.zipf(1.3, 40 * BLOCK_IDS + 17) % 50_000,
     "calm, then wild": np.r_[np.zeros(3000, int), RNG.integers(0, 65_536, 3000)],
 }
-PIECES = [*" \t\n\x0b\x85 　́.,'sA1Σİé字😀\0", "<|endoftext|>", "word"]
+PIECES = [*" \t\n\x0b\x85 　́.,'#<|×sA1Σİé字😀\0", "<|endoftext|>", "word"]
 
 
 def tokenizer_file(name=queries.TOKENIZER):
