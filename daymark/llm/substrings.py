@@ -165,9 +165,11 @@ def _hot_minimisers(texts: DataFrame, width: int, hot_contexts: int) -> np.ndarr
                 yield pa.record_batch({"key": keys[counts > 1], "contexts": counts[counts > 1]})
 
     counted = texts.select("text").mapInArrow(count, "key long, contexts long")
-    totals = counted.groupBy("key").agg(F.sum("contexts").alias("contexts"))
-    hottest = totals.where(F.col("contexts") >= hot_contexts).orderBy(F.desc("contexts"), "key")
-    keys = [row.key for row in hottest.limit(_MAX_HOT_MINIMISERS).collect()]
+    totals = frames.settle(counted.groupBy("key").agg(F.sum("contexts").alias("contexts")))
+    # No more than so many minimisers can each have that share of all contexts.
+    share = frames.parts_for(*frames.totals(totals, "contexts"), _MAX_HOT_MINIMISERS)
+    hottest = totals.where(F.col("contexts") >= max(hot_contexts, share))
+    keys = [row.key for row in hottest.collect()]
     return np.array(keys, np.int64).view(np.uint64)
 
 
