@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daymark.llm.words import ROW_BYTES
 from daymark.operators.distribution import shuffle_partitions
 from daymark.session import scratch_folder
 
+_GROUPS_PER_TASK = 4
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,6 +65,16 @@ def groups_for(rows: DataFrame, total: int, group_size: int) -> int:
     return max(parts_for(total, group_size), shuffle_partitions(rows))
 
 
+def by_number(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by an integer below ``groups``, dealing each task the same few groups.
+
+    Hashing would give some tasks several times the groups of others, and tasks would grow with the
+    data unless the session's partitions did. Renaming the columns lets related tables cogroup.
+    """
+    tasks = groups_for(rows, groups, _GROUPS_PER_TASK)
+    return rows.toDF(*rows.columns).repartitionById(tasks, number).groupBy(number)
+
+
 def with_sums_before(
     rows: DataFrame, values: Mapping[str, Column], order: Sequence[str], within: str | None = None
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 from itertools import pairwise
 
@@ -46,7 +47,6 @@ from daymark.llm.arrays import (
 )
 from daymark.llm.forests import FOREST, forest_of, with_components
 from daymark.llm.signature_tree import Sets
-from daymark.llm.tally import by_block
 from daymark.llm.words import PORTION_BYTES, ROW_BYTES, Words, gram_hashes
 from daymark.operators.distribution import broadcast_if_small, join_salted, shuffle_partitions
 from daymark.session import ship_package
@@ -167,9 +167,11 @@ def _shared_sets(
             }
         )
 
+    by_block = partial(frames.by_number, number="block", groups=blocks)
     texts, classes = tally.in_blocks(texts, blocks), tally.in_blocks(classes, blocks)
     parcels = by_block(texts).cogroup(by_block(classes)).applyInArrow(ask, tally.PARCELS)
-    mail = classes.unionByName(tally.corpus_totals(parcels, at_least=2), allowMissingColumns=True)
+    replies = tally.corpus_totals(parcels, blocks, at_least=2)
+    mail = classes.unionByName(replies, allowMissingColumns=True)
     columns = "node long, digest binary, copies long, n_shingles long, groves array<long>"
     return (
         by_block(texts)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daymark.llm import bloom, frames, tally
@@ -136,12 +136,12 @@ def train(
         stored = single | (counts >= min_count)
         keys, levels = keys[stored], bloom.levels_of(counts[stored])
         words = bloom.build_shard(keys, levels, _lowest_levels(keys, min_count))
-        shard = {"shard": key[0].as_py(), "words": words.tobytes(), "n_bytes": words.nbytes}
+        shard = {"shard": key[0], "words": words.tobytes(), "n_bytes": words.nbytes}
         return pa.Table.from_pylist([shard | sizes])
 
-    columns = "shard long, words binary, n_bytes long, tokens long, vocabulary long"
-    parcels = texts.mapInArrow(count, tally.PARCELS)
-    table = frames.settle(parcels.groupBy("bucket").applyInArrow(build, columns))
+    columns = "shard int, words binary, n_bytes long, tokens long, vocabulary long"
+    parcels = frames.by_number(texts.mapInArrow(count, tally.PARCELS), "bucket", shards)
+    table = frames.settle(parcels.applyInArrow(build, columns))
     n_bytes, tokens, vocabulary = frames.totals(table, "n_bytes", "tokens", "vocabulary")
     return BloomModel(table, shards, n_bytes, Smoothing(tokens, vocabulary, weights, min_count))
 
@@ -198,9 +198,9 @@ def _scored(docs: pa.RecordBatch | pa.Table, smoothing: Smoothing, levels_of: Le
     return pa.table({"doc_id": docs["doc_id"], "n_tokens": tokens.counts, "score": scores})
 
 
-def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+def _in_blocks(texts: DataFrame) -> tuple[GroupedData, int]:
     blocks = frames.groups_for(texts, frames.text_bytes(texts), PORTION_BYTES)
-    return tally.in_blocks(texts, blocks), blocks
+    return frames.by_number(tally.in_blocks(texts, blocks), "block", blocks), blocks
 
 
 def _score_by_shuffle(texts: DataFrame, model: BloomModel) -> DataFrame:
@@ -220,10 +220,11 @@ def _score_by_shuffle(texts: DataFrame, model: BloomModel) -> DataFrame:
     def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _scored(block, smoothing, lambda keys: tally.look_up(replies["parcel"], 1, keys)[0])
 
-    texts, _ = _in_blocks(texts)
-    asked = tally.by_block(texts).applyInArrow(ask, tally.PARCELS).groupBy("bucket")
-    replies = asked.cogroup(model.table.groupBy("shard")).applyInArrow(answer, tally.REPLIES)
-    return tally.by_block(texts).cogroup(tally.by_block(replies)).applyInArrow(apply, _SCORES)
+    texts, blocks = _in_blocks(texts)
+    asked = frames.by_number(texts.applyInArrow(ask, tally.PARCELS), "bucket", shards)
+    held = frames.by_number(model.table, "shard", shards)
+    replies = asked.cogroup(held).applyInArrow(answer, tally.REPLIES)
+    return texts.cogroup(frames.by_number(replies, "block", blocks)).applyInArrow(apply, _SCORES)
 
 
 def add_one_baseline(docs: DataFrame, training: Column) -> DataFrame:
@@ -263,9 +264,9 @@ def add_one_baseline(docs: DataFrame, training: Column) -> DataFrame:
             }
         )
 
-    parcels = tally.by_block(texts).applyInArrow(ask, tally.PARCELS)
-    replies = tally.by_block(tally.corpus_totals(parcels, at_least=1))
-    sums = frames.settle(tally.by_block(texts).cogroup(replies).applyInArrow(apply, _SUMS))
+    replies = tally.corpus_totals(texts.applyInArrow(ask, tally.PARCELS), blocks, at_least=1)
+    replies = frames.by_number(replies, "block", blocks)
+    sums = frames.settle(texts.cogroup(replies).applyInArrow(apply, _SUMS))
     total, kinds = frames.totals(sums, "learned", "kinds")
     base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(total + kinds + 1))
     total = F.lit(total).cast("long").alias("train_tokens")

@@ -127,8 +127,9 @@ def _repeated_spans(
                     yield spans
         yield _find_repeats(_Runs.joined(held), width)[0]
 
-    parcels = texts.mapInArrow(send, "bucket long, numbers binary, text binary")
-    return parcels.groupBy("bucket").applyInArrow(judge, "doc_id long, start long, end long")
+    parcels = texts.mapInArrow(send, "bucket int, numbers binary, text binary")
+    parcels = frames.by_number(parcels, "bucket", buckets)
+    return parcels.applyInArrow(judge, "doc_id long, start long, end long")
 
 
 def _minimisers(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:

@@ -11,29 +11,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.llm.arrays import bounds_of, pack, run_heads, unpack
+from daymark.llm.frames import by_number
 
-PARCELS = "bucket long, block long, parcel binary"
-REPLIES = "block long, parcel binary"
+PARCELS = "bucket int, block int, parcel binary"
+REPLIES = "block int, parcel binary"
 SHORT_KEY = np.uint64(0xFFFF_FFFF_FFFF_0000)
 
 
 def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
     """Add the ``block`` of each document. It follows from the id, so copies are spread evenly."""
-    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
-
-
-def by_block(rows: DataFrame) -> GroupedData:
-    """Group by block. The columns are renamed to themselves, so that related tables can cogroup."""
-    return rows.toDF(*rows.columns).groupBy("block")
+    return docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Which of ``buckets`` equal ranges each unsigned 64-bit key falls in."""
-    return (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).view(np.int64)
+    return (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
 
 
 def wrap(keys: np.ndarray, *columns: np.ndarray) -> bytes:
@@ -60,7 +56,7 @@ def scatter(block: int, buckets: int, keys: np.ndarray, *columns: np.ndarray) ->
         wrap(keys[start:end], *(column[start:end] for column in columns))
         for start, end in pairwise([*firsts, len(keys)])
     ]
-    senders = np.full(len(firsts), block, np.int64)
+    senders = np.full(len(firsts), block, np.int32)
     return pa.table(
         {"bucket": bucket[firsts], "block": senders, "parcel": pa.array(parcels, pa.binary())}
     )
@@ -97,7 +93,7 @@ def summed(
     return keys[firsts], sums, np.minimum.reduceat(holders[order], firsts), numbers
 
 
-def corpus_totals(parcels: DataFrame, at_least: int) -> DataFrame:
+def corpus_totals(parcels: DataFrame, buckets: int, at_least: int) -> DataFrame:
     """Answer parcels of (key, count, holder) with each key's total count and least holder.
 
     Keys whose total is below ``at_least`` get no answer.
@@ -109,7 +105,7 @@ def corpus_totals(parcels: DataFrame, at_least: int) -> DataFrame:
         sums = sums[numbers]
         return reply(bucket["block"], bounds, sums >= at_least, keys, sums, least[numbers])
 
-    return parcels.groupBy("bucket").applyInArrow(answer, REPLIES)
+    return by_number(parcels, "bucket", buckets).applyInArrow(answer, REPLIES)
 
 
 def look_up(replies: pa.ChunkedArray, columns: int, keys: np.ndarray) -> np.ndarray:
