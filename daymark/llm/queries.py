@@ -104,11 +104,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model, beside an add-one baseline."""
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 7)
-    baseline = scoring.add_one_baseline(docs, ~held_out)
-    scores = scoring.score(docs, scoring.train(docs.where(~held_out))).select("doc_id", "score")
-    return baseline.join(scores, "doc_id").select(
-        "doc_id", held_out.alias("held_out"), *baseline.columns[1:], "score"
-    )
+    scored = scoring.score_with_baseline(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
 def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ _END = GOLDEN
 # An n-gram's key is the top of its hash, and in the three bits below that its order less one.
 _ORDER_SHIFT = np.uint64(13)
 _MAX_ORDER = 8
-_SCORES = "doc_id long, n_tokens long, score double"
-_SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, learned long, kinds long"
+_ROW = "doc_id long, text_hash long, n_tokens long"
+_SCORES = f"{_ROW}, score double"
+_SUMS = f"{_ROW}, n_known long, log_counts double, learned long, kinds long"
 
 Levels = Callable[[np.ndarray], np.ndarray]
 
@@ -162,8 +163,30 @@ def score(docs: DataFrame, model: BloomModel, broadcast_bytes: int = BROADCAST_B
     larger one stays in its shards and the n-grams travel to those, which gives the same scores.
     Null and repeated ids are kept, and other columns are ignored.
     """
+    return _scores(docs, model, broadcast_bytes).drop("text_hash")
+
+
+def score_with_baseline(docs: DataFrame, training: Column) -> DataFrame:
+    """The columns of :func:`add_one_baseline`, and the ``score`` of a model of the same rows.
+
+    Every row of ``docs`` gives one row with the figures of its own text, even if its id is null or
+    shared with others.
+    """
+    # Within a struct, a null id joins like any other.
+    row = F.struct("doc_id", "text_hash").alias("row")
+    scores = _scores(docs, train(docs.where(training)), BROADCAST_BYTES)
+    scores = scores.groupBy(row).agg(F.max("score").alias("score"))
+    return _baseline(docs, training).select("*", row).join(scores, "row").drop("row", "text_hash")
+
+
+def _hashed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """The texts with a ``text_hash``, which tells apart the rows that share an id."""
+    return frames.texts_of(docs, *more).withColumn("text_hash", F.xxhash64("text"))
+
+
+def _scores(docs: DataFrame, model: BloomModel, broadcast_bytes: int) -> DataFrame:
     ship_package(docs.sparkSession)
-    texts = frames.texts_of(docs)
+    texts = _hashed_texts(docs)
     if model.n_bytes > broadcast_bytes:
         return _score_by_shuffle(texts, model)
     smoothing = model.smoothing
@@ -194,8 +217,8 @@ def _whole_filter(model: BloomModel) -> bloom.Filter:
 
 def _scored(docs: pa.RecordBatch | pa.Table, smoothing: Smoothing, levels_of: Levels) -> pa.Table:
     tokens = _Tokens.of(docs["text"])
-    scores = smoothing.scores(tokens, levels_of)
-    return pa.table({"doc_id": docs["doc_id"], "n_tokens": tokens.counts, "score": scores})
+    row = {"doc_id": docs["doc_id"], "text_hash": docs["text_hash"], "n_tokens": tokens.counts}
+    return pa.table(row | {"score": smoothing.scores(tokens, levels_of)})
 
 
 def _in_blocks(texts: DataFrame) -> tuple[GroupedData, int]:
@@ -236,9 +259,13 @@ def add_one_baseline(docs: DataFrame, training: Column) -> DataFrame:
     ``doc_id``, ``n_tokens``, ``n_known`` (tokens with a count), ``train_tokens`` (``N``) and
     ``base_score``.
     """
+    return _baseline(docs, training).drop("text_hash")
+
+
+def _baseline(docs: DataFrame, training: Column) -> DataFrame:
     ship_package(docs.sparkSession)
     learned = F.coalesce(training, F.lit(False)).alias("learned")
-    texts, blocks = _in_blocks(frames.texts_of(docs, learned))
+    texts, blocks = _in_blocks(_hashed_texts(docs, learned))
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
         tokens, number = _Tokens.of(block["text"]), key[0].as_py()
@@ -256,6 +283,7 @@ def add_one_baseline(docs: DataFrame, training: Column) -> DataFrame:
         return pa.table(
             {
                 "doc_id": block["doc_id"],
+                "text_hash": block["text_hash"],
                 "n_tokens": tokens.counts,
                 "n_known": tokens.sums((counts > 0)[places]),
                 "log_counts": tokens.sums(np.log10(counts + 1)[places]),
@@ -270,4 +298,5 @@ def add_one_baseline(docs: DataFrame, training: Column) -> DataFrame:
     total, kinds = frames.totals(sums, "learned", "kinds")
     base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(total + kinds + 1))
     total = F.lit(total).cast("long").alias("train_tokens")
-    return sums.select("doc_id", "n_tokens", "n_known", total, base.alias("base_score"))
+    counts = ["doc_id", "text_hash", "n_tokens", "n_known"]
+    return sums.select(*counts, total, base.alias("base_score"))

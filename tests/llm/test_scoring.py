@@ -109,3 +109,13 @@ def test_the_baseline_uses_exact_counts_of_the_training_rows_only(spark):
         own = [counts[token] for token in tokens_of(text)]
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in own)
         assert row == (doc_id, len(own), np.count_nonzero(own), counts.total(), pytest.approx(base))
+
+
+def test_rows_that_share_or_lack_an_id_each_keep_the_figures_of_their_own_text(spark):
+    texts = ["a b c", "a b c", "c b a", "a b c", "c b a", None]
+    docs = documents(spark, texts, [1, 1, 1, 2, None, None])
+    scored = scoring.score_with_baseline(docs, docs["doc_id"] > 0).collect()
+    figures = {n: [row[1:] for row in scored if row.doc_id == n] for n in (1, 2, None)}
+    (forward,), (empty, backward) = figures[2], sorted(figures[None])
+    assert sorted(figures[1]) == sorted([forward, forward, backward])
+    assert backward[-1] < forward[-1] and empty[0] == 1
