@@ -12,8 +12,9 @@ A long item is looked for in pieces, as one of them must have no more than its s
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from daymark.llm import cgk, frames
 from daymark.llm.arrays import as_binaries, bytes_of, ranges, run_heads
-from daymark.llm.words import Words, gram_hashes, portions
+from daymark.llm.words import ROW_BYTES, Words, gram_hashes, portions
+from daymark.operators.distribution import join_skewed
 from daymark.session import ship_package
 
 INDEX_BYTES = 1 << 20
@@ -35,6 +37,9 @@ _WALKS_AT_ONCE = 1 << 13
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int64())]))
 _MATCHES_TYPE = "array<struct<item_id: long, edits: long>>"
 
+# Gives the matches of one index in a column of texts.
+_Finder = Callable[[str], Column]
+
 
 def with_matches(
     docs: DataFrame,
@@ -53,18 +58,20 @@ def with_matches(
     are no evidence of a leak and are ignored. Of items that share an id, the nearest counts.
 
     The benchmark is broadcast as an index. One with more than ``index_bytes`` of text is split into
-    several indexes, which are applied in turn.
+    several indexes. Each of those takes a pass over the texts, of which only the matches are kept.
     """
     if not 0 <= edit_percent <= 40 or not 0 < recall < 1 or min_words < 1:
         raise ValueError("need an edit_percent up to 40, a recall below 1 and a positive min_words")
     items = benchmark.select(F.col("item_id").cast("long"), _valid_text()).dropna()
-    parts = frames.parts_for(frames.text_bytes(items), index_bytes)
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES_TYPE).alias("found"))
-    for part in range(parts):
-        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toArrow()
-        finder = _finder(docs, Index.of(some, edit_percent, recall, min_words))
-        rows = rows.withColumn("found", F.concat("found", finder(_valid_text("row.text"))))
-        rows = rows if part == parts - 1 else frames.settle(rows)
+
+    def finder(some: DataFrame) -> _Finder:
+        return _finder(docs, Index.of(some.toArrow(), edit_percent, recall, min_words))
+
+    rows = docs.select(F.struct("*").alias("row"), _valid_text())
+    if frames.text_bytes(items) <= index_bytes:
+        rows = rows.withColumn("found", finder(items)("text"))
+    else:
+        rows = _found_in_turn(rows, map(finder, split_items(items, index_bytes)))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name != output]
     return rows.select(*kept, F.array_sort("found").alias(output))
 
@@ -75,11 +82,33 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return with_matches(wrapped, benchmark, **settings).where("size(matches) = 0").select("whole.*")
 
 
-def _valid_text(name: str = "text") -> Column:
-    return F.make_valid_utf8(F.col(name).cast("string")).alias("text")
+def split_items(items: DataFrame, index_bytes: int) -> list[DataFrame]:
+    """The distinct items, in parts that exceed ``index_bytes`` by less than their last item."""
+    size = {"before": F.octet_length("text") + ROW_BYTES}
+    lined = frames.with_sums_before(items.distinct(), size, ["item_id", "text"])
+    dealt = frames.settle(lined.selectExpr("item_id", "text", f"before DIV {index_bytes} AS part"))
+    parts = dealt.select("part").distinct().collect()
+    return [dealt.where(F.col("part") == part).drop("part") for (part,) in sorted(parts)]
+
+
+def _found_in_turn(rows: DataFrame, finders: Iterable[_Finder]) -> DataFrame:
+    """Each ``row``, and what all the finders have ``found`` in its ``text``."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    passes = (rows.select("text", F.inline(find("text"))) for find in finders)
+    hits = [frames.settle(found.select(digest, "item_id", "edits")) for found in passes]
+    nearest = reduce(DataFrame.union, hits).groupBy("digest", "item_id")
+    nearest = nearest.agg(F.min("edits").alias("edits")).groupBy("digest")
+    found = nearest.agg(F.collect_list(F.struct("item_id", "edits")).alias("found"))
+    rows = rows.select("row", digest, F.xxhash64(F.col("row").cast("string")).alias("draw"))
+    joined = join_skewed(rows, found, ["digest"], salt_by="draw", how="left")
+    return joined.withColumn("found", F.coalesce("found", F.array().cast(_MATCHES_TYPE)))
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
-def _finder(docs: DataFrame, index: Index):
+def _finder(docs: DataFrame, index: Index) -> _Finder:
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 

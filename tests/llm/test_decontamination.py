@@ -87,3 +87,18 @@ def test_odd_documents_and_items(spark, index_bytes):
     clean = decontamination.drop_contaminated(docs, benchmark, index_bytes=index_bytes)
     assert clean.columns == docs.columns and records(clean) == records(docs.where("doc_id > 2"))
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == docs.count()
+
+
+def test_items_that_share_an_id_are_split_within_the_bound_and_the_nearest_counts(spark):
+    items = [" ".join(f"item{n}word{place}" for place in range(8)) for n in range(5)]
+    items.append(items[0].replace("item0word0", "other0word"))
+    rows = [(7, text) for text in items * 2]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    parts = [part.collect() for part in decontamination.split_items(benchmark, index_bytes=350)]
+    assert [sorted(row.text for row in part) for part in parts] == [items[:3], items[3:]]
+
+    docs = documents(spark, [items[0], items[0], items[5], "clean", None], [1, 1, None, 2, 3])
+    matched = decontamination.with_matches(docs, benchmark, index_bytes=350)
+    assert matched.columns == [*docs.columns, "matches"]
+    found = matched.select("doc_id", "matches").sort("doc_id").collect()
+    assert found == [(None, [(7, 0)]), (1, [(7, 0)]), (1, [(7, 0)]), (2, []), (3, [])]
