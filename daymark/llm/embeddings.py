@@ -4,31 +4,35 @@ After Böhm et al., "Epsilon Grid Order" (2001). Unit vectors with a cosine of `
 most ``epsilon = sqrt(2 - 2t)`` apart. Vectors are sorted by their cells in a grid of that width on
 the leading principal axes. The sequence is then joined with itself recursively: two intervals are
 skipped if their bounding boxes are more than epsilon apart, and otherwise split. The upper levels
-of that recursion are DataFrame joins, and a pair of blocks is finished within one task.
+of that recursion are DataFrame joins. Consecutive blocks then travel as a run, and a pair of runs
+is finished within one task.
 
 No link is missed. How much is skipped depends on the data: on vectors that spread evenly over
-dozens of dimensions no box is that far from another, and the arithmetic is quadratic.
+dozens of dimensions no box is that far from another, and every run meets every other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from daymark.functions.columns import sql
 from daymark.llm import frames
-from daymark.llm.arrays import as_lists, least_linked, owners_of, ranges
-from daymark.llm.forests import FOREST, forest_rows, with_components
-from daymark.operators.distribution import join_salted
+from daymark.llm.arrays import as_lists, least_linked, owners_of, pack, ranges, unpack
+from daymark.llm.forests import FOREST, forest_rows, merged_forest, with_components
+from daymark.operators.distribution import join_salted, shuffle_partitions
 from daymark.session import ship_package
 
 _FANOUT = 32
 _LEAF_ROWS = 512
+_BLOCK_BYTES = 4 << 20
+_RUN_BYTES = 32 << 20
 # Room for rounding, so that only the exact test can turn down a pair at the threshold.
 _SLACK = 1e-3
 _BLOCKS = "block long, low array<double>, high array<double>, rows binary"
@@ -76,6 +80,11 @@ def _grid_join(classes: DataFrame, threshold: float, grid_axes: int, block_rows:
     ship_package(classes.sparkSession)
     axes = _principal_axes(classes, dimensions)[:, :grid_axes]
     epsilon = float(np.sqrt(2 - 2 * threshold)) + _SLACK
+    row_bytes = 8 * (3 + dimensions)
+    block_rows = min(block_rows, frames.parts_for(_BLOCK_BYTES, row_bytes))
+    n_blocks = frames.parts_for(count, block_rows)
+    cores = classes.sparkSession.sparkContext.defaultParallelism
+    run = run_length(n_blocks, block_rows * row_bytes, cores)
 
     @F.arrow_udf("array<int>")
     def cell(vectors: pa.Array) -> pa.Array:
@@ -86,26 +95,42 @@ def _grid_join(classes: DataFrame, threshold: float, grid_axes: int, block_rows:
         rows = rows.sort_by("place")
         matrix, lengths = _matrix(rows["vector"].combine_chunks(), dimensions), rows["length"]
         points, numbers = _unit(matrix) @ axes, [rows["node"], rows["copies"], lengths]
-        packed = np.column_stack([*numbers, matrix.view(np.int64)]).tobytes()
+        packed = pack(*(column.to_numpy() for column in numbers), *matrix.view(np.int64).T)
         box = {"low": [points.min(axis=0)], "high": [points.max(axis=0)]}
         return pa.table({"block": [key[0].as_py()], **box, "rows": [packed]})
 
-    def join(pair: pa.Table) -> pa.Table:
-        blocks = [_Block.of(packed.as_py(), axes) for packed in pair["rows"]]
-        return _join_blocks(blocks[0], blocks[-1], threshold, epsilon)
+    def join(meeting: tuple, sent: pa.Table) -> pa.Table:
+        held = {row["block"]: _Block.of(row["rows"], axes) for row in sent.to_pylist()}
+        left, right = ([n for n in held if n // run == side.as_py()] for side in meeting[1:])
+        pairs = ((held[a], held[b]) for a in left for b in right if a <= b)
+        return merged_forest([_join_blocks(*pair, threshold, epsilon) for pair in pairs])
 
     celled = classes.withColumns({"cell": cell("vector"), "length": F.size("vector")})
     ordered = frames.with_sums_before(celled, {"place": F.lit(1)}, ["cell", "node"]).drop("cell")
     blocks = ordered.withColumn("block", F.expr(f"place DIV {block_rows}")).groupBy("block")
     blocks = frames.settle(blocks.applyInArrow(seal, _BLOCKS))
-    pairs = close_blocks(blocks.drop("rows"), frames.parts_for(count, block_rows), epsilon)
-    wanted = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    return (
-        blocks.select("block", "rows")
-        .join(wanted, "block")
-        .groupBy("a", "b")
-        .applyInArrow(join, FOREST)
-    )
+    close = close_blocks(blocks.drop("rows"), n_blocks, epsilon)
+    return _meetings(blocks, close, run).applyInArrow(join, FOREST)
+
+
+def run_length(blocks: int, block_bytes: int, cores: int) -> int:
+    """How many blocks travel together: as many as fit a task and leave each core two pairs of runs.
+
+    A block is copied once for each run that it meets, so longer runs mean a smaller shuffle.
+    """
+    runs = math.ceil(2 * math.sqrt(cores))
+    return max(1, min(_RUN_BYTES // block_bytes, frames.parts_for(blocks, runs)))
+
+
+def _meetings(blocks: DataFrame, close: DataFrame, run: int) -> GroupedData:
+    """Per ``task`` and pair of runs, the blocks of either that are close to one of the other."""
+    sides = f"a DIV {run} AS run_a", f"b DIV {run} AS run_b"
+    seats = close.selectExpr(*sides, "explode(array(a, b)) AS block").distinct()
+    # Meetings are dealt in turn, as hashing would give some tasks several times the work of others.
+    tasks = shuffle_partitions(blocks)
+    seats = seats.withColumn("task", F.expr(f"int((run_b * (run_b + 1) DIV 2 + run_a) % {tasks})"))
+    seated = blocks.select("block", "rows").join(seats.hint("merge"), "block")
+    return seated.repartitionById(tasks, "task").groupBy("task", "run_a", "run_b")
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -174,11 +199,11 @@ class _Block:
 
     @classmethod
     def of(cls, packed: bytes, axes: np.ndarray) -> _Block:
-        table = np.frombuffer(packed, np.int64).reshape(-1, 3 + len(axes))
-        vectors = table[:, 3:].copy().view(np.float64)
+        table = unpack(packed, 3 + len(axes))
+        vectors = table[3:].T.copy().view(np.float64)
         unit = _unit(vectors)
         points = np.asfortranarray(unit @ axes)
-        return cls(*table[:, :3].T, vectors, unit.astype(np.float32), points)
+        return cls(*table[:3].copy(), vectors, unit.astype(np.float32), points)
 
 
 def _close_leaves(
@@ -213,6 +238,8 @@ def _join_blocks(left: _Block, right: _Block, threshold: float, epsilon: float)
     everything = slice(0, len(left.nodes)), right, slice(0, len(right.nodes))
     for rows, columns in _close_leaves(left, *everything, epsilon):
         near = left.rough[rows] @ right.rough[columns].T >= np.float32(threshold - _SLACK)
+        if not near.any():
+            continue
         a = np.flatnonzero(near.any(axis=1)) + rows.start
         b = np.flatnonzero(near.any(axis=0)) + columns.start
         here, there = left.vectors[a], right.vectors[b]

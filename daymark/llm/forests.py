@@ -31,6 +31,14 @@ def forest_of(nodes: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarra
     return forest_rows(nodes, least_linked(len(nodes), a, b), links.astype(np.int64))
 
 
+def merged_forest(forests: list[pa.Table]) -> pa.Table:
+    """The ``FOREST`` that connects what several do, with a single row for each node."""
+    node, root, links = (column.to_numpy() for column in pa.concat_tables(forests).columns)
+    nodes, places = np.unique(node, return_inverse=True)
+    roots = least_linked(len(nodes), places, np.searchsorted(nodes, root))
+    return forest_rows(nodes, roots, np.bincount(places, links, len(nodes)).astype(np.int64))
+
+
 def with_components(classes: DataFrame, forests: DataFrame) -> DataFrame:
     """Add ``component_id`` and total ``links`` to ``classes``, which have one row per ``node``."""
     forests = settle(forests)

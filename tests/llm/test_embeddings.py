@@ -56,3 +56,9 @@ def test_only_blocks_within_epsilon_are_paired(spark):
     )
     expected = [(a, b) for a in range(1100) for b in (a, a + 1) if b < 1100]
     assert records(embeddings.close_blocks(boxes, 1100, epsilon=0.5)) == expected
+
+
+def test_runs_grow_with_the_table_until_they_fill_a_task():
+    lengths = [embeddings.run_length(blocks, 2 << 20, cores=4) for blocks in (1, 4, 40, 10**6)]
+    assert lengths == [1, 1, 10, 16]
+    assert embeddings.run_length(10**6, 1 << 30, cores=4) == 1
