@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,21 @@ def documents(
     return with_clashing_columns(rows.repartition(3))
 
 
+def write_odd_tables(data_dir: str, folder: Path) -> str:
+    """A few sample rows per table, with repeats, a null in each column and clashing columns."""
+    for name in ("documents", "pages", "embeddings", "benchmark"):
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        rows, columns = table[:60].to_pylist(), table.column_names
+        for row, column in zip(rows, columns):
+            row[column] = None
+        rows[20][columns[0]] = rows[21][columns[0]]
+        odd = pa.Table.from_pylist([*rows, *rows[:10], dict.fromkeys(columns)], table.schema)
+        for extra in CLASHING:
+            odd = odd.append_column(extra, pa.array(["extra"] * len(odd)))
+        pq.write_table(odd, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def least_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     groups = {node: {node} for node in nodes}
     for a, b in links:

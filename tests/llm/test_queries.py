@@ -1,9 +1,10 @@
-"""The ready-made corpus queries and the pipeline, on the sample tables and on empty ones."""
+"""The ready-made corpus queries and the pipeline, on sample, odd and empty tables."""
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -15,6 +16,7 @@ import corpus_pipeline
 from daymark.llm import frames, queries, queries_sql
 from tests.builders import records
 from tests.compare import assert_same_rows, run_sql
+from tests.llm.corpus import write_odd_tables
 from tests.test_lost_executors import lose_executor_state
 
 WITH_SQL = ["near_copy_groups", "repeated_passages", "archived_pages", "near_vector_groups"]
@@ -51,6 +53,11 @@ def no_corpus_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_corpus_dir(data_dir, tmp_path_factory):
+    return write_odd_tables(data_dir, tmp_path_factory.mktemp("odd-corpus"))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql_even_after_its_executors_are_gone(spark, data_dir, name):
     result = getattr(queries, name)(spark, data_dir)
@@ -63,6 +70,29 @@ def test_query_accepts_empty_tables(spark, no_corpus_dir, name):
     assert getattr(queries, name)(spark, no_corpus_dir).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "one_row_per"),
+    [
+        ("near_copy_groups", "documents", "id"),
+        ("near_vector_groups", "embeddings", "id"),
+        ("repeated_passages", "documents", "row with an id"),
+        ("source_mix", "documents", "row with an id"),
+        ("token_shards", "documents", "row with an id"),
+        ("document_languages", "documents", "row"),
+        ("document_scores", "documents", "row"),
+        ("benchmark_leaks", "documents", "row"),
+        ("url_verdicts", "pages", "row"),
+        ("archived_pages", "pages", "row"),
+    ],
+)
+def test_odd_rows_are_neither_lost_nor_multiplied(spark, odd_corpus_dir, name, table, one_row_per):
+    ids = pq.read_table(f"{odd_corpus_dir}/{table}.parquet")[0].to_pylist()
+    known = [n for n in ids if n is not None]
+    expected = {"row": ids, "row with an id": known, "id": set(known)}[one_row_per]
+    result = getattr(queries, name)(spark, odd_corpus_dir).collect()
+    assert Counter(row[0] for row in result) == Counter(expected)
+
+
 def test_the_baseline_matches_its_sql_and_the_model_beats_it_on_held_out_texts(spark, data_dir):
     held_out = [n for n in texts_of(data_dir, "documents") if zlib.crc32(b"%d" % n) % 7 == 2]
     sql = f"WITH held_out AS (SELECT unnest({held_out})) FROM ({queries_sql.BASELINE_SCORES})"
@@ -106,3 +136,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
 
 def test_the_pipeline_accepts_empty_tables(spark, no_corpus_dir):
     assert corpus_pipeline.run(spark, no_corpus_dir).collect() == []
+
+
+def test_the_pipeline_makes_one_unbroken_stream_of_odd_rows(spark, odd_corpus_dir):
+    written = corpus_pipeline.run(spark, odd_corpus_dir)
+    starts, lengths, doc_ids = zip(*records(written, "start", "n_tokens", "doc_id"), strict=True)
+    assert list(starts) == list(accumulate(lengths[:-1], initial=0))
+    assert list(doc_ids) == sorted(doc_ids)
