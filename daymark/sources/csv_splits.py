@@ -1,8 +1,9 @@
 """Cutting CSV files of any size into numbered records, with every split read by its own task.
 
 Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks, and it
-does not number records. Here files are read as lines instead. A split cannot know whether it starts
-inside quotes, so it is worked through both ways, and one row per split then settles which is true.
+does not number records. Here files are read as lines instead, and each split's lines are cut into
+blocks. A block cannot know whether it starts inside quotes, so it is worked through both ways, and
+one row per block then settles which is true.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ from daymark.functions.columns import named
 from daymark.operators.distribution import broadcast_if_small
 from daymark.session import pin_columnar
 
+# A task sorts all the lines it is dealt. Blocks spread evenly, where whole splits would pile up.
+BLOCK_LINES = 4096
+
 _QUOTED = r'(?:"[^"]*+")*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"[^"]*+\z'
-_SPLIT = ["file", "split"]
+_BLOCK = ["file", "split", "block"]
 _CASES = {"outside": False, "inside": True}
 
 
@@ -29,7 +33,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     """Each file's ``record`` texts by ``file_id`` and ``record_no``, the header being number 0."""
     lines = pin_columnar(_lines_both_ways(spark, path))
-    placed = lines.join(broadcast_if_small(_split_starts(lines)), _SPLIT)
+    placed = lines.join(broadcast_if_small(_block_starts(lines)), _BLOCK)
     true = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
     whole = true["begins"] & ~true["open"]
     placed = placed.select(
@@ -47,10 +51,10 @@ def _file_id() -> Column:
 
 
 def _lines_both_ways(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with what holds if its split starts ``outside`` quotes, and if ``inside``.
+    """Each line with what holds if its block starts ``outside`` quotes, and if ``inside``.
 
     That is whether it ``begins`` or ``continues`` a record, whether it leaves quotes ``open``, and
-    how many records the split has ``begun`` so far.
+    how many records the block has ``begun`` so far.
     """
     text = F.col("value")
     quoted = text.contains('"')
@@ -64,17 +68,18 @@ def _lines_both_ways(spark: SparkSession, path: str) -> DataFrame:
             stays=~quoted | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
         )
     )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    lines = _with_quote_states(lines, in_split)
+    lines = lines.withColumn("block", F.expr(f"line DIV {BLOCK_LINES}"))
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+    lines = _with_quote_states(lines, in_block)
     cases = {}
     for name in _CASES:
         continues = F.col(name)
         begins = ~continues & ~F.col("text").isin("", "\r")
-        begun = F.count_if(begins).over(in_split.rowsBetween(Window.unboundedPreceding, 0))
+        begun = F.count_if(begins).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
         left_open = F.when(continues, F.col("stays")).otherwise(F.col("opens"))
         state = named(begins=begins, continues=continues, open=left_open, begun=begun)
         cases[name] = F.struct(*state)
-    return lines.select(*_SPLIT, "line", "text", *named(**cases))
+    return lines.select(*_BLOCK, "line", "text", *named(**cases))
 
 
 def _with_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -91,17 +96,17 @@ def _with_quote_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return steps.withColumn("fixed", fixed).withColumns(states)
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split, whether it ``starts_inside`` quotes, and how many records begin ``before`` it."""
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block, whether it ``starts_inside`` quotes, and how many records begin ``before`` it."""
     last = {
         "opens": "outside.open",
         "stays": "inside.open",
         "from_outside": "outside.begun",
         "from_inside": "inside.begun",
     }
-    splits = lines.groupBy(*_SPLIT).agg(*(F.max_by(v, "line").alias(k) for k, v in last.items()))
-    in_file = Window.partitionBy("file").orderBy("split")
-    splits = _with_quote_states(splits, in_file).withColumnRenamed("outside", "starts_inside")
+    blocks = lines.groupBy(*_BLOCK).agg(*(F.max_by(v, "line").alias(k) for k, v in last.items()))
+    in_file = Window.partitionBy("file").orderBy("split", "block")
+    blocks = _with_quote_states(blocks, in_file).withColumnRenamed("outside", "starts_inside")
     begun = F.expr("IF(starts_inside, from_inside, from_outside)")
     before = F.sum(begun).over(in_file) - begun
-    return splits.select(*_SPLIT, "starts_inside", before.alias("before"))
+    return blocks.select(*_BLOCK, "starts_inside", before.alias("before"))

@@ -193,6 +193,40 @@ def test_one_file_is_migrated_in_order_wherever_its_splits_begin(spark, tmp_path
     assert records(imported.rejects, "record_no", "reason") == [(2, "ragged")]
 
 
+def test_the_lines_of_one_split_are_sorted_by_many_tasks(
+    spark, tmp_path, monkeypatch, many_partitions
+):
+    pinned, count = [], 100_000
+
+    def pin_lines(lines):
+        pinned.append(pin_columnar(lines.withColumn("task", F.spark_partition_id())))
+        return pinned[-1].drop("task")
+
+    monkeypatch.setattr(csv_splits, "pin_columnar", pin_lines)
+    (tmp_path / "numbers.csv").write_text("".join(f"{n}\n" for n in range(count)))
+    found = csv_splits.numbered_records(spark, f"{tmp_path}/numbers.csv")
+
+    [lines] = pinned
+    assert lines.select("split").distinct().count() == 1
+    assert lines.groupBy("task").count().agg(F.max("count")).first()[0] < 0.6 * count
+    assert records(found, "record_no", "record") == [(n, str(n)) for n in range(count)]
+
+
+@pytest.mark.parametrize("block_lines", [1, 3])
+def test_records_stay_whole_wherever_a_block_of_lines_begins(
+    spark, tmp_path, monkeypatch, tiny_splits, block_lines
+):
+    monkeypatch.setattr(csv_splits, "BLOCK_LINES", block_lines)
+    rng = random.Random(1)
+    # The garbled fields are made up for the test, to put quotes and line breaks at block edges.
+    pieces = ['"', '""', ",", "\n", "\r\n", "\n\n", "x,y\n" * 9, '"\n"', "é"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 8))) for _ in range(150)]
+    written = [f'{n},"{text.replace('"', '""')}",5" wide' for n, text in enumerate(texts)]
+    (tmp_path / "quoted.csv").write_bytes("\r\n\n".join(written).encode())
+    found = csv_splits.numbered_records(spark, f"{tmp_path}/quoted.csv")
+    assert records(found, "record_no", "record") == list(enumerate(written))
+
+
 @pytest.mark.parametrize("text", [None, "", "id,date\na,2026-01-01\n"])
 def test_a_migration_stops_if_the_file_or_a_required_column_is_absent(spark, tmp_path, text):
     if text is not None:
